@@ -7,12 +7,14 @@ expressions instead. No field spans lines, which lets a file of any size be pars
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingdesk.functions.common import as_column
 from filingdesk.operators.joins import join_salted
+from filingdesk.operators.windows import over_groups, row_number
 from filingdesk.spec import DEFAULT_SPEC, ITEM_ID, ReportSpec, require_columns
+from filingdesk.storage.files import Location
 from filingdesk.storage.scratch import materialize
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -23,6 +25,21 @@ _WELL_QUOTED = rf"\A{_FIELD}(?:;{_FIELD})*+\z"
 _NEXT_FIELD = rf"\G({_FIELD});"
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``source_file``, ``source_row`` (from 1) and ``line`` of the UTF-8 files under a folder."""
+    prefix = Location(spark, folder).qualified().rstrip("/") + "/"
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    scanned = spark.read.text(folder, recursiveFileLookup=True).select(
+        F.substr(path, F.lit(len(prefix) + 1)).alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("as_read"),
+        F.col("value").alias("line"),
+    )
+    order = ["block", "as_read"]
+    numbered = over_groups(materialize(scanned), ["source_file"], order, source_row=row_number())
+    return numbered.select(*ITEM_ID, "line")
+
+
 def parse_csv_lines(lines: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Judge and split every line after a file's first, which is its header.
 

@@ -7,6 +7,7 @@ first subtract the files that it has finished and then load only the others.
 
 from __future__ import annotations
 
+import posixpath
 from collections import deque
 
 import pyarrow as pa
@@ -26,9 +27,13 @@ _LISTING = "source_file string, size bigint"
 _BATCH_BYTES = 16 << 20
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``source_file`` (the relative path) and ``content`` of every file under a folder."""
-    return load_files(list_files(spark, folder), folder)
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """``source_file`` (the relative path) and ``content`` of one file, or of all under a folder."""
+    location = Location(spark, path)
+    if not location.is_file():
+        return load_files(list_files(spark, path), path)
+    folder, name = posixpath.split(location.qualified())
+    return load_files(spark.range(1).select(F.lit(name).alias("source_file")), folder)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:

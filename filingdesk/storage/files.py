@@ -25,6 +25,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self.exists() and self._system.getFileStatus(self._path).isFile()
+
     def names(self) -> list[str]:
         """The names in this folder, none if it does not exist."""
         if not self.exists():
