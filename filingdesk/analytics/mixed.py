@@ -16,7 +16,7 @@ from filingdesk.functions.states import (
 )
 from filingdesk.layout import MIXED
 from filingdesk.operators.invoices import invoice_summary, with_state
-from filingdesk.operators.joins import join_salted, numbers_first
+from filingdesk.operators.joins import join_lookup, numbers_first
 from filingdesk.operators.windows import group_min, over_groups, running_max
 from filingdesk.spec import INVOICE_KEY, ITEM_ID
 from filingdesk.storage.scratch import materialize
@@ -53,13 +53,13 @@ def mixed_invoice_worklist(items: DataFrame) -> DataFrame:
     """
     counts = F.array(*STATE_COUNTS)
     usual_state = F.array_position(counts, F.array_max(counts)).cast("int")
-    mixed = (
+    mixed = materialize(
         invoice_summary(items, first=())
         .where(F.col("category") == MIXED)
         .select(*INVOICE_KEY, usual_state.alias("usual_state"))
     )
     shown = [*ITEM_ID, *INVOICE_KEY, "state", "usual_state", "amount"]
-    theirs = join_salted(with_state(items), mixed, INVOICE_KEY)
+    theirs = join_lookup(with_state(items), mixed, INVOICE_KEY)
     is_usual = F.col("state") == F.col("usual_state")
     model = F.when(is_usual, F.struct(*ITEM_ID, "account_no", "filing_date"))
     compared = over_groups(

@@ -33,6 +33,11 @@ def collection_account_statement(spark: SparkSession, data_dir: str) -> DataFram
     return accounts.collection_account_statement(read_items(spark, data_dir))
 
 
+def account_filing_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which accounts to file first, by the invoices that each would complete."""
+    return accounts.account_filing_priorities(read_items(spark, data_dir))
+
+
 def account_invoice_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices that shared accounts tie together."""
     return accounts.account_invoice_groups(read_items(spark, data_dir))
@@ -73,6 +78,11 @@ def turnaround_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.turnaround_percentiles(read_items(spark, data_dir))
 
 
+def late_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payer's objections by whether they were answered within fifteen working days."""
+    return timing.late_responses(read_items(spark, data_dir))
+
+
 def filing_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cohorts of invoices by how soon they were wholly filed."""
     return timing.filing_cohorts(read_items(spark, data_dir))

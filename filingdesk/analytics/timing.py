@@ -5,9 +5,10 @@ Durations are counted per whole day first, so the calendar bounds every window h
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingdesk.functions.common import money_sum, value_at_percent
@@ -15,6 +16,7 @@ from filingdesk.functions.states import has_filing_date
 from filingdesk.spec import INVOICE_KEY, REPORT_DATE
 
 COHORT_LIMITS = (30, 60, 90, 180)
+WORKING_DAYS_TO_RESPOND = 15
 
 
 def turnaround_percentiles(items: DataFrame) -> DataFrame:
@@ -43,6 +45,39 @@ def turnaround_percentiles(items: DataFrame) -> DataFrame:
     )
 
 
+def late_responses(
+    items: DataFrame,
+    working_days: int = WORKING_DAYS_TO_RESPOND,
+    holidays: Collection[date] = (),
+    report_date: date = REPORT_DATE,
+) -> DataFrame:
+    """Per payer, the objections that were answered within the term, and the money at risk.
+
+    The term runs for ``working_days`` after the objection: Monday to Friday, without ``holidays``.
+    An item is ``on_time`` or ``late`` if it was answered by the report date, and else ``open`` or
+    ``overdue``. Items objected after the report date, or on no date, are left out.
+    """
+    today = F.lit(report_date)
+    answered = F.coalesce(F.col("response_date") <= today, F.lit(False))
+    # A term has run out by a day if all its working days lie before that day.
+    eve = F.date_sub(F.least("response_date", today), 1)
+    spent = _working_day_no(eve, holidays) - _working_day_no(F.col("objection_date"), holidays)
+    missed = F.col("missed")
+    return (
+        items.where(F.col("objection_date") <= today)
+        .withColumn("missed", spent >= working_days)
+        .groupBy("entity")
+        .agg(
+            F.count_if(answered & ~missed).alias("n_on_time"),
+            F.count_if(answered & missed).alias("n_late"),
+            F.count_if(~answered & ~missed).alias("n_open"),
+            F.count_if(~answered & missed).alias("n_overdue"),
+            money_sum(where=answered & missed).alias("late_amount"),
+            money_sum(where=~answered & missed).alias("overdue_amount"),
+        )
+    )
+
+
 def filing_cohorts(items: DataFrame) -> DataFrame:
     """Invoices by the month of their first objection, and how soon all their items were filed."""
     completed = F.when(F.bool_and(has_filing_date()), F.max("filing_date"))
@@ -88,3 +123,13 @@ def filing_survival(items: DataFrame, report_date: date = REPORT_DATE) -> DataFr
             .alias("still_unfiled"),
         )
     )
+
+
+def _working_day_no(day: Column, holidays: Collection[date]) -> Column:
+    """A number that rises by one on every working day. Weeks count from Monday, 1970-01-05."""
+    weeks = F.floor((F.unix_date(day) - 4) / 7)
+    weekdays = weeks * 5 + F.least(F.weekday(day), F.lit(4))
+    days_off = sorted({holiday for holiday in holidays if holiday.weekday() < 5})
+    if not days_off:
+        return weekdays
+    return weekdays - F.size(F.filter(F.lit(days_off), lambda holiday: holiday <= day))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from filingdesk.changes.log import CHANGE_ORDER, as_first_events, parse_changes, raw_events
 from filingdesk.functions.common import money_sum
+from filingdesk.functions.states import has_filing_date
 from filingdesk.operators.cleaning import bind_roles, parse_items
 from filingdesk.operators.windows import next_value, over_groups, running_sum
 from filingdesk.spec import DEFAULT_SPEC, ITEM_ID, ReportSpec
@@ -47,19 +48,58 @@ def status_transitions(
 
     A transition is two consecutive versions whose statuses differ, even across a deletion.
     """
-    item = list(ITEM_ID)
-    columns = [*item, *CHANGE_ORDER, "status", "amount"]
-    edits = parse_changes(changes, spec).where(~F.col("deleted")).select(*columns)
-    originals = as_first_events(parse_items(bind_roles(exported, spec), spec)).select(*columns)
-    versions = originals.join(edits.select(*item), item, "left_semi").union(edits.distinct())
-    following = next_value(F.struct(*CHANGE_ORDER, "status", "amount"))
     return (
-        over_groups(materialize(versions), item, CHANGE_ORDER, later=following)
-        .where(F.col("later").isNotNull() & ~F.col("status").eqNullSafe(F.col("later.status")))
+        _successive_versions(exported, changes, spec, ["status", "amount"])
+        .where(~F.col("status").eqNullSafe(F.col("later.status")))
         .groupBy(F.col("status").alias("from_status"), F.col("later.status").alias("to_status"))
         .agg(
             F.count("*").alias("n_transitions"),
-            F.count_distinct(*item).alias("n_items"),
+            F.count_distinct(*ITEM_ID).alias("n_items"),
             money_sum(F.col("later.amount")).alias("amount"),
         )
     )
+
+
+def filing_reversals(
+    exported: DataFrame, changes: DataFrame, spec: ReportSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Edits that alter what was already filed, which the payer's copy will no longer match.
+
+    One row per change, of any status, that follows a version with a filing date. ``reversal`` is
+    the first that applies of ``unfiled``, ``refiled`` (on another day), ``rebooked`` (on another
+    account or none) and ``revalued``. Other edits and deletions are not listed.
+    """
+    compared = ["filing_date", "account_no", "amount"]
+    differs = {name: F.col(name) != F.col(f"later.{name}") for name in compared}
+    reversal = (
+        F.when(F.isnull("later.filing_date"), "unfiled")
+        .when(differs["filing_date"], "refiled")
+        .when(differs["account_no"], "rebooked")
+        .when(differs["amount"], "revalued")
+    )
+    return (
+        _successive_versions(exported, changes, spec, compared)
+        .where(has_filing_date() & reversal.isNotNull())
+        .select(
+            "later.change_id",
+            "later.changed_at",
+            *ITEM_ID,
+            reversal.alias("reversal"),
+            *[F.col(name).alias(f"old_{name}") for name in compared],
+            *[F.col(f"later.{name}").alias(f"new_{name}") for name in compared],
+        )
+    )
+
+
+def _successive_versions(
+    exported: DataFrame, changes: DataFrame, spec: ReportSpec, values: list[str]
+) -> DataFrame:
+    """The cleaned ``values`` of every version that has a successor, with that one in ``later``."""
+    item = list(ITEM_ID)
+    columns = [*item, *CHANGE_ORDER, *values]
+    edits = parse_changes(changes, spec).where(~F.col("deleted")).select(*columns)
+    originals = as_first_events(parse_items(bind_roles(exported, spec), spec)).select(*columns)
+    edited = originals.join(edits.select(*item).distinct(), item, "left_semi")
+    versions = materialize(edited.union(edits.distinct()))
+    following = next_value(F.struct(*CHANGE_ORDER, *values))
+    return over_groups(versions, item, CHANGE_ORDER, later=following).where(F.isnotnull("later"))

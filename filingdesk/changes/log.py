@@ -52,11 +52,25 @@ def last_changes(changes: DataFrame, per: Sequence[str] = ITEM_ID) -> DataFrame:
 def newer_changes(changes: DataFrame, stored: DataFrame, **previous: Column) -> DataFrame:
     """Each item's deciding change, unless ``stored`` already has that or a later one.
 
-    ``previous`` names values of the stored row to add, which are null for a new item.
+    ``stored`` may hold several versions of an item. ``previous`` names values of the latest one to
+    add, which are null for a new item.
     """
-    item, order = list(ITEM_ID), F.struct(*CHANGE_ORDER)
-    known = stored.join(changes.select(*item), item, "left_semi").select(
-        *item, order.alias("_stored"), *[value.alias(name) for name, value in previous.items()]
+    item = numbers_first(changes, ITEM_ID)
+    values = [name for name in changes.columns if name not in (*item, *CHANGE_ORDER)]
+    remembered = [value.alias(name) for name, value in previous.items()]
+    arrived = changes.select(*item, F.struct(*CHANGE_ORDER, *values).alias("arrived"))
+    known = stored.join(changes.select(*item).distinct(), item, "left_semi").select(
+        *item, F.struct(*CHANGE_ORDER, *remembered).alias("stored")
+    )
+
+    def order_of(side: str) -> Column:
+        return F.struct(*[f"{side}.{name}" for name in CHANGE_ORDER])
+
+    return (
+        arrived.unionByName(known, allowMissingColumns=True)
+        .groupBy(*item)
+        .agg(F.max("arrived").alias("arrived"), F.max("stored").alias("stored"))
+        .where(F.isnull("stored") | (order_of("arrived") > order_of("stored")))
+        .select(*item, "arrived.*", *[f"stored.{name}" for name in previous])
+        .select(*changes.columns, *previous)
     )
-    compared = last_changes(changes).join(known, item, "left")
-    return compared.where(F.col("_stored").isNull() | (order > F.col("_stored"))).drop("_stored")

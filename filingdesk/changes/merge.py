@@ -32,7 +32,9 @@ class MergedItems:
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch. A stopped merge changes nothing and can be run again."""
-        newer = newer_changes(raw_events(changes, self._spec), self._table.read())
+        # Every change is newer than an exported row, so only earlier changes are compared.
+        merged_before = self._table.versions().where(F.isnotnull("change_id"))
+        newer = newer_changes(raw_events(changes, self._spec), merged_before)
         with self._editions.writing() as edition:
             self._table.upsert(edition, newer)
 

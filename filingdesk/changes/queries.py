@@ -53,6 +53,11 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.status_transitions(*_export_and_log(spark, data_dir))
 
 
+def filing_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits to the date, account or amount of items that were already filed."""
+    return history.filing_reversals(*_export_and_log(spark, data_dir))
+
+
 def report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices that appeared, vanished or changed since the export."""
     return restatement.report_diff(*_export_and_log(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingdesk.changes.log import CHANGE_ORDER, as_first_events, newer_changes, parse_changes
+from filingdesk.functions.common import null_like
 from filingdesk.operators.cleaning import clean_items
 from filingdesk.operators.invoices import invoice_summary
 from filingdesk.operators.joins import heavy_key_ways, join_on_key, join_salted
@@ -35,13 +36,13 @@ class StoredSummaries:
         """Summarize the export, unless the tables exist already."""
         if self._editions.current() is None:
             with self._editions.writing() as edition:
-                self.write_export(exported, edition)
+                self._write_export(exported, edition)
 
     def apply(self, changes: DataFrame, batch: str) -> None:
         """Apply a named batch of changes, unless it is finished."""
         if batch not in self.finished_batches():
             with self._editions.writing(batch=batch) as edition:
-                self.write_changes(changes, edition)
+                self._write_changes(changes, edition)
 
     def apply_by_month(self, changes: DataFrame) -> None:
         """Apply a log in one batch per month of ``logged_at``, oldest first.
@@ -59,26 +60,22 @@ class StoredSummaries:
         notes = [edition.note for edition in self._editions.published()]
         return {note["batch"] for note in notes if "batch" in note}
 
-    def read(self, pending: Edition | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The summary of every invoice that has an accepted item."""
-        return self._summaries.read(pending)
+        return self._summaries.read()
 
-    def write_export(self, exported: DataFrame, edition: Edition) -> DataFrame:
-        """Write both tables in full into an edition. Returns the summaries."""
+    def _write_export(self, exported: DataFrame, edition: Edition) -> None:
         items = as_first_events(clean_items(exported, self._spec)).withColumn("counts", F.lit(True))
-        no_invoice = F.when(F.lit(False), F.struct(*self._spec.key)).alias("left_invoice")
+        no_invoice = null_like(F.struct(*self._spec.key)).alias("left_invoice")
         stored = self._items.replace(edition, items.select(*_ITEM_COLUMNS, no_invoice))
-        return self._summaries.replace(edition, invoice_summary(stored, self._spec))
+        self._summaries.replace(edition, invoice_summary(stored, self._spec))
 
-    def write_changes(self, changes: DataFrame, edition: Edition) -> DataFrame:
-        """Write what a batch changes into an edition. Returns the upserted summaries.
-
-        A change touches the invoice that the item was in and the one that it is in now.
-        """
+    def _write_changes(self, changes: DataFrame, edition: Edition) -> None:
+        """A change touches the invoice that the item was in and the one that it is in now."""
         key = self._spec.key
         invoice = F.when(F.col("counts"), F.struct(*key))
         parsed = parse_changes(changes, self._spec).select(*_ITEM_COLUMNS)
-        newer = newer_changes(parsed, self._items.read(), left_invoice=invoice)
+        newer = newer_changes(parsed, self._items.versions(), left_invoice=invoice)
         touched = (
             self._items.upsert(edition, newer)
             .select(F.explode(F.array("left_invoice", invoice)).alias("invoice"))
@@ -86,11 +83,12 @@ class StoredSummaries:
             .select("invoice.*")
             .distinct()
         )
-        items = self._items.read(edition).where("counts")
-        theirs = join_salted(items, touched, key, "left_semi", ways=self._ways)
-        redone = join_on_key(touched, invoice_summary(theirs, self._spec), key, "left")
-        return self._summaries.upsert(edition, redone.withColumn(REMOVED, F.isnull("n_items")))
+        versions = self._items.versions(edition).where("counts")
+        theirs = join_salted(versions, touched, key, "left_semi", ways=self._ways)
+        summaries = invoice_summary(self._items.only_current(theirs, edition), self._spec)
+        redone = join_on_key(touched, summaries, key, "left")
+        self._summaries.upsert(edition, redone.withColumn(REMOVED, F.isnull("n_items")))
 
     @cached_property
     def _ways(self) -> Column:
-        return heavy_key_ways(self._items.read().where("counts"), self._spec.key)
+        return heavy_key_ways(self._items.versions().where("counts"), self._spec.key)

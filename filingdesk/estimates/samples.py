@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filingdesk.functions.common import fingerprint
 from filingdesk.operators.invoices import invoice_summary
-from filingdesk.operators.joins import join_on_key, join_salted
+from filingdesk.operators.joins import join_lookup, join_on_key
 from filingdesk.operators.windows import over_groups, running_sum
 from filingdesk.spec import AMOUNT_TYPE, INVOICE_KEY, ITEM_ID, TOTAL_TYPE
 from filingdesk.storage.scratch import materialize
@@ -37,8 +37,8 @@ def audit_sample(items: DataFrame, per_stratum: int = 25, seed: int = 1) -> Data
 
 
 def sampled_items(items: DataFrame, sample: DataFrame) -> DataFrame:
-    """All items of the invoices in a sample."""
-    return join_salted(items, sample.select(*INVOICE_KEY), INVOICE_KEY, "left_semi")
+    """All items of the invoices in a stored sample."""
+    return join_lookup(items, sample.select(*INVOICE_KEY), INVOICE_KEY)
 
 
 def monetary_unit_sample(

@@ -30,6 +30,11 @@ def any_null(names: Iterable[str]) -> Column:
     return reduce(operator.or_, [F.col(name).isNull() for name in names])
 
 
+def null_like(value: Column) -> Column:
+    """A null of the same type as the value."""
+    return F.when(F.lit(False), value)
+
+
 def add_up(values: Iterable[Column | str]) -> Column:
     """The sum of several columns of one row."""
     return reduce(operator.add, map(as_column, values))

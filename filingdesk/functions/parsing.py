@@ -15,8 +15,8 @@ from filingdesk.spec import AMOUNT_TYPE, BLANK_DATE
 TEXT = StringType()
 ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
 
-_INTEGER = r"\A\s*+[+-]?+\d++\s*+\z"
-_DECIMAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+0*\d{1,4})?\s*+\z"
+_DOTTED_INTEGER = r"\A[\s.]*+[+-]?+\.*+\d[\d.]*+[\s.]*+\z"
+_DECIMAL = r"\A\s*+[+-]?+(?:\d++[.,]?+\d*+|[.,]\d++)(?:[eE][+-]?+0*\d{1,4})?\s*+\z"
 _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d?-\d\d? (?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d\z"
 
 # Spreadsheets count days from this date. The two serials are 0001-01-01 and 9999-12-31.
@@ -65,7 +65,7 @@ def parse_document_no(value: Column, kind: DataType = TEXT) -> Column:
     """A 64-bit identifier or null. Text loses its dots, and numbers are cut toward zero."""
     if isinstance(kind, StringType):
         digits = F.replace(value, F.lit("."), F.lit(""))
-        return F.when(digits.rlike(_INTEGER), digits.try_cast("bigint"))
+        return F.when(value.rlike(_DOTTED_INTEGER), digits.try_cast("bigint"))
     if isinstance(kind, (DoubleType, FloatType)):
         return F.when((value >= -(2.0**63)) & (value < 2.0**63), value.try_cast("bigint"))
     return value.try_cast("bigint")
@@ -80,7 +80,7 @@ def try_parse_amount(value: Column, kind: DataType = TEXT) -> Column:
     """Money to six places or null. In text, a comma or a dot is the decimal mark."""
     if isinstance(kind, StringType):
         number = F.replace(value, F.lit(","), F.lit("."))
-        return F.when(number.rlike(_DECIMAL), number.try_cast(AMOUNT_TYPE))
+        return F.when(value.rlike(_DECIMAL), number.try_cast(AMOUNT_TYPE))
     if isinstance(kind, DoubleType):
         size = F.abs(value)
         return F.when(size < 2.0**53, value.try_cast(AMOUNT_TYPE)).when(

@@ -1,9 +1,12 @@
 """Rank invoices by how unusual they are for their payer.
 
 An invoice is described by four aspects, each a pair of coarse values. How often each pair occurs
-is learned per payer and blended with all payers, so that a small payer is judged mostly by the
-others. An aspect's surprise is the negative logarithm of that chance, less the payer's usual
-surprise. This follows Goldstein and Dengel, "Histogram-based Outlier Score" (2012).
+is learned per payer. An aspect's surprise is the negative logarithm of that chance, less the
+payer's usual surprise. This follows Goldstein and Dengel, "Histogram-based Outlier Score" (2012).
+
+A payer's counts are blended with those of all payers by how often it has shown something new
+(Witten and Bell, "The Zero-Frequency Problem", 1991). So a small or varied payer is judged mostly
+by the others, and a large and regular one by itself.
 """
 
 from __future__ import annotations
@@ -15,16 +18,13 @@ from filingdesk.functions.common import add_up
 from filingdesk.functions.states import states_seen
 from filingdesk.models.features import magnitude, payer_id
 from filingdesk.operators.invoices import invoice_summary
-from filingdesk.operators.joins import join_salted
+from filingdesk.operators.joins import join_lookup
 from filingdesk.operators.windows import over_groups, row_number
 from filingdesk.spec import DATE_ROLES, DEFAULT_SPEC, ReportSpec
 from filingdesk.storage.scratch import materialize
 
 ASPECTS = ("amount", "delays", "statuses", "period")
 
-# A payer's own counts are blended with this many invoices drawn from all payers.
-PRIOR_INVOICES = 50
-
 _ABSENT = -999
 
 
@@ -68,8 +68,8 @@ def learn_surprises(described: DataFrame) -> DataFrame:
         .agg(F.sum(n).alias("n"))
         .select("cell", ((n - 0.5) / F.sum(n).over(Window.partitionBy("aspect"))).alias("overall"))
     )
-    n_payer = F.sum(n).over(of_payer)
-    chance = (n - 1 + PRIOR_INVOICES * F.col("overall")) / (n_payer - 1 + PRIOR_INVOICES)
+    n_invoices, n_cells = F.sum(n).over(of_payer), F.count("*").over(of_payer)
+    chance = (n - 1 + n_cells * F.col("overall")) / (n_invoices - 1 + n_cells)
     # The usual surprise is that of the payer's likeliest cell, which small samples do not inflate.
     likeliest = F.greatest(F.max("chance").over(of_payer), F.lit(0.1))
     return (
@@ -91,7 +91,7 @@ def rank_invoices(
     }
     largest = F.array_position(F.array(*parts), F.greatest(*parts)).cast("int")
     scored = materialize(
-        join_salted(described, surprises, ["payer"], spread_by=spec.key)
+        join_lookup(described, surprises, ["payer"], spread_by=spec.key)
         .withColumns(parts)
         .withColumns({"score": add_up(parts), "reason": F.element_at(F.lit(list(ASPECTS)), largest)})
         .drop("payer", "cells", "surprises")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from filingdesk.functions.common import fingerprint
 from filingdesk.layout import FILED
 from filingdesk.models.features import DEFAULT_SPLIT, TimeSplit, magnitude, payer_id
-from filingdesk.operators.joins import join_salted
+from filingdesk.operators.joins import join_lookup
 from filingdesk.spec import INVOICE_KEY
 from filingdesk.storage.files import Location, store
 from filingdesk.storage.scratch import materialize
@@ -58,7 +58,7 @@ def fit_filing_model(train: DataFrame, path: str) -> float:
     payers = store(_filed_counts(train, "payer"), f"{path}/payers")
     if learned:
         # An invoice's own outcome is left out of its payer's share, as it is for a new invoice.
-        others = join_salted(train, payers, ["payer"], spread_by=INVOICE_KEY).withColumns(
+        others = join_lookup(train, payers, ["payer"], spread_by=INVOICE_KEY).withColumns(
             {"n": F.col("n") - 1, "n_filed": F.col("n_filed") - F.col("is_filed").cast("int")}
         )
         cells = (
@@ -82,7 +82,7 @@ def score_filing(examples: DataFrame, path: str) -> DataFrame:
     if not overall["learned"]:
         return examples.withColumn("probability", F.lit(overall["share"]))
     payers = spark.read.parquet(f"{path}/payers")
-    described = join_salted(examples, payers, ["payer"], "left", INVOICE_KEY).withColumn(
+    described = join_lookup(examples, payers, ["payer"], "left", INVOICE_KEY).withColumn(
         "features", array_to_vector(_features(overall["share"]))
     )
     scored = LogisticRegressionModel.load(f"{path}/regression").transform(described)
@@ -129,7 +129,7 @@ def score_days(examples: DataFrame, path: str) -> DataFrame:
     overall = F.lit(Location(spark, f"{path}/overall.json").read_json()["median"])
     payers = spark.read.parquet(f"{path}/payers")
     blended = (F.col("n") * F.col("median") + overall) / (F.col("n") + 1)
-    return join_salted(examples, payers, ["payer"], "left", INVOICE_KEY).select(
+    return join_lookup(examples, payers, ["payer"], "left", INVOICE_KEY).select(
         *examples.columns, F.coalesce(blended, overall).alias("predicted_days")
     )
 
@@ -179,7 +179,7 @@ def _write_errors(
     folder: str,
 ) -> None:
     test = scored.where(F.col("split") == "test")
-    join_salted(test, per_spelling, ["spelling"], "left", INVOICE_KEY).agg(
+    join_lookup(test, materialize(per_spelling), ["spelling"], "left", INVOICE_KEY).agg(
         F.lit(metric).alias("metric"),
         F.count(loss(estimates["model"])).alias("n_invoices"),
         *[F.avg(loss(estimate)).alias(name) for name, estimate in estimates.items()],

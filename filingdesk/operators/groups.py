@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingdesk.functions.common import any_null
-from filingdesk.operators.joins import join_salted
+from filingdesk.operators.joins import join_lookup
 from filingdesk.spec import INVOICE_KEY, ITEM_ID
+from filingdesk.storage.scratch import materialize
 
 
 def all_in_group(
@@ -27,8 +28,7 @@ def all_in_group(
 
     Rows for which the condition is null are ignored, so a group of only such rows passes.
     """
-    failing = rows.where(~condition).select(*key).distinct().withColumn(flag, F.lit(False))
-    return join_salted(rows, failing, key, "left", row_id).fillna(True, [flag])
+    return _flag_absent(rows, rows.where(~condition), flag, key, row_id)
 
 
 def keep_flagged(rows: DataFrame, flag: str) -> DataFrame:
@@ -63,6 +63,13 @@ def residual_items(
     Without ``null_safe`` a key with a null in it matches nothing, as in a plain anti join, so its
     rows remain even when it is claimed. The added column ``unclaimed`` is false for those rows.
     """
-    claims = claimed.select(*key).distinct().withColumn("unclaimed", F.lit(False))
-    marked = join_salted(rows, claims, key, "left", row_id).fillna(True, ["unclaimed"])
+    marked = _flag_absent(rows, claimed, "unclaimed", key, row_id)
     return marked.where(F.col("unclaimed") if null_safe else F.col("unclaimed") | any_null(key))
+
+
+def _flag_absent(
+    rows: DataFrame, others: DataFrame, flag: str, key: Sequence[str], row_id: Sequence[str]
+) -> DataFrame:
+    """Add ``flag``: whether the row's key is absent from ``others``."""
+    present = materialize(others.select(*key).distinct()).withColumn(flag, F.lit(False))
+    return join_lookup(rows, present, key, "left", row_id).fillna(True, [flag])

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filingdesk.functions.parsing import invoice_label
 from filingdesk.functions.states import (
     STATE_COUNTS,
     STATES,
@@ -15,8 +16,9 @@ from filingdesk.functions.states import (
     states_seen,
 )
 from filingdesk.layout import MIXED
-from filingdesk.operators.joins import join_salted, numbers_first
+from filingdesk.operators.joins import join_lookup, numbers_first
 from filingdesk.spec import DATE_ROLES, DEFAULT_SPEC, TOTAL_TYPE, ReportSpec
+from filingdesk.storage.scratch import materialize
 
 # What an invoice shows from its first item, and what it adds up from all its items.
 FIRST_VALUES = ("invoice_label", "entity", *DATE_ROLES)
@@ -46,10 +48,15 @@ def invoice_summary(
     ``extra`` names further aggregates of the items. Everything is aggregated partially before the
     one shuffle, so an invoice of any size sends one row per input partition. Works on streams too.
     """
-    shown = [name for name in first if name not in spec.key]
+    shown = {name: F.col(f"_first.{name}") for name in first if name not in spec.key}
+    carried = list(shown)
+    if "invoice_label" in shown and {"series", "invoice_no"} <= set(spec.key):
+        # All the items have the same label, so it need not travel with them.
+        shown["invoice_label"] = invoice_label(F.col("series"), F.col("invoice_no"))
+        carried.remove("invoice_label")
     aggregates = {**tallies(), **extra, "_states": states_seen(F.col("state"))}
-    if shown:
-        aggregates["_first"] = F.min(F.struct(*spec.order, *shown))
+    if carried:
+        aggregates["_first"] = F.min(F.struct(*spec.order, *carried))
     return (
         with_state(items)
         .groupBy(*numbers_first(items, spec.key))
@@ -57,7 +64,7 @@ def invoice_summary(
         .select(
             *spec.key,
             category_of("_states").alias("category"),
-            *[f"_first.{name}" for name in shown],
+            *[value.alias(name) for name, value in shown.items()],
             F.col("amount").cast(TOTAL_TYPE),
             "n_items",
             *STATE_COUNTS,
@@ -78,8 +85,8 @@ def classify_items(items: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFra
     invoices are joined back.
     """
     invoices = invoice_summary(items, spec, first=())
-    mixed = invoices.where(F.col("category") == MIXED).select(*spec.key, "category")
+    mixed = materialize(invoices.where(F.col("category") == MIXED).select(*spec.key, "category"))
     own_category = F.concat(F.lit("T"), F.col("state").cast("string"))
-    return join_salted(with_state(items), mixed, spec.key, "left", spec.order).withColumn(
+    return join_lookup(with_state(items), mixed, spec.key, "left", spec.order).withColumn(
         "category", F.coalesce("category", own_category)
     )

@@ -1,4 +1,8 @@
-"""Joins to a table with one row per key, in which null equals null."""
+"""Joins to a table with one row per key, in which null equals null.
+
+``join_lookup`` is the one to use for rows of unknown skew. It measures the other side, and either
+broadcasts it or falls back on ``join_salted``.
+"""
 
 from __future__ import annotations
 
@@ -7,28 +11,56 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from filingdesk.functions.common import fingerprint
+from filingdesk.functions.common import add_up, as_column, count_sum, fingerprint
 from filingdesk.session import shuffle_partitions
 from filingdesk.spec import ITEM_ID
 
+# The largest lookup table that is broadcast, in bytes of uncompressed rows.
+MAX_BROADCAST_BYTES = 64 << 20
+
 # A sample finds the heavy keys. It decides where rows travel, never which rows are returned.
 SAMPLE_RATE = 0.01
 MIN_SAMPLED_ROWS = 10
 MAX_HEAVY_KEYS = 1000
 SALTS_PER_PARTITION = 4
 
+_BYTES_PER_VALUE = 16
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+
+
+def join_lookup(
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = ITEM_ID,
+) -> DataFrame:
+    """Join without moving ``rows`` if ``per_key`` is small, and by a salted shuffle if it is not.
+
+    ``per_key`` is read once more to measure it, so it should be a stored or materialized table.
+    """
+    if size_in_bytes(per_key) <= MAX_BROADCAST_BYTES:
+        return join_on_key(rows, F.broadcast(per_key), key, how)
+    return join_salted(rows, per_key, key, how, spread_by)
+
 
 def join_on_key(
-    rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """Join without salt: for ``rows`` with few rows per key, or a broadcast ``per_key``.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A match must ``also`` meet any
+    further conditions.
     """
     other = {name: f"_other_{name}" for name in key}
     equal = [F.col(name).eqNullSafe(F.col(renamed)) for name, renamed in other.items()]
-    return rows.join(per_key.withColumnsRenamed(other), equal, how).drop(*other.values())
+    return rows.join(per_key.withColumnsRenamed(other), [*equal, *also], how).drop(*other.values())
 
 
 def join_salted(
@@ -57,7 +89,7 @@ def heavy_key_ways(rows: DataFrame, key: Sequence[str]) -> Column:
     is left to adaptive execution. The extra shares add up to a few per shuffle partition.
     """
     hashed = fingerprint(*key)
-    heaviest = (
+    counts = dict(
         rows.sample(SAMPLE_RATE, seed=0)
         .groupBy(hashed)
         .count()
@@ -65,13 +97,25 @@ def heavy_key_ways(rows: DataFrame, key: Sequence[str]) -> Column:
         .orderBy(F.desc("count"))
         .take(MAX_HEAVY_KEYS)
     )
-    if not heaviest:
+    n_shares = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    per_share = sum(counts.values()) / n_shares
+    shares = {value: math.ceil(n / per_share) for value, n in counts.items() if n > per_share}
+    if not shares:
         return F.lit(1)
-    hashes, counts = map(list, zip(*heaviest))
-    rows_per_share = sum(counts) / (SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-    shares = [math.ceil(count / rows_per_share) for count in counts]
-    by_hash = F.map_from_arrays(F.lit(hashes).cast("array<bigint>"), F.lit(shares))
-    return F.when(hashed.isin(hashes), by_hash[hashed]).otherwise(1)
+    hashes = F.lit(list(shares)).cast("array<bigint>")
+    by_hash = F.map_from_arrays(hashes, F.lit(list(shares.values())))
+    return F.when(hashed.isin(list(shares)), by_hash[hashed]).otherwise(1)
+
+
+def size_in_bytes(table: DataFrame) -> int:
+    """What the rows take uncompressed. The size of their files says little about long texts."""
+    lengths = [
+        F.coalesce(F.octet_length(as_column(field.name).cast("string")), F.lit(0))
+        for field in table.schema
+        if isinstance(field.dataType, _VARIABLE_WIDTH)
+    ]
+    fixed = F.lit(_BYTES_PER_VALUE * len(table.columns)).cast("bigint")
+    return table.agg(count_sum(add_up([fixed, *lengths]))).first()[0]
 
 
 def numbers_first(rows: DataFrame, key: Sequence[str]) -> list[str]:

@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filingdesk.functions.common import any_null
 from filingdesk.functions.states import STATE_COUNTS, category_of_counts
-from filingdesk.layout import DETAIL_ROW, REPORT_COLUMNS, SUMMARY_ROW
+from filingdesk.layout import DETAIL_ROW, MIXED, REPORT_COLUMNS, SUMMARY_ROW
 from filingdesk.operators.invoices import (
     FIRST_VALUES,
     TALLIES,
@@ -68,6 +69,20 @@ def filing_report(
     )
 
 
+def unmatched_nulls_report(items: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """The report as it comes out if T5 is found by an anti join in which null matches nothing.
+
+    A pure invoice with a null in its key is then listed in its own category and again in T5. Use
+    this to compare with reports that were made that way, row by row.
+    """
+    report = materialize(filing_report(items, spec, extra=["invoice_line"]))
+    is_mixed = F.col("category") == MIXED
+    unclaimed = report.where(is_mixed | any_null(spec.key)).withColumn("category", F.lit(MIXED))
+    order = [*spec.key, "invoice_line"]
+    renumbered = over_groups(unclaimed.drop("position"), [], order, position=row_number())
+    return report.where(~is_mixed).unionByName(renumbered).drop("invoice_line")
+
+
 def summary_detail(items: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Any set of items as one table of summary and detail rows, not split by category."""
     summaries = tag_rows(invoice_summary(items, spec), SUMMARY_ROW)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingdesk.layout import MIXED
-from filingdesk.operators import audit, cleaning, groups, invoices
+from filingdesk.operators import audit, cleaning, groups, invoices, report
 from filingdesk.operators.preview import preview
 from filingdesk.plans import reports, workbook_reports, yearly
 from filingdesk.sinks.folders import report_totals
@@ -94,6 +94,11 @@ def custom_rules_report(spark: SparkSession, data_dir: str, output: str | None =
     return reports.publish_report(items, output or scratch_folder(spark), PRINTED_INVOICE_SPEC)
 
 
+def unmatched_nulls_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report in which a pure invoice with a null in its key is listed as mixed too."""
+    return report.unmatched_nulls_report(read_items(spark, data_dir))
+
+
 def yearly_filing_reports(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -7,35 +7,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingdesk.functions.common import add_up, any_null, money_sum
+from filingdesk.functions.common import add_up, any_null, fingerprint, money_sum
 from filingdesk.functions.parsing import invoice_label
 from filingdesk.functions.states import category_of, states_seen
 from filingdesk.layout import CATEGORIES, MIXED
 from filingdesk.operators.invoices import invoice_summary, with_state
-from filingdesk.operators.joins import join_on_key, join_salted, numbers_first
+from filingdesk.operators.joins import join_lookup, join_on_key, numbers_first
 from filingdesk.spec import DATE_ROLES, INVOICE_KEY, ITEM_ID
 from filingdesk.storage.scratch import materialize
 
 
 def invoice_header_conflicts(items: DataFrame) -> DataFrame:
-    """Invoices whose items disagree on a field that the summary takes from the first item."""
+    """Invoices whose items disagree on a field that the summary takes from the first item.
+
+    A first pass finds the fields of each invoice whose values do not all have the same hash. Only
+    the values of those are then counted.
+    """
     key, fields = numbers_first(items, INVOICE_KEY), ["entity", *DATE_ROLES]
-    first = F.min(F.struct(*ITEM_ID))
-    shown = F.min(F.struct("first", "n_items", F.isnull("value").alias("is_null")))
+    disputed = [F.when(F.min(name) != F.max(name), name) for name in fields]
+    conflicts = materialize(
+        items.select(*key, *[fingerprint(name).alias(name) for name in fields])
+        .groupBy(*key)
+        .agg(F.array_compact(F.array(*disputed)).alias("fields"))
+        .where(F.size("fields") > 0)
+    )
+    texts = [F.when(F.col("field") == name, F.col(name).cast("string")) for name in fields]
+    shown = F.min(F.struct("first", "n", F.isnull("value").alias("is_null")))
     return (
-        items.withColumns({name: F.col(name).cast("string") for name in fields})
-        .unpivot([*key, *ITEM_ID], fields, "field", "value")
-        .groupBy(*key, "field", "value")
-        .agg(F.count("*").alias("n_items"), first.alias("first"))
+        join_lookup(items, conflicts, key)
+        .withColumn("field", F.explode("fields"))
+        .groupBy(*key, "field", F.coalesce(*texts).alias("value"))
+        .agg(F.count("*").alias("n"), F.min(F.struct(*ITEM_ID)).alias("first"))
         .groupBy(*key, "field")
-        .agg(F.count("*").alias("n_values"), F.sum("n_items").alias("n_items"), shown.alias("shown"))
-        .where(F.col("n_values") > 1)
+        .agg(F.count("*").alias("n_values"), F.sum("n").alias("n_items"), shown.alias("shown"))
         .select(
             *INVOICE_KEY,
             "field",
             "n_values",
             "n_items",
-            (F.col("n_items") - F.col("shown.n_items")).alias("n_differing"),
+            (F.col("n_items") - F.col("shown.n")).alias("n_differing"),
             F.col("shown.is_null").alias("shown_null"),
         )
     )
@@ -82,7 +92,7 @@ def broken_key_candidates(items: DataFrame) -> DataFrame:
         F.inline(F.array(*map(_key_without, INVOICE_KEY))),
     )
     candidates = (
-        join_salted(blanked, broken.select(*pattern), pattern, "left_semi", spread_by=["match"])
+        join_lookup(blanked, broken.select(*pattern), pattern, spread_by=["match"])
         .groupBy(*pattern)
         .agg(F.count("*").alias("n_candidates"), F.min("match").alias("match"))
     )
@@ -101,15 +111,17 @@ def split_invoices(items: DataFrame) -> DataFrame:
     """Invoices with items in several files, and the category that each file alone suggests."""
     parts = materialize(
         items.groupBy(*INVOICE_KEY, "source_file").agg(
-            F.count("*").alias("n_items"), money_sum().alias("amount"), states_seen().alias("states")
+            F.count("*").alias("n_items"),
+            money_sum().alias("amount"),
+            states_seen().alias("states"),
         )
     )
-    spread = (
+    spread = materialize(
         parts.groupBy(*INVOICE_KEY)
         .agg(category_of(F.bit_or("states")).alias("category"), F.count("*").alias("n_files"))
         .where(F.col("n_files") > 1)
     )
-    return join_salted(parts, spread, INVOICE_KEY, spread_by=["source_file"]).select(
+    return join_lookup(parts, spread, INVOICE_KEY, spread_by=["source_file"]).select(
         *INVOICE_KEY,
         "source_file",
         "n_items",

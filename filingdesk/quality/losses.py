@@ -7,20 +7,13 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingdesk.functions import parsing
+from filingdesk.functions import lenient, parsing
 from filingdesk.functions.common import as_column
 from filingdesk.functions.states import category_of, has_filing_date, item_state, states_seen
 from filingdesk.operators.cleaning import bind_roles, clean_items, filter_status
-from filingdesk.operators.joins import heavy_key_ways, join_salted
-from filingdesk.spec import AMOUNT_TYPE, DEFAULT_SPEC, TOTAL_TYPE, ReportSpec
-
-# An amount as people write it: a currency sign, dots between thousands and a decimal comma.
-_GROUPED_AMOUNT = r"\A\s*+(?:\$ ?)?-?[1-9]\d{0,2}(?:\.\d{3}){0,5}(?:,\d\d?)?\s*+\z"
-
-# Other ways to write a date: year first with or without a time, day first, and a day serial.
-_YEAR_FIRST = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]|\z)"
-_DAY_FIRST = r"\A(\d\d)/(\d\d)/(?!0000)(\d{4})\z"
-_DAY_SERIAL = r"\A\d{5}\z"
+from filingdesk.operators.joins import join_lookup
+from filingdesk.spec import DEFAULT_SPEC, TOTAL_TYPE, ReportSpec
+from filingdesk.storage.scratch import materialize
 
 
 def parse_loss_profile(raw: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
@@ -58,11 +51,9 @@ def misread_amounts(raw: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFram
     """Items whose amount has thousands separators or a currency sign, with what was meant."""
     column = spec.columns["amount"]
     text = as_column(column)
-    intended = F.translate(text, ",.$ ", ".").try_cast(AMOUNT_TYPE)
     return (
         clean_items(raw, replace(spec, carry=(column,)))
-        .where(text.rlike(_GROUPED_AMOUNT))
-        .select(*spec.order, text, "amount", intended.alias("intended_amount"))
+        .select(*spec.order, text, "amount", lenient.grouped_amount(text).alias("intended_amount"))
         .withColumn("difference", (F.col("intended_amount") - F.col("amount")).cast(TOTAL_TYPE))
         .where(F.col("difference") != 0)
     )
@@ -75,11 +66,11 @@ def recoverable_filing_dates(raw: DataFrame, spec: ReportSpec = DEFAULT_SPEC) ->
     """
     column = spec.columns["filing_date"]
     items = clean_items(raw, replace(spec, carry=(column,))).withColumn(
-        "recovered_date", F.when(~has_filing_date(), _read_leniently(as_column(column)))
+        "recovered_date", F.when(~has_filing_date(), lenient.any_date(as_column(column)))
     )
     recovered = F.col("recovered_date").isNotNull()
     new_state = item_state(filed=has_filing_date() | recovered)
-    invoices = (
+    invoices = materialize(
         items.groupBy(*spec.key)
         .agg(
             category_of(states_seen()).alias("category"),
@@ -88,9 +79,7 @@ def recoverable_filing_dates(raw: DataFrame, spec: ReportSpec = DEFAULT_SPEC) ->
         )
         .where("affected")
     )
-    found = items.where(recovered)
-    ways = heavy_key_ways(items, spec.key)
-    return join_salted(found, invoices, spec.key, spread_by=spec.order, ways=ways).select(
+    return join_lookup(items.where(recovered), invoices, spec.key, spread_by=spec.order).select(
         *spec.order, *spec.key, as_column(column), "recovered_date", "category", "new_category"
     )
 
@@ -104,14 +93,3 @@ def _profile(outcome: Column, column_name: str) -> Column:
         (F.count_if(lost) / F.count("*")).alias("lost_share"),
         F.min(F.when(lost, F.col("source_row"))).alias("first_lost_row"),
     )
-
-
-def _read_leniently(raw_text: Column) -> Column:
-    text = parsing.strip_blanks(raw_text)
-    return (
-        F.when(text.rlike(_YEAR_FIRST), F.substring(text, 1, 10).try_cast("date"))
-        .when(
-            text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1").try_cast("date")
-        )
-        .when(text.rlike(_DAY_SERIAL), parsing.serial_to_date(text.try_cast("int")))
-    )

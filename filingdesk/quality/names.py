@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingdesk.operators.components import connected_components
-from filingdesk.operators.joins import join_salted
+from filingdesk.operators.joins import join_lookup
 from filingdesk.storage.scratch import materialize
 from filingdesk.tasks import Batches, map_batches
 
@@ -38,14 +38,14 @@ def entity_name_clusters(items: DataFrame) -> DataFrame:
     forms = names.select("node", "normalized").distinct()
     patterns = map_batches(forms, _patterns, "node binary, pattern binary")
     links = patterns.select("node", F.min("node").over(Window.partitionBy("pattern")))
-    linked = join_salted(names, connected_components(links), ["node"], "left", ["entity"])
+    linked = join_lookup(names, connected_components(links), ["node"], "left", ["entity"])
     members = linked.withColumn("cluster", F.coalesce("root", "node"))
 
     most_used = F.min(F.struct(-F.col("n_items"), "entity"))["entity"]
     clusters = members.groupBy("cluster").agg(
         most_used.alias("canonical_entity"), F.count("*").alias("n_spellings")
     )
-    return join_salted(members, clusters, ["cluster"], spread_by=["entity"]).select(
+    return join_lookup(members, materialize(clusters), ["cluster"], spread_by=["entity"]).select(
         "entity", "normalized", "n_items", "canonical_entity", "n_spellings"
     )
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filingdesk.quality import keys, losses, names, repeats, statuses, values
+from filingdesk.quality import drift, keys, losses, names, repairs, repeats, statuses, values
 from filingdesk.sources.consolidation import consolidated_items
 from filingdesk.sources.tables import all_sources, read_items, read_table, read_workbook_files
 from filingdesk.storage.editions import new_edition
@@ -43,6 +43,23 @@ def status_filter_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return statuses.status_filter_effect(read_table(spark, data_dir))
 
 
+def repair_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A written copy of the export in which clear slips of case, format and padding are fixed."""
+    repaired = repairs.repair_items(read_table(spark, data_dir))
+    with new_edition(spark, output) as edition:
+        return store(repaired, edition.path("items"))
+
+
+def repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category totals as exported, beside what they would be after those repairs."""
+    return repairs.repair_impact(read_table(spark, data_dir))
+
+
+def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each export file's statuses, states and amounts are from those of all files."""
+    return drift.export_drift(read_items(spark, data_dir))
+
+
 def date_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items whose dates are out of order or after the report date."""
     return values.date_order_violations(read_items(spark, data_dir))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingdesk.functions.common import as_column
-from filingdesk.operators.joins import join_salted
+from filingdesk.functions.common import as_column, fingerprint
+from filingdesk.operators.joins import join_lookup, join_salted
 from filingdesk.operators.windows import group_min, group_sum, over_groups, row_number
 from filingdesk.sources.workbooks import decode_workbooks
 from filingdesk.spec import DEFAULT_SPEC, INVOICE_KEY, ITEM_ID, ITEM_VALUES, ReportSpec
@@ -17,10 +17,17 @@ _PARTS = 4
 
 
 def duplicate_items(items: DataFrame) -> DataFrame:
-    """Every item that equals an earlier one in all cleaned values, with the first such item."""
+    """Every item that equals an earlier one in all cleaned values, with the first such item.
+
+    Few items have a copy. They are found by shuffling a hash per item, and only they are then
+    sorted and compared on their real values.
+    """
+    compared = [name for name in ITEM_VALUES if name != "invoice_label"]
+    hashed = items.select(*ITEM_ID, *compared, fingerprint(*compared).alias("hash"))
+    repeated = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
     copies = over_groups(
-        items,
-        [name for name in ITEM_VALUES if name != "invoice_label"],
+        materialize(join_lookup(hashed, repeated, ["hash"]).drop("hash")),
+        compared,
         ITEM_ID,
         copy_no=row_number(),
         n_copies=group_sum(F.lit(1)),

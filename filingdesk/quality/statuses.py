@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingdesk.functions.common import count_sum, money_sum
-from filingdesk.functions.parsing import strip_blanks
+from filingdesk.functions.lenient import tidy_code
 from filingdesk.functions.states import category_of, states_seen
 from filingdesk.operators.cleaning import bind_roles, is_accepted, parse_items
 from filingdesk.operators.invoices import with_state
@@ -23,7 +21,7 @@ def rejected_rows(raw: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
 
 def rejected_status_profile(raw: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Rows, files and money per rejected status, with the accepted code that it may stand for."""
-    tidied = F.translate(strip_blanks(F.col("status")), ascii_lowercase, ascii_uppercase)
+    tidied = tidy_code(F.col("status"))
     return (
         parse_items(bind_roles(rejected_rows(raw, spec), spec), spec)
         .groupBy("status")

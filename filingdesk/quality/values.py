@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingdesk.functions.common import value_at_percent
-from filingdesk.operators.joins import join_salted
-from filingdesk.operators.windows import group_sum, over_groups, running_sum
+from filingdesk.operators.joins import join_lookup
+from filingdesk.operators.windows import over_groups, running_sum
 from filingdesk.spec import DATE_ROLES, ITEM_ID, REPORT_DATE, TOTAL_TYPE
 from filingdesk.storage.scratch import materialize
 
+_QUARTILES = {"lower_quartile": 25, "upper_quartile": 75}
+
+# Amounts span at most 80 doublings, so a payer's histogram has at most 1,280 bands.
+_BANDS_PER_DOUBLING = 16
+
 
 def date_order_violations(items: DataFrame, report_date: date = REPORT_DATE) -> DataFrame:
     """One row per item and rule of date order that it breaks, with the days that it is off."""
@@ -29,24 +34,46 @@ def date_order_violations(items: DataFrame, report_date: date = REPORT_DATE) ->
 def amount_outliers(items: DataFrame, min_items: int = 20, spreads: int = 3) -> DataFrame:
     """Items more than ``spreads`` quartile ranges above their payer's upper quartile.
 
-    Only positive amounts count, and only payers with ``min_items`` of them are judged. The
-    quartiles are exact.
+    Only positive amounts count, and only payers with ``min_items`` of them are judged.
     """
-    positive = items.where((F.col("amount") > 0) & F.col("entity").isNotNull())
-    frequencies = materialize(positive.groupBy("entity", "amount").count())
-    count, lower, upper = F.col("count"), F.col("lower_quartile"), F.col("upper_quartile")
-    fences = (
-        over_groups(
-            frequencies, ["entity"], ["amount"], up_to=running_sum(count), total=group_sum(count)
-        )
-        .where(F.col("total") >= min_items)
+    amounts = items.where(F.isnotnull("entity")).select(*ITEM_ID, "entity", "amount")
+    lower, upper = map(F.col, _QUARTILES)
+    fence = (upper + spreads * (upper - lower)).cast(TOTAL_TYPE)
+    fences = materialize(_quartiles(amounts, min_items).withColumn("fence", fence))
+    return join_lookup(amounts, fences, ["entity"]).where(F.col("amount") > F.col("fence"))
+
+
+def _quartiles(amounts: DataFrame, min_items: int) -> DataFrame:
+    """Each payer's exact quartiles of its positive amounts, without sorting them all.
+
+    A histogram on a logarithmic scale shows which band holds each quartile, and how many amounts
+    lie below it. Only the amounts in those bands are then ranked.
+    """
+    # The logarithm of an amount that is not positive is null.
+    banded = amounts.withColumn("band", F.floor(F.log2("amount") * _BANDS_PER_DOUBLING))
+    payer, below, total = Window.partitionBy("entity"), F.col("below"), F.col("total")
+    holds_lower, holds_upper = (
+        (below * 100 < total * percent) & ((below + F.col("n")) * 100 >= total * percent)
+        for percent in _QUARTILES.values()
+    )
+    bands = materialize(
+        banded.groupBy("entity", "band")
+        .agg(F.count("band").alias("n"))
+        .withColumn("below", F.sum("n").over(payer.orderBy("band")) - F.col("n"))
+        .withColumn("total", F.sum("n").over(payer))
+        .where((total >= min_items) & (holds_lower | holds_upper))
+        .drop("n")
+    )
+    near = join_lookup(banded, bands, ["entity", "band"])
+    frequencies = materialize(near.groupBy(*bands.columns, "amount").count())
+    return (
+        over_groups(frequencies, ["entity", "band"], ["amount"], rank=running_sum(F.col("count")))
+        .withColumn("up_to", below + F.col("rank"))
         .groupBy("entity")
         .agg(
-            value_at_percent("amount", "up_to", "total", 25).alias("lower_quartile"),
-            value_at_percent("amount", "up_to", "total", 75).alias("upper_quartile"),
+            *[
+                value_at_percent("amount", "up_to", "total", percent).alias(name)
+                for name, percent in _QUARTILES.items()
+            ]
         )
-        .withColumn("fence", (upper + spreads * (upper - lower)).cast(TOTAL_TYPE))
     )
-    amounts = items.select(*ITEM_ID, "entity", "amount")
-    judged = join_salted(amounts, materialize(fences), ["entity"])
-    return judged.where(F.col("amount") > F.col("fence"))

@@ -6,19 +6,19 @@ size is bounded by the row limit of a sheet.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby, islice
+from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filingdesk.functions.common import look_up
 from filingdesk.layout import HEADERS, REPORT_COLUMNS, SHEET_NAMES
 from filingdesk.operators.export import export_values
 from filingdesk.operators.report import is_detail, is_summary
 from filingdesk.session import shuffle_partitions
-from filingdesk.sinks.xlsx import encode_workbook
+from filingdesk.sinks.xlsx import COLUMN_LETTERS, NUMBER_PATTERN, TEXT_PATTERN, encode_workbook
 from filingdesk.sources.folders import load_files
 from filingdesk.sources.xlsx import MAX_SHEET_ROWS, Workbook
 from filingdesk.storage.files import Location, store
@@ -32,13 +32,7 @@ SHEET_CAPACITY = MAX_SHEET_ROWS - 1
 ROWS_PER_SHEET = 10_000
 
 _ROWS_PER_STEP = 4096
-_CHECKED_CELLS = {
-    "row_type": str,
-    "entity": str,
-    "account_no": float,
-    "filing_date": float,
-    "amount": float,
-}
+_CATEGORY_OF_SHEET = {name: category for category, name in SHEET_NAMES.items()}
 
 
 def assign_workbooks(
@@ -90,22 +84,26 @@ def write_workbooks(assigned: DataFrame, folder: str) -> DataFrame:
 
 
 def check_workbooks(manifest: DataFrame, folder: str) -> DataFrame:
-    """Open the written workbooks again and count, per category, what their cells hold."""
+    """Open the written workbooks again and count, per category, what their cells hold.
+
+    Tasks only unpack the sheets into rows of markup, out of which Spark picks the cells.
+    """
     names = manifest.where(F.col("sheet_no") == 1).select(F.col("workbook").alias("source_file"))
-    kinds = {str: "string", float: "double"}
-    schema = ", ".join(f"{name} {kinds[kind]}" for name, kind in _CHECKED_CELLS.items())
-    cells = map_batches(
-        load_files(names, f"{folder}/workbooks"),
-        _read_back,
-        f"category string, sheet_name string, sheet_row bigint, {schema}",
+    files = load_files(names, f"{folder}/workbooks")
+    cells = map_batches(files, _unpack, "sheet_name string, markup string").select(
+        look_up("sheet_name", _CATEGORY_OF_SHEET).alias("category"),
+        "sheet_name",
+        *[_cell(name, TEXT_PATTERN).alias(name) for name in ("row_type", "entity")],
+        *[_cell(name, NUMBER_PATTERN).alias(name) for name in ("account_no", "filing_date")],
+        _cell("amount", NUMBER_PATTERN).try_cast("double").alias("amount"),
     )
     detail = is_detail()
     return cells.groupBy("category", "sheet_name").agg(
-        F.count_if(F.col("sheet_row") == 2).alias("n_sheets"),
+        F.count_if(F.col("row_type") == HEADERS["row_type"]).alias("n_sheets"),
         F.count_if(is_summary()).alias("n_summary_rows"),
         F.count_if(detail).alias("n_detail_rows"),
-        F.count_if(detail & F.col("account_no").isNull()).alias("n_blank_accounts"),
-        F.count_if(detail & F.col("filing_date").isNotNull()).alias("n_filing_dates"),
+        F.count_if(detail & (F.col("account_no") == "")).alias("n_blank_accounts"),
+        F.count_if(detail & (F.col("filing_date") != "")).alias("n_filing_dates"),
         F.count_if(detail & F.col("entity").startswith("=")).alias("n_equals_entities"),
         F.sum(F.when(detail, F.col("amount"))).alias("detail_amount"),
     )
@@ -113,7 +111,6 @@ def check_workbooks(manifest: DataFrame, folder: str) -> DataFrame:
 
 def _write(batches: Batches, address: str) -> Batches:
     system, root = open_folder(address)
-    categories = {name: category for category, name in SHEET_NAMES.items()}
     for workbook, runs in groupby(_runs(batches), key=lambda run: run["workbook"][0].as_py()):
         if ".." in workbook.split("/"):
             raise ValueError(f"the workbook name {workbook!r} leaves the output folder")
@@ -123,7 +120,7 @@ def _write(batches: Batches, address: str) -> Batches:
         yield pa.record_batch(
             {
                 "workbook": [workbook] * len(n_rows),
-                "category": [categories[name] for name in n_rows],
+                "category": [_CATEGORY_OF_SHEET[name] for name in n_rows],
                 "sheet_name": list(n_rows),
                 "sheet_no": pa.array(range(1, len(n_rows) + 1), pa.int32()),
                 "n_rows": list(n_rows.values()),
@@ -142,25 +139,16 @@ def _runs(batches: Batches) -> Batches:
             start = end
 
 
-def _read_back(batches: Batches) -> Batches:
+def _unpack(batches: Batches) -> Batches:
     for batch in batches:
         for content in batch["content"]:
             book = Workbook(content.as_py())
-            for category, sheet_name in SHEET_NAMES.items():
-                if sheet_name in book.sheets:
-                    yield from _checked_cells(category, sheet_name, book.rows(sheet_name))
-
-
-def _checked_cells(category: str, sheet_name: str, rows: Iterator[tuple[int, dict]]) -> Batches:
-    letters = {title: column for column, title in next(rows)[1].items()}
-    kinds = {str: pa.string(), float: pa.float64()}
-    while chunk := list(islice(rows, _ROWS_PER_STEP)):
-        columns = {
-            "category": pa.repeat(category, len(chunk)),
-            "sheet_name": pa.repeat(sheet_name, len(chunk)),
-            "sheet_row": [number for number, _ in chunk],
-        }
-        for name, kind in _CHECKED_CELLS.items():
-            column = letters[HEADERS[name]]
-            columns[name] = pa.array([cells.get(column) for _, cells in chunk], kinds[kind])
-        yield pa.record_batch(columns)
+            for name in book.sheets:
+                for rows in book.row_markup(name):
+                    columns = [pa.repeat(name, len(rows)), pa.array(rows, pa.string())]
+                    yield pa.record_batch(columns, names=["sheet_name", "markup"])
+
+
+def _cell(name: str, value_pattern: str) -> Column:
+    """What a written row holds in a report column. Empty if it is blank or of another type."""
+    return F.regexp_extract("markup", f'<c r="{COLUMN_LETTERS[name]}[^>]*+>{value_pattern}', 1)

@@ -16,6 +16,11 @@ import pyarrow.compute as pc
 from filingdesk.layout import CURRENCY_FORMAT, DATE_FORMAT, HEADERS, IDENTIFIER_FORMAT
 
 MAX_CELL_CHARACTERS = 32_767
+COLUMN_LETTERS = dict(zip(HEADERS, ascii_uppercase))
+
+# Where the value stands inside a text cell and a number cell, as they are written here.
+TEXT_PATTERN = "<is><t[^>]*+>([^<]*+)"
+NUMBER_PATTERN = "<v>([^<]*+)"
 
 _DAYS_TO_1970 = 25_569
 _COLUMN_WIDTH = 15
@@ -69,8 +74,8 @@ def _write_sheet(archive: zipfile.ZipFile, part: str, batches: Iterable[pa.Recor
         waiting.append((pa.compress(xml, asbytes=True), len(xml)))
         n_rows += len(batch)
     titles = "".join(
-        f'<c r="{letter}1" s="{_HEADER}"{_text_xml(header)}'
-        for letter, header in zip(ascii_uppercase, HEADERS.values())
+        f'<c r="{letter}1" s="{_HEADER}"{_text_xml(HEADERS[name])}'
+        for name, letter in COLUMN_LETTERS.items()
     )
     opening = (
         f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><cols>'
@@ -91,7 +96,7 @@ def _rows_xml(batch: pa.RecordBatch, first_row: int) -> pa.Buffer:
     row = pa.array(np.arange(first_row, first_row + len(batch))).cast(pa.string())
     cells = [
         pc.binary_join_element_wise(f'<c r="{letter}', row, *_cell_parts(name, batch[name]), "")
-        for letter, name in zip(ascii_uppercase, HEADERS)
+        for name, letter in COLUMN_LETTERS.items()
     ]
     rows = pc.binary_join_element_wise(
         '<row r="', row, '">', *cells, "</row>", "", null_handling="skip"

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingdesk.functions.common import as_column
-from filingdesk.operators.joins import join_salted
+from filingdesk.operators.joins import join_lookup
 from filingdesk.operators.windows import over_groups, row_number
 from filingdesk.spec import DEFAULT_SPEC, ITEM_ID, ReportSpec, require_columns
 from filingdesk.storage.files import Location
@@ -50,8 +50,9 @@ def parse_csv_lines(lines: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFr
     require_columns(lines, [*ITEM_ID, "line"])
     lines = lines.select(*ITEM_ID, "line")
     names = list(spec.columns.values())
+    headers = materialize(_headers(lines, names))
     body = (
-        join_salted(lines, _headers(lines, names), ["source_file"], spread_by=["source_row"])
+        join_lookup(lines, headers, ["source_file"], spread_by=["source_row"])
         .where(F.col("source_row") > F.col("header_row"))
         .withColumn("fields", _raw_fields(F.col("line")))
     )

@@ -31,6 +31,7 @@ Cell = str | float | datetime
 
 _ESCAPED = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 _CHUNK_BYTES = 1 << 16
+_MARKUP_BYTES = 1 << 21
 
 
 class Workbook:
@@ -72,6 +73,14 @@ class Workbook:
                     cells[column] = value
             yield number, cells
 
+    def row_markup(self, sheet: str) -> Iterator[list[bytes]]:
+        """The unparsed rows, many at a time, of a sheet whose tags have no namespace prefix."""
+        rest = b""
+        with self._archive.open(self.sheets[sheet]) as stream:
+            while chunk := stream.read(_MARKUP_BYTES):
+                *rows, rest = (rest + chunk).split(b"</row>")
+                yield rows
+
     def _value(self, cell: Element) -> Cell:
         kind = cell.get("t", "n")
         if kind == "inlineStr":

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import chain
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,8 @@ from filingdesk.storage.files import read_parquet, store
 REMOVED = "_removed"
 MAX_DELTAS = 16
 
+_STEP = "_step"
+
 
 class UpsertTable:
     """A full copy in one edition, followed by editions that hold only the rows they changed.
@@ -46,32 +48,44 @@ class UpsertTable:
         """
         step = len(self._history(None))
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
-        delta = rows.withColumns({REMOVED: removed, "_step": F.lit(step)})
+        delta = rows.withColumns({REMOVED: removed, _STEP: F.lit(step)})
         stored = store(delta, edition.path(f"{self._name}_delta"))
         edition.note[self._name] = {"holds": "delta"}
         if step > MAX_DELTAS:
             self.replace(edition, self.read(edition))
-        return stored.drop("_step")
+        return stored.drop(_STEP)
 
     def read(self, pending: Edition | None = None) -> DataFrame:
         """The published rows, or the rows as they will be once ``pending`` is published."""
+        return self.only_current(self.versions(pending), pending)
+
+    def versions(self, pending: Edition | None = None) -> DataFrame:
+        """All stored rows, superseded ones included. This is a plain scan.
+
+        To read a small part of a large table, filter these and pass the rest to ``only_current``.
+        """
+        full_copy, deltas = self._parts(pending)
+        rows = full_copy.withColumn(_STEP, F.lit(0))
+        return rows.unionByName(deltas.where(~F.col(REMOVED)).drop(REMOVED))
+
+    def only_current(self, versions: DataFrame, pending: Edition | None = None) -> DataFrame:
+        """Drop the ``versions`` that a later delta replaced or removed."""
+        key = numbers_first(versions, self._key)
+        _, deltas = self._parts(pending)
+        written = deltas.select(*key, F.col(_STEP).alias("_written"))
+        is_later = F.col("_written") > F.col(_STEP)
+        return join_on_key(versions, written, key, "left_anti", also=[is_later]).drop(_STEP)
+
+    def _parts(self, pending: Edition | None) -> tuple[DataFrame, DataFrame]:
+        """The last full copy, and the deltas since."""
         spark = self._editions.spark
         *later, base = self._history(pending)
         note = base.note[self._name]
         schema = StructType.fromJson(note["schema"])
-        rows = read_parquet(spark, [base.path(self._name)] * (note["holds"] == "all"), schema)
-        if not later:
-            return rows
-
-        paths = [edition.path(f"{self._name}_delta") for edition in later]
-        delta_schema = StructType(list(schema)).add(REMOVED, "boolean").add("_step", "integer")
-        newest = deltas = read_parquet(spark, paths, delta_schema)
-        key = numbers_first(rows, self._key)
-        if len(later) > 1:
-            age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_step")))
-            newest = deltas.withColumn("_age", age).where(F.col("_age") == 1)
-        untouched = join_on_key(rows, deltas.select(*key), key, "left_anti")
-        return untouched.union(newest.where(~F.col(REMOVED)).select(*schema.names))
+        full_copy = [base.path(self._name)] if note["holds"] == "all" else []
+        deltas = [edition.path(f"{self._name}_delta") for edition in later]
+        delta_schema = StructType(list(schema)).add(REMOVED, "boolean").add(_STEP, "integer")
+        return read_parquet(spark, full_copy, schema), read_parquet(spark, deltas, delta_schema)
 
     def _history(self, pending: Edition | None) -> list[Edition]:
         """The editions that make up the table, from the newest back to the last full copy."""

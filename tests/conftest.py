@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from filingdesk.operators import joins, slices
 from filingdesk.session import build_session
 from tests import odd_tables
+from tests.support import TINY_LIMITS
 
 
 @pytest.fixture(scope="session")
@@ -17,9 +17,12 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             # A zone with summer time shows any result that wrongly depends on the session's zone.
             "spark.sql.session.timeZone": "America/Santiago",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "8g",
             # Short jobs finish sooner without the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.sql.codegen.cache.maxEntries": "5000",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -31,9 +34,8 @@ def spark():
 def small_groups_count_as_large():
     """Make a handful of rows enough to be sliced and salted, so that those paths are tested."""
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(slices, "MIN_ROWS_PER_SLICE", 2)
-        patch.setattr(joins, "SAMPLE_RATE", 1.0)
-        patch.setattr(joins, "MIN_SAMPLED_ROWS", 3)
+        for (module, name), value in TINY_LIMITS.items():
+            patch.setattr(module, name, value)
         yield
 
 

@@ -1,14 +1,26 @@
 """Builders and comparisons that the tests share. All names and numbers here are made up."""
 
+import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
+from filingdesk.operators import joins, slices
 from filingdesk.spec import EXPORT_COLUMNS
 
+# The limits from which a table or a group is handled as a large one.
+TINY_LIMITS = {
+    (slices, "MIN_ROWS_PER_SLICE"): 2,
+    (joins, "MAX_BROADCAST_BYTES"): 0,
+    (joins, "SAMPLE_RATE"): 1.0,
+    (joins, "MIN_SAMPLED_ROWS"): 3,
+}
+USUAL_LIMITS = {limit: getattr(*limit) for limit in TINY_LIMITS}
+
 TEN = list(EXPORT_COLUMNS.values())
 TIME = pa.timestamp("us")
 RAW = pa.schema(
@@ -83,17 +95,21 @@ def nulls_first(row):
 
 
 def bag(rows):
-    """Dictionaries as a multiset, with doubles to nine places."""
-    return Counter(
-        tuple((k, round(v, 9) if isinstance(v, float) else v) for k, v in row.items())
-        for row in rows
-    )
+    """Dictionaries as a multiset, with doubles to nine places and NaN equal to itself."""
+
+    def comparable(value):
+        if isinstance(value, float):
+            return ("NaN",) if math.isnan(value) else round(value, 9)
+        return value
+
+    return Counter(tuple((name, comparable(v)) for name, v in row.items()) for row in rows)
 
 
 def assert_same_rows(found, expected):
     """Compare DataFrames or lists of dictionaries, ignoring the order of rows."""
     found, expected = (bag(t if isinstance(t, list) else records(t)) for t in (found, expected))
-    assert (list(found - expected)[:3], list(expected - found)[:3]) == ([], [])
+    surplus, missing = list(found - expected), list(expected - found)
+    assert not surplus and not missing, f"surplus {surplus[:3]}, missing {missing[:3]}"
 
 
 def assert_matches_sql(table, sql, data_dir):
@@ -102,12 +118,31 @@ def assert_matches_sql(table, sql, data_dir):
         for path in Path(data_dir).glob("objection*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
         expected = connection.sql(sql).to_arrow_table()
-    found = table.toArrow()
+    found = table if isinstance(table, pa.Table) else table.toArrow()
     assert found.column_names == expected.column_names
     assert found.schema.types == expected.schema.types
     assert_same_rows(found.to_pylist(), expected.to_pylist())
 
 
+def run_selected(request, queries, spark, data_dir):
+    """The outcome, by name, of each query that the module's selected tests take as ``name``.
+
+    Jobs on small tables leave most cores idle, so several queries run at a time.
+    """
+    calls = [
+        test.callspec.params
+        for test in request.session.items
+        if test.module is request.module and hasattr(test, "callspec")
+    ]
+    names = dict.fromkeys(call["name"] for call in calls if "name" in call)
+
+    def run(name):
+        return queries[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def physical_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
 

@@ -29,6 +29,7 @@ def check(spark, request):
 
 def test_document_numbers_lose_their_dots(check):
     read = [("1.234.567", 1234567), ("12.5", 125), (" 007\t", 7), ("+5", 5), ("-7", -7)]
+    read += [("-.1.", -1), ("114180.0", 1141800)]
     limits = [(str(2**63 - 1), 2**63 - 1), (str(-(2**63)), -(2**63))]
     lost = [None, "", ".", "-", "1,234", "abc", "9" * 20, str(2**63), "1e3", "1 2", "12\xa0"]
     lost += ["\x0012", "12\x1f", "12\x7f", "١٢", "12 "]

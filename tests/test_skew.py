@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from filingdesk.operators import slices, windows
+from filingdesk.operators import joins, slices, windows
 from filingdesk.operators.components import connected_components
-from filingdesk.operators.joins import join_on_key, join_salted
+from filingdesk.operators.joins import join_lookup, join_on_key, join_salted
 from filingdesk.operators.slices import SLICE, Slices
-from tests.support import assert_same_rows, components, values
+from tests.support import assert_same_rows, components, physical_plan, values
 
 N_ROWS = 3000
 
@@ -53,6 +53,17 @@ def test_salted_join_spreads_the_heavy_key(rows, only_shuffle_joins):
     assert largest_partition(join_salted(rows, totals, ["key"], spread_by=["id"])) < N_ROWS / 4
 
 
+@pytest.mark.parametrize("note_length, broadcast", [(1, True), (20_000, False)])
+def test_lookup_is_broadcast_only_if_its_rows_are_small(
+    rows, only_shuffle_joins, monkeypatch, note_length, broadcast
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1 << 20)
+    notes = rows.groupBy("key").count().withColumn("note", F.array(F.lit("x" * note_length)))
+    joined = join_lookup(rows, notes, ["key"], spread_by=["id"]).drop("note")
+    assert ("BroadcastHashJoin" in physical_plan(joined)) == broadcast
+    assert_same_rows(joined, join_on_key(rows, notes.drop("note"), ["key"]))
+
+
 @pytest.mark.parametrize("rows_per_slice", [1_000_000, 40])
 def test_slices_are_ordered_even_and_know_what_they_split(rows, monkeypatch, rows_per_slice):
     monkeypatch.setattr(slices, "TARGET_ROWS_PER_SLICE", rows_per_slice)
@@ -82,7 +93,9 @@ def test_sliced_windows_equal_plain_ones(rows, group):
         "following": (windows.next_value(F.col("id")), F.lead("id").over(in_order)),
     }
     sliced = windows.over_groups(rows, group, ["id"], **{n: pair[0] for n, pair in pairs.items()})
-    assert_same_rows(sliced, rows.withColumns({n: pair[1] for n, pair in pairs.items()}))
+    plain = rows.withColumns({n: pair[1] for n, pair in pairs.items()})
+    assert sliced.columns == plain.columns
+    assert sliced.orderBy("id").collect() == plain.orderBy("id").collect()
 
 
 def test_spread_gives_each_slice_its_own_partition(rows, monkeypatch):

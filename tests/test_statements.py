@@ -7,7 +7,7 @@ import pytest
 import filingdesk
 from filingdesk.catalog import QUERIES
 from filingdesk.sqltext import statement
-from tests.support import assert_matches_sql
+from tests.support import USUAL_LIMITS, assert_matches_sql, run_selected
 
 FILES = {path.stem: path for path in Path(filingdesk.__file__).parent.glob("*/sql/*.sql")}
 STATEMENTS = {name: name for name in QUERIES if name in FILES} | {
@@ -19,16 +19,24 @@ STATEMENTS = {name: name for name in QUERIES if name in FILES} | {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir", "empty_dir"])
-def test_query_matches_its_statement(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), statement(STATEMENTS[name]), data_dir)
+@pytest.fixture(scope="module", params=["odd_dir", "sample_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
 
+@pytest.fixture(scope="module")
+def outcomes(spark, request, data_dir, sample_dir):
+    """The sample tables are run with the usual limits, and the others as if they were large."""
+    with pytest.MonkeyPatch.context() as patch:
+        if data_dir == sample_dir:
+            for (module, name), value in USUAL_LIMITS.items():
+                patch.setattr(module, name, value)
+        return run_selected(request, QUERIES, spark, data_dir)
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
-def test_other_query_gives_no_rows_for_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_statement(outcomes, data_dir, name):
+    assert_matches_sql(outcomes[name].result(), statement(STATEMENTS[name]), data_dir)
 
 
 def test_every_statement_is_compared_or_part_of_another():

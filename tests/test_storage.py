@@ -53,6 +53,15 @@ def test_upserts_follow_a_dictionary(spark, tmp_path, monkeypatch, max_deltas):
         assert len(found := values(table.read())) == len(expected) and dict(found) == expected
 
 
+def test_filtering_versions_never_revives_a_superseded_row(spark, tmp_path):
+    editions = Editions(spark, tmp_path)
+    table = UpsertTable(editions, "t", ["key"])
+    for write, rows in [(table.replace, [("a", 0), ("b", 0)]), (table.upsert, [("a", 1), ("c", 0)])]:
+        with editions.writing() as edition:
+            write(edition, spark.createDataFrame(rows, "key string, value int"))
+    assert values(table.only_current(table.versions().where("value = 0"))) == [("b", 0), ("c", 0)]
+
+
 def test_reading_a_table_that_was_never_published_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         UpsertTable(Editions(spark, tmp_path), "t", ["key"]).read()
