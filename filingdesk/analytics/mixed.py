@@ -128,7 +128,11 @@ def objection_rounds(items: DataFrame, max_gap_days: int = 14) -> DataFrame:
     return (
         items.where(F.col("objection_date").isNotNull())
         .groupBy(*key, "objection_date")
-        .agg(F.count("*").alias("n"), F.sum("amount").alias("amount"), states_seen().alias("states"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("amount").alias("amount"),
+            states_seen().alias("states"),
+        )
         .withColumn("gap_days", F.when(pause > max_gap_days, pause))
         .withColumn("round_no", (F.count("gap_days").over(by_date) + 1).cast("int"))
         .groupBy(*INVOICE_KEY, "round_no")

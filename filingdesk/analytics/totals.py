@@ -36,9 +36,14 @@ def category_period_rollup(items: DataFrame) -> DataFrame:
             "category",
             "entity",
         )
-        .agg(F.count("*").alias("n"), F.sum("n_items").alias("n_items"), money_sum().alias("amount"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("n_items").alias("n_items"),
+            money_sum().alias("amount"),
+        )
     )
     periods = [[year, month], [year], []]
+    by_category = [[*period, "category"] for period in periods]
     level = F.when(F.grouping(month) == 0, "month").when(F.grouping(year) == 0, "year")
     measures = {
         "n_invoices": F.sum("n"),
@@ -47,7 +52,7 @@ def category_period_rollup(items: DataFrame) -> DataFrame:
         "n_entities": F.count_distinct("entity"),
     }
     return (
-        cells.groupingSets([*periods, *[[*p, "category"] for p in periods]], year, month, "category")
+        cells.groupingSets([*periods, *by_category], year, month, "category")
         .agg(level.otherwise("all").alias("level"), *[m.alias(n) for n, m in measures.items()])
         .select("level", year, month, "category", *measures)
         .fillna("ALL", ["category"])

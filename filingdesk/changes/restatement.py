@@ -93,7 +93,11 @@ def month_end_categories(
         .agg(F.array(*snapshots).alias("snapshots"))
         .select(F.inline("snapshots"))
         .groupBy("month", "made", "known")
-        .agg(F.count("*").alias("n"), F.sum("n_items").alias("n_items"), money_sum().alias("amount"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("n_items").alias("n_items"),
+            money_sum().alias("amount"),
+        )
     )
     every_month = exported.sparkSession.range(len(days), numPartitions=1).toDF("month")
     made, known = (category_of(view) == F.col("category") for view in ("made", "known"))

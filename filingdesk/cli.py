@@ -34,11 +34,6 @@ from filingdesk.streaming.sessions import EditSessionStream
 from filingdesk.streaming.workbooks import WorkbookIngestStream
 
 SOURCE_KINDS = ("parquet", "table", "legacy", "csv", "workbooks")
-PUBLISHERS = {
-    "parquet": reports.publish_report,
-    "csv": reports.publish_csv,
-    "xlsx": reports.publish_workbooks,
-}
 STREAMS = {
     "workbooks": (WorkbookIngestStream, feeds.workbook_feed),
     "invoices": (InvoiceSummaryStream, feeds.item_feed),
@@ -69,8 +64,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _report(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
-    """Publish the filing report of one export."""
-    PUBLISHERS[args.format](_items(spark, args, spec), args.output, spec)
+    """Publish the audited filing report of one export."""
+    reports.publish_report(_items(spark, args, spec), args.output, spec, args.format)
     _current(spark, args, spec)
 
 
@@ -153,6 +148,12 @@ def _current(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
     print(edition.folder)
 
 
+def _superseded(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
+    """Print the folders of an output that nothing reads any more."""
+    for folder in Editions(spark, args.output).superseded():
+        print(folder)
+
+
 def _items(spark: SparkSession, args: Namespace, spec: ReportSpec) -> DataFrame:
     source = _source(spark, "input", args.kind, args.input, spec)
     return clean_items(source.raw_items(), source.spec)
@@ -204,7 +205,9 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add(_report, export).add_argument("--format", choices=PUBLISHERS, default="parquet")
+    add(_report, export).add_argument(
+        "--format", nargs="+", choices=reports.FORMATS, default=(), help="copies beside the Parquet"
+    )
     command = add(_workbooks, job)
     command.add_argument("--each", action="store_true", help="one report per input workbook")
     command.add_argument("--rows-per-sheet", type=int, default=ROWS_PER_SHEET)
@@ -225,5 +228,6 @@ def _parser() -> ArgumentParser:
     command.add_argument("--data", required=True, help="folder with the tables")
     command.add_argument("--output", help="folder that receives the editions")
     add(_current, output)
+    add(_superseded, output)
     commands.add_parser("list", help="List the named queries.")
     return parser

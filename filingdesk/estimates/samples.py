@@ -63,9 +63,9 @@ def monetary_unit_sample(
         ITEM_ID,
         running_amount=running_sum(F.when(amount > 0, amount)),
     )
+    since_last_point = F.when(running >= first, (running - first) % step)
     return (
-        totals.where(amount > 0)
+        totals.where(since_last_point < amount)
         .withColumn("running_amount", running.cast(TOTAL_TYPE))
         .withColumn("n_points", points_up_to(running) - points_up_to(running - amount))
-        .where(F.col("n_points") > 0)
     )

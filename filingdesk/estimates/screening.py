@@ -56,7 +56,8 @@ def screen_invoices(items: DataFrame, known: DataFrame) -> DataFrame:
 
 def _with_hash(rows: DataFrame) -> DataFrame:
     """``hash`` chooses a key's block, and ``rehash`` its bits in the block."""
-    return rows.withColumn("hash", F.xxhash64(*INVOICE_KEY)).withColumn("rehash", F.xxhash64("hash"))
+    hashed = rows.withColumn("hash", F.xxhash64(*INVOICE_KEY))
+    return hashed.withColumn("rehash", F.xxhash64("hash"))
 
 
 def _block(n_blocks: int) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -78,11 +79,13 @@ def amount_quantiles(
 def heavy_invoices(items: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The invoice keys with more than ``min_share`` of all items, without shuffling the others.
 
-    A frequent-items sketch finds at most ``2 / min_share`` candidates, among them every heavy key.
-    A second scan counts just those.
+    A frequent-items sketch, whose counts are off by at most a quarter of that share, finds at most
+    ``2 / min_share`` candidates, among them every heavy key. A second scan counts just those.
     """
-    hashed = fingerprint(*INVOICE_KEY)
-    candidates = items.select(hashed.alias("key")).freqItems(["key"], min_share / 2).first()[0]
+    hashed, n_candidates = fingerprint(*INVOICE_KEY), math.ceil(2 / min_share)
+    sketch = F.call_function("approx_top_k", hashed, F.lit(n_candidates), F.lit(7 * n_candidates))
+    frequent, n_items = items.agg(sketch, F.count("*")).first()
+    candidates = [value for value, estimate in frequent if estimate > n_items * min_share / 2]
     invoice = F.when(hashed.isin(candidates), F.struct(*INVOICE_KEY)).alias("invoice")
     return (
         items.groupBy(invoice)

@@ -90,10 +90,11 @@ def rank_invoices(
         for number, aspect in enumerate(ASPECTS)
     }
     largest = F.array_position(F.array(*parts), F.greatest(*parts)).cast("int")
+    reason = F.element_at(F.lit(list(ASPECTS)), largest)
     scored = materialize(
         join_lookup(described, surprises, ["payer"], spread_by=spec.key)
         .withColumns(parts)
-        .withColumns({"score": add_up(parts), "reason": F.element_at(F.lit(list(ASPECTS)), largest)})
+        .withColumns({"score": add_up(parts), "reason": reason})
         .drop("payer", "cells", "surprises")
     )
     ordered = scored.withColumn("descending", -F.col("score"))
@@ -102,4 +103,5 @@ def rank_invoices(
 
 
 def _cell(aspect: str, first: Column, second: Column) -> Column:
-    return F.xxhash64(F.lit(aspect), *[F.coalesce(part, F.lit(_ABSENT)) for part in (first, second)])
+    parts = [F.coalesce(part, F.lit(_ABSENT)) for part in (first, second)]
+    return F.xxhash64(F.lit(aspect), *parts)

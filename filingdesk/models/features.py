@@ -32,7 +32,7 @@ DEFAULT_SPLIT = TimeSplit()
 
 
 def payer_id() -> Column:
-    """A hash of the entity without case, accents, spacing or punctuation. Null if it has no name."""
+    """A hash of the entity without case, accents, spacing or punctuation. Null if it is empty."""
     plain = F.translate(F.col("entity"), "áéíóúüñÁÉÍÓÚÜÑ", "aeiouunAEIOUUN")
     letters = F.upper(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", ""))
     return F.when(F.col("entity") != "", F.xxhash64(letters))

@@ -71,8 +71,8 @@ def _trend_and_season(totals: dict[int, int], n_months: int) -> np.ndarray:
     if not totals:
         return np.zeros(n_months)
     months, counts = np.array(sorted(totals.items())).T
-    everywhen = np.arange(n_months)
-    design = np.column_stack([np.ones(n_months), everywhen - months[-1], np.eye(12)[everywhen % 12]])
+    numbers = np.arange(n_months)
+    design = np.column_stack([np.ones(n_months), numbers - months[-1], np.eye(12)[numbers % 12]])
     # A count's logarithm is as precise as the count is large. The penalty pulls the trend and the
     # seasonal effects to zero where counts are too small to show them.
     weighted = design[months].T * counts

@@ -25,7 +25,7 @@ from filingdesk.functions.common import add_up, any_null, fingerprint, look_up
 from filingdesk.functions.parsing import strip_blanks
 from filingdesk.models.features import payer_id
 from filingdesk.operators.components import connected_components
-from filingdesk.operators.joins import join_salted, numbers_first
+from filingdesk.operators.joins import join_lookup, join_salted, numbers_first
 from filingdesk.spec import INVOICE_KEY, ITEM_ID
 from filingdesk.storage.files import Location
 from filingdesk.storage.scratch import materialize
@@ -60,13 +60,13 @@ def link_invoice_records(items: DataFrame, folder: str, min_probability: float =
         .select("unit", "partner", "difference", "probability")
     )
     roots = connected_components(links.select("unit", "partner")).toDF("unit", "root")
-    members = units.join(roots, "unit", "left").withColumn("cluster", F.coalesce("root", "unit"))
-    clusters = members.groupBy("cluster").agg(
-        F.max("strength").alias("strongest"), F.sum("n_records").alias("n_records")
+    resolved = (
+        units.join(_clusters(units, roots), "unit", "left")
+        .join(links, "unit", "left")
+        .withColumn("strongest", F.coalesce("strongest", "strength"))
+        .withColumn("n_records", F.coalesce("n_linked", "n_records"))
+        .drop(*COMPARED)
     )
-    resolved = join_salted(
-        members.select("unit", "cluster"), clusters, ["cluster"], spread_by=["unit"]
-    ).join(links, "unit", "left")
     return join_salted(records, resolved, ["unit"], spread_by=["origin", "series"]).select(
         "origin",
         *INVOICE_KEY,
@@ -78,6 +78,16 @@ def link_invoice_records(items: DataFrame, folder: str, min_probability: float =
     )
 
 
+def _clusters(units: DataFrame, roots: DataFrame) -> DataFrame:
+    """For the few units that are linked to any other: their cluster's strongest unit and size."""
+    own_roots = roots.select(F.col("root").alias("unit"), "root").distinct()
+    members = materialize(units.join(roots.union(own_roots), "unit").drop(*COMPARED))
+    clusters = members.groupBy("root").agg(
+        F.max("strength").alias("strongest"), F.sum("n_records").alias("n_linked")
+    )
+    return join_salted(members.select("unit", "root"), clusters, ["root"], spread_by=["unit"])
+
+
 def _records(items: DataFrame) -> DataFrame:
     """Invoices per origin. An incomplete key says too little to be the same across origins."""
     series = F.nullif(F.upper(strip_blanks(F.col("series"))), F.lit(""))
@@ -110,7 +120,8 @@ def _units(records: DataFrame) -> DataFrame:
             F.count("*").alias("n_records"),
             F.max(F.struct("n_items", *COMPARED)).alias("largest"),
         )
-        .select("unit", "n_records", strength.alias("strength"), *[f"largest.{n}" for n in COMPARED])
+        .select("unit", "n_records", strength.alias("strength"), "largest.*")
+        .drop("n_items")
     )
 
 
@@ -180,7 +191,8 @@ def _in_shared_groups(rows: DataFrame, needs: Column | None = None) -> DataFrame
     """Drop the groups in which nothing can be linked: those of one row, or with no row in need."""
     worthwhile = F.count("*") > 1 if needs is None else (F.count("*") > 1) & F.bool_or(needs)
     groups = rows.groupBy("group").agg(worthwhile.alias("worthwhile")).where("worthwhile")
-    return materialize(join_salted(rows, groups, ["group"], "left_semi", ["unit"]))
+    kept = materialize(groups.select("group"))
+    return materialize(join_lookup(rows, kept, ["group"], spread_by=["unit"]))
 
 
 def _fit(pairs: DataFrame) -> dict:

@@ -68,7 +68,7 @@ def _equal_runs(payers: DataFrame, n_runs: int) -> DataFrame:
     """Number runs of equal length, the earlier ones taking a payer more if some are left over."""
     ranked = over_groups(payers, [], [SHARES[0], "entity"], at=row_number(), n=group_sum(F.lit(1)))
     before, length, n_longer = F.col("at") - 1, F.floor(F.col("n") / n_runs), F.col("n") % n_runs
-    run = F.greatest(F.floor(before / (length + 1)), F.floor(F.try_divide(before - n_longer, length)))
+    run = F.floor(F.greatest(before / (length + 1), F.try_divide(before - n_longer, length)))
     return ranked.withColumn("segment", run + 1)
 
 

@@ -6,7 +6,7 @@ Each run publishes one edition of its output folder, which replaces the earlier
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -20,11 +20,26 @@ from filingdesk.storage.files import store
 
 log = logging.getLogger(__name__)
 
+FORMATS = ("csv", "xlsx")
 
-def publish_report(items: DataFrame, output: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """Publish ``report``, by category, and its ``audit``. Returns the report as read back."""
+
+def publish_report(
+    items: DataFrame, output: str, spec: ReportSpec = DEFAULT_SPEC, formats: Collection[str] = ()
+) -> DataFrame:
+    """Publish ``report``, by category, and its ``audit``. Returns the report as read back.
+
+    ``formats`` may ask for a copy as ``csv`` files or ``xlsx`` workbooks in the same edition.
+    """
+    if unknown := sorted(set(formats) - set(FORMATS)):
+        raise ValueError(f"unknown formats: {', '.join(unknown)}")
+    extra = workbooks.INVOICE_LINES if "xlsx" in formats else ()
     with Editions(items.sparkSession, output).writing() as edition:
-        return write_audited_report(items, edition.folder, spec)
+        report = write_audited_report(items, edition.folder, spec, extra)
+        if "csv" in formats and not report.isEmpty():
+            csv_files.write_csv(report, edition.path("csv"))
+        if "xlsx" in formats and not report.isEmpty():
+            workbooks.write_workbooks(workbooks.assign_workbooks(report), edition.folder)
+    return report.drop(*extra)
 
 
 def publish_consolidated_report(
@@ -102,6 +117,8 @@ def has_items(items: DataFrame) -> bool:
 
 def _write_audit(audit: DataFrame, folder: str) -> DataFrame:
     stored = store(audit, f"{folder}/audit")
-    counts = stored.first()
-    warn_if_unbalanced(counts.total, counts.classified)
+    five_rows = sorted(stored.collect())
+    for row in five_rows:
+        log.info("%s: %d of %d invoices", row.label, row.n_invoices, row.total)
+    warn_if_unbalanced(five_rows[0].total, five_rows[0].classified)
     return stored

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from filingdesk.operators.report import filing_report
 from filingdesk.sinks.folders import write_by_category
 from filingdesk.spec import DEFAULT_SPEC, ReportSpec
-from filingdesk.storage.editions import Editions
+from filingdesk.storage.editions import PART, WHOLE, Editions
 
 YEAR = "report_year"
 
@@ -34,6 +34,7 @@ def publish_yearly_reports(
     editions = Editions(items.sparkSession, output)
     with editions.writing(years=chosen, schema=report.schema.jsonValue()) as edition:
         write_by_category(report, edition.path("report"), [YEAR])
+        edition.tables["report"] = WHOLE if years is None else PART
 
 
 def read_yearly_reports(spark: SparkSession, output: str) -> DataFrame:

@@ -6,15 +6,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that have to be in place before the session starts.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that apply unless the caller or the cluster has chosen otherwise.
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Streams keep state for every invoice and change that they have seen, so it goes to disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -23,7 +31,22 @@ def build_session(
     builder = SparkSession.builder.appName("filingdesk")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+
+    context, defaults = spark.sparkContext, dict(DEFAULTS)
+    if is_local(spark):
+        # One machine has few cores and small inputs, which are worth cutting finely.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        defaults["spark.sql.files.openCostInBytes"] = "1m"
+    for name, value in defaults.items():
+        if name not in (settings or {}) and not context.getConf().contains(name):
+            spark.conf.set(name, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all the session's tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -18,7 +18,7 @@ from filingdesk.layout import HEADERS, REPORT_COLUMNS, SHEET_NAMES
 from filingdesk.operators.export import export_values
 from filingdesk.operators.report import is_detail, is_summary
 from filingdesk.session import shuffle_partitions
-from filingdesk.sinks.xlsx import COLUMN_LETTERS, NUMBER_PATTERN, TEXT_PATTERN, encode_workbook
+from filingdesk.sinks.xlsx import encode_workbook, written_numbers, written_texts
 from filingdesk.sources.folders import load_files
 from filingdesk.sources.xlsx import MAX_SHEET_ROWS, Workbook
 from filingdesk.storage.files import Location, store
@@ -84,26 +84,21 @@ def write_workbooks(assigned: DataFrame, folder: str) -> DataFrame:
 
 
 def check_workbooks(manifest: DataFrame, folder: str) -> DataFrame:
-    """Open the written workbooks again and count, per category, what their cells hold.
-
-    Tasks only unpack the sheets into rows of markup, out of which Spark picks the cells.
-    """
+    """Open the written workbooks again and count, per category, what their cells hold."""
     names = manifest.where(F.col("sheet_no") == 1).select(F.col("workbook").alias("source_file"))
-    files = load_files(names, f"{folder}/workbooks")
-    cells = map_batches(files, _unpack, "sheet_name string, markup string").select(
-        look_up("sheet_name", _CATEGORY_OF_SHEET).alias("category"),
-        "sheet_name",
-        *[_cell(name, TEXT_PATTERN).alias(name) for name in ("row_type", "entity")],
-        *[_cell(name, NUMBER_PATTERN).alias(name) for name in ("account_no", "filing_date")],
-        _cell("amount", NUMBER_PATTERN).try_cast("double").alias("amount"),
+    schema = (
+        "sheet_name string, row_type string, entity string, account_no double, filing_date double,"
+        " amount double"
     )
+    cells = map_batches(load_files(names, f"{folder}/workbooks"), _read_back, schema)
+    category = look_up("sheet_name", _CATEGORY_OF_SHEET).alias("category")
     detail = is_detail()
-    return cells.groupBy("category", "sheet_name").agg(
+    return cells.groupBy(category, "sheet_name").agg(
         F.count_if(F.col("row_type") == HEADERS["row_type"]).alias("n_sheets"),
         F.count_if(is_summary()).alias("n_summary_rows"),
         F.count_if(detail).alias("n_detail_rows"),
-        F.count_if(detail & (F.col("account_no") == "")).alias("n_blank_accounts"),
-        F.count_if(detail & (F.col("filing_date") != "")).alias("n_filing_dates"),
+        F.count_if(detail & F.col("account_no").isNull()).alias("n_blank_accounts"),
+        F.count_if(detail & F.col("filing_date").isNotNull()).alias("n_filing_dates"),
         F.count_if(detail & F.col("entity").startswith("=")).alias("n_equals_entities"),
         F.sum(F.when(detail, F.col("amount"))).alias("detail_amount"),
     )
@@ -139,16 +134,21 @@ def _runs(batches: Batches) -> Batches:
             start = end
 
 
-def _unpack(batches: Batches) -> Batches:
+def _read_back(batches: Batches) -> Batches:
     for batch in batches:
         for content in batch["content"]:
             book = Workbook(content.as_py())
-            for name in book.sheets:
-                for rows in book.row_markup(name):
-                    columns = [pa.repeat(name, len(rows)), pa.array(rows, pa.string())]
-                    yield pa.record_batch(columns, names=["sheet_name", "markup"])
-
-
-def _cell(name: str, value_pattern: str) -> Column:
-    """What a written row holds in a report column. Empty if it is blank or of another type."""
-    return F.regexp_extract("markup", f'<c r="{COLUMN_LETTERS[name]}[^>]*+>{value_pattern}', 1)
+            for sheet_name in book.sheets:
+                for markup in book.row_markup(sheet_name):
+                    yield _checked_cells(sheet_name, pa.array(markup, pa.string()))
+
+
+def _checked_cells(sheet_name: str, rows: pa.Array) -> pa.RecordBatch:
+    texts, numbers = ("row_type", "entity"), ("account_no", "filing_date", "amount")
+    return pa.record_batch(
+        {
+            "sheet_name": pa.repeat(sheet_name, len(rows)),
+            **{name: written_texts(rows, name) for name in texts},
+            **{name: written_numbers(rows, name) for name in numbers},
+        }
+    )

@@ -16,12 +16,8 @@ import pyarrow.compute as pc
 from filingdesk.layout import CURRENCY_FORMAT, DATE_FORMAT, HEADERS, IDENTIFIER_FORMAT
 
 MAX_CELL_CHARACTERS = 32_767
-COLUMN_LETTERS = dict(zip(HEADERS, ascii_uppercase))
-
-# Where the value stands inside a text cell and a number cell, as they are written here.
-TEXT_PATTERN = "<is><t[^>]*+>([^<]*+)"
-NUMBER_PATTERN = "<v>([^<]*+)"
 
+_COLUMN_LETTERS = dict(zip(HEADERS, ascii_uppercase))
 _DAYS_TO_1970 = 25_569
 _COLUMN_WIDTH = 15
 
@@ -65,6 +61,21 @@ def encode_workbook(
     return file.getvalue(), n_rows
 
 
+def written_texts(rows: pa.Array, name: str) -> pa.Array:
+    """A report column's text cells, still escaped, in the markup of rows that were encoded here."""
+    return _written_values(rows, name, "<is><t[^>]*>")
+
+
+def written_numbers(rows: pa.Array, name: str) -> pa.Array:
+    """A report column's number and date cells, in the markup of rows that were encoded here."""
+    return _written_values(rows, name, "<v>").cast(pa.float64())
+
+
+def _written_values(rows: pa.Array, name: str, opening: str) -> pa.Array:
+    cell = f'<c r="{_COLUMN_LETTERS[name]}[^>]*>{opening}(?P<value>[^<]*)'
+    return pc.struct_field(pc.extract_regex(rows, cell), "value")
+
+
 def _write_sheet(archive: zipfile.ZipFile, part: str, batches: Iterable[pa.RecordBatch]) -> int:
     # The archive must know beforehand whether the sheet needs 64-bit sizes, which not every
     # spreadsheet program accepts. So the rows wait, compressed, until their size is known.
@@ -75,7 +86,7 @@ def _write_sheet(archive: zipfile.ZipFile, part: str, batches: Iterable[pa.Recor
         n_rows += len(batch)
     titles = "".join(
         f'<c r="{letter}1" s="{_HEADER}"{_text_xml(HEADERS[name])}'
-        for name, letter in COLUMN_LETTERS.items()
+        for name, letter in _COLUMN_LETTERS.items()
     )
     opening = (
         f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><cols>'
@@ -96,7 +107,7 @@ def _rows_xml(batch: pa.RecordBatch, first_row: int) -> pa.Buffer:
     row = pa.array(np.arange(first_row, first_row + len(batch))).cast(pa.string())
     cells = [
         pc.binary_join_element_wise(f'<c r="{letter}', row, *_cell_parts(name, batch[name]), "")
-        for name, letter in COLUMN_LETTERS.items()
+        for name, letter in _COLUMN_LETTERS.items()
     ]
     rows = pc.binary_join_element_wise(
         '<row r="', row, '">', *cells, "</row>", "", null_handling="skip"

@@ -31,6 +31,7 @@ class TableSource:
         return [*self.spec.columns.values(), *self.spec.order, *self.spec.carry]
 
     def raw_items(self) -> DataFrame:
+        """The raw items, as a table that is cheap to filter and to read more than once."""
         return self.table
 
     def read(self, quarantine: str) -> tuple[DataFrame, DataFrame]:
@@ -45,12 +46,16 @@ class CsvSource(TableSource):
         return [*ITEM_ID, "line"]
 
     def raw_items(self) -> DataFrame:
-        return csv_exports.ok_rows(csv_exports.parse_csv_lines(self.table, self.spec))
+        return csv_exports.ok_rows(self._parse())
 
     def read(self, quarantine: str) -> tuple[DataFrame, DataFrame]:
-        parsed = materialize(csv_exports.parse_csv_lines(self.table, self.spec))
+        parsed = self._parse()
         return csv_exports.ok_rows(parsed), store(csv_exports.refused_lines(parsed), quarantine)
 
+    def _parse(self) -> DataFrame:
+        """Written out, or every filter on a field would be pushed down and split the line again."""
+        return materialize(csv_exports.parse_csv_lines(self.table, self.spec))
+
 
 class WorkbookSource(TableSource):
     """An export that is a table of workbook files."""
@@ -59,7 +64,7 @@ class WorkbookSource(TableSource):
         return ["source_file", "content"]
 
     def raw_items(self) -> DataFrame:
-        return workbooks.decode_workbooks(self.table, self.spec).rows
+        return materialize(workbooks.decode_workbooks(self.table, self.spec).rows)
 
     def read(self, quarantine: str) -> tuple[DataFrame, DataFrame]:
         with workbooks.decoded_once(self.table, self.spec) as decoded:

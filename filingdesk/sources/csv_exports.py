@@ -41,7 +41,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_csv_lines(lines: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """Judge and split every line after a file's first, which is its header.
+    """Check and split every line after a file's first, which is its header.
 
     ``lines`` has ``source_file``, ``source_row`` and ``line``. The ``verdict`` is the first that
     applies of ``bad_header``, ``blank``, ``malformed``, ``repeated_header`` and ``ok``. Ok lines

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import posixpath
 from collections import deque
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from filingdesk.session import shuffle_partitions
 from filingdesk.storage.files import Location
+from filingdesk.storage.scratch import materialize
 from filingdesk.storage.task_files import open_folder
 from filingdesk.tasks import Batches, map_batches
 
@@ -28,10 +30,13 @@ _BATCH_BYTES = 16 << 20
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """``source_file`` (the relative path) and ``content`` of one file, or of all under a folder."""
+    """``source_file`` (the relative path) and ``content`` of one file, or of all under a folder.
+
+    The folder is listed now, so a file that arrives during the job is in none of its tables.
+    """
     location = Location(spark, path)
     if not location.is_file():
-        return load_files(list_files(spark, path), path)
+        return load_files(materialize(list_files(spark, path)), path)
     folder, name = posixpath.split(location.qualified())
     return load_files(spark.range(1).select(F.lit(name).alias("source_file")), folder)
 
@@ -77,7 +82,7 @@ def _open_folders(batches: Batches, address: str, enough: float = float("inf"))
     yield _entries(folders, [None] * len(folders))
 
 
-def _entries(names, sizes) -> pa.RecordBatch:
+def _entries(names: Iterable[str], sizes: Iterable[int | None]) -> pa.RecordBatch:
     columns = [pa.array(names, pa.string()), pa.array(sizes, pa.int64())]
     return pa.record_batch(columns, names=["source_file", "size"])
 

@@ -2,8 +2,9 @@
 
 A run writes into a new ``edition-NNNNNN`` folder and marks it published as its last act. Readers
 take the newest published edition. So a rerun replaces everything that they saw before, a stopped
-run is never taken for complete, and nothing is overwritten while someone reads it. Superseded
-editions stay until their owner removes them. An output folder has one writer at a time.
+run is never taken for complete, and nothing is overwritten while someone reads it. A table that
+grows from run to run has a part in several editions. No edition is ever removed here, but
+``Editions.superseded`` names those that their owner may remove. An output has one writer at a time.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from pyspark.sql.types import StructType
 from filingdesk.storage.files import Location, read_parquet, store
 from filingdesk.storage.scratch import scratch_folder
 
+# What an edition holds of a table that spans editions: the whole of it, or an addition to it.
+WHOLE, PART = "whole", "part"
+
 _FOLDER = re.compile(r"edition-(\d+)")
 _MARKER = "_PUBLISHED"
 
@@ -31,12 +35,17 @@ class Edition:
     folder: str
     note: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def tables(self) -> dict[str, str]:
+        """``WHOLE`` or ``PART`` for each of its tables that later editions build on."""
+        return self.note.setdefault("tables", {})
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Write this edition's share of a table that ``Editions.appended`` reads."""
-        self.note[name] = "appended"
+        self.tables[name] = PART
         return store(rows, self.path(name))
 
 
@@ -46,14 +55,17 @@ class Editions:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._seen: dict[int, Edition] = {}
 
     def published(self) -> Iterator[Edition]:
-        """The complete editions, newest first."""
+        """The complete editions, newest first. They never change, so each is read only once."""
         for number in sorted(self._numbers(), reverse=True):
-            folder = self._folder(number)
-            marker = Location(self.spark, f"{folder}/{_MARKER}")
-            if marker.exists():
-                yield Edition(folder, marker.read_json())
+            if number not in self._seen:
+                marker = Location(self.spark, f"{self._folder(number)}/{_MARKER}")
+                if not marker.exists():
+                    continue
+                self._seen[number] = Edition(self._folder(number), marker.read_json())
+            yield self._seen[number]
 
     def current(self) -> Edition | None:
         """The edition that readers should use, if any run has finished."""
@@ -61,9 +73,20 @@ class Editions:
 
     def appended(self, name: str, schema: StructType | str) -> DataFrame:
         """The rows that all published editions have appended to a table."""
-        paths = [edition.path(name) for edition in self.published() if name in edition.note]
+        paths = [edition.path(name) for edition in self.published() if name in edition.tables]
         return read_parquet(self.spark, paths, schema)
 
+    def superseded(self) -> list[str]:
+        """The folders of stopped runs and of replaced editions, which no reader needs any more."""
+        needed, complete = [], set()
+        for edition in self.published():
+            if not needed or edition.tables.keys() - complete:
+                needed.append(edition.folder)
+            complete.update(name for name, held in edition.tables.items() if held == WHOLE)
+        folders = [self._folder(number) for number in sorted(self._numbers())]
+        before_current = folders[: folders.index(needed[0])] if needed else []
+        return [folder for folder in before_current if folder not in needed]
+
     def begin(self, **note: Any) -> Edition:
         """Create the folder of a new edition, which readers do not see yet."""
         folder = self._folder(max(self._numbers(), default=0) + 1)
@@ -71,6 +94,7 @@ class Editions:
         return Edition(folder, note)
 
     def publish(self, edition: Edition) -> None:
+        """Make everything in the edition visible at once."""
         Location(self.spark, edition.path(_MARKER)).write_json(edition.note)
 
     @contextmanager

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filingdesk.operators.joins import join_on_key, numbers_first
-from filingdesk.storage.editions import Edition, Editions
+from filingdesk.storage.editions import PART, WHOLE, Edition, Editions
 from filingdesk.storage.files import read_parquet, store
 
 REMOVED = "_removed"
@@ -33,12 +33,12 @@ class UpsertTable:
 
     def create(self, edition: Edition, schema: StructType) -> None:
         """Start the table without rows."""
-        edition.note[self._name] = {"holds": "nothing", "schema": schema.jsonValue()}
+        self._note_full_copy(edition, schema, is_empty=True)
 
     def replace(self, edition: Edition, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         stored = store(rows, edition.path(self._name))
-        edition.note[self._name] = {"holds": "all", "schema": stored.schema.jsonValue()}
+        self._note_full_copy(edition, stored.schema, is_empty=False)
         return stored
 
     def upsert(self, edition: Edition, rows: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ class UpsertTable:
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
         delta = rows.withColumns({REMOVED: removed, _STEP: F.lit(step)})
         stored = store(delta, edition.path(f"{self._name}_delta"))
-        edition.note[self._name] = {"holds": "delta"}
+        edition.tables[self._name] = PART
         if step > MAX_DELTAS:
             self.replace(edition, self.read(edition))
         return stored.drop(_STEP)
@@ -76,13 +76,17 @@ class UpsertTable:
         is_later = F.col("_written") > F.col(_STEP)
         return join_on_key(versions, written, key, "left_anti", also=[is_later]).drop(_STEP)
 
+    def _note_full_copy(self, edition: Edition, schema: StructType, is_empty: bool) -> None:
+        edition.tables[self._name] = WHOLE
+        edition.note[self._name] = {"schema": schema.jsonValue(), "is_empty": is_empty}
+
     def _parts(self, pending: Edition | None) -> tuple[DataFrame, DataFrame]:
         """The last full copy, and the deltas since."""
         spark = self._editions.spark
         *later, base = self._history(pending)
         note = base.note[self._name]
         schema = StructType.fromJson(note["schema"])
-        full_copy = [base.path(self._name)] if note["holds"] == "all" else []
+        full_copy = [] if note["is_empty"] else [base.path(self._name)]
         deltas = [edition.path(f"{self._name}_delta") for edition in later]
         delta_schema = StructType(list(schema)).add(REMOVED, "boolean").add(_STEP, "integer")
         return read_parquet(spark, full_copy, schema), read_parquet(spark, deltas, delta_schema)
@@ -91,8 +95,8 @@ class UpsertTable:
         """The editions that make up the table, from the newest back to the last full copy."""
         history = []
         for edition in chain([pending] if pending else [], self._editions.published()):
-            if self._name in edition.note:
+            if self._name in edition.tables:
                 history.append(edition)
-                if edition.note[self._name]["holds"] != "delta":
+                if edition.tables[self._name] == WHOLE:
                     return history
         raise FileNotFoundError(f"no table {self._name} is published in {self._editions.root}")

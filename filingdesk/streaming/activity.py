@@ -4,35 +4,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from filingdesk.storage.editions import Edition
 from filingdesk.storage.upserts import UpsertTable
-from filingdesk.streaming.feeds import CHANGE_SCHEMA
+from filingdesk.streaming.feeds import CHANGE_SCHEMA, first_deliveries
 from filingdesk.streaming.job import StreamJob
 
 LATE_AFTER_SECONDS = 24 * 3600
 
 _COUNTS = ("n_changes", "n_redelivered", "n_deletions", "n_late")
+_DAYS = (
+    "change_date date, n_changes bigint, n_redelivered bigint, n_deletions bigint, n_late bigint,"
+    " max_delay_seconds bigint"
+)
 
 
 class ChangeActivityStream(StreamJob):
     """Takes a ``change_feed``. Stores each distinct change once, and one row of figures per day."""
 
+    output_mode = "update"
+
     def transform(self, feed: DataFrame) -> DataFrame:
-        """The changes not seen before, and a row without ``change_id`` for every delivery."""
-        deliveries = feed.select("changed_at")
-        return feed.dropDuplicates(["change_id"]).unionByName(deliveries, allowMissingColumns=True)
+        """Every delivery, and a row with only the ``change_id`` for each change not seen before."""
+        new_ids = first_deliveries(feed.select("change_id"))
+        return feed.unionByName(new_ids, allowMissingColumns=True)
 
     def create_tables(self, stream: DataFrame, edition: Edition) -> None:
-        self._days().create(edition, _add_days(_figures(stream)).schema)
+        self._days().create(edition, StructType.fromDDL(_DAYS))
 
     def write_batch(self, batch: DataFrame, edition: Edition) -> None:
-        batch.persist()
+        arrivals = _arrivals(batch).persist()
         try:
-            edition.append("changes", batch.where(F.col("change_id").isNotNull()))
-            self._days().replace(edition, _add_days(self.result().unionByName(_figures(batch))))
+            edition.append("changes", arrivals.where("is_new").select(*batch.columns))
+            self._days().replace(edition, _add_days(self.result().unionByName(_figures(arrivals))))
         finally:
-            batch.unpersist()
+            arrivals.unpersist()
 
     def result(self) -> DataFrame:
         return self._days().read()
@@ -45,16 +52,30 @@ class ChangeActivityStream(StreamJob):
         return UpsertTable(self.editions, "days", ["change_date"])
 
 
-def _figures(rows: DataFrame) -> DataFrame:
-    """What each row adds to its day. Redeliveries are all deliveries less the distinct changes."""
-    is_new = F.col("change_id").isNotNull()
+def _arrivals(batch: DataFrame) -> DataFrame:
+    """Each change of a batch once, with ``n_deliveries`` and whether it ``is_new``."""
+    is_delivery = F.isnotnull("changed_at")
+    return (
+        batch.groupBy("change_id")
+        .agg(
+            F.first(F.when(is_delivery, F.struct(*batch.columns)), True).alias("change"),
+            F.count_if(is_delivery).alias("n_deliveries"),
+            F.bool_or(~is_delivery).alias("is_new"),
+        )
+        .select("change.*", "n_deliveries", "is_new")
+    )
+
+
+def _figures(arrivals: DataFrame) -> DataFrame:
+    """What each arrival adds to its day."""
+    is_new = F.col("is_new")
     delay = (F.col("logged_at") - F.col("changed_at")).cast("decimal(20,6)")
-    return rows.select(
+    return arrivals.select(
         F.col("changed_at").cast("date").alias("change_date"),
-        F.when(is_new, 1).otherwise(0).alias("n_changes"),
-        F.when(is_new, -1).otherwise(1).alias("n_redelivered"),
-        F.when(F.col("deleted"), 1).otherwise(0).alias("n_deletions"),
-        F.when(delay > LATE_AFTER_SECONDS, 1).otherwise(0).alias("n_late"),
+        is_new.cast("int").alias("n_changes"),
+        (F.col("n_deliveries") - is_new.cast("int")).alias("n_redelivered"),
+        (is_new & F.col("deleted")).cast("int").alias("n_deletions"),
+        (is_new & (delay > LATE_AFTER_SECONDS)).cast("int").alias("n_late"),
         F.floor(delay).cast("bigint").alias("max_delay_seconds"),
     )
 

@@ -50,7 +50,8 @@ class CategoryCountStream(StreamJob):
         )
         moves = self._moves(self._items.replace(edition, items), "booked", 1)
         tallies = moves.groupBy(*self.spec.key).agg(*_sum_tallies())
-        invoices = self._invoices.replace(edition, tallies.withColumn("was", null_like(_standing())))
+        all_new = tallies.withColumn("was", null_like(_standing()))
+        invoices = self._invoices.replace(edition, all_new)
         self._write_totals(_signed(invoices, _standing(), 1), edition)
 
     def write_batch(self, batch: DataFrame, edition: Edition) -> None:

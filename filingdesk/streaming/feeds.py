@@ -44,6 +44,22 @@ def workbook_feed(
     return files.where(~is_lock_file).select(name, "content")
 
 
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives. Needs output mode update.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation merges
+    them before the shuffle. A stream's current time is that of its batch, also on a restart.
+    """
+    seen_in_one_batch = F.min("_batch") == F.max("_batch")
+    return (
+        feed.withColumn("_batch", F.current_timestamp())
+        .groupBy(*feed.columns)
+        .agg(seen_in_one_batch.alias("_is_first"))
+        .where("_is_first")
+        .drop("_is_first")
+    )
+
+
 def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

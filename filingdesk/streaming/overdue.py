@@ -44,7 +44,7 @@ class OverdueFilingStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, edition: Edition) -> None:
         item = list(ITEM_ID)
-        arrived = edition.append("events", batch)
+        arrived = edition.append("events", batch.distinct())
         events = self.editions.appended("events", arrived.schema).union(arrived)
         touched = arrived.select(*item).distinct()
 

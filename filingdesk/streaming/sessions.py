@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingdesk.storage.editions import Edition
+from filingdesk.storage.files import store
 from filingdesk.storage.upserts import REMOVED, UpsertTable
+from filingdesk.streaming.feeds import first_deliveries
 from filingdesk.streaming.job import StreamJob
 
 GAP_MINUTES = 30
@@ -19,16 +21,19 @@ class EditSessionStream(StreamJob):
     sessions are stored at once, and a late change extends one or joins two of them.
     """
 
+    output_mode = "update"
+
     def transform(self, feed: DataFrame) -> DataFrame:
-        needed = feed.select("change_id", "source_file", "changed_at", "deleted")
-        return needed.dropDuplicates(["change_id"])
+        return first_deliveries(feed.select("change_id", "source_file", "changed_at", "deleted"))
 
     def create_tables(self, stream: DataFrame, edition: Edition) -> None:
         self._sessions().create(edition, _bursts(stream).schema)
 
     def write_batch(self, batch: DataFrame, edition: Edition) -> None:
-        bursts = edition.append("bursts", _bursts(batch))
-        stored = self.result().join(bursts.select("source_file"), "source_file", "left_semi")
+        bursts = store(_bursts(batch), edition.path("bursts"))
+        files = bursts.select("source_file").distinct()
+        theirs = self._sessions().versions().join(files, "source_file", "left_semi")
+        stored = self._sessions().only_current(theirs)
         spans = stored.withColumn("is_new", F.lit(False)).unionByName(
             bursts.withColumn("is_new", F.lit(True))
         )

@@ -182,7 +182,8 @@ def _csv_lines():
 
 def _workbooks():
     content = export_workbook([item(0, 101, 1, gl_docn="11"), item(0, 77, 2, gl_docn="11")])
-    files = {"x/uno.xlsx": content, "x/dos ñ.xlsx": content, "cut.xlsx": content[:99], "0.xlsx": b""}
+    files = {"x/uno.xlsx": content, "x/dos ñ.xlsx": content}
+    files |= {"cut.xlsx": content[:99], "0.xlsx": b""}
     return [
         {"source_file": name, "modified_at": datetime(2022 + number, 1, 1), "content": content}
         for number, (name, content) in enumerate(files.items())

@@ -39,6 +39,17 @@ def test_report_with_other_settings(spark, run):
     assert run("current --output @/out") == edition
 
 
+def test_every_format_is_audited_and_a_rerun_supersedes_it(run, caplog):
+    first = run("report --input @/objections.parquet --output @/out --format csv xlsx")
+    assert {"audit", "report", "csv", "workbooks"} <= {path.name for path in Path(first).iterdir()}
+    assert "T1 (Radicadas): 2 of 3 invoices" in caplog.text
+    assert run("superseded --output @/out") == ""
+
+    empty = run("report --input @/objections.parquet --output @/out --format xlsx --statuses CO")
+    assert not any(path.is_dir() for path in Path(empty).iterdir())
+    assert run("superseded --output @/out") == first
+
+
 def test_one_workbook_in_and_one_out(run):
     edition = run("workbooks --input @/books/a.xlsx --output @/out")
     assert list(read_sheets(f"{edition}/workbooks/report.xlsx")) == ["Radicadas", "Sin CC y Sin FR"]

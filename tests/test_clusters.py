@@ -62,7 +62,8 @@ def test_account_groups(spark, odd_dir, tables):
     items = read_items(spark, odd_dir) if tables == "odd" else clean_items(built)
 
     links, categories = [], defaultdict(str)
-    for *key, account, category in values(classify_items(items), *INVOICE_KEY, "account_no", "category"):
+    classified = classify_items(items)
+    for *key, account, category in values(classified, *INVOICE_KEY, "account_no", "category"):
         if account and None not in key:
             links.append((tuple(key), account))
             categories[tuple(key)] = category

@@ -53,7 +53,8 @@ def test_counts_and_quarantine_account_for_every_row(spark, odd_dir, items, fold
     assert all(row["n_read"] == row["n_kept"] + row["n_rejected"] for row in counts.values())
 
     lines = counts["objection_csv_lines"]
-    assert lines["n_read"] + lines["n_refused"] == QUERIES["read_csv_exports"](spark, odd_dir).count()
+    n_lines = QUERIES["read_csv_exports"](spark, odd_dir).count()
+    assert lines["n_read"] + lines["n_refused"] == n_lines
     refused = spark.read.parquet(f"{folder}/quarantine/objection_workbooks")
     assert values(refused, "source_file") == [("0.xlsx",), ("cut.xlsx",)]
 

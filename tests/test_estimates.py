@@ -1,6 +1,5 @@
 import bisect
 from collections import Counter, defaultdict
-from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -42,7 +41,8 @@ def test_period_counts_are_close_to_the_exact_ones(spark, data_dir):
 
 def test_quantiles_are_actual_amounts_of_about_the_right_rank(spark, data_dir):
     amounts = defaultdict(list)
-    for category, amount in values(classify_items(read_items(spark, data_dir)), "category", "amount"):
+    classified = classify_items(read_items(spark, data_dir))
+    for category, amount in values(classified, "category", "amount"):
         amounts[category].append(amount)
     found = values(QUERIES["approx_amount_quantiles"](spark, data_dir))
     assert len(found) == 5 * len(amounts)
@@ -92,7 +92,8 @@ def test_audit_sample_fills_every_stratum_evenly(spark, data_dir, tmp_path):
     chosen, early = {key_of(row) for row in sample}, []
     for rows in strata.values():
         keys = sorted(map(key_of, rows), key=nulls_first)
-        early += [i < len(keys) / 2 for i, key in enumerate(keys) if key in chosen and len(keys) > 25]
+        if len(keys) > 25:
+            early += [i < len(keys) / 2 for i, key in enumerate(keys) if key in chosen]
     assert len(chosen) == len(sample) and 0.3 <= sum(early) / len(early) <= 0.7
 
     written = spark.read.parquet(Editions(spark, tmp_path).current().path("items"))

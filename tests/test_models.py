@@ -78,10 +78,12 @@ def test_filing_days_hold_up_on_later_invoices(spark, invoices, tmp_path):
 
 @pytest.mark.parametrize("year, probability, days", [(2024, 0.5, 0), (2023, 1.0, 65)])
 def test_models_without_anything_to_tell_apart(spark, tmp_path, year, probability, days):
-    few = summarized(spark, [item(1, 1, gl_fecha=datetime(year, 12, 31)), item(2, 2, gl_fecha=None)])
+    rows = [item(1, 1, gl_fecha=datetime(year, 12, 31)), item(2, 2, gl_fecha=None)]
+    few = summarized(spark, rows)
     chances = filing.predict_filing(few, str(tmp_path / "a"))
     assert values(chances, "probability") == [(probability,)] * 2
-    assert values(filing.predict_filing_days(few, str(tmp_path / "b")), "predicted_days") == [(days,)] * 2
+    waits = filing.predict_filing_days(few, str(tmp_path / "b"))
+    assert values(waits, "predicted_days") == [(days,)] * 2
 
 
 def test_forecast_beats_last_year_and_ignores_the_future(invoices):
@@ -110,7 +112,7 @@ def test_forecast_beats_last_year_and_ignores_the_future(invoices):
 
 
 def test_segments_are_settled_and_tighter_than_equal_runs(invoices):
-    rows = sorted(records(segments.entity_segments(invoices)), key=lambda r: (r["share_t1"], r["entity"]))
+    rows = records(segments.entity_segments(invoices).orderBy("share_t1", "entity"))
     points = np.array([[row[name] for name in segments.SHARES] for row in rows])
     own = np.array([row["segment"] for row in rows]) - 1
     assert set(own) == {0, 1, 2, 3}
@@ -126,7 +128,8 @@ def test_segments_are_settled_and_tighter_than_equal_runs(invoices):
 @pytest.mark.parametrize("states", [[1], [1, 1, 1, 1, 1, 3], [1] * 12 + [2, 3, 4]])
 def test_few_distinct_payers_get_one_segment_each(spark, states):
     rows = [item(n, n, state, nom_terce=f"Payer {n}") for n, state in enumerate(states)]
-    found = values(segments.entity_segments(summarized(spark, rows), min_invoices=1), "segment", "distance")
+    segmented = segments.entity_segments(summarized(spark, rows), min_invoices=1)
+    found = values(segmented, "segment", "distance")
     assert set(found) == {(segment, 0.0) for segment in range(1, len(set(states)) + 1)}
 
 

@@ -82,7 +82,9 @@ def test_redoing_a_year_replaces_only_that_year(spark, tmp_path):
 
 
 def test_csv_files_hold_the_texts_in_order(spark, tmp_path):
-    rows = [item(n, n, 1 + n % 2, nom_terce=name, vr_glosa="-2,5") for n, name in enumerate(AWKWARD)]
+    rows = [
+        item(n, n, 1 + n % 2, nom_terce=name, vr_glosa="-2,5") for n, name in enumerate(AWKWARD)
+    ]
     texts = values(reports.publish_csv(cleaned(spark, *rows), tmp_path))
     assert {row[6] for row in texts} == set(AWKWARD) and {row[12] for row in texts} == {"-$ 3"}
 
@@ -160,7 +162,8 @@ def test_workbooks_are_reported_together(spark, tmp_path):
     raw = [row | {"source_file": name} for name, items in rows.items() for row in items]
     assert_same_rows(report, filing_report(cleaned(spark, *raw)))
     folder = current(spark, tmp_path)
-    assert list(read_sheets(folder / "workbooks/report.xlsx")) == ["Con CC y Sin FR", "Inconsistencias"]
+    sheets = read_sheets(folder / "workbooks/report.xlsx")
+    assert list(sheets) == ["Con CC y Sin FR", "Inconsistencias"]
     assert values(spark.read.parquet(f"{folder}/refused"), "source_file") == [("bad.xlsx",)]
     assert all(row["balanced"] for row in records(spark.read.parquet(f"{folder}/audit")))
 

@@ -3,12 +3,23 @@ from types import SimpleNamespace
 import pytest
 
 from filingdesk.storage import upserts
-from filingdesk.storage.editions import Editions
+from filingdesk.storage.editions import PART, WHOLE, Editions
+from filingdesk.storage.files import Location
 from filingdesk.storage.scratch import materialize, shared_folder
 from filingdesk.storage.upserts import REMOVED, UpsertTable
 from tests.support import values
 
 
+def test_folder_names_are_listed_exactly(spark, tmp_path):
+    folder, names = tmp_path / "año 1, [b]", ["a, b", "c]", "envío 5%"]
+    assert Location(spark, str(folder)).names() == []
+    folder.mkdir()
+    assert Location(spark, str(folder)).names() == []
+    for name in names:
+        (folder / name).mkdir()
+    assert sorted(Location(spark, str(folder)).names()) == names
+
+
 def test_only_finished_editions_are_seen(spark, tmp_path):
     editions = Editions(spark, tmp_path / "out")
     assert editions.current() is None
@@ -25,6 +36,24 @@ def test_only_finished_editions_are_seen(spark, tmp_path):
     assert values(editions.appended("rows", "id bigint")) == [(0,), (1,), (20,)]
 
 
+def test_superseded_editions_are_those_that_no_table_reads(spark, tmp_path):
+    editions = Editions(spark, tmp_path)
+
+    def publish(**tables):
+        with editions.writing() as edition:
+            edition.tables.update(tables)
+        return [int(folder[-6:]) for folder in editions.superseded()]
+
+    assert editions.superseded() == [] and publish() == []
+    editions.begin()
+    assert editions.superseded() == []
+    assert publish(a=WHOLE, b=WHOLE) == [1, 2]
+    assert publish(a=PART, log=PART) == [1, 2]
+    assert publish(a=PART) == [1, 2]
+    assert publish(a=WHOLE) == [1, 2, 5]
+    assert publish(b=WHOLE) == [1, 2, 3, 5]
+
+
 def test_publishing_leaves_other_files_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     for _ in range(2):
@@ -56,7 +85,8 @@ def test_upserts_follow_a_dictionary(spark, tmp_path, monkeypatch, max_deltas):
 def test_filtering_versions_never_revives_a_superseded_row(spark, tmp_path):
     editions = Editions(spark, tmp_path)
     table = UpsertTable(editions, "t", ["key"])
-    for write, rows in [(table.replace, [("a", 0), ("b", 0)]), (table.upsert, [("a", 1), ("c", 0)])]:
+    first, later = [("a", 0), ("b", 0)], [("a", 1), ("c", 0)]
+    for write, rows in [(table.replace, first), (table.upsert, later)]:
         with editions.writing() as edition:
             write(edition, spark.createDataFrame(rows, "key string, value int"))
     assert values(table.only_current(table.versions().where("value = 0"))) == [("b", 0), ("c", 0)]

@@ -39,7 +39,8 @@ def deliver(spark, tmp_path):
         of_changes = "change_id" in rows[0]
         table = pa.Table.from_pylist(list(rows), CHANGES if of_changes else RAW)
         pq.write_table(table, folder / f"{next(numbers)}.parquet")
-        return job.catch_up((feeds.change_feed if of_changes else feeds.item_feed)(spark, str(folder)))
+        feed = feeds.change_feed if of_changes else feeds.item_feed
+        return job.catch_up(feed(spark, str(folder)))
 
     return run
 
@@ -113,6 +114,19 @@ def test_redeliveries_are_counted_but_stored_once(spark, root, deliver):
     assert_same_rows(job.distinct_changes(), frame(spark, [on_time, late, early], CHANGES))
 
 
+def test_change_is_still_new_when_its_batch_runs_again(spark, root, deliver, monkeypatch):
+    def stop(editions, edition):
+        raise InterruptedError
+
+    first, second = change(1, "2025-04-05", 1), change(2, "2025-04-05", 2)
+    deliver(ChangeActivityStream(spark, root), first)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Editions, "publish", stop)
+        deliver(ChangeActivityStream(spark, root), first, second)
+    days = deliver(ChangeActivityStream(spark, root), second)
+    assert values(days, "n_changes", "n_redelivered") == [(2, 2)]
+
+
 def test_alerts_expire_and_are_corrected_by_late_changes(spark, root, deliver):
     job = OverdueFilingStream(spark, root)
 
@@ -123,7 +137,8 @@ def test_alerts_expire_and_are_corrected_by_late_changes(spark, root, deliver):
     assert outcomes(*starts, change(4, "2025-01-05", 3, deleted=True)) == ["waiting"] * 3
     assert outcomes(change(5, "2025-02-09", 9)) == ["waiting"] * 3
     assert outcomes(change(6, "2025-02-09 00:00:01", 1)) == ["overdue"] * 3
-    filed, earlier_start = change(7, "2025-02-09", 2, estatus1="XX"), change(8, "2025-01-02", 3, state=2)
+    filed = change(7, "2025-02-09", 2, estatus1="XX")
+    earlier_start = change(8, "2025-01-02", 3, state=2)
     assert outcomes(filed, earlier_start) == ["overdue", "filed", "deleted"]
 
 
@@ -131,16 +146,21 @@ def test_late_change_joins_two_sessions(spark, root, deliver):
     job = EditSessionStream(spark, root)
 
     def sessions(*times):
-        changes = [change(int(t.replace(":", "")), f"2025-01-01 {t}", 1, t == "11:00") for t in times]
-        found = deliver(job, *changes)
-        return values(found, clock("first_change_at"), clock("last_change_at"), "n_changes", "n_deletions")
+        changes = [
+            change(int(t.replace(":", "")), f"2025-01-01 {t}", 1, t == "11:00") for t in times
+        ]
+        bounds = clock("first_change_at"), clock("last_change_at")
+        return values(deliver(job, *changes), *bounds, "n_changes", "n_deletions")
 
     assert sessions("10:00", "11:00", "11:31") == [
         ("10:00", "10:00", 1, 0),
         ("11:00", "11:00", 1, 1),
         ("11:31", "11:31", 1, 0),
     ]
-    assert sessions("10:30", "11:00", "09:45") == [("09:45", "11:00", 4, 1), ("11:31", "11:31", 1, 0)]
+    assert sessions("10:30", "11:00", "09:45") == [
+        ("09:45", "11:00", 4, 1),
+        ("11:31", "11:31", 1, 0),
+    ]
 
 
 def test_workbooks_are_ingested_once_whatever_their_age(spark, root, tmp_path):

@@ -23,7 +23,8 @@ def column_values(spark, name, cells, **options):
 
 def test_verdicts(spark):
     stored = export_workbook([item(0)], compression=zipfile.ZIP_STORED)
-    titles = [name for name in TEN if name not in ("fc_docn", "gl_fecha")] + ["FC_DOCN", "gl_fecha "]
+    titles = [name for name in TEN if name not in ("fc_docn", "gl_fecha")]
+    titles += ["FC_DOCN", "gl_fecha "]
     rows = sheet_xml([TEN, ["AI"] * 10])
     # The first six files are corrupted on purpose.
     files = {
