@@ -65,7 +65,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _report(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
     """Publish the audited filing report of one export."""
-    reports.publish_report(_items(spark, args, spec), args.output, spec, args.format)
+    items = _items(spark, args, spec)
+    reports.publish_report(items, args.output, spec, args.format, args.rows_per_sheet)
     _current(spark, args, spec)
 
 
@@ -198,6 +199,8 @@ def _parser() -> ArgumentParser:
     job.add_argument("--column", nargs=2, action="append", default=[], metavar=("ROLE", "NAME"))
     export = ArgumentParser(add_help=False, parents=[job])
     export.add_argument("--kind", choices=SOURCE_KINDS, default="parquet", help="kind of input")
+    sheets = ArgumentParser(add_help=False)
+    sheets.add_argument("--rows-per-sheet", type=int, default=ROWS_PER_SHEET)
 
     def add(run: Callable, *parents: ArgumentParser) -> ArgumentParser:
         name = run.__name__.removeprefix("_")
@@ -205,12 +208,11 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add(_report, export).add_argument(
+    add(_report, export, sheets).add_argument(
         "--format", nargs="+", choices=reports.FORMATS, default=(), help="copies beside the Parquet"
     )
-    command = add(_workbooks, job)
+    command = add(_workbooks, job, sheets)
     command.add_argument("--each", action="store_true", help="one report per input workbook")
-    command.add_argument("--rows-per-sheet", type=int, default=ROWS_PER_SHEET)
     add(_yearly, export).add_argument("--years", nargs="+", type=_year, help="years or 'undated'")
     add(_consolidate, output).add_argument(
         "--source", nargs=3, action="append", required=True, metavar=("ORIGIN", "KIND", "PATH")

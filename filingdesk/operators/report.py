@@ -117,11 +117,14 @@ def _outline(
 
     A slice has a row for each invoice that it shares with a neighbour (``_split`` is the key), and
     a row per category for its other invoices. Only its first and last invoice and report can be
-    shared, so it has at most twelve rows, however many items there are.
+    shared, so it has at most twelve rows, however many items there are. Only the amounts of shared
+    invoices are needed, so the others are not even parsed.
     """
-    split = F.when(slices.splits([*scope, *key]), F.struct(*key))
+    is_shared = slices.splits([*scope, *key])
+    split = F.when(is_shared, F.struct(*key))
     parts = (
         slices.number(items.where(slices.splits(scope)))
+        .withColumn("amount", F.when(is_shared, F.col("amount")))
         .groupBy(SLICE, *scope, *key)
         .agg(*[tally.alias(name) for name, tally in tallies().items()])
         .groupBy(SLICE, *scope, split.alias("_split"), category_of_counts().alias("category"))

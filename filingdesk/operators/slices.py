@@ -63,11 +63,12 @@ class Slices:
     def number(self, rows: DataFrame) -> DataFrame:
         """Add the ``SLICE`` column, one binary digit per step of a search among the cuts."""
         place = F.struct(*[F.struct(*level).alias(str(i)) for i, level in enumerate(self._levels)])
-        rows = rows.withColumns({"_place": place, SLICE: F.lit(0)})
-        cuts_type = ArrayType(rows.schema["_place"].dataType)
+        # Given the cuts' exact type here, the place is not cast again at every comparison.
+        cut_type = rows.select(place).schema[0].dataType.toNullable()
+        rows = rows.withColumns({"_place": place.cast(cut_type), SLICE: F.lit(0)})
         for digit in reversed(range(len(self._cuts).bit_length())):
             midpoints = ",".join(self._cuts[2**digit - 1 :: 2 ** (digit + 1)])
-            cut = F.get(F.from_json(F.lit(f"[{midpoints}]"), cuts_type), SLICE)
+            cut = F.get(F.from_json(F.lit(f"[{midpoints}]"), ArrayType(cut_type)), SLICE)
             beyond = F.when(cut <= F.col("_place"), 1).otherwise(0)
             rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + beyond)
         return rows.drop("_place")

@@ -5,6 +5,8 @@ A query that writes publishes an edition of ``output``, or of a scratch folder i
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,11 +102,14 @@ def unmatched_nulls_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_filing_reports(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    years: Collection[int | None] | None = None,
 ) -> DataFrame:
     """Totals per year and category of the reports built for each objection year."""
     output = output or scratch_folder(spark)
-    yearly.publish_yearly_reports(read_items(spark, data_dir), output)
+    yearly.publish_yearly_reports(read_items(spark, data_dir), output, years)
     return report_totals(yearly.read_yearly_reports(spark, output), [yearly.YEAR])
 
 

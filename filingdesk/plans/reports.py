@@ -24,7 +24,11 @@ FORMATS = ("csv", "xlsx")
 
 
 def publish_report(
-    items: DataFrame, output: str, spec: ReportSpec = DEFAULT_SPEC, formats: Collection[str] = ()
+    items: DataFrame,
+    output: str,
+    spec: ReportSpec = DEFAULT_SPEC,
+    formats: Collection[str] = (),
+    rows_per_sheet: int = workbooks.ROWS_PER_SHEET,
 ) -> DataFrame:
     """Publish ``report``, by category, and its ``audit``. Returns the report as read back.
 
@@ -38,7 +42,8 @@ def publish_report(
         if "csv" in formats and not report.isEmpty():
             csv_files.write_csv(report, edition.path("csv"))
         if "xlsx" in formats and not report.isEmpty():
-            workbooks.write_workbooks(workbooks.assign_workbooks(report), edition.folder)
+            assigned = workbooks.assign_workbooks(report, rows_per_sheet=rows_per_sheet)
+            workbooks.write_workbooks(assigned, edition.folder)
     return report.drop(*extra)
 
 

@@ -6,6 +6,8 @@ Refused workbooks are listed with their reason in ``refused``, and do not stop t
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ from filingdesk.storage.editions import Edition, Editions
 from filingdesk.storage.files import store
 from filingdesk.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 def publish_workbook_report(
     files: DataFrame,
@@ -76,7 +80,9 @@ def publish_report_per_workbook(
 
 def _accepted_items(files: DataFrame, edition: Edition, spec: ReportSpec) -> DataFrame:
     with decoded_once(files, spec) as decoded:
-        decoded.refused.write.parquet(edition.path("refused"))
+        listing = edition.path("refused")
+        if n_refused := store(decoded.refused, listing).count():
+            log.warning("Refused workbooks: %d. The reasons are in %s.", n_refused, listing)
         return materialize(clean_items(decoded.rows, spec))
 
 

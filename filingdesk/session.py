@@ -36,7 +36,9 @@ def build_session(
     context, defaults = spark.sparkContext, dict(DEFAULTS)
     if is_local(spark):
         # One machine has few cores and small inputs, which are worth cutting finely.
-        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        cores = str(context.defaultParallelism)
+        defaults["spark.sql.shuffle.partitions"] = cores
+        defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
         defaults["spark.sql.files.openCostInBytes"] = "1m"
     for name, value in defaults.items():
         if name not in (settings or {}) and not context.getConf().contains(name):

@@ -10,8 +10,9 @@ from tests.support import TINY_LIMITS
 
 @pytest.fixture(scope="session")
 def spark():
+    """A session in which a failed task is tried once more, as it would be on a cluster."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -1,5 +1,6 @@
 from datetime import date, datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +56,25 @@ def test_amount_text(check):
     check(parsing.parse_amount, "string", [(text, Decimal(v)) for text, v in cases.items()])
 
 
+def test_every_short_text_is_read_as_python_reads_it(check):
+    def number(text):
+        try:
+            return int(text.replace(".", ""))
+        except ValueError:
+            return None
+
+    def money(text):
+        try:
+            value = Decimal(text.replace(",", ".")).quantize(Decimal("1e-6"), ROUND_HALF_UP)
+        except InvalidOperation:
+            return 0
+        return value if abs(value) < 10**18 else 0
+
+    texts = ["".join(signs) for size in range(6) for signs in product("07.,-+ e", repeat=size)]
+    check(parsing.parse_document_no, "string", [(text, number(text)) for text in texts])
+    check(parsing.parse_amount, "string", [(text, money(text)) for text in texts])
+
+
 def test_amount_numbers_take_their_shortest_form(check):
     read = {0.1 + 0.2: "0.3", 1.0000005: "1.000001", 2.82879384806159e17: "282879384806159000"}
     cases = {**read, **dict.fromkeys([None, NAN, -INFINITY, 1e18, -1e21], "0")}

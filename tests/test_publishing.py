@@ -154,7 +154,7 @@ def test_invoice_is_split_only_if_it_overflows_a_sheet(spark, tmp_path, rows_per
     assert list((tmp_path / "_staging").iterdir()) == []
 
 
-def test_workbooks_are_reported_together(spark, tmp_path):
+def test_workbooks_are_reported_together(spark, tmp_path, caplog):
     rows = {"a.xlsx": [item(2, 1, 1), item(3, 2, 2)], "b.xlsx": [item(2, 1, 3)]}
     contents = {name: export_workbook(items) for name, items in rows.items()} | {"bad.xlsx": b""}
     report = workbook_reports.publish_workbook_report(files_frame(spark, contents), tmp_path)
@@ -165,6 +165,7 @@ def test_workbooks_are_reported_together(spark, tmp_path):
     sheets = read_sheets(folder / "workbooks/report.xlsx")
     assert list(sheets) == ["Con CC y Sin FR", "Inconsistencias"]
     assert values(spark.read.parquet(f"{folder}/refused"), "source_file") == [("bad.xlsx",)]
+    assert "Refused workbooks: 1" in caplog.text
     assert all(row["balanced"] for row in records(spark.read.parquet(f"{folder}/audit")))
 
 
