@@ -18,6 +18,7 @@ from filingdesk.storage.scratch import materialize
 # The last day of each age band.
 AGE_LIMITS = (30, 60, 90, 180, 360)
 BACKLOG_START = date(2022, 1, 1)
+TOP_PER_ENTITY = 10
 
 
 def unfiled_aging(items: DataFrame, report_date: date = REPORT_DATE) -> DataFrame:
@@ -38,7 +39,7 @@ def unfiled_aging(items: DataFrame, report_date: date = REPORT_DATE) -> DataFram
     )
 
 
-def top_unfiled_invoices(items: DataFrame, per_entity: int = 10) -> DataFrame:
+def top_unfiled_invoices(items: DataFrame, per_entity: int = TOP_PER_ENTITY) -> DataFrame:
     """Each payer's invoices with the most unfiled money.
 
     Spark keeps each task's best before the shuffle, so a large payer sends few rows to the window.

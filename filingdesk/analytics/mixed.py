@@ -21,6 +21,9 @@ from filingdesk.operators.windows import group_min, over_groups, running_max
 from filingdesk.spec import INVOICE_KEY, ITEM_ID
 from filingdesk.storage.scratch import materialize
 
+# Objections that are at most this many days apart belong together.
+MAX_GAP_DAYS = 14
+
 
 def mixed_invoice_patterns(items: DataFrame) -> DataFrame:
     """Mixed invoices by the states that occur in them, such as ``1+2+4``: at most eleven rows."""
@@ -117,7 +120,7 @@ def mixed_invoice_drivers(
     )
 
 
-def objection_rounds(items: DataFrame, max_gap_days: int = 14) -> DataFrame:
+def objection_rounds(items: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
     """Split each invoice's dated items wherever objections pause, and classify each part.
 
     Items are first summed per invoice and day, so the calendar bounds an invoice's window.

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from filingdesk.analytics import accounts, backlog, mixed, timing, totals
 from filingdesk.sources.tables import read_items
+from filingdesk.spec import REPORT_DATE
 
 
 def mixed_invoice_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +27,11 @@ def mixed_invoice_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.mixed_invoice_drivers(read_items(spark, data_dir))
 
 
-def objection_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def objection_rounds(
+    spark: SparkSession, data_dir: str, max_gap_days: int = mixed.MAX_GAP_DAYS
+) -> DataFrame:
     """Each invoice's bursts of objections, classified one by one."""
-    return mixed.objection_rounds(read_items(spark, data_dir))
+    return mixed.objection_rounds(read_items(spark, data_dir), max_gap_days)
 
 
 def collection_account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,14 +59,16 @@ def category_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.category_period_rollup(read_items(spark, data_dir))
 
 
-def unfiled_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+def unfiled_aging(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Each payer's unfiled items by age."""
-    return backlog.unfiled_aging(read_items(spark, data_dir))
+    return backlog.unfiled_aging(read_items(spark, data_dir), report_date)
 
 
-def top_unfiled_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_unfiled_invoices(
+    spark: SparkSession, data_dir: str, per_entity: int = backlog.TOP_PER_ENTITY
+) -> DataFrame:
     """The ten invoices with the most unfiled money for each payer."""
-    return backlog.top_unfiled_invoices(read_items(spark, data_dir))
+    return backlog.top_unfiled_invoices(read_items(spark, data_dir), per_entity)
 
 
 def unfiled_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +76,14 @@ def unfiled_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.unfiled_concentration(read_items(spark, data_dir))
 
 
-def daily_unfiled_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_unfiled_backlog(
+    spark: SparkSession,
+    data_dir: str,
+    start: date = backlog.BACKLOG_START,
+    report_date: date = REPORT_DATE,
+) -> DataFrame:
     """The unfiled backlog of every day and series."""
-    return backlog.daily_unfiled_backlog(read_items(spark, data_dir))
+    return backlog.daily_unfiled_backlog(read_items(spark, data_dir), start, report_date)
 
 
 def turnaround_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +91,15 @@ def turnaround_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.turnaround_percentiles(read_items(spark, data_dir))
 
 
-def late_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_responses(
+    spark: SparkSession,
+    data_dir: str,
+    working_days: int = timing.WORKING_DAYS_TO_RESPOND,
+    holidays: Collection[date] = (),
+    report_date: date = REPORT_DATE,
+) -> DataFrame:
     """Each payer's objections by whether they were answered within fifteen working days."""
-    return timing.late_responses(read_items(spark, data_dir))
+    return timing.late_responses(read_items(spark, data_dir), working_days, holidays, report_date)
 
 
 def filing_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +107,8 @@ def filing_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.filing_cohorts(read_items(spark, data_dir))
 
 
-def filing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def filing_survival(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+) -> DataFrame:
     """The chance that an item is still unfiled after a number of days."""
-    return timing.filing_survival(read_items(spark, data_dir))
+    return timing.filing_survival(read_items(spark, data_dir), report_date)

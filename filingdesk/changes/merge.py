@@ -19,7 +19,7 @@ class MergedItems:
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC):
-        self._editions = Editions(spark, root)
+        self._editions = Editions(spark, root, spec.rules("merge"))
         self._table = UpsertTable(self._editions, "items", ITEM_ID)
         self._spec = spec
 

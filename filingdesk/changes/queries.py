@@ -5,6 +5,7 @@ A query that writes keeps its tables in ``output``, or in a scratch folder if no
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,9 +64,11 @@ def report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatement.report_diff(*_export_and_log(spark, data_dir))
 
 
-def month_end_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_end_categories(
+    spark: SparkSession, data_dir: str, month_ends: Sequence[date] = MONTH_ENDS
+) -> DataFrame:
     """Category totals restated at each month end, beside the count known at the time."""
-    return restatement.month_end_categories(*_export_and_log(spark, data_dir), MONTH_ENDS)
+    return restatement.month_end_categories(*_export_and_log(spark, data_dir), month_ends)
 
 
 def _export_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -27,7 +27,7 @@ class StoredSummaries:
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC):
-        self._editions = Editions(spark, root)
+        self._editions = Editions(spark, root, spec.rules("refresh"))
         self._items = UpsertTable(self._editions, "items", ITEM_ID)
         self._summaries = UpsertTable(self._editions, "summaries", spec.key)
         self._spec = spec

@@ -7,16 +7,17 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from posixpath import normpath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from filingdesk.catalog import QUERIES
+from filingdesk import catalog
 from filingdesk.changes.merge import MergedItems
 from filingdesk.changes.refresh import StoredSummaries
 from filingdesk.operators.cleaning import clean_items
 from filingdesk.plans import reports, workbook_reports
-from filingdesk.plans.yearly import publish_yearly_reports
+from filingdesk.plans.yearly import publish_yearly_reports, read_yearly_reports
 from filingdesk.session import build_session
 from filingdesk.sinks.workbooks import ROWS_PER_SHEET
 from filingdesk.sources.consolidation import CsvSource, TableSource, WorkbookSource
@@ -49,13 +50,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Wrong settings or inputs end it with a message and status 2."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:<30} {inspect.getdoc(query)}")
+        _list_queries()
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         spec = _spec(args) if "statuses" in args else DEFAULT_SPEC
+        if vars(args).get("snapshot") and normpath(args.snapshot) == normpath(args.output):
+            raise ValueError("--snapshot needs a folder other than --output")
         args.run(build_session(args.master), args, spec)
     except (AnalysisException, FileNotFoundError, ValueError) as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
@@ -84,6 +86,7 @@ def _yearly(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
     """Publish one report per objection year, or redo some years."""
     publish_yearly_reports(_items(spark, args, spec), args.output, args.years, spec)
     _current(spark, args, spec)
+    _snapshot(read_yearly_reports(spark, args.output), args)
 
 
 def _consolidate(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
@@ -95,8 +98,9 @@ def _consolidate(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None
 
 def _land(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
     """Add the workbooks that are new in a folder to a landing table."""
-    found = WorkbookLanding(spark, args.output, spec).run(args.input)
-    print("Landed the new workbooks." if found else "There are no new workbooks.")
+    landing = WorkbookLanding(spark, args.output, spec)
+    print("Landed the new workbooks." if landing.run(args.input) else "There are no new workbooks.")
+    _snapshot(landing.rows(), args)
 
 
 def _merge(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
@@ -104,6 +108,7 @@ def _merge(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
     merged = MergedItems(spark, args.output, spec)
     merged.start_from(spark.read.parquet(args.export))
     merged.merge(spark.read.parquet(args.input))
+    _snapshot(merged.read(), args)
 
 
 def _refresh(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
@@ -111,6 +116,7 @@ def _refresh(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
     summaries = StoredSummaries(spark, args.output, spec)
     summaries.start_from(spark.read.parquet(args.export))
     summaries.apply_by_month(spark.read.parquet(args.input))
+    _snapshot(summaries.read(), args)
 
 
 def _stream(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
@@ -126,18 +132,20 @@ def _stream(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
     job = job_type(spark, args.output, *needs, spec=spec)
     trigger = {"processingTime": args.every} if args.every else {}
     job.start(feed(spark, args.input, args.files_per_batch), **trigger).awaitTermination()
+    _snapshot(job.result(), args)
 
 
 def _query(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
     """Run a named query over a data folder, and show or store its result."""
-    query = QUERIES[args.name]
+    query = catalog.QUERIES[args.name]
+    settings = {name: catalog.read_setting(args.name, name, texts) for name, *texts in args.set}
     if not args.output:
-        query(spark, args.data).show()
+        query(spark, args.data, **settings).show()
         return
     with new_edition(spark, args.output) as edition:
-        writes = "output" in inspect.signature(query).parameters
-        result = query(spark, args.data, *([edition.path("job")] if writes else []))
-        result.write.parquet(edition.path("result"))
+        if catalog.writes(args.name):
+            settings["output"] = edition.path("job")
+        query(spark, args.data, **settings).write.parquet(edition.path("result"))
     _current(spark, args, spec)
 
 
@@ -155,6 +163,22 @@ def _superseded(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
         print(folder)
 
 
+def _list_queries() -> None:
+    for name, query in catalog.QUERIES.items():
+        print(f"{name:<30} {inspect.getdoc(query)}")
+        for setting in catalog.settings_of(name).values():
+            defaults = setting.default if isinstance(setting.default, tuple) else [setting.default]
+            print(" " * 32, "--set", setting.name, *defaults)
+
+
+def _snapshot(table: DataFrame, args: Namespace) -> None:
+    """Copy a table that spans editions into one plain Parquet folder, if that was asked for."""
+    if args.snapshot:
+        with new_edition(table.sparkSession, args.snapshot) as edition:
+            table.write.parquet(edition.path("table"))
+        print(edition.path("table"))
+
+
 def _items(spark: SparkSession, args: Namespace, spec: ReportSpec) -> DataFrame:
     source = _source(spark, "input", args.kind, args.input, spec)
     return clean_items(source.raw_items(), source.spec)
@@ -199,6 +223,8 @@ def _parser() -> ArgumentParser:
     job.add_argument("--column", nargs=2, action="append", default=[], metavar=("ROLE", "NAME"))
     export = ArgumentParser(add_help=False, parents=[job])
     export.add_argument("--kind", choices=SOURCE_KINDS, default="parquet", help="kind of input")
+    growing = ArgumentParser(add_help=False)
+    growing.add_argument("--snapshot", help="another folder that gets the whole table as Parquet")
     sheets = ArgumentParser(add_help=False)
     sheets.add_argument("--rows-per-sheet", type=int, default=ROWS_PER_SHEET)
 
@@ -213,22 +239,25 @@ def _parser() -> ArgumentParser:
     )
     command = add(_workbooks, job, sheets)
     command.add_argument("--each", action="store_true", help="one report per input workbook")
-    add(_yearly, export).add_argument("--years", nargs="+", type=_year, help="years or 'undated'")
+    command = add(_yearly, export, growing)
+    command.add_argument("--years", nargs="+", type=_year, help="years or 'undated'")
     add(_consolidate, output).add_argument(
         "--source", nargs=3, action="append", required=True, metavar=("ORIGIN", "KIND", "PATH")
     )
-    add(_land, job)
+    add(_land, job, growing)
     for run in (_merge, _refresh):
-        add(run, job).add_argument("--export", required=True, help="Parquet export to start from")
-    command = add(_stream, job)
+        command = add(run, job, growing)
+        command.add_argument("--export", required=True, help="Parquet export to start from")
+    command = add(_stream, job, growing)
     command.add_argument("job", choices=STREAMS)
     command.add_argument("--export", help="Parquet export that the category totals start from")
     command.add_argument("--every", help="keep running, with a batch per interval, as '1 minute'")
     command.add_argument("--files-per-batch", type=int)
     command = add(_query)
-    command.add_argument("name", choices=QUERIES, metavar="NAME")
+    command.add_argument("name", choices=catalog.QUERIES, metavar="NAME")
     command.add_argument("--data", required=True, help="folder with the tables")
     command.add_argument("--output", help="folder that receives the editions")
+    command.add_argument("--set", nargs="+", action="append", default=[], metavar=("NAME", "VALUE"))
     add(_current, output)
     add(_superseded, output)
     commands.add_parser("list", help="List the named queries.")

@@ -28,9 +28,11 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.amount_quantiles(read_items(spark, data_dir))
 
 
-def approx_heavy_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_invoices(
+    spark: SparkSession, data_dir: str, min_share: float = sketches.HEAVY_SHARE
+) -> DataFrame:
     """Oversized invoices and pile-ups of unreadable keys."""
-    return sketches.heavy_invoices(read_items(spark, data_dir))
+    return sketches.heavy_invoices(read_items(spark, data_dir), min_share)
 
 
 def approx_known_invoice_screen(
@@ -43,15 +45,26 @@ def approx_known_invoice_screen(
         return screening.screen_invoices(incoming, store(known, edition.path("known_keys")))
 
 
-def audit_sample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def audit_sample(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    per_stratum: int = samples.PER_STRATUM,
+    seed: int = 1,
+) -> DataFrame:
     """Twenty-five invoices from each category and year, written with all their items."""
     items = read_items(spark, data_dir)
     with new_edition(spark, output) as edition:
-        sample = store(samples.audit_sample(items), edition.path("invoices"))
+        sample = store(samples.audit_sample(items, per_stratum, seed), edition.path("invoices"))
         samples.sampled_items(items, sample).write.parquet(edition.path("items"))
     return sample
 
 
-def monetary_unit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def monetary_unit_sample(
+    spark: SparkSession,
+    data_dir: str,
+    start: int = samples.FIRST_POINT,
+    interval: int = samples.POINT_INTERVAL,
+) -> DataFrame:
     """Items selected at a fixed interval of money."""
-    return samples.monetary_unit_sample(read_items(spark, data_dir))
+    return samples.monetary_unit_sample(read_items(spark, data_dir), start, interval)

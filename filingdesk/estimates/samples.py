@@ -14,8 +14,12 @@ from filingdesk.operators.windows import over_groups, running_sum
 from filingdesk.spec import AMOUNT_TYPE, INVOICE_KEY, ITEM_ID, TOTAL_TYPE
 from filingdesk.storage.scratch import materialize
 
+PER_STRATUM = 25
+FIRST_POINT = 5_000_000
+POINT_INTERVAL = 10_000_000
 
-def audit_sample(items: DataFrame, per_stratum: int = 25, seed: int = 1) -> DataFrame:
+
+def audit_sample(items: DataFrame, per_stratum: int = PER_STRATUM, seed: int = 1) -> DataFrame:
     """Invoices drawn with equal chance from each category and objection year.
 
     The draw is by a seeded hash of the key, so it does not depend on how the rows are stored.
@@ -42,7 +46,7 @@ def sampled_items(items: DataFrame, sample: DataFrame) -> DataFrame:
 
 
 def monetary_unit_sample(
-    items: DataFrame, start: int | Decimal = 5_000_000, interval: int | Decimal = 10_000_000
+    items: DataFrame, start: int | Decimal = FIRST_POINT, interval: int | Decimal = POINT_INTERVAL
 ) -> DataFrame:
     """The items in which the running total of positive amounts passes a selection point.
 

@@ -17,6 +17,8 @@ from filingdesk.storage.scratch import materialize
 REGISTER_BITS = 14
 # A quantile's rank is off by at most the number of items over this.
 QUANTILE_ACCURACY = 2_000
+# An invoice key is heavy if it has more than this share of all items.
+HEAVY_SHARE = 0.002
 # Below this, an amount with six decimals has fifteen digits and survives a trip through a double.
 _EXACT_AS_DOUBLE = 1e9
 
@@ -76,7 +78,7 @@ def amount_quantiles(
     return matches.groupBy(*row).agg(F.min("amount").alias("approx_amount"))
 
 
-def heavy_invoices(items: DataFrame, min_share: float = 0.002) -> DataFrame:
+def heavy_invoices(items: DataFrame, min_share: float = HEAVY_SHARE) -> DataFrame:
     """The invoice keys with more than ``min_share`` of all items, without shuffling the others.
 
     A frequent-items sketch, whose counts are off by at most a quarter of that share, finds at most

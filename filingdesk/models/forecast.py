@@ -16,6 +16,7 @@ from filingdesk.functions.common import count_sum
 from filingdesk.storage.scratch import materialize
 
 HISTORY_START = date(2022, 1, 1)
+HISTORY_MONTHS = 30
 SHARE_HALF_LIFE_MONTHS = 18
 MAX_MONTHLY_GROWTH = 0.1
 
@@ -23,7 +24,7 @@ MAX_MONTHLY_GROWTH = 0.1
 def forecast_monthly_objections(
     invoices: DataFrame,
     start: date = HISTORY_START,
-    history_months: int = 30,
+    history_months: int = HISTORY_MONTHS,
     months_ahead: int = 6,
     min_invoices: int = 30,
 ) -> DataFrame:

@@ -5,9 +5,12 @@ A query that writes publishes an edition of ``output``, or of a scratch folder i
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from filingdesk.models import anomalies, filing, forecast, linkage, segments
+from filingdesk.models.features import DEFAULT_SPLIT, TimeSplit
 from filingdesk.operators.invoices import invoice_summary
 from filingdesk.sources.consolidation import consolidated_items
 from filingdesk.sources.tables import all_sources, read_items
@@ -16,24 +19,41 @@ from filingdesk.storage.files import store
 from filingdesk.storage.scratch import materialize
 
 
-def predict_filing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_filing(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    test_start: date = DEFAULT_SPLIT.test_start,
+    test_end: date = DEFAULT_SPLIT.test_end,
+) -> DataFrame:
     """The chance that each invoice ends up wholly billed and filed."""
     invoices = _invoices(spark, data_dir, "entity", "objection_date")
     with new_edition(spark, output) as edition:
-        return filing.predict_filing(invoices, edition.folder)
+        return filing.predict_filing(invoices, edition.folder, TimeSplit(test_start, test_end))
 
 
-def predict_filing_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_filing_days(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    test_start: date = DEFAULT_SPLIT.test_start,
+    test_end: date = DEFAULT_SPLIT.test_end,
+) -> DataFrame:
     """The days that each invoice is expected to take from objection to filing."""
     invoices = _invoices(spark, data_dir, "entity", "objection_date", "filing_date")
     with new_edition(spark, output) as edition:
-        return filing.predict_filing_days(invoices, edition.folder)
+        return filing.predict_filing_days(invoices, edition.folder, TimeSplit(test_start, test_end))
 
 
-def forecast_monthly_objections(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_monthly_objections(
+    spark: SparkSession,
+    data_dir: str,
+    start: date = forecast.HISTORY_START,
+    history_months: int = forecast.HISTORY_MONTHS,
+) -> DataFrame:
     """Each payer's objected invoices six months ahead, beside what came."""
     invoices = _invoices(spark, data_dir, "entity", "objection_date")
-    return forecast.forecast_monthly_objections(invoices)
+    return forecast.forecast_monthly_objections(invoices, start, history_months)
 
 
 def entity_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

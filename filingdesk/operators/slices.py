@@ -23,6 +23,8 @@ SLICE = "_slice"
 MIN_ROWS_PER_SLICE = 1_000
 TARGET_ROWS_PER_SLICE = 1_000_000
 MAX_SLICES = 100_000
+
+# The sample that places the cuts is the only part of a table that leaves the executors.
 SAMPLED_ROWS_PER_SLICE = 200
 MAX_SAMPLED_ROWS = 1_000_000
 
@@ -36,9 +38,10 @@ class Slices:
     """
 
     def __init__(self, rows: DataFrame, *levels: Sequence[str]):
-        self._levels = [tuple(level) for level in levels if level]
-        self._prefixes = list(accumulate(self._levels))
-        self._split_groups = {prefix: set() for prefix in self._prefixes}
+        self._prefixes = list(accumulate(tuple(level) for level in levels if level))
+        self._split_groups: dict[tuple[str, ...], set[int]] = {p: set() for p in self._prefixes}
+        # A cut is the leading columns of the row that starts a slice, as JSON. The columns that it
+        # leaves out are null, which sorts before every value.
         self._cuts: list[str] = []
 
         n_rows = rows.count()
@@ -62,7 +65,7 @@ class Slices:
 
     def number(self, rows: DataFrame) -> DataFrame:
         """Add the ``SLICE`` column, one binary digit per step of a search among the cuts."""
-        place = F.struct(*[F.struct(*level).alias(str(i)) for i, level in enumerate(self._levels)])
+        place = F.struct(*self._prefixes[-1])
         # Given the cuts' exact type here, the place is not cast again at every comparison.
         cut_type = rows.select(place).schema[0].dataType.toNullable()
         rows = rows.withColumns({"_place": place.cast(cut_type), SLICE: F.lit(0)})
@@ -78,8 +81,9 @@ class Slices:
         return self.number(rows).repartitionById(len(self), SLICE)
 
     def _sorted_sample(self, rows: DataFrame, n_rows: int, n_slices: int) -> list[Row]:
+        """Some rows in order, each with the JSON and the hash of every prefix of its columns."""
         size = min(n_slices * SAMPLED_ROWS_PER_SLICE, MAX_SAMPLED_ROWS)
-        values = F.array(*[F.to_json(F.struct(*level)) for level in self._levels])
+        values = F.array(*[F.to_json(F.struct(*prefix)) for prefix in self._prefixes])
         hashes = F.array(*[fingerprint(*prefix) for prefix in self._prefixes])
         return (
             rows.sample(min(1.0, size / n_rows), seed=0)
@@ -90,13 +94,11 @@ class Slices:
 
     def _cut_between(self, before: Row, after: Row) -> None:
         """Cut at the coarsest level that separates two neighbours in the sample."""
-        fields = []
         for depth, prefix in enumerate(self._prefixes):
-            fields.append(f'"{depth}":{after["values"][depth]}')
             if before["values"][depth] != after["values"][depth]:
                 break
             self._split_groups[prefix].add(after["hashes"][depth])
-        self._cuts.append("{" + ",".join(fields) + "}")
+        self._cuts.append(after["values"][depth])
 
 
 def _slice_count(n_rows: int, cores: int) -> int:

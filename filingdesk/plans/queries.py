@@ -5,7 +5,7 @@ A query that writes publishes an edition of ``output``, or of a scratch folder i
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,9 +65,11 @@ def residual_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return remaining.withColumnRenamed("unclaimed", "mixed")
 
 
-def preview_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_items(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = DATE_ROLES, n_rows: int = 5
+) -> DataFrame:
     """The three dates of the first five items."""
-    return preview(read_items(spark, data_dir), DATE_ROLES)
+    return preview(read_items(spark, data_dir), columns, n_rows)
 
 
 def reconcile_categories(
@@ -90,10 +92,17 @@ def filing_report(spark: SparkSession, data_dir: str, output: str | None = None)
     return reports.publish_report(read_items(spark, data_dir), output or scratch_folder(spark))
 
 
-def custom_rules_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def custom_rules_report(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    statuses: Sequence[str] = PRINTED_INVOICE_SPEC.statuses,
+    key: Sequence[str] = PRINTED_INVOICE_SPEC.key,
+) -> DataFrame:
     """The report for other statuses and another invoice key, through settings alone."""
-    items = read_items(spark, data_dir, PRINTED_INVOICE_SPEC)
-    return reports.publish_report(items, output or scratch_folder(spark), PRINTED_INVOICE_SPEC)
+    spec = ReportSpec(statuses=tuple(statuses), key=tuple(key))
+    items = read_items(spark, data_dir, spec)
+    return reports.publish_report(items, output or scratch_folder(spark), spec)
 
 
 def unmatched_nulls_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,14 +111,11 @@ def unmatched_nulls_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_filing_reports(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    years: Collection[int | None] | None = None,
+    spark: SparkSession, data_dir: str, output: str | None = None, years: Collection[int] = ()
 ) -> DataFrame:
     """Totals per year and category of the reports built for each objection year."""
     output = output or scratch_folder(spark)
-    yearly.publish_yearly_reports(read_items(spark, data_dir), output, years)
+    yearly.publish_yearly_reports(read_items(spark, data_dir), output, years or None)
     return report_totals(yearly.read_yearly_reports(spark, output), [yearly.YEAR])
 
 

@@ -5,11 +5,14 @@ A query that writes publishes an edition of ``output``, or of a scratch folder i
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from filingdesk.quality import drift, keys, losses, names, repairs, repeats, statuses, values
 from filingdesk.sources.consolidation import consolidated_items
 from filingdesk.sources.tables import all_sources, read_items, read_table, read_workbook_files
+from filingdesk.spec import REPORT_DATE
 from filingdesk.storage.editions import new_edition
 from filingdesk.storage.files import store
 
@@ -60,9 +63,11 @@ def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.export_drift(read_items(spark, data_dir))
 
 
-def date_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_order_violations(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+) -> DataFrame:
     """Items whose dates are out of order or after the report date."""
-    return values.date_order_violations(read_items(spark, data_dir))
+    return values.date_order_violations(read_items(spark, data_dir), report_date)
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ class WorkbookLanding:
 
     def __init__(self, spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC):
         self._spark = spark
-        self._editions = Editions(spark, root)
+        self._editions = Editions(spark, root, spec.rules("landing"))
         self._spec = spec
 
     def run(self, folder: str, run_no: int | None = None) -> bool:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -100,6 +101,16 @@ class ReportSpec:
         if not self.blank_date:
             raise ValueError("the blank date marker cannot be empty")
 
+    def rules(self, job: str) -> dict[str, Any]:
+        """What has to stay the same between the runs of a job that keeps tables, as plain JSON."""
+        return {
+            "job": job,
+            "columns": dict(self.columns),
+            "statuses": sorted(self.statuses),
+            "key": list(self.key),
+            "sheet": self.sheet,
+        }
+
 
 DEFAULT_SPEC = ReportSpec()
 

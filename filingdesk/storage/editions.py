@@ -50,12 +50,19 @@ class Edition:
 
 
 class Editions:
-    """The editions in one output folder."""
+    """The editions in one output folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A job whose runs build on each other gives its ``rules``. The folder is then refused to any job
+    with other rules or none, which would mix rows that do not belong together.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, rules: dict[str, Any] | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._rules = rules
         self._seen: dict[int, Edition] = {}
+        if rules:
+            self._require_same_rules()
 
     def published(self) -> Iterator[Edition]:
         """The complete editions, newest first. They never change, so each is read only once."""
@@ -89,9 +96,10 @@ class Editions:
 
     def begin(self, **note: Any) -> Edition:
         """Create the folder of a new edition, which readers do not see yet."""
+        self._require_same_rules()
         folder = self._folder(max(self._numbers(), default=0) + 1)
         Location(self.spark, folder).make_folder()
-        return Edition(folder, note)
+        return Edition(folder, {**note, "rules": self._rules})
 
     def publish(self, edition: Edition) -> None:
         """Make everything in the edition visible at once."""
@@ -104,6 +112,11 @@ class Editions:
         yield edition
         self.publish(edition)
 
+    def _require_same_rules(self) -> None:
+        current = self.current()
+        if current and current.note["rules"] != self._rules:
+            raise ValueError(f"{self.root} was written under other rules: {current.note['rules']}")
+
     def _numbers(self) -> list[int]:
         matches = map(_FOLDER.fullmatch, Location(self.spark, self.root).names())
         return [int(match[1]) for match in matches if match]

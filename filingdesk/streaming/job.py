@@ -24,7 +24,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC):
         self.spark = spark
         self.spec = spec
-        self.editions = Editions(spark, root)
+        self.editions = Editions(spark, root, spec.rules(type(self).__name__))
 
     def start(self, feed: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume. Without a ``trigger`` it stops when all present files are done."""

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from filingdesk import clean_items, invoice_summary
+from filingdesk import ReportSpec, clean_items, invoice_summary
 from filingdesk.changes.merge import MergedItems
 from filingdesk.changes.refresh import StoredSummaries
 from filingdesk.sources.tables import read_table
@@ -91,3 +91,16 @@ def test_refresh_resumes_after_a_stop_and_skips_finished_months(spark, tmp_path,
 
     resumed.apply_by_month(log(spark, january, february, change(3, "2025-02-20", 3, state=2)))
     assert values(resumed.read(), "category", "n_items") == [("T2", 3)]
+
+
+def test_stored_tables_are_refused_to_other_rules_and_other_jobs(spark, tmp_path):
+    StoredSummaries(spark, tmp_path).start_from(frame(spark, [item(1)]))
+    for intrude in [
+        lambda: StoredSummaries(spark, tmp_path, ReportSpec(statuses=("C1",))),
+        lambda: StoredSummaries(spark, tmp_path, ReportSpec(key=("series", "invoice_no"))),
+        lambda: MergedItems(spark, tmp_path),
+        lambda: Editions(spark, tmp_path).begin(),
+    ]:
+        with pytest.raises(ValueError, match="other rules"):
+            intrude()
+    assert len(list(tmp_path.iterdir())) == 1

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from filingdesk import cli
+from filingdesk import catalog, cli
 from filingdesk.changes.merge import MergedItems
 from filingdesk.changes.refresh import StoredSummaries
 from filingdesk.streaming.sessions import EditSessionStream
@@ -79,6 +79,8 @@ def test_scheduled_jobs(spark, run, tmp_path):
     assert MergedItems(spark, tmp_path / "merged").read().count() == 2
     run("refresh --export @/objections.parquet --input @/log --output @/summaries")
     assert StoredSummaries(spark, tmp_path / "summaries").read().count() == 2
+    copy = run("refresh --export @/objections.parquet --input @/log --output @/s --snapshot @/copy")
+    assert spark.read.parquet(copy).count() == 2
     run("stream sessions --input @/log --output @/sessions")
     assert EditSessionStream(spark, tmp_path / "sessions").result().count() == 1
 
@@ -90,6 +92,20 @@ def test_named_queries(spark, run):
     assert set(values(spark.read.parquet(f"{edition}/result"), "total")) == {(3,)}
 
 
+def test_query_settings(run):
+    assert "--set report_date 2024-12-31" in run("list")
+    assert "181-360" in run("query unfiled_aging --data @")
+    assert "0-30" in run("query unfiled_aging --data @ --set report_date 2024-01-20")
+    assert "entity|status" in run("query preview_items --data @ --set columns entity status")
+
+
+def test_every_default_can_be_given_as_text():
+    for query in catalog.QUERIES:
+        for name, setting in catalog.settings_of(query).items():
+            parts = setting.default if isinstance(setting.default, tuple) else [setting.default]
+            assert catalog.read_setting(query, name, list(map(str, parts))) == setting.default
+
+
 @pytest.mark.parametrize(
     "command, message",
     [
@@ -99,6 +115,9 @@ def test_named_queries(spark, run):
         ("workbooks --input @/nowhere", "nowhere"),
         ("stream categories --input @/log", "--export"),
         ("current", "nothing is published"),
+        ("query unfiled_aging --data @ --set day 2024-01-20", "report_date"),
+        ("query unfiled_aging --data @ --set report_date soon", "soon"),
+        ("land --input @/books --snapshot @/out/", "--snapshot"),
     ],
 )
 def test_mistakes_end_with_a_message_and_no_output(run, tmp_path, command, message):
