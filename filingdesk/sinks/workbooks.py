@@ -21,6 +21,7 @@ from filingdesk.session import shuffle_partitions
 from filingdesk.sinks.xlsx import encode_workbook, written_numbers, written_texts
 from filingdesk.sources.folders import load_files
 from filingdesk.sources.xlsx import MAX_SHEET_ROWS, Workbook
+from filingdesk.spec import TOTAL_TYPE
 from filingdesk.storage.files import Location, store
 from filingdesk.storage.task_files import open_folder, write_whole
 from filingdesk.tasks import Batches, map_batches
@@ -32,6 +33,8 @@ SHEET_CAPACITY = MAX_SHEET_ROWS - 1
 ROWS_PER_SHEET = 10_000
 
 _ROWS_PER_STEP = 4096
+_CHECKED_TEXTS = ("row_type", "entity")
+_CHECKED_NUMBERS = ("account_no", "filing_date", "amount")
 _CATEGORY_OF_SHEET = {name: category for category, name in SHEET_NAMES.items()}
 
 
@@ -86,9 +89,9 @@ def write_workbooks(assigned: DataFrame, folder: str) -> DataFrame:
 def check_workbooks(manifest: DataFrame, folder: str) -> DataFrame:
     """Open the written workbooks again and count, per category, what their cells hold."""
     names = manifest.where(F.col("sheet_no") == 1).select(F.col("workbook").alias("source_file"))
-    schema = (
-        "sheet_name string, row_type string, entity string, account_no double, filing_date double,"
-        " amount double"
+    schema = ", ".join(
+        [f"{name} string" for name in ("sheet_name", *_CHECKED_TEXTS)]
+        + [f"{name} {TOTAL_TYPE}" for name in _CHECKED_NUMBERS]
     )
     cells = map_batches(load_files(names, f"{folder}/workbooks"), _read_back, schema)
     category = look_up("sheet_name", _CATEGORY_OF_SHEET).alias("category")
@@ -100,7 +103,7 @@ def check_workbooks(manifest: DataFrame, folder: str) -> DataFrame:
         F.count_if(detail & F.col("account_no").isNull()).alias("n_blank_accounts"),
         F.count_if(detail & F.col("filing_date").isNotNull()).alias("n_filing_dates"),
         F.count_if(detail & F.col("entity").startswith("=")).alias("n_equals_entities"),
-        F.sum(F.when(detail, F.col("amount"))).alias("detail_amount"),
+        F.sum(F.when(detail, F.col("amount"))).cast("double").alias("detail_amount"),
     )
 
 
@@ -144,11 +147,10 @@ def _read_back(batches: Batches) -> Batches:
 
 
 def _checked_cells(sheet_name: str, rows: pa.Array) -> pa.RecordBatch:
-    texts, numbers = ("row_type", "entity"), ("account_no", "filing_date", "amount")
     return pa.record_batch(
         {
             "sheet_name": pa.repeat(sheet_name, len(rows)),
-            **{name: written_texts(rows, name) for name in texts},
-            **{name: written_numbers(rows, name) for name in numbers},
+            **{name: written_texts(rows, name) for name in _CHECKED_TEXTS},
+            **{name: written_numbers(rows, name) for name in _CHECKED_NUMBERS},
         }
     )

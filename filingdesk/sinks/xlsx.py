@@ -68,7 +68,7 @@ def written_texts(rows: pa.Array, name: str) -> pa.Array:
 
 def written_numbers(rows: pa.Array, name: str) -> pa.Array:
     """A report column's number and date cells, in the markup of rows that were encoded here."""
-    return _written_values(rows, name, "<v>").cast(pa.float64())
+    return _written_values(rows, name, "<v>").cast(pa.decimal128(38, 6))
 
 
 def _written_values(rows: pa.Array, name: str, opening: str) -> pa.Array:

@@ -126,11 +126,11 @@ def test_written_cells_add_up_to_the_items(spark, request, tables):
     sql = expand("""
         SELECT category, sheet_name, count(DISTINCT (series, invoice_no, patient_no)), count(*),
                count(*) FILTER (account_no = 0), count(filing_date),
-               count(*) FILTER (entity LIKE '=%'), sum(amount)::DOUBLE
+               count(*) FILTER (entity LIKE '=%'), sum(amount)
         FROM ${classify_items} JOIN ${category_names} USING (category)
         GROUP BY ALL ORDER BY category""")
     with duckdb.connect() as connection:
         connection.read_parquet(f"{folder}/objections.parquet").create_view("objections")
         expected = connection.sql(sql).fetchall()
     found = values(QUERIES["write_report_workbooks"](spark, folder).drop("n_sheets"))
-    assert found == [(*counts, pytest.approx(amount, rel=1e-12)) for *counts, amount in expected]
+    assert found == [(*counts, float(amount)) for *counts, amount in expected]
