@@ -7,6 +7,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from posixpath import normpath
 
 from pyspark.errors import AnalysisException
@@ -26,6 +27,7 @@ from filingdesk.sources.folders import read_files
 from filingdesk.sources.landing import WorkbookLanding
 from filingdesk.spec import DEFAULT_SPEC, LEGACY_SPEC, ReportSpec
 from filingdesk.storage.editions import Editions, new_edition
+from filingdesk.storage.scratch import scratch_folder
 from filingdesk.streaming import feeds
 from filingdesk.streaming.activity import ChangeActivityStream
 from filingdesk.streaming.categories import CategoryCountStream
@@ -34,6 +36,8 @@ from filingdesk.streaming.overdue import OverdueFilingStream
 from filingdesk.streaming.sessions import EditSessionStream
 from filingdesk.streaming.workbooks import WorkbookIngestStream
 
+log = logging.getLogger(__name__)
+
 SOURCE_KINDS = ("parquet", "table", "legacy", "csv", "workbooks")
 STREAMS = {
     "workbooks": (WorkbookIngestStream, feeds.workbook_feed),
@@ -181,7 +185,11 @@ def _snapshot(table: DataFrame, args: Namespace) -> None:
 
 def _items(spark: SparkSession, args: Namespace, spec: ReportSpec) -> DataFrame:
     source = _source(spark, "input", args.kind, args.input, spec)
-    return clean_items(source.raw_items(), source.spec)
+    raw, refused = source.read(f"{scratch_folder(spark)}/refused")
+    if "verdict" in refused.columns:
+        for verdict, count in sorted(refused.groupBy("verdict").count().collect()):
+            log.warning("Left out as %s: %d. The consolidate command lists them.", verdict, count)
+    return clean_items(raw, source.spec)
 
 
 def _source(
@@ -194,7 +202,8 @@ def _source(
     if kind == "workbooks":
         return WorkbookSource(origin, read_files(spark, path), spec)
     if kind == "legacy":
-        spec = ReportSpec(LEGACY_SPEC.columns, spec.statuses, carry=LEGACY_SPEC.carry)
+        rebound = dict(spec.columns.items() - DEFAULT_SPEC.columns.items())
+        spec = replace(spec, columns={**LEGACY_SPEC.columns, **rebound}, carry=LEGACY_SPEC.carry)
     table = spark.table(path) if kind == "table" else spark.read.parquet(path)
     return TableSource(origin, table, spec)
 

@@ -16,6 +16,8 @@ from filingdesk.storage.editions import PART, WHOLE, Editions
 
 YEAR = "report_year"
 
+_RULES = {"job": "yearly"}
+
 
 def publish_yearly_reports(
     items: DataFrame,
@@ -31,7 +33,7 @@ def publish_yearly_reports(
     dated = items.withColumn(YEAR, F.year("objection_date"))
     chosen = None if years is None else list(years)
     report = filing_report(dated.where(_among(chosen)), spec, scope=[YEAR])
-    editions = Editions(items.sparkSession, output)
+    editions = Editions(items.sparkSession, output, _RULES)
     with editions.writing(years=chosen, schema=report.schema.jsonValue()) as edition:
         write_by_category(report, edition.path("report"), [YEAR])
         edition.tables["report"] = WHOLE if years is None else PART
@@ -40,7 +42,7 @@ def publish_yearly_reports(
 def read_yearly_reports(spark: SparkSession, output: str) -> DataFrame:
     """The stored rows of every year, each from the newest edition that built it."""
     parts, replaced = [], []
-    for edition in Editions(spark, output).published():
+    for edition in Editions(spark, output, _RULES).published():
         schema = StructType.fromJson(edition.note["schema"])
         stored = spark.read.schema(schema).parquet(edition.path("report"))
         parts.append(stored.where(~_among(replaced)).select(*schema.names))

@@ -7,6 +7,8 @@ expressions instead. No field spans lines, which lets a file of any size be pars
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +27,14 @@ _WELL_QUOTED = rf"\A{_FIELD}(?:;{_FIELD})*+\z"
 _NEXT_FIELD = rf"\G({_FIELD});"
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``source_file``, ``source_row`` (from 1) and ``line`` of the UTF-8 files under a folder."""
-    prefix = Location(spark, folder).qualified().rstrip("/") + "/"
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    scanned = spark.read.text(folder, recursiveFileLookup=True).select(
-        F.substr(path, F.lit(len(prefix) + 1)).alias("source_file"),
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``source_file``, ``source_row`` (from 1) and ``line`` of a UTF-8 file or a folder of them."""
+    location = Location(spark, path)
+    folder = posixpath.dirname(location.qualified()) if location.is_file() else location.qualified()
+    prefix = folder.rstrip("/") + "/"
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    scanned = spark.read.text(path, recursiveFileLookup=True).select(
+        F.substr(file, F.lit(len(prefix) + 1)).alias("source_file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("as_read"),
         F.col("value").alias("line"),

@@ -21,7 +21,7 @@ def run(spark, tmp_path, capsys, monkeypatch):
     (tmp_path / "log").mkdir()
     deletion = pa.Table.from_pylist([change(1, "2025-01-01", 3, deleted=True)], CHANGES)
     pq.write_table(deletion, tmp_path / "log/1.parquet")
-    lines = f"{';'.join(TEN)}\n;FE;1;10;Alfa;1;AI;;;\n"
+    lines = f"{';'.join(TEN)}\n;FE;1;10;Alfa;1;AI;;;\ncut;short\n"
     put_files(tmp_path, {"books/a.xlsx": export_workbook(rows), "texts/a.csv": lines.encode()})
 
     def call(command, status=0):
@@ -55,8 +55,9 @@ def test_one_workbook_in_and_one_out(run):
     assert list(read_sheets(f"{edition}/workbooks/report.xlsx")) == ["Radicadas", "Sin CC y Sin FR"]
 
 
-def test_text_files_in_and_out(run):
+def test_text_files_in_and_out(run, caplog):
     edition = run("report --kind csv --input @/texts --format csv --output @/out")
+    assert "Left out as malformed: 1" in caplog.text
     assert {path.parent.name for path in Path(edition).rglob("*.csv")} == {"category=T3"}
 
 
@@ -111,6 +112,7 @@ def test_every_default_can_be_given_as_text():
     [
         ("report --input @/objections.parquet --key folio", "folio"),
         ("report --input @/objections.parquet --column amount valor", "valor"),
+        ("report --input @/objections.parquet --kind legacy --column amount monto", "monto"),
         ("report --input @/nowhere", "nowhere"),
         ("workbooks --input @/nowhere", "nowhere"),
         ("stream categories --input @/log", "--export"),

@@ -121,3 +121,9 @@ def test_text_files_keep_their_names_and_line_numbers_across_splits(spark, tmp_p
         (600, "blank", ""),
         (601, "malformed", "cut;short"),
     ]
+
+
+def test_single_text_file_keeps_its_name(spark, tmp_path):
+    folder = put_files(tmp_path, {"año 1.csv": b"a\nb\n"})
+    lines = read_lines(spark, f"{folder}/año 1.csv")
+    assert values(lines) == [("año 1.csv", 1, "a"), ("año 1.csv", 2, "b")]
