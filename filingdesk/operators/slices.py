@@ -34,10 +34,12 @@ class Slices:
 
     Each level is a list of columns that divides the groups of the level before, such as the
     invoice key and then the sheet order. A cut falls between groups where it can, and inside a
-    group only if that is large.
+    group only if that is large. Wide rows call for fewer ``rows_per_slice``.
     """
 
-    def __init__(self, rows: DataFrame, *levels: Sequence[str]):
+    def __init__(
+        self, rows: DataFrame, *levels: Sequence[str], rows_per_slice: int = TARGET_ROWS_PER_SLICE
+    ):
         self._prefixes = list(accumulate(tuple(level) for level in levels if level))
         self._split_groups: dict[tuple[str, ...], set[int]] = {p: set() for p in self._prefixes}
         # A cut is the leading columns of the row that starts a slice, as JSON. The columns that it
@@ -45,7 +47,8 @@ class Slices:
         self._cuts: list[str] = []
 
         n_rows = rows.count()
-        wanted = _slice_count(n_rows, rows.sparkSession.sparkContext.defaultParallelism)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        wanted = _slice_count(n_rows, rows_per_slice, cores)
         sample = self._sorted_sample(rows, n_rows, wanted) if wanted > 1 else []
         for at in sorted({len(sample) * number // wanted for number in range(1, wanted)} - {0}):
             self._cut_between(sample[at - 1], sample[at])
@@ -101,7 +104,7 @@ class Slices:
         self._cuts.append(after["values"][depth])
 
 
-def _slice_count(n_rows: int, cores: int) -> int:
+def _slice_count(n_rows: int, rows_per_slice: int, cores: int) -> int:
     """Whole waves of tasks for the cluster's cores, unless slices would get tiny."""
-    waves = math.ceil(n_rows / (TARGET_ROWS_PER_SLICE * cores))
+    waves = math.ceil(n_rows / (rows_per_slice * cores))
     return max(1, min(waves * cores, n_rows // MIN_ROWS_PER_SLICE, MAX_SLICES))

@@ -9,7 +9,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -18,11 +19,31 @@ def map_batches(
     rows: DataFrame, function: Callable[..., Batches], schema: str, **settings: Any
 ) -> DataFrame:
     """``mapInArrow`` with the function's code sent along, so executors need not install it."""
-    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+    _send_code_along()
     return rows.mapInArrow(partial(function, **settings), schema)
 
 
+def map_groups(
+    groups: GroupedData, function: Callable[..., pa.Table], schema: str, **settings: Any
+) -> DataFrame:
+    """``applyInArrow`` in the same way, for groups whose size is bounded."""
+    _send_code_along()
+    return groups.applyInArrow(lambda group: function(group, **settings), schema)
+
+
+def map_values(
+    values: Column, function: Callable[..., pa.Array], result_type: str, **settings: Any
+) -> Column:
+    """An Arrow function of one column, in the same way. Other columns stay in the JVM."""
+    _send_code_along()
+    return F.arrow_udf(lambda batch: function(batch, **settings), result_type)(values)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out an input that is too small in bytes to keep the cluster busy with costly rows."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+
+
+def _send_code_along() -> None:
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
