@@ -1,0 +1,114 @@
+"""Find and redact credentials in texts.
+
+Fixed patterns catch the plain cases. Reading the text's assignments adds what they miss: values
+with other characters, other sensitive names, and literals that reach such a name through variables
+or concatenation. Scanning is one pass over the corpus, without a shuffle.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterable
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from filingdesk.functions.common import as_column
+from filingdesk.llm.assignments import score_literals
+from filingdesk.llm.columns import text_or_empty
+from filingdesk.tasks import map_values
+
+MIN_SCORE = 0.5
+PLACEHOLDER = "<SECRET>"
+
+# Kind, pattern whose last group is the secret, and the least length of that secret.
+PATTERNS = (
+    (
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        8,
+    ),
+    ("access", r"(AKIA[A-Z0-9]+)", 16),
+    ("hex", r"([0-9a-f]{32,})", 32),
+)
+PATTERN_KINDS = tuple(kind for kind, _, _ in PATTERNS)
+LITERAL = "literal"
+
+_KINDS = (*PATTERN_KINDS, LITERAL)
+_SPANS = "array<struct<kind: string, start: bigint, end: bigint, score: double>>"
+
+
+class Span(NamedTuple):
+    """A secret from ``start`` to below ``end``, in code points. A pattern's score is 1."""
+
+    kind: str
+    start: int
+    end: int
+    score: float = 1.0
+
+
+def scan_secrets(docs: DataFrame, min_score: float = MIN_SCORE, text: str = "text") -> DataFrame:
+    """Add ``secrets``: an array of ``kind``, ``start``, ``end`` and ``score``.
+
+    Spans are ordered by start, and at the same start by kind: assign, access, hex, literal. Spans
+    of different kinds may overlap. Texts are read whole, and a null or empty one has none. The new
+    column replaces one of the same name; other columns, repeated rows and an empty table stay as
+    they are.
+    """
+    found = map_values(text_or_empty(text), _scan, _SPANS, min_score=min_score)
+    return docs.withColumn("secrets", found)
+
+
+def redact_secrets(
+    docs: DataFrame, min_score: float = MIN_SCORE, placeholder: str = PLACEHOLDER, text: str = "text"
+) -> DataFrame:
+    """Put ``placeholder`` in place of what ``scan_secrets`` finds, once for spans that overlap.
+
+    A null text stays null, and no row or other column changes.
+    """
+    valid = F.make_valid_utf8(as_column(text).cast("string"))
+    redacted = map_values(valid, _redact, "string", min_score=min_score, placeholder=placeholder)
+    return docs.withColumn(text, redacted)
+
+
+def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[Span]:
+    """The secrets of one text. A literal that a pattern has found whole is not listed again."""
+    may_assign = "=" in text or ":" in text or ">" in text
+    spans = [
+        Span(kind, *found.span(found.lastindex))
+        for kind, pattern, least in PATTERNS
+        if may_assign or kind != "assign"
+        for found in re.finditer(pattern, text, re.ASCII)
+        if len(found[found.lastindex]) >= least
+    ]
+    if may_assign:
+        matched = {(span.start, span.end) for span in spans}
+        spans += [
+            Span(LITERAL, start, end, score)
+            for start, end, score in score_literals(text)
+            if score >= min_score and (start, end) not in matched
+        ]
+    return sorted(spans, key=lambda span: (span.start, _KINDS.index(span.kind), span.end))
+
+
+def _scan(texts: pa.Array, min_score: float) -> pa.Array:
+    span = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}
+    found = [find_secrets(text.as_py(), min_score) for text in texts]
+    return pa.array(found, pa.list_(pa.struct(span)))
+
+
+def _redact(texts: pa.Array, min_score: float, placeholder: str) -> pa.Array:
+    values = (text.as_py() for text in texts)
+    redacted = (text and _cover(text, find_secrets(text, min_score), placeholder) for text in values)
+    return pa.array(redacted, texts.type, size=len(texts))
+
+
+def _cover(text: str, spans: Iterable[Span], placeholder: str) -> str:
+    parts, at = [], 0
+    for span in spans:
+        if span.start >= at:
+            parts += [text[at : span.start], placeholder]
+        at = max(at, span.end)
+    return "".join([*parts, text[at:]])
