@@ -43,7 +43,7 @@ _OPERAND = re.compile(
     r"""[rbuf@]{0,2} (?: "{3}(?P<long>[\s\S]*?)"{3} | '{3}(?P<long_single>[\s\S]*?)'{3}
         | "(?P<double>(?:[^"\\\n]|\\.)*+)" | '(?P<single>(?:[^'\\\n]|\\.)*+)'
         | `(?P<ticked>[^`\n]*+)` )
-    | (?P<bare> (?: \$\{[\w.]++\} | (?!&\w+=)[^\s"'`,;(){}\[\]<>] )++ ) (?![(\[])""",
+    | (?P<bare> (?: \$\{[\w.]++\} | (?!&\w+=)[^\s"'`,;(){}\[\]<>] )++ ) (?P<call>[(\[])?""",
     re.VERBOSE,
 )
 _OPENING = re.compile(r"(?:\(\s*+|\\\n\s*+)?")
@@ -99,8 +99,9 @@ def read_assignments(text: str) -> Iterator[Assignment]:
         at = target.end()
         operands = list(_operands(text, at))
         for operand in operands:
-            _add_operand(assignment, operand, known)
-        if len(operands) > 1 or (operands and operands[0].lastgroup == "bare"):
+            if not operand["call"]:
+                _add_operand(assignment, operand, known)
+        if len(operands) > 1 or (operands and operands[0]["bare"]):
             at = operands[-1].end()
         known[assignment.name] = assignment
         yield assignment
