@@ -13,13 +13,14 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import islice
+from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingdesk.sources.xlsx import DAMAGED, Cell, Workbook
+from filingdesk.sources.xlsx import Cell, DamagedWorkbookError, Workbook
 from filingdesk.spec import DATE_ROLES, DEFAULT_SPEC, ReportSpec, require_columns
 from filingdesk.storage.files import store
 from filingdesk.tasks import Batches, map_batches
@@ -99,7 +100,7 @@ def _decode_batches(batches: Batches, spec: ReportSpec, columns: pa.Schema) -> B
         for name, content in zip(batch["source_file"].to_pylist(), batch["content"]):
             try:
                 rows, findings = _read_file(name, content.as_py() or b"", spec, columns)
-            except DAMAGED:
+            except DamagedWorkbookError:
                 rows, findings = [], {"verdict": "unreadable"}
             rows.append(pa.RecordBatch.from_pylist([{"source_file": name, **findings}], columns))
             for part in rows:
@@ -121,7 +122,7 @@ def _read_file(
         return [], {"verdict": "no_sheet"}
     sheet_rows = book.rows(spec.sheet)
     number, header = next(sheet_rows, (0, {}))
-    leftmost = {title: letters for letters, title in reversed(header.items()) if number == 1}
+    leftmost = {book.value(cell): place for place, cell in reversed(header.items()) if number == 1}
     if missing := [title for title in spec.columns.values() if title not in leftmost]:
         for _ in sheet_rows:
             pass
@@ -131,7 +132,7 @@ def _read_file(
         (title, leftmost[title], book.epoch if role in DATE_ROLES else None)
         for role, title in spec.columns.items()
     ]
-    records = _records(name, sheet_rows, places)
+    records = _records(name, book, sheet_rows, places)
     rows, n_accepted = [], 0
     statuses = pa.array(spec.statuses, pa.string())
     while chunk := list(islice(records, _BATCH_ROWS)):
@@ -143,12 +144,13 @@ def _read_file(
 
 def _records(
     name: str,
-    sheet_rows: Iterator[tuple[int, dict[str, Cell]]],
+    book: Workbook,
+    sheet_rows: Iterator[tuple[int, dict[str, Element]]],
     places: list[tuple[str, str, datetime | None]],
 ) -> Iterator[dict]:
     for number, cells in sheet_rows:
         values = {
-            title: _cell_text(cells[letters], epoch)
+            title: _cell_text(book.value(cells[letters]), epoch)
             for title, letters, epoch in places
             if letters in cells
         }
@@ -159,7 +161,7 @@ def _records(
 def _cell_text(cell: Cell, epoch: datetime | None) -> str | None:
     """A cell as export text. With an ``epoch``, a number is a count of days since then."""
     if isinstance(cell, str):
-        return cell
+        return cell or None
     if isinstance(cell, datetime):
         return cell.replace(tzinfo=None).isoformat(" ", "seconds")
     if not math.isfinite(cell):

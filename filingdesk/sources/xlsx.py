@@ -8,6 +8,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -15,7 +16,7 @@ from xml.etree.ElementTree import Element
 MAX_SHEET_ROWS = 1_048_576
 
 # What the archive and XML readers raise on a damaged, encrypted or foreign file.
-DAMAGED = (
+_READ_ERRORS = (
     zipfile.BadZipFile,
     zlib.error,
     ElementTree.ParseError,
@@ -34,23 +35,30 @@ _CHUNK_BYTES = 1 << 16
 _MARKUP_BYTES = 1 << 21
 
 
+class DamagedWorkbookError(Exception):
+    """A file is not a complete workbook. The value of a cell never causes this."""
+
+
 class Workbook:
-    """An open workbook. Opening it or reading a sheet may raise any of ``DAMAGED``."""
+    """An open workbook. Opening it or reading a sheet may raise ``DamagedWorkbookError``."""
 
     def __init__(self, content: bytes):
-        self._archive = zipfile.ZipFile(io.BytesIO(content))
-        if self._archive.testzip() is not None:
-            raise zipfile.BadZipFile("a part of the workbook fails its checksum")
-        main = dict(self._relations("").values())["officeDocument"]
-        relations = self._relations(main)
-        book = ElementTree.fromstring(self._archive.read(main))
+        with _reading():
+            self._archive = zipfile.ZipFile(io.BytesIO(content))
+            broken_part = self._archive.testzip()
+        if broken_part is not None:
+            raise DamagedWorkbookError(f"{broken_part} fails its checksum")
+        main = dict(self._relations("").values()).get("officeDocument", "")
+        book, relations = self._parse(main), self._relations(main)
         self._namespace, found, _ = book.tag.rpartition("workbook")
         if not found:
-            raise ValueError("the document is not a workbook")
+            raise DamagedWorkbookError("the document is not a workbook")
 
         self.sheets = {}
         for sheet in book.iterfind("{*}sheets/{*}sheet"):
-            (link,) = [value for name, value in sheet.items() if name.endswith("}id")]
+            link = next((value for name, value in sheet.items() if name.endswith("}id")), None)
+            if link not in relations:
+                raise DamagedWorkbookError("a sheet has no content")
             self.sheets.setdefault(sheet.get("name"), relations[link][1])
         settings = book.iterfind("{*}workbookPr")
         from_1904 = any(setting.get("date1904") in ("1", "true") for setting in settings)
@@ -58,19 +66,18 @@ class Workbook:
         shared = dict(relations.values()).get("sharedStrings")
         self._shared = [self._text(item) for item in self._children(shared, "*")] if shared else []
 
-    def rows(self, sheet: str) -> Iterator[tuple[int, dict[str, Cell]]]:
-        """Each row's number and values by column letters, without empty and error cells."""
+    def rows(self, sheet: str) -> Iterator[tuple[int, dict[str, Element]]]:
+        """Each row's number and its cells by column letters. ``value`` decodes those needed."""
         number = 0
         for row in self._children(self.sheets[sheet], "*/{*}sheetData"):
-            previous, number = number, int(row.get("r", number + 1))
+            stated = row.get("r", str(number + 1))
+            previous, number = number, int(stated) if stated.isdecimal() and len(stated) < 20 else 0
             if not previous < number <= MAX_SHEET_ROWS:
-                raise ValueError("row numbers are out of order or out of range")
+                raise DamagedWorkbookError("row numbers are out of order or out of range")
             cells, column = {}, ""
             for cell in row:
                 column = cell.get("r", "").rstrip("0123456789") or next_column(column)
-                value = self._value(cell)
-                if value != "":
-                    cells[column] = value
+                cells[column] = cell
             yield number, cells
 
     def row_markup(self, sheet: str) -> Iterator[list[bytes]]:
@@ -81,7 +88,8 @@ class Workbook:
                 *rows, rest = (rest + chunk).split(b"</row>")
                 yield rows
 
-    def _value(self, cell: Element) -> Cell:
+    def value(self, cell: Element) -> Cell:
+        """A cell's value. It is empty for an error, and the stored text if that defies its type."""
         kind = cell.get("t", "n")
         if kind == "inlineStr":
             inline = cell.find(self._namespace + "is")
@@ -89,13 +97,18 @@ class Workbook:
         stored = cell.findtext(self._namespace + "v")
         if not stored or kind == "e":
             return ""
-        if kind == "n":
-            return float(stored)
-        if kind == "s":
-            return self._shared[int(stored)]
         if kind == "b":
             return "FALSE" if stored in ("0", "false") else "TRUE"
-        return datetime.fromisoformat(stored) if kind == "d" else _unescape(stored)
+        try:
+            if kind == "n":
+                return float(stored)
+            if kind == "s":
+                return self._shared[int(stored)] if 0 <= int(stored) < len(self._shared) else ""
+            if kind == "d":
+                return datetime.fromisoformat(stored)
+        except ValueError:
+            return stored
+        return _unescape(stored)
 
     def _text(self, item: Element) -> str:
         """A string item with its formatted runs joined, without phonetic hints."""
@@ -107,27 +120,30 @@ class Workbook:
     def _relations(self, part: str) -> dict[str, tuple[str, str]]:
         """The kind and path of each part that ``part`` links to, by link id."""
         folder, name = posixpath.split(part)
-        links = self._archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))
         return {
-            link.attrib["Id"]: (
-                posixpath.basename(link.attrib["Type"]),
-                posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/"),
+            link.get("Id", ""): (
+                posixpath.basename(link.get("Type", "")),
+                posixpath.normpath(posixpath.join(folder, link.get("Target", ""))).lstrip("/"),
             )
-            for link in ElementTree.fromstring(links)
+            for link in self._parse(posixpath.join(folder, "_rels", f"{name}.rels"))
         }
 
+    def _parse(self, part: str) -> Element:
+        with _reading():
+            return ElementTree.fromstring(self._archive.read(part))
+
     def _children(self, part: str, parent_path: str) -> Iterator[Element]:
         """The children of one element, dropped once read so that a large sheet stays small."""
         builder = ElementTree.TreeBuilder()
         document = builder.start("document", {})
         parser = ElementTree.XMLParser(target=builder)
-        with self._archive.open(part) as stream:
+        with _reading(), self._archive.open(part) as stream:
             while chunk := stream.read(_CHUNK_BYTES):
                 parser.feed(chunk)
                 for parent in document.iterfind(parent_path):
                     yield from parent[:-1]
                     del parent[:-1]
-        parser.close()
+            parser.close()
         for parent in document.iterfind(parent_path):
             yield from parent
 
@@ -141,5 +157,14 @@ def next_column(letters: str) -> str:
     return letters[:-1] + chr(ord(letters[-1]) + 1)
 
 
+@contextmanager
+def _reading() -> Iterator[None]:
+    """Only what fails inside this block counts as damage, so that a bug does not lose a file."""
+    try:
+        yield
+    except _READ_ERRORS as error:
+        raise DamagedWorkbookError(str(error)) from error
+
+
 def _unescape(text: str) -> str:
     return _ESCAPED.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
