@@ -7,19 +7,24 @@ expressions instead. No field spans lines, which lets a file of any size be pars
 
 from __future__ import annotations
 
-import posixpath
+import io
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingdesk.functions.common import as_column
 from filingdesk.operators.joins import join_lookup
 from filingdesk.operators.windows import over_groups, row_number
+from filingdesk.sources.folders import list_path
 from filingdesk.spec import DEFAULT_SPEC, ITEM_ID, ReportSpec, require_columns
-from filingdesk.storage.files import Location
 from filingdesk.storage.scratch import materialize
+from filingdesk.storage.task_files import open_folder
+from filingdesk.tasks import Batches, map_batches
 
 _BYTE_ORDER_MARK = "\ufeff"
+_LINES_PER_BATCH = 8192
 
 # A field is wholly in double quotes, with inner quotes doubled, or has no quote at all.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^";]*+)'
@@ -28,20 +33,27 @@ _NEXT_FIELD = rf"\G({_FIELD});"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``source_file``, ``source_row`` (from 1) and ``line`` of a UTF-8 file or a folder of them."""
-    location = Location(spark, path)
-    folder = posixpath.dirname(location.qualified()) if location.is_file() else location.qualified()
+    """``source_file``, ``source_row`` (from 1) and ``line`` of a UTF-8 file or a folder of them.
+
+    Spark's text source shares out large files, but passes over some names. Any listed file of which
+    it gives no line is read by a task of its own.
+    """
+    listing, folder = list_path(spark, path)
     prefix = folder.rstrip("/") + "/"
     file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    scanned = spark.read.text(path, recursiveFileLookup=True).select(
-        F.substr(file, F.lit(len(prefix) + 1)).alias("source_file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("as_read"),
-        F.col("value").alias("line"),
+    scanned = materialize(
+        spark.read.text(path, recursiveFileLookup=True).select(
+            F.substr(file, F.lit(len(prefix) + 1)).alias("source_file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("as_read"),
+            F.col("value").alias("line"),
+        )
     )
-    order = ["block", "as_read"]
-    numbered = over_groups(materialize(scanned), ["source_file"], order, source_row=row_number())
-    return numbered.select(*ITEM_ID, "line")
+    numbered = over_groups(scanned, ["source_file"], ["block", "as_read"], source_row=row_number())
+    unseen = listing.subtract(scanned.select("source_file").distinct())
+    schema = "source_file string, source_row bigint, line string"
+    others = map_batches(unseen.repartition("source_file"), _read_by_line, schema, address=folder)
+    return numbered.select(*ITEM_ID, "line").union(materialize(others))
 
 
 def parse_csv_lines(lines: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
@@ -100,6 +112,19 @@ def land_csv_lines(lines: DataFrame, folder: str, spec: ReportSpec = DEFAULT_SPE
     return parsed
 
 
+def _read_by_line(batches: Batches, address: str) -> Batches:
+    system, root = open_folder(address)
+    for name in (name for batch in batches for name in batch["source_file"].to_pylist()):
+        stream = system.open_input_stream(f"{root}/{name}")
+        with io.TextIOWrapper(stream, "utf-8-sig", errors="replace") as text:
+            lines = (
+                {"source_file": name, "source_row": number, "line": line.removesuffix("\n")}
+                for number, line in enumerate(text, 1)
+            )
+            while chunk := list(islice(lines, _LINES_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(chunk)
+
+
 def _headers(lines: DataFrame, names: list[str]) -> DataFrame:
     """Per file: its header's row, its titles, and the place of each wanted column from 0."""
     first = lines.groupBy("source_file").agg(F.min(F.struct("source_row", "line")).alias("first"))

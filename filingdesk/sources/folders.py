@@ -1,8 +1,9 @@
 """List and load the files under a folder on the executors.
 
-Spark's ``binaryFile`` source skips files without bytes, which have to be reported as refused, and
-it reads a file before a join can rule it out. Here a listing is a table of its own, so a job can
-first subtract the files that it has finished and then load only the others.
+Spark's file sources skip files without bytes and names that start with ``_`` or ``.``, but every
+file has to be either read or reported as refused. They also read a file before a join can rule it
+out. Here a listing is a table of its own that leaves nothing out, so a job can first subtract the
+files that it has finished and then load only the others.
 """
 
 from __future__ import annotations
@@ -22,9 +23,6 @@ from filingdesk.storage.scratch import materialize
 from filingdesk.storage.task_files import open_folder
 from filingdesk.tasks import Batches, map_batches
 
-# Hidden files, the lock files of an open spreadsheet, and what Spark jobs leave in a folder.
-IGNORED_PREFIXES = (".", "~$", "_SUCCESS", "_temporary", "_staging")
-
 _LISTING = "source_file string, size bigint"
 _BATCH_BYTES = 16 << 20
 
@@ -34,20 +32,29 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
     The folder is listed now, so a file that arrives during the job is in none of its tables.
     """
+    return load_files(*list_path(spark, path))
+
+
+def list_path(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
+    """The ``source_file`` of one file or of all under a folder, and the folder that they are in."""
     location = Location(spark, path)
     if not location.is_file():
-        return load_files(materialize(list_files(spark, path)), path)
+        return materialize(list_files(spark, path).select("source_file")), location.qualified()
     folder, name = posixpath.split(location.qualified())
-    return load_files(spark.range(1).select(F.lit(name).alias("source_file")), folder)
+    return spark.range(1).select(F.lit(name).alias("source_file")), folder
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``source_file`` and ``size`` of every file under a folder and its subfolders."""
+def list_files(spark: SparkSession, folder: str, ticks: DataFrame | None = None) -> DataFrame:
+    """``source_file`` and ``size`` of every file under a folder and its subfolders.
+
+    If a stream of ``ticks`` is given, the folder is listed anew for each of its rows.
+    """
     location = Location(spark, folder)
     if not location.exists():
         raise FileNotFoundError(folder)
     address, tasks = location.qualified(), spark.sparkContext.defaultParallelism
-    top = spark.range(1, numPartitions=1).select(F.lit(""), F.lit(None).cast("bigint"))
+    ticks = spark.range(1, numPartitions=1) if ticks is None else ticks
+    top = ticks.select(F.lit(""), F.lit(None).cast("bigint"))
     opened = map_batches(top, _open_folders, _LISTING, address=address, enough=tasks)
     return map_batches(opened.repartition(tasks), _open_folders, _LISTING, address=address)
 
@@ -72,8 +79,6 @@ def _open_folders(batches: Batches, address: str, enough: float = float("inf"))
         sizes = {}
         for entry in system.get_file_info(fs.FileSelector(f"{root}/{folders.popleft()}")):
             name = entry.path.removeprefix(root).lstrip("/")
-            if entry.base_name.startswith(IGNORED_PREFIXES):
-                continue
             if entry.type == fs.FileType.Directory:
                 folders.append(name)
             elif entry.is_file:

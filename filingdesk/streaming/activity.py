@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from filingdesk.storage.editions import Edition
 from filingdesk.storage.upserts import UpsertTable
-from filingdesk.streaming.feeds import CHANGE_SCHEMA, first_deliveries
+from filingdesk.streaming.feeds import CHANGE_SCHEMA, arrivals, with_delivery_counts
 from filingdesk.streaming.job import StreamJob
 
 LATE_AFTER_SECONDS = 24 * 3600
@@ -26,20 +26,18 @@ class ChangeActivityStream(StreamJob):
     output_mode = "update"
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        """Every delivery, and a row with only the ``change_id`` for each change not seen before."""
-        new_ids = first_deliveries(feed.select("change_id"))
-        return feed.unionByName(new_ids, allowMissingColumns=True)
+        return with_delivery_counts(feed)
 
     def create_tables(self, stream: DataFrame, edition: Edition) -> None:
         self._days().create(edition, StructType.fromDDL(_DAYS))
 
     def write_batch(self, batch: DataFrame, edition: Edition) -> None:
-        arrivals = _arrivals(batch).persist()
+        arrived = arrivals(batch).persist()
         try:
-            edition.append("changes", arrivals.where("is_new").select(*batch.columns))
-            self._days().replace(edition, _add_days(self.result().unionByName(_figures(arrivals))))
+            edition.append("changes", arrived.where("is_new").drop("n_deliveries", "is_new"))
+            self._days().replace(edition, _add_days(self.result().unionByName(_figures(arrived))))
         finally:
-            arrivals.unpersist()
+            arrived.unpersist()
 
     def result(self) -> DataFrame:
         return self._days().read()
@@ -52,25 +50,11 @@ class ChangeActivityStream(StreamJob):
         return UpsertTable(self.editions, "days", ["change_date"])
 
 
-def _arrivals(batch: DataFrame) -> DataFrame:
-    """Each change of a batch once, with ``n_deliveries`` and whether it ``is_new``."""
-    is_delivery = F.isnotnull("changed_at")
-    return (
-        batch.groupBy("change_id")
-        .agg(
-            F.first(F.when(is_delivery, F.struct(*batch.columns)), True).alias("change"),
-            F.count_if(is_delivery).alias("n_deliveries"),
-            F.bool_or(~is_delivery).alias("is_new"),
-        )
-        .select("change.*", "n_deliveries", "is_new")
-    )
-
-
-def _figures(arrivals: DataFrame) -> DataFrame:
+def _figures(arrived: DataFrame) -> DataFrame:
     """What each arrival adds to its day."""
     is_new = F.col("is_new")
     delay = (F.col("logged_at") - F.col("changed_at")).cast("decimal(20,6)")
-    return arrivals.select(
+    return arrived.select(
         F.col("changed_at").cast("date").alias("change_date"),
         is_new.cast("int").alias("n_changes"),
         (F.col("n_deliveries") - is_new.cast("int")).alias("n_redelivered"),

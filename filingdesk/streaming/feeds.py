@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from filingdesk.storage.files import Location
+from filingdesk.sources.folders import list_files
 
 ITEM_SCHEMA = (
     "source_file string, source_row bigint, gl_fecha timestamp_ntz, fc_serie string,"
@@ -17,7 +17,6 @@ CHANGE_SCHEMA = (
     "change_id bigint, changed_at timestamp_ntz, logged_at timestamp_ntz, deleted boolean,"
     f" {ITEM_SCHEMA}"
 )
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Spark would skip a file that is a week older than the newest one. This is a thousand years.
 _ANY_AGE = "365000d"
@@ -33,30 +32,38 @@ def change_feed(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _reader(spark, CHANGE_SCHEMA, files_per_batch).parquet(folder)
 
 
-def workbook_feed(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """``source_file`` and ``content`` of files, which must be moved into the folder whole."""
-    files = _reader(spark, _FILE_SCHEMA, files_per_batch).format("binaryFile").load(folder)
-    prefix = Location(spark, folder).qualified().rstrip("/") + "/"
-    name = F.substr("path", F.lit(len(prefix) + 1)).alias("source_file")
-    is_lock_file = F.substring_index("path", "/", -1).startswith("~$")
-    return files.where(~is_lock_file).select(name, "content")
+def workbook_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``source_file`` of every file, whatever its name, size or age, when it is first seen.
+
+    The executors list the folder once per batch, and the stream's state holds the names so far.
+    Files must be moved into the folder whole.
+    """
+    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return list_files(spark, folder, ticks).select("source_file").dropDuplicates()
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives. Needs output mode update.
+def with_delivery_counts(changes: DataFrame) -> DataFrame:
+    """Every delivery, and for each change in a batch a row with its deliveries ``_so_far``.
 
-    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation merges
-    them before the shuffle. A stream's current time is that of its batch, also on a restart.
+    ``dropDuplicates`` would send all copies of a change to one task, whereas an aggregation merges
+    them before the shuffle. It needs output mode update. ``arrivals`` reads the batches.
     """
-    seen_in_one_batch = F.min("_batch") == F.max("_batch")
+    counts = changes.groupBy("change_id").agg(F.count("*").alias("_so_far"))
+    return changes.unionByName(counts, allowMissingColumns=True)
+
+
+def arrivals(batch: DataFrame) -> DataFrame:
+    """Each change of a batch once, with its ``n_deliveries`` there and whether it ``is_new``."""
+    is_delivery = F.isnull("_so_far")
+    change = F.when(is_delivery, F.struct(*batch.drop("_so_far").columns))
     return (
-        feed.withColumn("_batch", F.current_timestamp())
-        .groupBy(*feed.columns)
-        .agg(seen_in_one_batch.alias("_is_first"))
-        .where("_is_first")
-        .drop("_is_first")
+        batch.groupBy("change_id")
+        .agg(
+            F.first(change, ignorenulls=True).alias("change"),
+            F.count_if(is_delivery).alias("n_deliveries"),
+            (F.count_if(is_delivery) == F.max("_so_far")).alias("is_new"),
+        )
+        .select("change.*", "n_deliveries", "is_new")
     )
 
 

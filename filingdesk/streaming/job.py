@@ -36,7 +36,7 @@ class StreamJob(ABC):
             stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.editions.root}/_progress")
             .trigger(**(trigger or {"availableNow": True}))
-            .foreachBatch(self._publish_batch)
+            .foreachBatch(self.publish_batch)
             .start()
         )
 
@@ -61,7 +61,8 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table, as of the last published batch."""
 
-    def _publish_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def publish_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Write one batch as an edition, unless that was done before a stop."""
         if batch_id <= self.editions.current().note["batch_id"]:
             # Spark saves a batch's state only once the batch has been read to its end.
             batch.write.format("noop").mode("append").save()

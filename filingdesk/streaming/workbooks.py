@@ -2,26 +2,39 @@
 
 from __future__ import annotations
 
+import math
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingdesk.operators.cleaning import clean_items
-from filingdesk.sources.folders import list_files
+from filingdesk.sources.folders import load_files
 from filingdesk.sources.workbooks import decode_workbooks, decoded_once
 from filingdesk.spec import DEFAULT_SPEC, ReportSpec
 from filingdesk.storage.editions import Edition
-from filingdesk.storage.files import empty_table
+from filingdesk.storage.files import empty_table, read_parquet
+from filingdesk.storage.scratch import materialize
 from filingdesk.streaming.job import StreamJob
 
 
 class WorkbookIngestStream(StreamJob):
-    """Takes the ``workbook_feed`` of ``folder``. A refused workbook is listed and stops nothing."""
+    """Takes the ``workbook_feed`` of ``folder``. A refused workbook is listed and stops nothing.
+
+    A backlog is published in parts of about ``files_per_batch`` files, so a stop loses little work.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, folder: str, spec: ReportSpec = DEFAULT_SPEC
+        self,
+        spark: SparkSession,
+        root: str,
+        folder: str,
+        files_per_batch: int | None = None,
+        spec: ReportSpec = DEFAULT_SPEC,
     ):
         super().__init__(spark, root, spec)
         self._folder = folder
+        self._files_per_batch = files_per_batch
         nothing = decode_workbooks(empty_table(spark, "source_file string, content binary"), spec)
         self._item_schema = clean_items(nothing.rows, spec).schema
         self._refused_schema = nothing.refused.schema
@@ -29,21 +42,26 @@ class WorkbookIngestStream(StreamJob):
     def create_tables(self, stream: DataFrame, edition: Edition) -> None:
         """Both tables only grow, and start without rows."""
 
+    def publish_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """A batch that runs again lists the folder again, so it may have gained files since."""
+        same_batch = takewhile(lambda e: e.note["batch_id"] >= batch_id, self.editions.published())
+        done = read_parquet(self.spark, [e.path("files") for e in same_batch], batch.schema)
+        # The batch is stored first, because Spark saves its state only if it is read to the end.
+        new = materialize(batch).join(done, "source_file", "left_anti")
+        n_files = new.count()
+        n_parts = math.ceil(n_files / (self._files_per_batch or n_files or 1))
+        for part in range(n_parts):
+            with self.editions.writing(batch_id=batch_id) as edition:
+                self.write_batch(new.where(F.pmod(F.hash("source_file"), n_parts) == part), edition)
+
     def write_batch(self, batch: DataFrame, edition: Edition) -> None:
-        with decoded_once(batch, self.spec) as decoded:
+        with decoded_once(load_files(batch, self._folder), self.spec) as decoded:
             edition.append("items", clean_items(decoded.rows, self.spec))
-            refused = decoded.refused.unionByName(self._new_empty_files(), allowMissingColumns=True)
-            edition.append("refused", refused)
+            edition.append("files", decoded.files)
 
     def result(self) -> DataFrame:
         return self.editions.appended("items", self._item_schema)
 
     def refused(self) -> DataFrame:
         """The quarantine list."""
-        return self.editions.appended("refused", self._refused_schema)
-
-    def _new_empty_files(self) -> DataFrame:
-        """A file without bytes starts a batch but gives it no row, so it is looked up."""
-        empty = list_files(self.spark, self._folder).where(F.col("size") == 0)
-        new = empty.join(self.refused(), "source_file", "left_anti")
-        return new.select("source_file", F.lit("unreadable").alias("verdict"))
+        return self.editions.appended("files", self._refused_schema).where("verdict != 'ok'")

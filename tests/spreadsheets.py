@@ -16,6 +16,17 @@ MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 FILES = pa.schema({"source_file": pa.string(), "modified_at": TIME, "content": pa.binary()})
 
+# Names of workbooks, all but the first of which a file source might take for hidden or temporary.
+AWKWARD_NAMES = (
+    "ok.xlsx",
+    "_enero.xlsx",
+    "_sede/a.xlsx",
+    "_staging 2024.xlsx",
+    "_temporary_site/b.xlsx",
+    ".sede/c.xlsx",
+    "_SUCCESSOR.xlsx",
+)
+
 
 class Markup(str):
     """A cell given as what follows its address, such as ``t="e"><v>#N/A</v>``."""

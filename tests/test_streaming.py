@@ -20,7 +20,7 @@ from filingdesk.streaming.items import EntityWindowStream, InvoiceSummaryStream
 from filingdesk.streaming.overdue import OverdueFilingStream
 from filingdesk.streaming.sessions import EditSessionStream
 from filingdesk.streaming.workbooks import WorkbookIngestStream
-from tests.spreadsheets import export_workbook, files_frame, put_files
+from tests.spreadsheets import AWKWARD_NAMES, export_workbook, files_frame, put_files
 from tests.support import CHANGES, RAW, assert_same_rows, change, frame, item, values
 
 
@@ -168,11 +168,32 @@ def test_workbooks_are_ingested_once_whatever_their_age(spark, root, tmp_path):
     first = {"sede 1/envío 5%.xlsx": good, "vacío.xlsx": b""}
     later = {"copia.xlsx": good, "cortado.xlsx": good[:50]}
     folder = put_files(tmp_path / "in", first)
-    job = WorkbookIngestStream(spark, root, folder)
-    assert job.catch_up(feeds.workbook_feed(spark, folder, 1)).count() == 1
+    job = WorkbookIngestStream(spark, root, folder, files_per_batch=1)
+    assert job.catch_up(feeds.workbook_feed(spark, folder)).count() == 1
 
     put_files(tmp_path / "in", later)
     os.utime(tmp_path / "in/copia.xlsx", (86_400, 86_400))
     expected = decode_workbooks(files_frame(spark, first | later))
     assert_same_rows(job.catch_up(feeds.workbook_feed(spark, folder)), clean_items(expected.rows))
     assert_same_rows(job.refused(), expected.refused)
+
+
+def test_workbooks_land_once_whatever_their_name_and_across_stops(spark, root, tmp_path, monkeypatch):
+    folder, publish = tmp_path / "in", Editions.publish
+
+    def landed(*names):
+        put_files(folder, dict.fromkeys(names, export_workbook([item(0)])))
+        job = WorkbookIngestStream(spark, root, str(folder))
+        items = job.catch_up(feeds.workbook_feed(spark, str(folder)))
+        return [name for (name,) in values(items, "source_file")]
+
+    def stop(editions, edition):
+        publish(editions, edition)
+        raise InterruptedError
+
+    assert landed("_enero.xlsx") == landed() == ["_enero.xlsx"]
+    assert len(list(Editions(spark, root).published())) == 2
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Editions, "publish", stop)
+        landed(*AWKWARD_NAMES[:4])
+    assert landed(*AWKWARD_NAMES[4:]) == landed() == sorted(AWKWARD_NAMES)
