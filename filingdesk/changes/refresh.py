@@ -2,59 +2,68 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingdesk.changes.log import CHANGE_ORDER, as_first_events, newer_changes, parse_changes
-from filingdesk.functions.common import null_like
-from filingdesk.operators.cleaning import clean_items
-from filingdesk.operators.invoices import invoice_summary
-from filingdesk.operators.joins import heavy_key_ways, join_on_key, join_salted
-from filingdesk.spec import DEFAULT_SPEC, ITEM_ID, ITEM_VALUES, ReportSpec
+from filingdesk.changes.bookings import Bookings, summed_tallies
+from filingdesk.functions.states import category_of_counts
+from filingdesk.operators.invoices import FIRST_VALUES, TALLIES
+from filingdesk.operators.joins import join_lookup, join_on_key
+from filingdesk.spec import DEFAULT_SPEC, ITEM_ID, ReportSpec
 from filingdesk.storage.editions import Edition, Editions
+from filingdesk.storage.scratch import materialize
 from filingdesk.storage.upserts import REMOVED, UpsertTable
 
-_ITEM_COLUMNS = (*ITEM_ID, *ITEM_VALUES, *CHANGE_ORDER, "counts")
-
 
 class StoredSummaries:
-    """The current cleaned version of every item, and the summary of every invoice.
+    """The summary of every invoice, and what is needed to keep it current.
 
-    Both tables and the name of the batch are published in one edition, so after a stop the
-    summaries are those of the last finished batch.
+    A batch moves the tallies by differences, and reads only the partitions of its own items and
+    invoices. The table of every invoice's items is read only where an invoice loses its first one.
+    All tables and the name of the batch are published in one edition, so after a stop the summaries
+    are those of the last finished batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC):
         self._editions = Editions(spark, root, spec.rules("refresh"))
-        self._items = UpsertTable(self._editions, "items", ITEM_ID)
-        self._summaries = UpsertTable(self._editions, "summaries", spec.key)
-        self._spec = spec
+        self._key = spec.key
+        self._shown = [name for name in FIRST_VALUES if name not in spec.key]
+        self._bookings = Bookings(self._editions, spec, self._shown)
+        self._members = UpsertTable(self._editions, "members", ITEM_ID, found_by=spec.key)
+        self._summaries = UpsertTable(self._editions, "summaries", spec.key, found_by=spec.key)
 
     def start_from(self, exported: DataFrame) -> None:
         """Summarize the export, unless the tables exist already."""
         if self._editions.current() is None:
             with self._editions.writing() as edition:
-                self._write_export(exported, edition)
+                moves = self._bookings.start_from(exported, edition)
+                self._members.replace(edition, moves.select(*ITEM_ID, *self._key, *self._shown))
+                first = F.min(self._item()).alias("first")
+                summaries = moves.groupBy(*self._key).agg(*summed_tallies(), first)
+                self._summaries.replace(edition, summaries)
 
     def apply(self, changes: DataFrame, batch: str) -> None:
         """Apply a named batch of changes, unless it is finished."""
         if batch not in self.finished_batches():
             with self._editions.writing(batch=batch) as edition:
-                self._write_changes(changes, edition)
+                moves = self._bookings.apply(changes, edition)
+                self._members.upsert(edition, self._memberships(moves))
+                summaries = self._with_first_items(materialize(self._moved(moves)), edition)
+                self._summaries.upsert(edition, summaries.withColumn(REMOVED, F.expr("n_items = 0")))
 
     def apply_by_month(self, changes: DataFrame) -> None:
         """Apply a log in one batch per month of ``logged_at``, oldest first.
 
-        A batch is named after its month and size, so a month that has grown is applied again.
+        A batch is named after its month and a digest of its distinct changes. So a month is applied
+        again whenever it holds other changes, but not for another order or for redeliveries.
         """
         month = F.trunc(F.col("logged_at").cast("date"), "month")
-        for first_day, n_rows in sorted(changes.groupBy(month).count().collect()):
+        digest = F.sum_distinct(F.xxhash64("change_id").cast("decimal(28,0)"))
+        for first_day, content in sorted(changes.groupBy(month).agg(digest).collect()):
             start = F.lit(first_day).cast("timestamp_ntz")
             end = F.add_months(F.lit(first_day), 1).cast("timestamp_ntz")
             logged = changes.where((F.col("logged_at") >= start) & (F.col("logged_at") < end))
-            self.apply(logged, f"{first_day:%Y-%m} ({n_rows} rows)")
+            self.apply(logged, f"{first_day:%Y-%m} {int(content) % 2**64:016x}")
 
     def finished_batches(self) -> set[str]:
         notes = [edition.note for edition in self._editions.published()]
@@ -62,33 +71,46 @@ class StoredSummaries:
 
     def read(self) -> DataFrame:
         """The summary of every invoice that has an accepted item."""
-        return self._summaries.read()
-
-    def _write_export(self, exported: DataFrame, edition: Edition) -> None:
-        items = as_first_events(clean_items(exported, self._spec)).withColumn("counts", F.lit(True))
-        no_invoice = null_like(F.struct(*self._spec.key)).alias("left_invoice")
-        stored = self._items.replace(edition, items.select(*_ITEM_COLUMNS, no_invoice))
-        self._summaries.replace(edition, invoice_summary(stored, self._spec))
-
-    def _write_changes(self, changes: DataFrame, edition: Edition) -> None:
-        """A change touches the invoice that the item was in and the one that it is in now."""
-        key = self._spec.key
-        invoice = F.when(F.col("counts"), F.struct(*key))
-        parsed = parse_changes(changes, self._spec).select(*_ITEM_COLUMNS)
-        newer = newer_changes(parsed, self._items.versions(), left_invoice=invoice)
-        touched = (
-            self._items.upsert(edition, newer)
-            .select(F.explode(F.array("left_invoice", invoice)).alias("invoice"))
-            .where(F.col("invoice").isNotNull())
-            .select("invoice.*")
-            .distinct()
+        shown = [f"first.{name}" for name in self._shown]
+        category = category_of_counts().alias("category")
+        return self._summaries.read().select(*self._key, category, *shown, *TALLIES)
+
+    def _item(self) -> Column:
+        """An item's place in the sheet order, and what its invoice shows if it is the first."""
+        return F.struct(F.struct(*ITEM_ID).alias("place"), *self._shown)
+
+    def _memberships(self, moves: DataFrame) -> DataFrame:
+        """The invoice that each moved item is in now. One that was only withdrawn is removed."""
+        latest = F.max_by(F.struct(*self._key, *self._shown), "n_items").alias("latest")
+        items = moves.groupBy(*ITEM_ID).agg(latest, (F.max("n_items") < 0).alias(REMOVED))
+        return items.select(*ITEM_ID, "latest.*", REMOVED)
+
+    def _moved(self, moves: DataFrame) -> DataFrame:
+        """The touched invoices' new tallies, and ``first`` unless only other items can tell it."""
+        is_move, sign = F.isnull("first"), F.col("n_items")
+        invoices = (
+            self._summaries.find(moves)
+            .unionByName(moves, allowMissingColumns=True)
+            .groupBy(*self._key)
+            .agg(
+                *summed_tallies(),
+                F.max("first").alias("earlier"),
+                F.min(F.when(is_move & (sign > 0), self._item())).alias("arrived"),
+                F.min(F.when(is_move & (sign < 0), F.struct(*ITEM_ID))).alias("left"),
+            )
+        )
+        place = F.col("earlier.place")
+        first = F.when(place.isNull() | (F.col("arrived.place") <= place), F.col("arrived")).when(
+            ~place.eqNullSafe(F.col("left")), F.col("earlier")
         )
-        versions = self._items.versions(edition).where("counts")
-        theirs = join_salted(versions, touched, key, "left_semi", ways=self._ways)
-        summaries = invoice_summary(self._items.only_current(theirs, edition), self._spec)
-        redone = join_on_key(touched, summaries, key, "left")
-        self._summaries.upsert(edition, redone.withColumn(REMOVED, F.isnull("n_items")))
-
-    @cached_property
-    def _ways(self) -> Column:
-        return heavy_key_ways(self._items.versions().where("counts"), self._spec.key)
+        return invoices.select(*self._key, *TALLIES, first.alias("first"))
+
+    def _with_first_items(self, invoices: DataFrame, edition: Edition) -> DataFrame:
+        headless = invoices.where("n_items > 0 AND first IS NULL").select(*self._key)
+        if headless.isEmpty():
+            return invoices
+        versions = self._members.versions(edition, near=headless)
+        theirs = self._members.only_current(join_lookup(versions, headless, self._key), edition)
+        found = theirs.groupBy(*self._key).agg(F.min(self._item()).alias("found"))
+        joined = join_on_key(invoices, found, self._key, "left")
+        return joined.withColumn("first", F.coalesce("first", "found")).drop("found")

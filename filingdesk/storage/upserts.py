@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filingdesk.operators.joins import join_on_key, numbers_first
 from filingdesk.storage.editions import PART, WHOLE, Edition, Editions
-from filingdesk.storage.files import read_parquet, store
+from filingdesk.storage.files import Location, read_parquet, store
 
 REMOVED = "_removed"
 MAX_DELTAS = 16
 
+ROWS_PER_PARTITION = 100_000
+MAX_PARTITIONS = 16_384
+
 _STEP = "_step"
+_PARTITION = "partition"
 
 
 class UpsertTable:
@@ -24,22 +29,34 @@ class UpsertTable:
 
     A write becomes visible when its edition is published, together with the edition's other tables.
     After ``MAX_DELTAS`` such editions the next one also writes a full copy, to keep reads short.
+
+    A large full copy is partitioned by a hash of the columns ``found_by``, if there are any, so
+    that a batch can read just the partitions of its own rows.
     """
 
-    def __init__(self, editions: Editions, name: str, key: Sequence[str]):
+    def __init__(
+        self, editions: Editions, name: str, key: Sequence[str], found_by: Sequence[str] = ()
+    ):
         self._editions = editions
         self._name = name
         self._key = key
+        self._found_by = found_by
 
     def create(self, edition: Edition, schema: StructType) -> None:
         """Start the table without rows."""
-        self._note_full_copy(edition, schema, is_empty=True)
+        self._note_full_copy(edition, schema, n_partitions=0)
 
     def replace(self, edition: Edition, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        stored = store(rows, edition.path(self._name))
-        self._note_full_copy(edition, stored.schema, is_empty=False)
-        return stored
+        wanted = math.ceil(rows.count() / ROWS_PER_PARTITION) if self._found_by else 1
+        n_partitions = max(1, min(wanted, MAX_PARTITIONS))
+        writer = rows.write
+        if n_partitions > 1:
+            dealt = rows.withColumn(_PARTITION, self._partition(n_partitions))
+            writer = dealt.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
+        writer.parquet(edition.path(self._name))
+        self._note_full_copy(edition, rows.schema, n_partitions)
+        return self._full_copy(edition)
 
     def upsert(self, edition: Edition, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, one per key, and return them as stored.
@@ -59,37 +76,56 @@ class UpsertTable:
         """The published rows, or the rows as they will be once ``pending`` is published."""
         return self.only_current(self.versions(pending), pending)
 
-    def versions(self, pending: Edition | None = None) -> DataFrame:
-        """All stored rows, superseded ones included. This is a plain scan.
+    def find(self, wanted: DataFrame) -> DataFrame:
+        """The published rows that agree with a ``wanted`` row in ``found_by``, if few rows do."""
+        keys = wanted.select(*self._found_by).distinct()
+        theirs = join_on_key(self.versions(near=wanted), keys, self._found_by, "left_semi")
+        return self.only_current(theirs)
+
+    def versions(self, pending: Edition | None = None, near: DataFrame | None = None) -> DataFrame:
+        """Stored rows, superseded ones included. This is a plain scan.
 
-        To read a small part of a large table, filter these and pass the rest to ``only_current``.
+        With ``near``, it skips the partitions in which none of those rows would lie. Filter the
+        result, and pass what is left to ``only_current``.
         """
-        full_copy, deltas = self._parts(pending)
-        rows = full_copy.withColumn(_STEP, F.lit(0))
-        return rows.unionByName(deltas.where(~F.col(REMOVED)).drop(REMOVED))
+        rows = self._full_copy(self._history(pending)[-1], near).withColumn(_STEP, F.lit(0))
+        return rows.unionByName(self._deltas(pending).where(~F.col(REMOVED)).drop(REMOVED))
 
     def only_current(self, versions: DataFrame, pending: Edition | None = None) -> DataFrame:
         """Drop the ``versions`` that a later delta replaced or removed."""
         key = numbers_first(versions, self._key)
-        _, deltas = self._parts(pending)
-        written = deltas.select(*key, F.col(_STEP).alias("_written"))
+        written = self._deltas(pending).select(*key, F.col(_STEP).alias("_written"))
         is_later = F.col("_written") > F.col(_STEP)
         return join_on_key(versions, written, key, "left_anti", also=[is_later]).drop(_STEP)
 
-    def _note_full_copy(self, edition: Edition, schema: StructType, is_empty: bool) -> None:
+    def _partition(self, n_partitions: int) -> Column:
+        """Values are hashed as text, so that the width of a batch's integers does not matter."""
+        texts = [F.col(name).cast("string") for name in self._found_by]
+        return F.pmod(F.xxhash64(*texts), n_partitions)
+
+    def _note_full_copy(self, edition: Edition, schema: StructType, n_partitions: int) -> None:
         edition.tables[self._name] = WHOLE
-        edition.note[self._name] = {"schema": schema.jsonValue(), "is_empty": is_empty}
+        edition.note[self._name] = {"schema": schema.jsonValue(), "n_partitions": n_partitions}
+
+    def _full_copy(self, base: Edition, near: DataFrame | None = None) -> DataFrame:
+        spark, note, path = self._editions.spark, base.note[self._name], base.path(self._name)
+        paths = [path] if note["n_partitions"] else []
+        if near is not None and note["n_partitions"] > 1:
+            numbers = near.select(self._partition(note["n_partitions"])).distinct().collect()
+            names = {f"{_PARTITION}={number}" for (number,) in numbers}
+            paths = [f"{path}/{name}" for name in sorted(names)]
+            paths = [folder for folder in paths if Location(spark, folder).exists()]
+        schema = StructType.fromJson(note["schema"])
+        return read_parquet(spark, paths, schema).select(*schema.names)
 
-    def _parts(self, pending: Edition | None) -> tuple[DataFrame, DataFrame]:
-        """The last full copy, and the deltas since."""
-        spark = self._editions.spark
+    def _deltas(self, pending: Edition | None) -> DataFrame:
+        """The rows that were written since the last full copy."""
         *later, base = self._history(pending)
-        note = base.note[self._name]
-        schema = StructType.fromJson(note["schema"])
-        full_copy = [] if note["is_empty"] else [base.path(self._name)]
-        deltas = [edition.path(f"{self._name}_delta") for edition in later]
-        delta_schema = StructType(list(schema)).add(REMOVED, "boolean").add(_STEP, "integer")
-        return read_parquet(spark, full_copy, schema), read_parquet(spark, deltas, delta_schema)
+        schema = StructType.fromJson(base.note[self._name]["schema"])
+        paths = [edition.path(f"{self._name}_delta") for edition in later]
+        return read_parquet(
+            self._editions.spark, paths, schema.add(REMOVED, "boolean").add(_STEP, "integer")
+        )
 
     def _history(self, pending: Edition | None) -> list[Edition]:
         """The editions that make up the table, from the newest back to the last full copy."""

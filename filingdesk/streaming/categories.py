@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingdesk.changes.log import CHANGE_ORDER, as_first_events, newer_changes, parse_changes
+from filingdesk.changes.bookings import Bookings, summed_tallies
 from filingdesk.functions.common import count_sum, money_sum, null_like
-from filingdesk.functions.states import STATE_COUNTS, STATES, category_of_counts, item_state
+from filingdesk.functions.states import category_of_counts
 from filingdesk.layout import CATEGORIES
 from filingdesk.operators.audit import warn_if_unbalanced
-from filingdesk.operators.cleaning import clean_items
-from filingdesk.operators.joins import join_on_key
-from filingdesk.spec import DEFAULT_SPEC, ITEM_ID, TOTAL_TYPE, ReportSpec
+from filingdesk.spec import DEFAULT_SPEC, TOTAL_TYPE, ReportSpec
 from filingdesk.storage.editions import Edition
 from filingdesk.storage.files import read_parquet, store
 from filingdesk.storage.upserts import REMOVED, UpsertTable
@@ -24,11 +22,10 @@ _TOTALS = f"category string, n_invoices bigint, n_items bigint, amount {TOTAL_TY
 class CategoryCountStream(StreamJob):
     """Starts from the ``exported`` rows and takes a ``change_feed``.
 
-    An edit withdraws earlier values, which a streaming aggregation cannot do. So two tables are
-    kept: what each item has ``booked`` on an invoice, and each invoice's tallies. A batch takes the
-    replaced bookings off the tallies, adds the new ones, and moves the five totals by the
-    difference. No invoice is summed again, so editing a huge one costs no more than a small one.
-    ``total`` counts the stored invoices afresh, as a check on the running totals.
+    An edit withdraws earlier values, which a streaming aggregation cannot do. So the items'
+    bookings and the invoices' tallies are stored, and a batch reads only the partitions of its own.
+    It moves the five totals by the difference that it makes, and ``total``, as a check on them, by
+    the invoices that it creates and removes.
     """
 
     def __init__(
@@ -36,78 +33,42 @@ class CategoryCountStream(StreamJob):
     ):
         super().__init__(spark, root, spec)
         self._exported = exported
-        self._items = UpsertTable(self.editions, "items", ITEM_ID)
-        self._invoices = UpsertTable(self.editions, "invoices", spec.key)
-
-    def transform(self, feed: DataFrame) -> DataFrame:
-        booked = F.when(F.col("counts"), self._booking()).alias("booked")
-        return parse_changes(feed, self.spec).select(*ITEM_ID, *CHANGE_ORDER, booked)
+        self._bookings = Bookings(self.editions, spec)
+        self._invoices = UpsertTable(self.editions, "invoices", spec.key, found_by=spec.key)
 
     def create_tables(self, stream: DataFrame, edition: Edition) -> None:
-        booked = self._booking()
-        items = as_first_events(clean_items(self._exported, self.spec)).select(
-            *ITEM_ID, *CHANGE_ORDER, booked.alias("booked"), null_like(booked).alias("withdrawn")
-        )
-        moves = self._moves(self._items.replace(edition, items), "booked", 1)
-        tallies = moves.groupBy(*self.spec.key).agg(*_sum_tallies())
-        all_new = tallies.withColumn("was", null_like(_standing()))
-        invoices = self._invoices.replace(edition, all_new)
-        self._write_totals(_signed(invoices, _standing(), 1), edition)
+        moves = self._bookings.start_from(self._exported, edition)
+        tallies = moves.groupBy(*self.spec.key).agg(*summed_tallies())
+        invoices = self._invoices.replace(edition, tallies.withColumn("was", null_like(_standing())))
+        _write_totals(_signed(invoices, _standing(), 1), 0, edition)
 
     def write_batch(self, batch: DataFrame, edition: Edition) -> None:
-        key = self.spec.key
-        newer = newer_changes(batch, self._items.versions(), withdrawn=F.col("booked"))
-        items = self._items.upsert(edition, newer)
-        moves = self._moves(items, "booked", 1).union(self._moves(items, "withdrawn", -1))
-
-        touched = moves.select(*key).distinct()
-        theirs = join_on_key(self._invoices.versions(), touched, key, "left_semi")
-        before = self._invoices.only_current(theirs).withColumn("was", _standing())
+        moves = self._bookings.apply(batch, edition)
         after = (
-            before.unionByName(moves, allowMissingColumns=True)
-            .groupBy(*key)
-            .agg(*_sum_tallies(), F.max("was").alias("was"))
+            self._invoices.find(moves)
+            .withColumn("was", _standing())
+            .unionByName(moves, allowMissingColumns=True)
+            .groupBy(*self.spec.key)
+            .agg(*summed_tallies(), F.max("was").alias("was"))
             .withColumn(REMOVED, F.col("n_items") == 0)
         )
         invoices = self._invoices.upsert(edition, after)
-
         differences = _signed(invoices, _standing(), 1).union(_signed(invoices, F.col("was"), -1))
-        self._write_totals(self.result().drop("total").unionByName(differences), edition)
+        summands = self.result().unionByName(differences, allowMissingColumns=True)
+        _write_totals(summands, self.editions.current().note["total"], edition)
 
     def result(self) -> DataFrame:
         return read_parquet(self.spark, [self.editions.current().path("totals")], _TOTALS)
 
-    def _booking(self) -> Column:
-        return F.struct(*self.spec.key, item_state().alias("state"), "amount")
-
-    def _moves(self, items: DataFrame, booking: str, sign: int) -> DataFrame:
-        """What each booking adds to its invoice's tallies, or with a negative sign takes off."""
-        counts = [F.when(F.col("state") == state, sign).otherwise(0) for state in STATES]
-        return (
-            items.where(F.isnotnull(booking))
-            .select(f"{booking}.*")
-            .withColumns(dict(zip(STATE_COUNTS, counts)))
-            .withColumns({"n_items": F.lit(sign), "amount": F.col("amount") * sign})
-            .drop("state")
-        )
-
-    def _write_totals(self, differences: DataFrame, edition: Edition) -> None:
-        present = self._invoices.read(edition).select(F.lit(1).alias("total"))
-        totals = (
-            differences.unionByName(present, allowMissingColumns=True)
-            .agg(
-                F.array(*map(_category_total, CATEGORIES)).alias("categories"),
-                count_sum("total").alias("total"),
-            )
-            .select(F.inline("categories"), "total")
-        )
-        five_rows = store(totals, edition.path("totals")).collect()
-        warn_if_unbalanced(five_rows[0].total, sum(row.n_invoices for row in five_rows))
-
 
-def _sum_tallies() -> list[Column]:
-    counts = [count_sum(name).alias(name) for name in ("n_items", *STATE_COUNTS)]
-    return [money_sum().alias("amount"), *counts]
+def _write_totals(summands: DataFrame, earlier_total: int, edition: Edition) -> None:
+    totals = summands.agg(
+        F.array(*map(_category_total, CATEGORIES)).alias("categories"),
+        (count_sum("n_keys") + earlier_total).alias("total"),
+    ).select(F.inline("categories"), "total")
+    five_rows = store(totals, edition.path("totals")).collect()
+    edition.note["total"] = five_rows[0].total
+    warn_if_unbalanced(five_rows[0].total, sum(row.n_invoices for row in five_rows))
 
 
 def _standing() -> Column:
@@ -120,6 +81,7 @@ def _signed(invoices: DataFrame, standing: Column, sign: int) -> DataFrame:
     return invoices.select(standing.alias("standing")).select(
         "standing.category",
         F.lit(sign).alias("n_invoices"),
+        F.when(F.isnotnull("standing"), sign).alias("n_keys"),
         *[(F.col(f"standing.{name}") * sign).alias(name) for name in ("n_items", "amount")],
     )
 

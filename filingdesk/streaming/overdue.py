@@ -29,6 +29,8 @@ class OverdueFilingStream(StreamJob):
     Its ``outcome`` is ``filed`` or ``deleted`` if such a change follows within ``DAYS_TO_FILE``.
     Otherwise it is ``overdue`` once the log has passed the deadline, and ``waiting`` until then.
     A late change can move the start, so the alerts of a batch's items are redone from their events.
+    Only events that can start or close a wait are stored, partitioned by item. The log's clock is
+    stored with each batch and decides between ``waiting`` and ``overdue`` as the alerts are read.
     """
 
     def transform(self, feed: DataFrame) -> DataFrame:
@@ -39,31 +41,27 @@ class OverdueFilingStream(StreamJob):
         )
 
     def create_tables(self, stream: DataFrame, edition: Edition) -> None:
+        self._events().create(edition, stream.schema)
         self._alerts().create(edition, StructType.fromDDL(_ALERTS))
         edition.note["clock"] = None
 
     def write_batch(self, batch: DataFrame, edition: Edition) -> None:
-        item = list(ITEM_ID)
-        arrived = edition.append("events", batch.distinct())
-        events = self.editions.appended("events", arrived.schema).union(arrived)
-        touched = arrived.select(*item).distinct()
-
         latest = F.greatest(F.max("changed_at"), _clock(self.editions.current()))
-        edition.note["clock"] = arrived.agg(latest.cast("string")).first()[0]
-        is_late = _deadline() < _clock(edition)
-        unclosed = F.when(is_late, "overdue").otherwise("waiting")
-
-        redone = _waits(events, touched).withColumn("outcome", F.coalesce("outcome", unclosed))
-        expired = (
-            self.result()
-            .where((F.col("outcome") == "waiting") & is_late)
-            .join(touched, item, "left_anti")
-            .withColumn("outcome", unclosed)
-        )
-        self._alerts().upsert(edition, redone.unionByName(expired))
+        edition.note["clock"] = batch.agg(latest.cast("string")).first()[0]
+        relevant = batch.where("starts OR closes_as IS NOT NULL").distinct()
+        touched = self._events().upsert(edition, relevant).select(*ITEM_ID).distinct()
+        # A redelivered event may be read twice here, which changes no earliest time.
+        events = self._events().versions(edition, near=touched)
+        self._alerts().upsert(edition, _waits(events, touched))
 
     def result(self) -> DataFrame:
-        return self._alerts().read()
+        alerts = self._alerts().read()
+        is_late = _deadline() < _clock(self.editions.current())
+        unclosed = F.when(is_late, "overdue").otherwise("waiting")
+        return alerts.withColumn("outcome", F.coalesce("outcome", unclosed))
+
+    def _events(self) -> UpsertTable:
+        return UpsertTable(self.editions, "events", ["change_id"], found_by=ITEM_ID)
 
     def _alerts(self) -> UpsertTable:
         return UpsertTable(self.editions, "alerts", ITEM_ID)

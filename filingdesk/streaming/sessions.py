@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filingdesk.storage.editions import Edition
 from filingdesk.storage.files import store
 from filingdesk.storage.upserts import REMOVED, UpsertTable
-from filingdesk.streaming.feeds import first_deliveries
+from filingdesk.streaming.feeds import arrivals, with_delivery_counts
 from filingdesk.streaming.job import StreamJob
 
 GAP_MINUTES = 30
@@ -24,16 +24,14 @@ class EditSessionStream(StreamJob):
     output_mode = "update"
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return first_deliveries(feed.select("change_id", "source_file", "changed_at", "deleted"))
+        return with_delivery_counts(feed.select("change_id", "source_file", "changed_at", "deleted"))
 
     def create_tables(self, stream: DataFrame, edition: Edition) -> None:
         self._sessions().create(edition, _bursts(stream).schema)
 
     def write_batch(self, batch: DataFrame, edition: Edition) -> None:
-        bursts = store(_bursts(batch), edition.path("bursts"))
-        files = bursts.select("source_file").distinct()
-        theirs = self._sessions().versions().join(files, "source_file", "left_semi")
-        stored = self._sessions().only_current(theirs)
+        bursts = store(_bursts(arrivals(batch).where("is_new")), edition.path("bursts"))
+        stored = self._sessions().find(bursts)
         spans = stored.withColumn("is_new", F.lit(False)).unionByName(
             bursts.withColumn("is_new", F.lit(True))
         )
@@ -43,7 +41,8 @@ class EditSessionStream(StreamJob):
         return self._sessions().read()
 
     def _sessions(self) -> UpsertTable:
-        return UpsertTable(self.editions, "sessions", ["source_file", "first_change_at"])
+        key = ["source_file", "first_change_at"]
+        return UpsertTable(self.editions, "sessions", key, found_by=["source_file"])
 
 
 def _bursts(changes: DataFrame) -> DataFrame:

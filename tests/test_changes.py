@@ -93,6 +93,18 @@ def test_refresh_resumes_after_a_stop_and_skips_finished_months(spark, tmp_path,
     assert values(resumed.read(), "category", "n_items") == [("T2", 3)]
 
 
+def test_refresh_knows_a_month_by_its_changes_and_not_by_their_number(spark, tmp_path):
+    first, second = (change(n, "2025-02-05", n, invoice=n, state=3) for n in (1, 2))
+    summaries = StoredSummaries(spark, tmp_path)
+    summaries.start_from(frame(spark, [item(1, 1), item(2, 2)]))
+    summaries.apply_by_month(log(spark, first))
+    summaries.apply_by_month(log(spark, second))
+    assert_same_rows(summaries.read(), invoice_summary(clean_items(log(spark, first, second))))
+    before = sorted(tmp_path.rglob("*"))
+    summaries.apply_by_month(log(spark, second, second))
+    assert sorted(tmp_path.rglob("*")) == before
+
+
 def test_stored_tables_are_refused_to_other_rules_and_other_jobs(spark, tmp_path):
     StoredSummaries(spark, tmp_path).start_from(frame(spark, [item(1)]))
     for intrude in [
@@ -103,4 +115,4 @@ def test_stored_tables_are_refused_to_other_rules_and_other_jobs(spark, tmp_path
     ]:
         with pytest.raises(ValueError, match="other rules"):
             intrude()
-    assert len(list(tmp_path.iterdir())) == 1
+    assert len(list(tmp_path.glob("edition-*"))) == 1
