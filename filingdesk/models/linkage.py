@@ -4,7 +4,9 @@
 2. A unit's candidates are the stronger units that agree with it in two key columns, and in the
    third differ by one slip of the keyboard or fill a gap.
 3. The model of Fellegi and Sunter ("A Theory for Record Linkage", 1969) turns agreement on payer
-   and dates into a probability. It is fitted without labels, by expectation maximization.
+   and dates into a probability. It is fitted without labels, by expectation maximization. The
+   patients of one printed invoice agree in all of that, so a patient number is unlikely to be a
+   slip if it also occurs on other invoices.
 4. Each unit joins its likeliest candidate, and a cluster takes the key of its strongest unit.
 
 Candidates are never listed in pairs. Units are grouped by a variant of their key together with
@@ -47,13 +49,13 @@ def link_invoice_records(items: DataFrame, folder: str, min_probability: float =
     """
     records = materialize(_records(items))
     units = materialize(_units(records))
-    pairs = materialize(_candidate_pairs(units))
+    pairs = materialize(_with_other_invoices(_candidate_pairs(units), units))
     model = _fit(pairs)
     Location(items.sparkSession, f"{folder}/model.json").write_json(model)
 
     best_first = Window.partitionBy("unit").orderBy(F.desc("probability"), "partner")
     links = materialize(
-        pairs.withColumn("probability", _probability(model) / F.col("n_rivals"))
+        pairs.withColumn("probability", _probability(model) / F.expr("n_rivals + n_elsewhere"))
         .where(F.col("probability") >= min_probability)
         .withColumn("choice", F.row_number().over(best_first))
         .where(F.col("choice") == 1)
@@ -128,7 +130,9 @@ def _units(records: DataFrame) -> DataFrame:
 def _candidate_pairs(units: DataFrame) -> DataFrame:
     """Each unit with the strongest unit of each of its groups, and what the two agree on.
 
-    ``n_rivals`` is how many complete units would fill a gap in the key equally well.
+    ``n_rivals`` is how many complete units would fill a gap in the key equally well. ``patient_no``
+    is the number that the link would call mistyped, unless the two differ by the zero that ``.0``
+    adds, a fault that does recur from invoice to invoice.
     """
     doubts = F.array(*[_doubt(name) for name in INVOICE_KEY])
     neighbours = _in_shared_groups(
@@ -153,6 +157,9 @@ def _candidate_pairs(units: DataFrame) -> DataFrame:
     is_gap = F.col("is_gap")
     fault = F.when(is_gap, "missing").otherwise("mistyped")
     seekers = grouped.where(is_gap != F.col("strength.complete"))
+    own, other = F.col("strength.patient_no"), F.col("leader.strength.patient_no")
+    tenfold = [F.try_multiply(a, F.lit(10)).eqNullSafe(b) for a, b in [(own, other), (other, own)]]
+    doubted = F.when((own != other) & ~tenfold[0] & ~tenfold[1], own)
     return (
         join_salted(seekers, leaders, ["group"], spread_by=["unit"])
         .where(F.col("unit") != F.col("leader.strength.unit"))
@@ -160,12 +167,22 @@ def _candidate_pairs(units: DataFrame) -> DataFrame:
             "unit",
             F.col("leader.strength.unit").alias("partner"),
             F.concat_ws(" ", fault, "column").alias("difference"),
+            doubted.alias("patient_no"),
             *[(F.col(name) == F.col(f"leader.{name}")).alias(name) for name in COMPARED],
         )
         .agg(F.min(F.when(is_gap, F.col("n")).otherwise(1)).alias("n_rivals"))
     )
 
 
+def _with_other_invoices(pairs: DataFrame, units: DataFrame) -> DataFrame:
+    """Add ``n_elsewhere``: under how many other invoice numbers the doubted patient occurs."""
+    n_others = F.greatest(F.count_distinct("strength.invoice_no") - 1, F.lit(0))
+    patients = units.groupBy("strength.patient_no").agg(n_others.alias("n_elsewhere"))
+    known = patients.where(F.isnotnull("patient_no"))
+    joined = join_salted(materialize(pairs), known, ["patient_no"], "left", spread_by=["unit"])
+    return joined.fillna(0, ["n_elsewhere"])
+
+
 def _doubt(column: str) -> Column:
     """One key column as text, and the group of the units that agree in the other two."""
     others = [f"strength.{name}" for name in INVOICE_KEY if name != column]

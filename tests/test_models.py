@@ -196,6 +196,20 @@ def test_damaged_keys_are_linked_and_neighbouring_invoices_are_not(spark, tmp_pa
     assert (tmp_path / "model.json").exists()
 
 
+def test_established_patients_with_near_numbers_stay_apart(spark, tmp_path):
+    # Two patients share invoice 500, and each has another. A third is twice written with ".0".
+    keys = [(500, "1000341"), (500, "1000421"), (7100, "1000341"), (82_000, "1000421")]
+    keys += [(number, patient) for number in (630, 9999) for patient in ("2000555", "2000555.0")]
+    keys += [(44, "3000777"), (44, "3000777"), (44, "3000778")]
+    rows = [item(row, number, gl_docn=patient) for row, (number, patient) in enumerate(keys)]
+    items = clean_items(frame(spark, rows)).withColumn("origin", F.lit("main"))
+    linked = link_invoice_records(items, str(tmp_path)).where("patient_no != linked_patient_no")
+    assert values(linked, "patient_no", "linked_patient_no") == [
+        (3000778, 3000777),
+        *[(20005550, 2000555)] * 2,
+    ]
+
+
 def test_gap_that_two_invoices_fill_equally_well_is_left_open(spark, tmp_path):
     rows = [item(1, 500, gl_docn="111"), item(2, 500, gl_docn="999"), item(3, 500, gl_docn=None)]
     items = clean_items(frame(spark, rows)).withColumn("origin", F.lit("main"))
