@@ -4,6 +4,7 @@ The names exported here are the core of the library: clean raw items, classify t
 reconcile the counts and lay out the report. They take and return DataFrames.
 """
 
+from filingdesk.layout import Layout
 from filingdesk.operators.audit import reconcile_categories
 from filingdesk.operators.cleaning import clean_items
 from filingdesk.operators.groups import pure_groups, residual_items
@@ -12,6 +13,7 @@ from filingdesk.operators.report import filing_report
 from filingdesk.spec import MissingColumnsError, ReportSpec
 
 __all__ = [
+    "Layout",
     "MissingColumnsError",
     "ReportSpec",
     "classify_items",

@@ -6,7 +6,8 @@ import inspect
 import logging
 import sys
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from posixpath import normpath
 
@@ -16,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from filingdesk import catalog
 from filingdesk.changes.merge import MergedItems
 from filingdesk.changes.refresh import StoredSummaries
+from filingdesk.layout import DEFAULT_LAYOUT, Layout
 from filingdesk.operators.cleaning import clean_items
-from filingdesk.plans import reports, workbook_reports
-from filingdesk.plans.yearly import publish_yearly_reports, read_yearly_reports
+from filingdesk.plans import reports, verification, workbook_reports
+from filingdesk.plans.yearly import publish_yearly_reports
 from filingdesk.session import build_session
 from filingdesk.sinks.workbooks import ROWS_PER_SHEET
 from filingdesk.sources.consolidation import CsvSource, TableSource, WorkbookSource
@@ -26,7 +28,7 @@ from filingdesk.sources.csv_exports import read_lines
 from filingdesk.sources.folders import read_files
 from filingdesk.sources.landing import WorkbookLanding
 from filingdesk.spec import DEFAULT_SPEC, LEGACY_SPEC, ReportSpec
-from filingdesk.storage.editions import Editions, new_edition
+from filingdesk.storage.editions import Editions, current_folder, new_edition
 from filingdesk.storage.scratch import scratch_folder
 from filingdesk.streaming import feeds
 from filingdesk.streaming.activity import ChangeActivityStream
@@ -36,8 +38,6 @@ from filingdesk.streaming.overdue import OverdueFilingStream
 from filingdesk.streaming.sessions import EditSessionStream
 from filingdesk.streaming.workbooks import WorkbookIngestStream
 
-log = logging.getLogger(__name__)
-
 SOURCE_KINDS = ("parquet", "table", "legacy", "csv", "workbooks")
 STREAMS = {
     "workbooks": (WorkbookIngestStream, feeds.workbook_feed),
@@ -49,6 +49,9 @@ STREAMS = {
     "sessions": (EditSessionStream, feeds.change_feed),
 }
 
+# Five categories in each year from 1 to 9999, and among the undated items.
+_MOST_AUDIT_ROWS = 50_000
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Wrong settings or inputs end it with a message and status 2."""
@@ -59,6 +62,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
+        if args.command == "current":
+            print(current_folder(args.output))
+            return 0
         spec = _spec(args) if "statuses" in args else DEFAULT_SPEC
         if vars(args).get("snapshot") and normpath(args.snapshot) == normpath(args.output):
             raise ValueError("--snapshot needs a folder other than --output")
@@ -71,33 +77,41 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _report(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
     """Publish the audited filing report of one export."""
-    items = _items(spark, args, spec)
-    reports.publish_report(items, args.output, spec, args.format, args.rows_per_sheet)
-    _current(spark, args, spec)
+    items, refused = _items(spark, args, spec)
+    with _printing_new_edition(spark, args):
+        reports.publish_report(items, args.output, spec, args.format, args.rows_per_sheet, refused)
 
 
 def _workbooks(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
     """Turn exported workbooks into audited report workbooks."""
     files = read_files(spark, args.input)
-    if args.each:
-        workbook_reports.publish_report_per_workbook(files, args.output, spec)
-    else:
-        workbook_reports.publish_workbook_report(files, args.output, spec, args.rows_per_sheet)
-    _current(spark, args, spec)
+    with _printing_new_edition(spark, args):
+        if args.each:
+            workbook_reports.publish_report_per_workbook(files, args.output, spec)
+        else:
+            workbook_reports.publish_workbook_report(files, args.output, spec, args.rows_per_sheet)
 
 
 def _yearly(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
     """Publish one report per objection year, or redo some years."""
-    publish_yearly_reports(_items(spark, args, spec), args.output, args.years, spec)
-    _current(spark, args, spec)
-    _snapshot(read_yearly_reports(spark, args.output), args)
+    items, refused = _items(spark, args, spec)
+    with _printing_new_edition(spark, args):
+        stored = publish_yearly_reports(items, args.output, args.years, spec, refused)
+    if args.snapshot and not stored.isEmpty():
+        _snapshot(stored, args)
 
 
 def _consolidate(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
     """Publish one report over the exports of several systems."""
     sources = [_source(spark, *source, spec) for source in args.source]
-    reports.publish_consolidated_report(sources, args.output)
-    _current(spark, args, spec)
+    with _printing_new_edition(spark, args):
+        reports.publish_consolidated_report(sources, args.output, spec)
+
+
+def _verify(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
+    """Show a published report's audit beside the invoices that its files hold."""
+    checked = verification.verify_published(spark, args.output, args.form, spec.layout)
+    checked.orderBy("report_year", "category").show(_MOST_AUDIT_ROWS, truncate=False)
 
 
 def _land(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
@@ -126,16 +140,16 @@ def _refresh(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
 def _stream(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
     """Keep a table current from the files that arrive in a folder."""
     job_type, feed = STREAMS[args.job]
-    needs = []
+    needs, batching = [], [args.files_per_batch]
     if job_type is WorkbookIngestStream:
-        needs = [args.input]
+        needs, batching = [args.input, args.files_per_batch], []
     elif job_type is CategoryCountStream:
         if not args.export:
             raise ValueError("the category totals start from an export: give --export")
         needs = [spark.read.parquet(args.export)]
     job = job_type(spark, args.output, *needs, spec=spec)
     trigger = {"processingTime": args.every} if args.every else {}
-    job.start(feed(spark, args.input, args.files_per_batch), **trigger).awaitTermination()
+    job.start(feed(spark, args.input, *batching), **trigger).awaitTermination()
     _snapshot(job.result(), args)
 
 
@@ -150,14 +164,6 @@ def _query(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
         if catalog.writes(args.name):
             settings["output"] = edition.path("job")
         query(spark, args.data, **settings).write.parquet(edition.path("result"))
-    _current(spark, args, spec)
-
-
-def _current(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
-    """Print the folder of an output's current edition."""
-    edition = Editions(spark, args.output).current()
-    if edition is None:
-        raise FileNotFoundError(f"nothing is published in {args.output}")
     print(edition.folder)
 
 
@@ -183,13 +189,23 @@ def _snapshot(table: DataFrame, args: Namespace) -> None:
         print(edition.path("table"))
 
 
-def _items(spark: SparkSession, args: Namespace, spec: ReportSpec) -> DataFrame:
+@contextmanager
+def _printing_new_edition(spark: SparkSession, args: Namespace) -> Iterator[None]:
+    """Print the edition that the block publishes. A run without accepted items has none."""
+    editions = Editions(spark, args.output)
+    before = editions.current()
+    yield
+    if (after := editions.current()) != before:
+        print(after.folder)
+
+
+def _items(
+    spark: SparkSession, args: Namespace, spec: ReportSpec
+) -> tuple[DataFrame, DataFrame | None]:
+    """The input's cleaned items, and its refused files or lines if its kind can have any."""
     source = _source(spark, "input", args.kind, args.input, spec)
     raw, refused = source.read(f"{scratch_folder(spark)}/refused")
-    if "verdict" in refused.columns:
-        for verdict, count in sorted(refused.groupBy("verdict").count().collect()):
-            log.warning("Left out as %s: %d. The consolidate command lists them.", verdict, count)
-    return clean_items(raw, source.spec)
+    return clean_items(raw, source.spec), refused if args.kind in ("csv", "workbooks") else None
 
 
 def _source(
@@ -209,8 +225,22 @@ def _source(
 
 
 def _spec(args: Namespace) -> ReportSpec:
-    columns = {**DEFAULT_SPEC.columns, **dict(args.column)}
-    return ReportSpec(columns, tuple(args.statuses), tuple(args.key), sheet=args.sheet)
+    layout = Layout(
+        tuple(args.first_columns),
+        dict(args.header),
+        dict(args.sheet_name),
+        dict(args.label),
+        *args.row_tags,
+    )
+    return ReportSpec(
+        columns={**DEFAULT_SPEC.columns, **dict(args.column)},
+        statuses=tuple(args.statuses),
+        key=tuple(args.key),
+        order=tuple(args.order),
+        sheet=args.sheet,
+        blank_date=args.blank_date,
+        layout=layout,
+    )
 
 
 def _year(text: str) -> int | None:
@@ -224,12 +254,24 @@ def _parser() -> ArgumentParser:
 
     output = ArgumentParser(add_help=False)
     output.add_argument("--output", required=True, help="folder that receives the editions")
-    job = ArgumentParser(add_help=False, parents=[output])
+    rules = ArgumentParser(add_help=False, parents=[output])
+    rules.add_argument("--statuses", nargs="+", default=DEFAULT_SPEC.statuses)
+    rules.add_argument("--key", nargs="+", default=DEFAULT_SPEC.key, help="invoice key columns")
+    rules.add_argument("--order", nargs="+", default=DEFAULT_SPEC.order, help="item order columns")
+    rules.add_argument("--sheet", default=DEFAULT_SPEC.sheet, help="sheet to read in workbooks")
+    rules.add_argument("--blank-date", default=DEFAULT_SPEC.blank_date, help="mark of an empty date")
+    rules.add_argument("--first-columns", nargs="+", default=(), help="report columns to show first")
+    tags = (DEFAULT_LAYOUT.summary_row, DEFAULT_LAYOUT.detail_row)
+    rules.add_argument("--row-tags", nargs=2, default=tags, metavar=("SUMMARY", "DETAIL"))
+    for option, pair in {
+        "--column": ("ROLE", "NAME"),
+        "--header": ("COLUMN", "TEXT"),
+        "--sheet-name": ("CATEGORY", "TEXT"),
+        "--label": ("CATEGORY", "TEXT"),
+    }.items():
+        rules.add_argument(option, nargs=2, action="append", default=[], metavar=pair)
+    job = ArgumentParser(add_help=False, parents=[rules])
     job.add_argument("--input", required=True, help="file, folder or table to read")
-    job.add_argument("--statuses", nargs="+", default=DEFAULT_SPEC.statuses)
-    job.add_argument("--key", nargs="+", default=DEFAULT_SPEC.key, help="invoice key columns")
-    job.add_argument("--sheet", default=DEFAULT_SPEC.sheet, help="sheet to read in workbooks")
-    job.add_argument("--column", nargs=2, action="append", default=[], metavar=("ROLE", "NAME"))
     export = ArgumentParser(add_help=False, parents=[job])
     export.add_argument("--kind", choices=SOURCE_KINDS, default="parquet", help="kind of input")
     growing = ArgumentParser(add_help=False)
@@ -250,7 +292,8 @@ def _parser() -> ArgumentParser:
     command.add_argument("--each", action="store_true", help="one report per input workbook")
     command = add(_yearly, export, growing)
     command.add_argument("--years", nargs="+", type=_year, help="years or 'undated'")
-    add(_consolidate, output).add_argument(
+    add(_verify, rules).add_argument("form", choices=verification.FORMS, help="files to read back")
+    add(_consolidate, rules).add_argument(
         "--source", nargs=3, action="append", required=True, metavar=("ORIGIN", "KIND", "PATH")
     )
     add(_land, job, growing)
@@ -267,7 +310,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--data", required=True, help="folder with the tables")
     command.add_argument("--output", help="folder that receives the editions")
     command.add_argument("--set", nargs="+", action="append", default=[], metavar=("NAME", "VALUE"))
-    add(_current, output)
+    commands.add_parser("current", parents=[output], help="Print an output's current edition.")
     add(_superseded, output)
     commands.add_parser("list", help="List the named queries.")
     return parser

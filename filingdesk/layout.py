@@ -1,5 +1,11 @@
 """The words and formats that readers of the report see."""
 
+from __future__ import annotations
+
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 # The five categories. T1 to T4 are the pure ones, named after the state that all items share.
 CATEGORIES = ("T1", "T2", "T3", "T4", "T5")
 FILED = "T1"
@@ -53,3 +59,52 @@ REPORT_COLUMNS = tuple(HEADERS)
 DATE_FORMAT = "dd/mm/yy"
 CURRENCY_FORMAT = "$ #,##0"
 IDENTIFIER_FORMAT = "0"
+
+# What spreadsheet programs accept as the name of a sheet.
+_SHEET_NAME = re.compile(r"(?!')[^\x00-\x1f\[\]:*?/\\]{1,31}(?<!')")
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A team's own words and column order. Whatever is not given stays as it is above.
+
+    Attributes:
+        columns: The columns that exports show first. The others follow in their usual order.
+        headers: Display headers by column.
+        sheet_names: Names of sheets by category.
+        category_labels: Labels in the audit by category.
+        summary_row: The tag of an invoice's own row.
+        detail_row: The tag of an item's row.
+    """
+
+    columns: tuple[str, ...] = ()
+    headers: Mapping[str, str] = field(default_factory=dict)
+    sheet_names: Mapping[str, str] = field(default_factory=dict)
+    category_labels: Mapping[str, str] = field(default_factory=dict)
+    summary_row: str = SUMMARY_ROW
+    detail_row: str = DETAIL_ROW
+
+    def __post_init__(self) -> None:
+        if unknown := sorted({*self.columns, *self.headers} - {*REPORT_COLUMNS}):
+            raise ValueError(f"the report has no column {', '.join(unknown)}")
+        if unknown := sorted({*self.sheet_names, *self.category_labels} - {*CATEGORIES}):
+            raise ValueError(f"there is no category {', '.join(unknown)}")
+        columns = tuple(dict.fromkeys([*self.columns, *REPORT_COLUMNS]))
+        completed = {
+            "columns": columns,
+            "headers": {name: self.headers.get(name, HEADERS[name]) for name in columns},
+            "sheet_names": {**SHEET_NAMES, **self.sheet_names},
+            "category_labels": {**CATEGORY_LABELS, **self.category_labels},
+        }
+        for name, value in completed.items():
+            object.__setattr__(self, name, value)
+
+        tags = (self.summary_row, self.detail_row, self.headers["row_type"])
+        for texts in (tags, self.sheet_names.values(), [*self.headers.values(), "category"]):
+            if len({text.casefold() for text in texts} - {""}) < len(texts):
+                raise ValueError(f"these must differ and not be empty: {', '.join(texts)}")
+        if wrong := [name for name in self.sheet_names.values() if not _SHEET_NAME.fullmatch(name)]:
+            raise ValueError(f"a sheet cannot be named {wrong[0]}")
+
+
+DEFAULT_LAYOUT = Layout()

@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 
 from filingdesk.functions.common import add_up, any_null, look_up, money_sum
 from filingdesk.functions.states import category_of, states_seen
-from filingdesk.layout import CATEGORIES, CATEGORY_LABELS, MIXED
+from filingdesk.layout import CATEGORIES, MIXED
 from filingdesk.operators.invoices import invoice_summary
 from filingdesk.spec import DEFAULT_SPEC, ReportSpec
 
 log = logging.getLogger(__name__)
 
 
-def category_counts(invoices: DataFrame) -> DataFrame:
+def category_counts(invoices: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Five rows that count the invoices of each category, zeros included."""
-    return _one_row_per_category(_count_categories(invoices))
+    return _one_row_per_category(_count_categories(invoices), spec)
 
 
 def reconcile_categories(
@@ -42,7 +42,7 @@ def reconcile_categories(
     checked = counts.withColumn("classified", add_up(CATEGORIES)).withColumn(
         "balanced", F.col("total") == F.col("classified")
     )
-    return _one_row_per_category(checked, "total", "classified", "balanced", *scope)
+    return _one_row_per_category(checked, spec, "total", "classified", "balanced", *scope)
 
 
 def reconcile_unmatched_nulls(items: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
@@ -81,7 +81,8 @@ def _count_categories(invoices: DataFrame, scope: Sequence[str] = ()) -> DataFra
     )
 
 
-def _one_row_per_category(counts: DataFrame, *repeated: str) -> DataFrame:
+def _one_row_per_category(counts: DataFrame, spec: ReportSpec, *repeated: str) -> DataFrame:
+    label = look_up("category", spec.layout.category_labels)
     return counts.unpivot(list(repeated), list(CATEGORIES), "category", "n_invoices").select(
-        "category", look_up("category", CATEGORY_LABELS).alias("label"), "n_invoices", *repeated
+        "category", label.alias("label"), "n_invoices", *repeated
     )

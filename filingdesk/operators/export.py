@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingdesk.functions import display
-from filingdesk.layout import HEADERS, REPORT_COLUMNS
+from filingdesk.layout import DEFAULT_LAYOUT, REPORT_COLUMNS, Layout
 from filingdesk.spec import DATE_ROLES
 
 
@@ -34,6 +34,6 @@ def export_texts(report: DataFrame) -> DataFrame:
     )
 
 
-def rename_for_export(report: DataFrame) -> DataFrame:
+def rename_for_export(report: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Name the columns by their display headers. Do this last: one header has a dot."""
-    return report.withColumnsRenamed(HEADERS)
+    return report.toDF(*[layout.headers.get(name, name) for name in report.columns])

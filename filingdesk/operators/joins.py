@@ -46,6 +46,11 @@ def join_lookup(
     return join_salted(rows, per_key, key, how, spread_by)
 
 
+def join_hint(table: DataFrame) -> str:
+    """How to join a stored table, or a part of it, to rows that have no heavy key: by its size."""
+    return "broadcast" if size_in_bytes(table) <= MAX_BROADCAST_BYTES else "shuffle_hash"
+
+
 def join_on_key(
     rows: DataFrame,
     per_key: DataFrame,

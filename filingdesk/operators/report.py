@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from filingdesk.functions.common import any_null
 from filingdesk.functions.states import STATE_COUNTS, category_of_counts
-from filingdesk.layout import DETAIL_ROW, MIXED, REPORT_COLUMNS, SUMMARY_ROW
+from filingdesk.layout import MIXED, REPORT_COLUMNS
 from filingdesk.operators.invoices import (
     FIRST_VALUES,
     TALLIES,
@@ -23,7 +23,7 @@ from filingdesk.operators.invoices import (
     tallies,
     with_state,
 )
-from filingdesk.operators.joins import join_on_key, numbers_first
+from filingdesk.operators.joins import join_hint, join_on_key, numbers_first
 from filingdesk.operators.slices import SLICE, Slices
 from filingdesk.operators.windows import over_groups, row_number
 from filingdesk.spec import DEFAULT_SPEC, ITEM_VALUES, TOTAL_TYPE, ReportSpec
@@ -52,18 +52,19 @@ def filing_report(
     items = with_state(items.select(*scope, *spec.order, *ITEM_VALUES))
     slices = Slices(items, scope, spec.key, spec.order)
     outline = materialize(_outline(items, slices, scope, spec.key))
+    hint = join_hint(outline)
 
     piece = [*numbers_first(items, spec.key), *scope, SLICE]
     shared = outline.where(F.col("_split").isNotNull()).select(
         "_split.*", *scope, SLICE, "_whole", "_items_before"
     )
-    lines = _invoice_lines(slices.spread(items), shared, piece, spec)
+    lines = _invoice_lines(slices.spread(items), shared.hint(hint), piece, spec)
 
     run = [*scope, "category", SLICE]
     place = F.row_number().over(Window.partitionBy(*run).orderBy(*spec.key, "invoice_line"))
     offsets = _rows_before(outline, scope)
     return (
-        join_on_key(lines.withColumn("position", place), F.broadcast(offsets), run, "left")
+        join_on_key(lines.withColumn("position", place), offsets.hint(hint), run, "left")
         .withColumn("position", F.col("position") + F.coalesce("_rows_before", F.lit(0)))
         .select(*scope, "category", "position", *REPORT_COLUMNS, *extra)
     )
@@ -85,8 +86,9 @@ def unmatched_nulls_report(items: DataFrame, spec: ReportSpec = DEFAULT_SPEC) ->
 
 def summary_detail(items: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Any set of items as one table of summary and detail rows, not split by category."""
-    summaries = tag_rows(invoice_summary(items, spec), SUMMARY_ROW)
-    stacked = summaries.unionByName(tag_rows(items, DETAIL_ROW), allowMissingColumns=True)
+    summaries = tag_rows(invoice_summary(items, spec), spec.layout.summary_row)
+    details = tag_rows(items, spec.layout.detail_row)
+    stacked = summaries.unionByName(details, allowMissingColumns=True)
     return stacked.select(*REPORT_COLUMNS, *spec.order)
 
 
@@ -101,13 +103,13 @@ def tag_rows(rows: DataFrame, row_type: str) -> DataFrame:
 
 
 def is_summary() -> Column:
-    """Whether a report row stands for a whole invoice."""
-    return F.col("row_type") == SUMMARY_ROW
+    """Whether a report row stands for a whole invoice, whatever its tag says."""
+    return F.isnotnull("n_items")
 
 
 def is_detail() -> Column:
     """Whether a report row stands for one item."""
-    return F.col("row_type") == DETAIL_ROW
+    return F.isnull("n_items")
 
 
 def _outline(
@@ -174,7 +176,7 @@ def _invoice_lines(
     item = F.col("_item") + F.coalesce("_items_before", F.lit(0))
     line = F.explode(F.sequence(F.when(item == 1, 0).otherwise(item), item))
     lines = (
-        join_on_key(local, F.broadcast(shared), piece, "left")
+        join_on_key(local, shared, piece, "left")
         .withColumns({name: F.coalesce(f"_whole.{name}", f"_own.{name}") for name in counts})
         .withColumns({"category": category_of_counts(), "invoice_lines": F.col("n_items") + 1})
         .withColumn("invoice_line", line)
@@ -186,7 +188,7 @@ def _invoice_lines(
     amount = F.when(summary, F.coalesce("_whole.amount", "_own.amount")).otherwise(F.col("amount"))
     return lines.withColumns(
         {
-            "row_type": F.when(summary, SUMMARY_ROW).otherwise(DETAIL_ROW),
+            "row_type": F.when(summary, spec.layout.summary_row).otherwise(spec.layout.detail_row),
             "amount": amount.cast(TOTAL_TYPE),
             **{name: F.when(summary, F.col(name)) for name in counts},
             **{name: F.when(~summary, F.col(name)) for name in item_only},

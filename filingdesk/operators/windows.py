@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from filingdesk.functions.common import fingerprint
-from filingdesk.operators.joins import join_on_key
+from filingdesk.operators.joins import join_hint, join_on_key
 from filingdesk.operators.slices import SLICE, Slices
+from filingdesk.storage.scratch import materialize
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -86,7 +87,7 @@ def over_groups(
 
     # A cut splits at most one group, so this table has at most two rows per slice.
     across = Window.partitionBy("_group", *group).orderBy(SLICE)
-    carried = (
+    carried = materialize(
         slices.number(keyed.where(slices.splits(["_group"])))
         .groupBy(*piece)
         .agg(*[measure.partial.alias(name) for name, measure in measures.items()])
@@ -102,7 +103,7 @@ def over_groups(
     local = slices.spread(keyed).withColumns(
         {name: measure.local(within) for name, measure in measures.items()}
     )
-    return join_on_key(local, F.broadcast(carried), piece, "left").select(
+    return join_on_key(local, carried.hint(join_hint(carried)), piece, "left").select(
         *rows.columns,
         *[
             measure.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)

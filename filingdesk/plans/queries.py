@@ -6,6 +6,7 @@ A query that writes publishes an edition of ``output``, or of a scratch folder i
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from filingdesk.layout import MIXED
 from filingdesk.operators import audit, cleaning, groups, invoices, report
 from filingdesk.operators.preview import preview
-from filingdesk.plans import reports, workbook_reports, yearly
+from filingdesk.plans import reports, verification, workbook_reports, yearly
 from filingdesk.sinks.folders import report_totals
 from filingdesk.sources import consolidation, csv_exports, tables, workbooks
 from filingdesk.sources.tables import read_items, read_table, read_workbook_files
@@ -115,8 +116,8 @@ def yearly_filing_reports(
 ) -> DataFrame:
     """Totals per year and category of the reports built for each objection year."""
     output = output or scratch_folder(spark)
-    yearly.publish_yearly_reports(read_items(spark, data_dir), output, years or None)
-    return report_totals(yearly.read_yearly_reports(spark, output), [yearly.YEAR])
+    stored = yearly.publish_yearly_reports(read_items(spark, data_dir), output, years or None)
+    return report_totals(stored, [yearly.YEAR])
 
 
 def write_by_category(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -143,6 +144,25 @@ def write_report_workbooks(
     return reports.publish_workbooks(items, output or scratch_folder(spark), read_back=True)
 
 
+def audit_published_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish the report in all four forms, and check each stored audit against its files."""
+    items, output = read_items(spark, data_dir), output or scratch_folder(spark)
+    jobs = {
+        "folders": reports.publish_category_folders,
+        "csv": reports.publish_csv,
+        "workbooks": reports.publish_workbooks,
+        "yearly": yearly.publish_yearly_reports,
+    }
+    checks = []
+    for form, publish in jobs.items():
+        publish(items, f"{output}/{form}")
+        checked = verification.verify_published(spark, f"{output}/{form}", form)
+        checks.append(checked.select(F.lit(form).alias("output"), "*"))
+    return reduce(DataFrame.union, checks)
+
+
 def validate_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A verdict on every stored workbook. The refused ones are also listed apart."""
     verdicts = workbooks.decode_workbooks(read_workbook_files(spark, data_dir)).files

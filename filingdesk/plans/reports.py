@@ -1,22 +1,30 @@
 """Jobs that turn cleaned items into a published report.
 
-Each run publishes one edition of its output folder, which replaces the earlier one as a whole.
+Every job parses its input once into a stored table, and writes the category audit before it exports
+anything. It publishes one edition of its output folder, which replaces the earlier one as a whole.
+A run without an accepted item publishes nothing, and returns a result without rows.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filingdesk.operators.audit import reconcile_categories, warn_if_unbalanced
-from filingdesk.operators.report import filing_report, is_summary
+from filingdesk.operators.export import export_texts
+from filingdesk.operators.report import filing_report
 from filingdesk.sinks import csv_files, folders, workbooks
 from filingdesk.sources import consolidation
 from filingdesk.spec import DEFAULT_SPEC, ReportSpec
-from filingdesk.storage.editions import Editions
-from filingdesk.storage.files import store
+from filingdesk.storage.editions import POINTER, Editions
+from filingdesk.storage.files import Location, empty_table, store
+from filingdesk.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -29,54 +37,76 @@ def publish_report(
     spec: ReportSpec = DEFAULT_SPEC,
     formats: Collection[str] = (),
     rows_per_sheet: int = workbooks.ROWS_PER_SHEET,
+    refused: DataFrame | None = None,
 ) -> DataFrame:
     """Publish ``report``, by category, and its ``audit``. Returns the report as read back.
 
-    ``formats`` may ask for a copy as ``csv`` files or ``xlsx`` workbooks in the same edition.
+    ``formats`` may ask for a copy as ``csv`` files or ``xlsx`` workbooks in the same edition. The
+    input's ``refused`` files or lines are listed there too.
     """
     if unknown := sorted(set(formats) - set(FORMATS)):
         raise ValueError(f"unknown formats: {', '.join(unknown)}")
+    items = materialize(items)
+    if not (n_items := count_items(items)):
+        return filing_report(items, spec)
     extra = workbooks.INVOICE_LINES if "xlsx" in formats else ()
     with Editions(items.sparkSession, output).writing() as edition:
+        write_refused(refused, edition.folder)
         report = write_audited_report(items, edition.folder, spec, extra)
-        if "csv" in formats and not report.isEmpty():
-            csv_files.write_csv(report, edition.path("csv"))
-        if "xlsx" in formats and not report.isEmpty():
-            assigned = workbooks.assign_workbooks(report, rows_per_sheet=rows_per_sheet)
-            workbooks.write_workbooks(assigned, edition.folder)
+        if "csv" in formats:
+            csv_files.write_csv(report, edition.path("csv"), spec.layout)
+        if "xlsx" in formats:
+            write_as_workbooks(report, edition.folder, spec, rows_per_sheet, n_items)
     return report.drop(*extra)
 
 
 def publish_consolidated_report(
-    sources: Sequence[consolidation.TableSource], output: str
+    sources: Sequence[consolidation.TableSource], output: str, spec: ReportSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """Publish one report over the exports of several systems, and the items behind it."""
+    """Publish one report over the exports of several systems, and the items behind it.
+
+    Each source is read by its own settings. ``spec`` gives the invoice key and the layout, and the
+    order of the items within an origin.
+    """
     consolidation.check_sources(sources)
-    spec = consolidation.CONSOLIDATED_SPEC
-    with Editions(sources[0].table.sparkSession, output).writing() as edition:
-        items = consolidation.consolidate_items(sources, edition.folder)
-        return write_audited_report(items, edition.folder, spec, extra=spec.order)
+    spec = replace(spec, order=("origin", *spec.order))
+    editions = Editions(sources[0].table.sparkSession, output)
+    edition = editions.begin()
+    items = consolidation.consolidate_items(sources, edition.folder)
+    if not count_items(items):
+        return filing_report(items, spec, extra=spec.order)
+    report = write_audited_report(items, edition.folder, spec, extra=spec.order)
+    editions.publish(edition)
+    return report
 
 
 def publish_audit(items: DataFrame, output: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """Publish the ``audit`` alone, and return it."""
+    """Publish the ``audit`` alone, and return it. It has its five rows even without items."""
     with Editions(items.sparkSession, output).writing() as edition:
-        return _write_audit(reconcile_categories(items, spec), edition.folder)
+        return write_audit(items, edition.folder, spec)
 
 
 def publish_category_folders(
     items: DataFrame, output: str, spec: ReportSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Publish ``report`` by category. Returns a manifest of what the folders hold."""
+    items = materialize(items)
+    if not count_items(items):
+        return folders.category_manifest(filing_report(items, spec))
     with Editions(items.sparkSession, output).writing() as edition:
-        stored = folders.write_by_category(filing_report(items, spec), edition.path("report"))
-    return folders.category_manifest(stored)
+        report = audited_report(items, edition.folder, spec)
+        stored = folders.write_by_category(report, edition.path("report"))
+    return folders.category_manifest(stored, spec.layout)
 
 
 def publish_csv(items: DataFrame, output: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Publish the report as text files under ``csv``. Returns the written texts."""
+    items = materialize(items)
+    if not count_items(items):
+        return export_texts(filing_report(items, spec))
     with Editions(items.sparkSession, output).writing() as edition:
-        return csv_files.write_csv(filing_report(items, spec), edition.path("csv"))
+        report = audited_report(items, edition.folder, spec)
+        return csv_files.write_csv(report, edition.path("csv"), spec.layout)
 
 
 def publish_workbooks(
@@ -90,40 +120,80 @@ def publish_workbooks(
 
     Returns the manifest, or with ``read_back`` what the written cells hold per category.
     """
-    with Editions(items.sparkSession, output).writing() as edition:
-        report = filing_report(items, spec, extra=workbooks.INVOICE_LINES)
-        assigned = workbooks.assign_workbooks(report, rows_per_sheet=rows_per_sheet)
-        manifest = workbooks.write_workbooks(assigned, edition.folder)
-    return workbooks.check_workbooks(manifest, edition.folder) if read_back else manifest
+    items = materialize(items)
+    manifest, folder = empty_table(items.sparkSession, workbooks.MANIFEST), output
+    if n_items := count_items(items):
+        with Editions(items.sparkSession, output).writing() as edition:
+            folder = edition.folder
+            report = audited_report(items, folder, spec, extra=workbooks.INVOICE_LINES)
+            manifest = write_as_workbooks(report, folder, spec, rows_per_sheet, n_items)
+    return workbooks.check_workbooks(manifest, folder, spec.layout) if read_back else manifest
+
+
+def read_current_report(spark: SparkSession, output: str) -> DataFrame:
+    """The report in the edition that an output's pointer file names."""
+    pointer = Location(spark, f"{output}/{POINTER}")
+    if not pointer.exists():
+        raise FileNotFoundError(f"nothing is published in {output}")
+    stored = spark.read.parquet(f"{output}/{pointer.read_text().strip()}/report")
+    return folders.restore_accounts(stored.select("category", *stored.drop("category").columns))
+
+
+def count_items(items: DataFrame) -> int:
+    """How many stored items there are to report. Says so in the log if there are none."""
+    if not (n_items := items.count()):
+        log.warning("No item has an accepted status, so there is no report.")
+    return n_items
+
+
+def audited_report(
+    items: DataFrame,
+    folder: str,
+    spec: ReportSpec = DEFAULT_SPEC,
+    scope: Sequence[str] = (),
+    extra: Sequence[str] = (),
+) -> DataFrame:
+    """Write the ``audit`` of stored items in a folder, and meanwhile prepare their report."""
+    in_this_session = inheritable_thread_target(items.sparkSession)
+    with ThreadPoolExecutor(1) as pool:
+        audit = pool.submit(in_this_session(write_audit), items, folder, spec, scope)
+        report = filing_report(items, spec, scope, extra)
+        audit.result()
+    return report
 
 
 def write_audited_report(
     items: DataFrame, folder: str, spec: ReportSpec = DEFAULT_SPEC, extra: Sequence[str] = ()
 ) -> DataFrame:
-    """Write ``report`` and ``audit`` in a folder, or nothing at all if there are no items.
+    """Write ``audit`` and then ``report`` in a folder, and return the report as read back."""
+    report = audited_report(items, folder, spec, extra=extra)
+    return folders.restore_accounts(folders.write_by_category(report, f"{folder}/report"))
 
-    The audit counts the summary rows that were really written against the items' distinct keys.
-    """
-    report = filing_report(items, spec, extra=extra)
-    if not has_items(items):
-        return report
-    stored = folders.write_by_category(report, f"{folder}/report")
-    _write_audit(reconcile_categories(items, spec, stored.where(is_summary())), folder)
-    return folders.restore_accounts(stored)
 
+def write_audit(
+    items: DataFrame, folder: str, spec: ReportSpec = DEFAULT_SPEC, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Write ``audit``, with five rows for each report in ``scope``. A mismatch only warns."""
+    stored = store(reconcile_categories(items, spec, scope=scope), f"{folder}/audit")
+    shown = stored.where(~F.col("balanced")).take(1) if scope else sorted(stored.collect())
+    for row in shown:
+        log.info("%s: %d of %d invoices", row.label, row.n_invoices, row.total)
+    for row in shown[:1]:
+        warn_if_unbalanced(row.total, row.classified)
+    return stored
 
-def has_items(items: DataFrame) -> bool:
-    """Whether there is anything to report. Says so in the log if there is not."""
-    if items.isEmpty():
-        log.warning("No item has an accepted status, so there is no report.")
-        return False
-    return True
 
+def write_refused(refused: DataFrame | None, folder: str) -> None:
+    """List the input that could not be used as ``refused`` in a folder, and log how much it is."""
+    if refused is not None:
+        listing = f"{folder}/refused"
+        for verdict, n in sorted(store(refused, listing).groupBy("verdict").count().collect()):
+            log.warning("Left out as %s: %d. See %s.", verdict, n, listing)
 
-def _write_audit(audit: DataFrame, folder: str) -> DataFrame:
-    stored = store(audit, f"{folder}/audit")
-    five_rows = sorted(stored.collect())
-    for row in five_rows:
-        log.info("%s: %d of %d invoices", row.label, row.n_invoices, row.total)
-    warn_if_unbalanced(five_rows[0].total, five_rows[0].classified)
-    return stored
+
+def write_as_workbooks(
+    report: DataFrame, folder: str, spec: ReportSpec, rows_per_sheet: int, n_items: int
+) -> DataFrame:
+    """Write a report that has its ``INVOICE_LINES`` as workbooks, and return their manifest."""
+    assigned = workbooks.assign_workbooks(report, rows_per_sheet=rows_per_sheet)
+    return workbooks.write_workbooks(assigned, folder, spec.layout, n_items // rows_per_sheet)

@@ -2,21 +2,18 @@
 
 ``files`` is a table of ``source_file`` and ``content``, such as ``read_files`` gives for a folder.
 Refused workbooks are listed with their reason in ``refused``, and do not stop the others.
+If no item is accepted, the edition that holds this list is not published.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingdesk.functions.common import look_up
-from filingdesk.layout import SHEET_NAMES
-from filingdesk.operators.audit import reconcile_categories, warn_if_unbalanced
 from filingdesk.operators.cleaning import clean_items
-from filingdesk.operators.report import filing_report, is_summary
-from filingdesk.plans.reports import has_items, write_audited_report
+from filingdesk.operators.report import filing_report
+from filingdesk.plans import reports
 from filingdesk.sinks.folders import report_totals
 from filingdesk.sinks.workbooks import (
     INVOICE_LINES,
@@ -28,11 +25,8 @@ from filingdesk.sinks.workbooks import (
 from filingdesk.sources.workbooks import decoded_once
 from filingdesk.spec import DEFAULT_SPEC, ReportSpec
 from filingdesk.storage.editions import Edition, Editions
-from filingdesk.storage.files import store
 from filingdesk.storage.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 
 def publish_workbook_report(
     files: DataFrame,
@@ -41,11 +35,14 @@ def publish_workbook_report(
     rows_per_sheet: int = ROWS_PER_SHEET,
 ) -> DataFrame:
     """Publish one audited report over all workbooks together, and return its rows."""
-    with Editions(files.sparkSession, output).writing() as edition:
-        items = _accepted_items(files, edition, spec)
-        report = write_audited_report(items, edition.folder, spec, extra=INVOICE_LINES)
-        if not items.isEmpty():
-            write_workbooks(assign_workbooks(report, rows_per_sheet=rows_per_sheet), edition.folder)
+    editions = Editions(files.sparkSession, output)
+    edition = editions.begin()
+    items = _accepted_items(files, edition, spec)
+    if not (n_items := reports.count_items(items)):
+        return filing_report(items, spec)
+    report = reports.write_audited_report(items, edition.folder, spec, extra=INVOICE_LINES)
+    reports.write_as_workbooks(report, edition.folder, spec, rows_per_sheet, n_items)
+    editions.publish(edition)
     return report.drop(*INVOICE_LINES)
 
 
@@ -58,19 +55,18 @@ def publish_report_per_workbook(
     input workbook and sheet.
     """
     scope = ["input_file"]
-    with Editions(files.sparkSession, output).writing() as edition:
-        items = _accepted_items(files, edition, spec).withColumn("input_file", F.col("source_file"))
-        report = materialize(filing_report(items, spec, scope, extra=INVOICE_LINES))
-        if has_items(items):
-            stem = F.concat(_as_subfolder("input_file"), F.lit("/report"))
-            write_workbooks(assign_workbooks(report, stem, SHEET_CAPACITY), edition.folder)
-            audit = reconcile_categories(items, spec, report.where(is_summary()), scope)
-            for counts in store(audit, edition.path("audit")).where(~F.col("balanced")).take(1):
-                warn_if_unbalanced(counts.total, counts.classified)
+    editions = Editions(files.sparkSession, output)
+    edition = editions.begin()
+    items = _accepted_items(files, edition, spec).withColumn("input_file", F.col("source_file"))
+    report = materialize(reports.audited_report(items, edition.folder, spec, scope, INVOICE_LINES))
+    if n_items := reports.count_items(items):
+        assigned = assign_workbooks(report, _as_subfolder("input_file"), SHEET_CAPACITY)
+        write_workbooks(assigned, edition.folder, spec.layout, n_items // ROWS_PER_SHEET)
+        editions.publish(edition)
     return report_totals(report, scope).select(
         F.col("input_file").alias("source_file"),
         "category",
-        look_up("category", SHEET_NAMES).alias("sheet_name"),
+        look_up("category", spec.layout.sheet_names).alias("sheet_name"),
         F.row_number().over(Window.partitionBy(*scope).orderBy("category")).alias("sheet_no"),
         "n_invoices",
         "n_items",
@@ -80,9 +76,7 @@ def publish_report_per_workbook(
 
 def _accepted_items(files: DataFrame, edition: Edition, spec: ReportSpec) -> DataFrame:
     with decoded_once(files, spec) as decoded:
-        listing = edition.path("refused")
-        if n_refused := store(decoded.refused, listing).count():
-            log.warning("Refused workbooks: %d. The reasons are in %s.", n_refused, listing)
+        reports.write_refused(decoded.refused, edition.folder)
         return materialize(clean_items(decoded.rows, spec))
 
 

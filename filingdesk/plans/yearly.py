@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filingdesk.operators.report import filing_report
+from filingdesk.plans.reports import audited_report, count_items, write_refused
 from filingdesk.sinks.folders import write_by_category
 from filingdesk.spec import DEFAULT_SPEC, ReportSpec
-from filingdesk.storage.editions import PART, WHOLE, Editions
+from filingdesk.storage.editions import PART, WHOLE, Edition, Editions
+from filingdesk.storage.scratch import materialize
 
 YEAR = "report_year"
 
@@ -24,28 +26,50 @@ def publish_yearly_reports(
     output: str,
     years: Collection[int | None] | None = None,
     spec: ReportSpec = DEFAULT_SPEC,
-) -> None:
-    """Build the given years, or all, in one pass. The year ``None`` is the undated items.
+    refused: DataFrame | None = None,
+) -> DataFrame:
+    """Build and audit the given years, or all, in one pass. The year ``None`` is the undated items.
 
     An invoice objected in two years is classified in each of them on that year's items. The new
-    edition replaces all categories of the years that it was asked for, and no other year.
+    edition replaces the categories and the audit of the years that it was asked for, and of no
+    other. Returns the stored rows of all years, or none if no item at all is accepted, in which
+    case nothing is published.
     """
-    dated = items.withColumn(YEAR, F.year("objection_date"))
+    spark = items.sparkSession
     chosen = None if years is None else list(years)
-    report = filing_report(dated.where(_among(chosen)), spec, scope=[YEAR])
-    editions = Editions(items.sparkSession, output, _RULES)
-    with editions.writing(years=chosen, schema=report.schema.jsonValue()) as edition:
+    dated = materialize(items.withColumn(YEAR, F.year("objection_date")).where(_among(chosen)))
+    if dated.isEmpty() and not count_items(items):
+        return filing_report(dated, spec, [YEAR])
+    with Editions(spark, output, _RULES).writing(years=chosen) as edition:
+        write_refused(refused, edition.folder)
+        report = audited_report(dated, edition.folder, spec, [YEAR])
         write_by_category(report, edition.path("report"), [YEAR])
         edition.tables["report"] = WHOLE if years is None else PART
+        edition.note["schema"] = report.schema.jsonValue()
+    return read_yearly_reports(spark, output)
 
 
 def read_yearly_reports(spark: SparkSession, output: str) -> DataFrame:
     """The stored rows of every year, each from the newest edition that built it."""
+
+    def read(edition: Edition) -> DataFrame:
+        schema = StructType.fromJson(edition.note["schema"])
+        return spark.read.schema(schema).parquet(edition.path("report")).select(*schema.names)
+
+    return _newest_of_each_year(spark, output, read)
+
+
+def read_yearly_audits(spark: SparkSession, output: str) -> DataFrame:
+    """The five audit rows that were stored with each of those years."""
+    return _newest_of_each_year(spark, output, lambda e: spark.read.parquet(e.path("audit")))
+
+
+def _newest_of_each_year(
+    spark: SparkSession, output: str, read: Callable[[Edition], DataFrame]
+) -> DataFrame:
     parts, replaced = [], []
     for edition in Editions(spark, output, _RULES).published():
-        schema = StructType.fromJson(edition.note["schema"])
-        stored = spark.read.schema(schema).parquet(edition.path("report"))
-        parts.append(stored.where(~_among(replaced)).select(*schema.names))
+        parts.append(read(edition).where(~_among(replaced)))
         if edition.note["years"] is None:
             break
         replaced += edition.note["years"]

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from filingdesk.functions.common import as_column
-from filingdesk.layout import HEADERS, REPORT_COLUMNS
+from filingdesk.layout import DEFAULT_LAYOUT, REPORT_COLUMNS, Layout
 from filingdesk.operators.export import export_texts, rename_for_export
-from filingdesk.storage.scratch import materialize
 
 # Quotes are doubled and nothing is trimmed, so that any text comes back as it was written.
 _DIALECT = {
@@ -21,31 +20,26 @@ _DIALECT = {
 }
 
 
-def write_csv(report: DataFrame, folder: str) -> DataFrame:
+def write_csv(report: DataFrame, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Write every file in position order, and check that the files read back unchanged.
 
-    Returns ``category``, ``position`` and the written texts.
+    The report must have rows. Its checksum is taken while they are written, so no copy is stored.
+    Returns the plan of ``category``, ``position`` and the written texts.
     """
-    texts = materialize(export_texts(report).select("category", "position", *REPORT_COLUMNS))
-    in_order = texts.sortWithinPartitions("category", "position").drop("position")
-    rename_for_export(in_order).write.partitionBy("category").csv(folder, emptyValue="", **_DIALECT)
-    if _differ(texts, read_csv(report.sparkSession, folder)):
+    texts = export_texts(report).select("category", "position", *REPORT_COLUMNS)
+    checksum = F.sum(F.xxhash64("category", *REPORT_COLUMNS).cast("decimal(28,0)")).alias("sum")
+    written = Observation()
+    in_order = texts.observe(written, checksum).sortWithinPartitions("category", "position")
+    shown = rename_for_export(in_order.select("category", *layout.columns), layout)
+    shown.write.partitionBy("category").csv(folder, emptyValue="", **_DIALECT)
+    if read_csv(report.sparkSession, folder, layout).agg(checksum).first().asDict() != written.get:
         raise OSError(f"the files in {folder} do not hold the report that was written")
     return texts
 
 
-def read_csv(spark: SparkSession, folder: str) -> DataFrame:
+def read_csv(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """The texts of an export, under the report's own column names."""
-    schema = ", ".join(f"`{header}` string" for header in [*HEADERS.values(), "category"])
+    titles = [*layout.headers.values(), "category"]
+    schema = StructType([StructField(title, StringType()) for title in titles])
     fields = spark.read.csv(folder, schema, multiLine=True, **_DIALECT)
-    return fields.select(
-        "category",
-        *[F.coalesce(as_column(header), F.lit("")).alias(name) for name, header in HEADERS.items()],
-    )
-
-
-def _differ(written: DataFrame, found: DataFrame) -> bool:
-    """Compare the sums of all row hashes, which needs no shuffle of the rows."""
-    row_hash = F.xxhash64("category", *REPORT_COLUMNS).cast("decimal(28,0)")
-    signed = written.select(row_hash.alias("hash")).union(found.select(-row_hash))
-    return bool(signed.agg(F.sum("hash")).first()[0])
+    return fields.toDF(*layout.columns, "category").fillna("")

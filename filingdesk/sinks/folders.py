@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingdesk.functions.common import look_up, money_sum
-from filingdesk.layout import SHEET_NAMES
+from filingdesk.layout import DEFAULT_LAYOUT, Layout
 from filingdesk.operators.export import export_values
 from filingdesk.operators.report import is_detail, is_summary
 from filingdesk.storage.files import store
@@ -25,9 +25,10 @@ def restore_accounts(stored: DataFrame) -> DataFrame:
     return stored.withColumn("account_no", account_no.otherwise(F.col("account_no")))
 
 
-def category_manifest(stored: DataFrame) -> DataFrame:
+def category_manifest(stored: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """What each category's folder holds. Its summary and detail amounts must agree."""
-    return stored.groupBy("category", look_up("category", SHEET_NAMES).alias("sheet_name")).agg(
+    sheet_name = look_up("category", layout.sheet_names).alias("sheet_name")
+    return stored.groupBy("category", sheet_name).agg(
         F.count_if(is_summary()).alias("n_summary_rows"),
         F.count_if(is_detail()).alias("n_detail_rows"),
         F.count_if(is_detail() & F.col("account_no").isNull()).alias("n_blank_accounts"),

@@ -6,6 +6,7 @@ size is bounded by the row limit of a sheet.
 
 from __future__ import annotations
 
+import posixpath
 from itertools import groupby
 
 import pyarrow as pa
@@ -14,11 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingdesk.functions.common import look_up
-from filingdesk.layout import HEADERS, REPORT_COLUMNS, SHEET_NAMES
+from filingdesk.layout import DEFAULT_LAYOUT, REPORT_COLUMNS, Layout
 from filingdesk.operators.export import export_values
-from filingdesk.operators.report import is_detail, is_summary
 from filingdesk.session import shuffle_partitions
-from filingdesk.sinks.xlsx import encode_workbook, written_numbers, written_texts
+from filingdesk.sinks.xlsx import encode_workbook, escaped, written_numbers, written_texts
 from filingdesk.sources.folders import load_files
 from filingdesk.sources.xlsx import MAX_SHEET_ROWS, Workbook
 from filingdesk.spec import TOTAL_TYPE
@@ -31,16 +31,19 @@ INVOICE_LINES = ("invoice_line", "invoice_lines")
 
 SHEET_CAPACITY = MAX_SHEET_ROWS - 1
 ROWS_PER_SHEET = 10_000
+SHEETS_PER_FOLDER = 250
+SHEETS_PER_TASK = 50
+
+MANIFEST = "workbook string, category string, sheet_name string, sheet_no int, n_rows bigint"
 
 _ROWS_PER_STEP = 4096
 _CHECKED_TEXTS = ("row_type", "entity")
 _CHECKED_NUMBERS = ("account_no", "filing_date", "amount")
-_CATEGORY_OF_SHEET = {name: category for category, name in SHEET_NAMES.items()}
 
 
 def assign_workbooks(
     report: DataFrame,
-    stem: Column | None = None,
+    subfolder: Column | None = None,
     rows_per_sheet: int = ROWS_PER_SHEET,
     capacity: int = SHEET_CAPACITY,
 ) -> DataFrame:
@@ -49,7 +52,8 @@ def assign_workbooks(
     An invoice goes whole to the workbook in which its summary falls, counting ``rows_per_sheet``
     rows of each category to a workbook. An invoice that is larger than that, or would not fit in
     the sheet's ``capacity``, gets a workbook to itself, and further ones only if it overflows that.
-    The first workbook is ``<stem>.xlsx``, and the others have a suffix.
+    The first workbook is ``report.xlsx``, and the others have a suffix. After the first
+    ``SHEETS_PER_FOLDER`` sheets of a category, each as many more go into a numbered folder.
     """
     if not 0 < rows_per_sheet <= capacity <= SHEET_CAPACITY:
         raise ValueError(f"a sheet holds 1 to {min(capacity, SHEET_CAPACITY)} rows")
@@ -63,42 +67,51 @@ def assign_workbooks(
         .when(shared_no > 1, F.concat(F.lit("-"), shared_no))
         .otherwise("")
     )
-    stem = F.lit("report") if stem is None else stem
-    return report.withColumn("workbook", F.concat(stem, suffix, F.lit(".xlsx")))
+    folder_no = F.floor((before + (part_no - 1) * capacity) / (rows_per_sheet * SHEETS_PER_FOLDER))
+    steps = [
+        F.lit(None) if subfolder is None else subfolder,
+        F.when(folder_no > 0, F.concat(F.lit("more-"), folder_no)),
+        F.concat(F.lit("report"), suffix, F.lit(".xlsx")),
+    ]
+    return report.withColumn("workbook", F.concat_ws("/", *steps))
 
 
-def write_workbooks(assigned: DataFrame, folder: str) -> DataFrame:
+def write_workbooks(
+    assigned: DataFrame, folder: str, layout: Layout = DEFAULT_LAYOUT, n_sheets: int = 0
+) -> DataFrame:
     """Write ``workbooks/`` in a folder, and return the stored ``manifest`` of their sheets.
 
     A workbook has a sheet for each category that it holds. It gets its name only once it is
-    complete, and a retried task writes the same files again.
+    complete, and a retried task writes the same files again. ``n_sheets`` is an estimate that
+    gives a large report enough tasks.
     """
     spark = assigned.sparkSession
     Location(spark, f"{folder}/_staging").make_folder(temporary=True)
     rows = (
         export_values(assigned)
-        .repartition(shuffle_partitions(spark), "workbook")
+        .repartition(max(shuffle_partitions(spark), n_sheets // SHEETS_PER_TASK), "workbook")
         .sortWithinPartitions("workbook", "category", "position")
         .select("workbook", "category", *REPORT_COLUMNS)
     )
-    schema = "workbook string, category string, sheet_name string, sheet_no int, n_rows bigint"
-    sheets = map_batches(rows, _write, schema, address=Location(spark, folder).qualified())
+    address = Location(spark, folder).qualified()
+    sheets = map_batches(rows, _write, MANIFEST, address=address, layout=layout)
     return store(sheets, f"{folder}/manifest")
 
 
-def check_workbooks(manifest: DataFrame, folder: str) -> DataFrame:
+def check_workbooks(manifest: DataFrame, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Open the written workbooks again and count, per category, what their cells hold."""
     names = manifest.where(F.col("sheet_no") == 1).select(F.col("workbook").alias("source_file"))
     schema = ", ".join(
         [f"{name} string" for name in ("sheet_name", *_CHECKED_TEXTS)]
         + [f"{name} {TOTAL_TYPE}" for name in _CHECKED_NUMBERS]
     )
-    cells = map_batches(load_files(names, f"{folder}/workbooks"), _read_back, schema)
-    category = look_up("sheet_name", _CATEGORY_OF_SHEET).alias("category")
-    detail = is_detail()
+    cells = map_batches(load_files(names, f"{folder}/workbooks"), _read_back, schema, layout=layout)
+    category = look_up("sheet_name", _categories_by_sheet(layout)).alias("category")
+    tags = (layout.headers["row_type"], layout.summary_row, layout.detail_row)
+    header, summary, detail = (F.col("row_type") == escaped(tag) for tag in tags)
     return cells.groupBy(category, "sheet_name").agg(
-        F.count_if(F.col("row_type") == HEADERS["row_type"]).alias("n_sheets"),
-        F.count_if(is_summary()).alias("n_summary_rows"),
+        F.count_if(header).alias("n_sheets"),
+        F.count_if(summary).alias("n_summary_rows"),
         F.count_if(detail).alias("n_detail_rows"),
         F.count_if(detail & F.col("account_no").isNull()).alias("n_blank_accounts"),
         F.count_if(detail & F.col("filing_date").isNotNull()).alias("n_filing_dates"),
@@ -107,18 +120,24 @@ def check_workbooks(manifest: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _write(batches: Batches, address: str) -> Batches:
+def _categories_by_sheet(layout: Layout) -> dict[str, str]:
+    return {name: category for category, name in layout.sheet_names.items()}
+
+
+def _write(batches: Batches, address: str, layout: Layout) -> Batches:
     system, root = open_folder(address)
     for workbook, runs in groupby(_runs(batches), key=lambda run: run["workbook"][0].as_py()):
         if ".." in workbook.split("/"):
             raise ValueError(f"the workbook name {workbook!r} leaves the output folder")
-        sheets = groupby(runs, key=lambda run: SHEET_NAMES[run["category"][0].as_py()])
-        content, n_rows = encode_workbook(sheets)
-        write_whole(system, f"{root}/_staging", f"{root}/workbooks/{workbook}", content)
+        sheets = groupby(runs, key=lambda run: layout.sheet_names[run["category"][0].as_py()])
+        content, n_rows = encode_workbook(sheets, layout)
+        staging = posixpath.dirname(f"{root}/_staging/{workbook}")
+        system.create_dir(staging)
+        write_whole(system, staging, f"{root}/workbooks/{workbook}", content)
         yield pa.record_batch(
             {
                 "workbook": [workbook] * len(n_rows),
-                "category": [_CATEGORY_OF_SHEET[name] for name in n_rows],
+                "category": [_categories_by_sheet(layout)[name] for name in n_rows],
                 "sheet_name": list(n_rows),
                 "sheet_no": pa.array(range(1, len(n_rows) + 1), pa.int32()),
                 "n_rows": list(n_rows.values()),
@@ -137,20 +156,20 @@ def _runs(batches: Batches) -> Batches:
             start = end
 
 
-def _read_back(batches: Batches) -> Batches:
+def _read_back(batches: Batches, layout: Layout) -> Batches:
     for batch in batches:
         for content in batch["content"]:
             book = Workbook(content.as_py())
             for sheet_name in book.sheets:
                 for markup in book.row_markup(sheet_name):
-                    yield _checked_cells(sheet_name, pa.array(markup, pa.string()))
+                    yield _checked_cells(sheet_name, pa.array(markup, pa.string()), layout)
 
 
-def _checked_cells(sheet_name: str, rows: pa.Array) -> pa.RecordBatch:
+def _checked_cells(sheet_name: str, rows: pa.Array, layout: Layout) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "sheet_name": pa.repeat(sheet_name, len(rows)),
-            **{name: written_texts(rows, name) for name in _CHECKED_TEXTS},
-            **{name: written_numbers(rows, name) for name in _CHECKED_NUMBERS},
+            **{name: written_texts(rows, name, layout) for name in _CHECKED_TEXTS},
+            **{name: written_numbers(rows, name, layout) for name in _CHECKED_NUMBERS},
         }
     )

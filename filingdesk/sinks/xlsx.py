@@ -13,11 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from filingdesk.layout import CURRENCY_FORMAT, DATE_FORMAT, HEADERS, IDENTIFIER_FORMAT
+from filingdesk.layout import CURRENCY_FORMAT, DATE_FORMAT, IDENTIFIER_FORMAT, Layout
 
 MAX_CELL_CHARACTERS = 32_767
 
-_COLUMN_LETTERS = dict(zip(HEADERS, ascii_uppercase))
 _DAYS_TO_1970 = 25_569
 _COLUMN_WIDTH = 15
 
@@ -48,49 +47,61 @@ _NUMBER_STYLES = {
 
 
 def encode_workbook(
-    sheets: Iterable[tuple[str, Iterable[pa.RecordBatch]]],
+    sheets: Iterable[tuple[str, Iterable[pa.RecordBatch]]], layout: Layout
 ) -> tuple[bytes, dict[str, int]]:
     """The file for named sheets of report rows, and how many rows each sheet got."""
     file, n_rows = io.BytesIO(), {}
     with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for number, (name, batches) in enumerate(sheets, 1):
-            n_rows[name] = _write_sheet(archive, f"xl/worksheets/sheet{number}.xml", batches)
+            n_rows[name] = _write_sheet(archive, f"xl/worksheets/sheet{number}.xml", batches, layout)
         for part, xml in _package_parts(list(n_rows)).items():
             with archive.open(part, "w") as stream:
                 stream.write((_DECLARATION + xml).encode())
     return file.getvalue(), n_rows
 
 
-def written_texts(rows: pa.Array, name: str) -> pa.Array:
-    """A report column's text cells, still escaped, in the markup of rows that were encoded here."""
-    return _written_values(rows, name, "<is><t[^>]*>")
+def written_texts(rows: pa.Array, name: str, layout: Layout) -> pa.Array:
+    """A report column's text cells, still ``escaped``, in the markup of rows encoded here."""
+    return _written_values(rows, _column_letters(layout)[name], "<is><t[^>]*>")
 
 
-def written_numbers(rows: pa.Array, name: str) -> pa.Array:
+def written_numbers(rows: pa.Array, name: str, layout: Layout) -> pa.Array:
     """A report column's number and date cells, in the markup of rows that were encoded here."""
-    return _written_values(rows, name, "<v>").cast(pa.decimal128(38, 6))
+    return _written_values(rows, _column_letters(layout)[name], "<v>").cast(pa.decimal128(38, 6))
 
 
-def _written_values(rows: pa.Array, name: str, opening: str) -> pa.Array:
-    cell = f'<c r="{_COLUMN_LETTERS[name]}[^>]*>{opening}(?P<value>[^<]*)'
+def escaped(text: str) -> str:
+    """A text as it stands in the markup of a cell."""
+    writable = _UNWRITABLE.sub(lambda found: f"_x{ord(found[0]):04X}_", text)
+    return escape(writable).replace("\r", "&#13;")
+
+
+def _column_letters(layout: Layout) -> dict[str, str]:
+    return dict(zip(layout.columns, ascii_uppercase))
+
+
+def _written_values(rows: pa.Array, letter: str, opening: str) -> pa.Array:
+    cell = f'<c r="{letter}[^>]*>{opening}(?P<value>[^<]*)'
     return pc.struct_field(pc.extract_regex(rows, cell), "value")
 
 
-def _write_sheet(archive: zipfile.ZipFile, part: str, batches: Iterable[pa.RecordBatch]) -> int:
+def _write_sheet(
+    archive: zipfile.ZipFile, part: str, batches: Iterable[pa.RecordBatch], layout: Layout
+) -> int:
     # The archive must know beforehand whether the sheet needs 64-bit sizes, which not every
     # spreadsheet program accepts. So the rows wait, compressed, until their size is known.
     waiting, n_rows = [], 0
     for batch in batches:
-        xml = _rows_xml(batch, first_row=n_rows + 2)
+        xml = _rows_xml(batch, layout, first_row=n_rows + 2)
         waiting.append((pa.compress(xml, asbytes=True), len(xml)))
         n_rows += len(batch)
     titles = "".join(
-        f'<c r="{letter}1" s="{_HEADER}"{_text_xml(HEADERS[name])}'
-        for name, letter in _COLUMN_LETTERS.items()
+        f'<c r="{letter}1" s="{_HEADER}"{_text_xml(layout.headers[name])}'
+        for name, letter in _column_letters(layout).items()
     )
     opening = (
         f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><cols>'
-        f'<col min="1" max="{len(HEADERS)}" width="{_COLUMN_WIDTH}" customWidth="1"/>'
+        f'<col min="1" max="{len(layout.columns)}" width="{_COLUMN_WIDTH}" customWidth="1"/>'
         f'</cols><sheetData><row r="1">{titles}</row>'
     )
     is_huge = sum(size for _, size in waiting) > 0.9 * zipfile.ZIP64_LIMIT
@@ -102,12 +113,12 @@ def _write_sheet(archive: zipfile.ZipFile, part: str, batches: Iterable[pa.Recor
     return n_rows
 
 
-def _rows_xml(batch: pa.RecordBatch, first_row: int) -> pa.Buffer:
+def _rows_xml(batch: pa.RecordBatch, layout: Layout, first_row: int) -> pa.Buffer:
     """The rows' markup, built a column at a time. A null value gets no cell."""
     row = pa.array(np.arange(first_row, first_row + len(batch))).cast(pa.string())
     cells = [
         pc.binary_join_element_wise(f'<c r="{letter}', row, *_cell_parts(name, batch[name]), "")
-        for name, letter in _COLUMN_LETTERS.items()
+        for name, letter in _column_letters(layout).items()
     ]
     rows = pc.binary_join_element_wise(
         '<row r="', row, '">', *cells, "</row>", "", null_handling="skip"
@@ -129,10 +140,8 @@ def _cell_parts(name: str, values: pa.Array) -> list[pa.Array | str]:
 
 def _text_xml(text: str) -> str:
     text = text[:MAX_CELL_CHARACTERS]
-    writable = _UNWRITABLE.sub(lambda found: f"_x{ord(found[0]):04X}_", text)
-    markup = escape(writable).replace("\r", "&#13;")
     spacing = "" if text == text.strip() else ' xml:space="preserve"'
-    return f' t="inlineStr"><is><t{spacing}>{markup}</t></is></c>'
+    return f' t="inlineStr"><is><t{spacing}>{escaped(text)}</t></is></c>'
 
 
 def _package_parts(sheet_names: list[str]) -> dict[str, str]:

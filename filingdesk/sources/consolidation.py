@@ -15,9 +15,6 @@ from filingdesk.spec import DEFAULT_SPEC, ITEM_ID, ReportSpec, require_columns
 from filingdesk.storage.files import store
 from filingdesk.storage.scratch import materialize
 
-# Consolidated items are told apart and ordered by their origin first.
-CONSOLIDATED_SPEC = ReportSpec(order=("origin", *ITEM_ID))
-
 
 @dataclass(frozen=True)
 class TableSource:

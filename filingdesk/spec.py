@@ -9,6 +9,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from filingdesk.layout import Layout
+
 # The ten roles of an item, and the column that holds each one in the billing system's export.
 EXPORT_COLUMNS = {
     "objection_date": "gl_fecha",
@@ -77,6 +79,7 @@ class ReportSpec:
         carry: Further input columns that cleaning passes through.
         sheet: The sheet to read from each workbook.
         blank_date: Text that marks a date as empty.
+        layout: The words and the column order that readers see.
     """
 
     columns: Mapping[str, str] = field(default_factory=EXPORT_COLUMNS.copy)
@@ -86,6 +89,7 @@ class ReportSpec:
     carry: tuple[str, ...] = ()
     sheet: str = EXPORT_SHEET
     blank_date: str = BLANK_DATE
+    layout: Layout = field(default_factory=Layout)
 
     def __post_init__(self) -> None:
         if mismatched := sorted(set(self.columns) ^ set(EXPORT_COLUMNS)):
@@ -108,7 +112,9 @@ class ReportSpec:
             "columns": dict(self.columns),
             "statuses": sorted(self.statuses),
             "key": list(self.key),
+            "order": list(self.order),
             "sheet": self.sheet,
+            "blank_date": self.blank_date,
         }
 
 

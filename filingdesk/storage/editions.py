@@ -5,10 +5,14 @@ take the newest published edition. So a rerun replaces everything that they saw
 run is never taken for complete, and nothing is overwritten while someone reads it. A table that
 grows from run to run has a part in several editions. No edition is ever removed here, but
 ``Editions.superseded`` names those that their owner may remove. An output has one writer at a time.
+
+The text file ``CURRENT`` in the output folder names the last published edition, for readers who
+know only that one path.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -20,10 +24,13 @@ from pyspark.sql.types import StructType
 
 from filingdesk.storage.files import Location, read_parquet, store
 from filingdesk.storage.scratch import scratch_folder
+from filingdesk.storage.task_files import open_folder
 
 # What an edition holds of a table that spans editions: the whole of it, or an addition to it.
 WHOLE, PART = "whole", "part"
 
+POINTER = "CURRENT"
+
 _FOLDER = re.compile(r"edition-(\d+)")
 _MARKER = "_PUBLISHED"
 
@@ -90,6 +97,9 @@ class Editions:
             if not needed or edition.tables.keys() - complete:
                 needed.append(edition.folder)
             complete.update(name for name, held in edition.tables.items() if held == WHOLE)
+        # A run may have stopped between marking its edition and moving the pointer to it.
+        if (pointer := Location(self.spark, f"{self.root}/{POINTER}")).exists():
+            needed.append(f"{self.root}/{pointer.read_text().strip()}")
         folders = [self._folder(number) for number in sorted(self._numbers())]
         before_current = folders[: folders.index(needed[0])] if needed else []
         return [folder for folder in before_current if folder not in needed]
@@ -104,6 +114,8 @@ class Editions:
     def publish(self, edition: Edition) -> None:
         """Make everything in the edition visible at once."""
         Location(self.spark, edition.path(_MARKER)).write_json(edition.note)
+        name = edition.folder.rpartition("/")[2]
+        Location(self.spark, f"{self.root}/{POINTER}").replace_text(f"{name}\n")
 
     @contextmanager
     def writing(self, **note: Any) -> Iterator[Edition]:
@@ -125,6 +137,16 @@ class Editions:
         return f"{self.root}/edition-{number:06d}"
 
 
+def current_folder(output: str) -> str:
+    """The edition that an output's pointer names. It needs no session; a plain path is local."""
+    output = str(output).rstrip("/")
+    system, root = open_folder(output if ":/" in output else f"file:{os.path.abspath(output)}")
+    if not system.get_file_info(f"{root}/{POINTER}").is_file:
+        raise FileNotFoundError(f"nothing is published in {output}")
+    with system.open_input_stream(f"{root}/{POINTER}") as pointer:
+        return f"{output}/{pointer.read().decode().strip()}"
+
+
 def new_edition(spark: SparkSession, output: str | None) -> AbstractContextManager[Edition]:
     """Write the next edition of ``output``, or of a scratch folder if there is no output."""
     return Editions(spark, output or scratch_folder(spark)).writing()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -41,23 +42,45 @@ class Location:
         if temporary:
             self._system.deleteOnExit(self._path)
 
-    def read_json(self) -> Any:
+    def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
+    def read_json(self) -> Any:
+        return json.loads(self.read_text())
+
     def write_json(self, value: Any) -> None:
         """Create a file that appears whole or not at all."""
-        unfinished = self._path.suffix(".unfinished")
-        stream = self._system.create(unfinished, False)
+        unfinished = self._write_beside(self._system, json.dumps(value))
+        if not self._system.rename(unfinished, self._path):
+            raise OSError(f"could not create {self.qualified()}")
+
+    def replace_text(self, text: str) -> None:
+        """Give a small file new content, so that a reader gets either the old or the new, whole."""
+        hadoop, settings = self._spark._jvm.org.apache.hadoop.fs, self._system.getConf()
+        if self._system.getUri().getScheme() == "file":
+            # Only without a checksum file beside it is a local file replaced in one step.
+            plain = hadoop.FileSystem.getLocal(settings).getRawFileSystem()
+            if not plain.rename(self._write_beside(plain, text), self._path):
+                raise OSError(f"could not replace {self.qualified()}")
+        else:
+            option = getattr(hadoop, "Options$Rename")
+            overwrite = self._spark.sparkContext._gateway.new_array(option, 1)
+            overwrite[0] = option.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._system.getUri(), settings)
+            context.rename(self._write_beside(self._system, text), self._path, overwrite)
+
+    def _write_beside(self, system: Any, text: str) -> Any:
+        unfinished = self._path.suffix(f".unfinished-{uuid4().hex}")
+        stream = system.create(unfinished, False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(unfinished, self._path):
-            raise OSError(f"could not create {self.qualified()}")
+        return unfinished
 
 
 def store(table: DataFrame, path: str, *partition_by: str) -> DataFrame:

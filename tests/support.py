@@ -115,7 +115,7 @@ def assert_same_rows(found, expected):
 def assert_matches_sql(table, sql, data_dir):
     """Compare names, types and rows with DuckDB's result over the same tables."""
     with duckdb.connect() as connection:
-        for path in Path(data_dir).glob("objection*.parquet"):
+        for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
         expected = connection.sql(sql).to_arrow_table()
     found = table if isinstance(table, pa.Table) else table.toArrow()

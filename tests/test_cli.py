@@ -45,19 +45,44 @@ def test_every_format_is_audited_and_a_rerun_supersedes_it(run, caplog):
     assert "T1 (Radicadas): 2 of 3 invoices" in caplog.text
     assert run("superseded --output @/out") == ""
 
-    empty = run("report --input @/objections.parquet --output @/out --format xlsx --statuses CO")
-    assert not any(path.is_dir() for path in Path(empty).iterdir())
+    assert run("report --input @/objections.parquet --output @/out --statuses CO") == ""
+    assert run("superseded --output @/out") == "" and run("current --output @/out") == first
+    assert run("report --input @/objections.parquet --output @/out") == run("current --output @/out")
     assert run("superseded --output @/out") == first
 
 
+def test_another_teams_order_marker_and_words(spark, run):
+    words = "--first-columns row_type status --header row_type A.`b` --header status Serie"
+    words += " --header series S --sheet-name T2 Open --label T2 Waiting --row-tags <All> One&"
+    reading = "--order estatus1 source_row --key series --blank-date 10:00 --statuses C1"
+    edition = run(f"report --input @/objections.parquet --output @/o --format csv xlsx {reading} {words}")
+    ((name, rows),) = read_sheets(f"{edition}/workbooks/report.xlsx").items()
+    texts = [[cell and cell[0] for cell in row[:3]] for row in rows]
+    assert name == "Open"
+    assert texts == [["A.`b`", "Serie", "S"], ["<All>", None, "FE"], ["One&", "C1", "FE"]]
+    assert next(Path(edition).rglob("*.csv")).read_text().startswith("A.`b`,Serie,S,")
+    for form in ("csv", "workbooks"):
+        shown = run(f"verify {form} --output @/o {words}").replace(" ", "")
+        assert "|T2|Waiting|1|1|1|true|1|" in shown
+
+
+def test_order_columns_decide_the_order_of_details(spark, run, tmp_path):
+    table = pq.read_table(tmp_path / "objections.parquet").drop_columns(["source_file", "source_row"])
+    pq.write_table(table.append_column("line", [[3, 2, 1]]), tmp_path / "other.parquet")
+    edition = run("report --input @/other.parquet --output @/out --order line --key series")
+    rows = values(spark.read.parquet(f"{edition}/report"), "position", "invoice_no", "patient_no")
+    assert rows[1:] == [(2, 2, 10), (3, 1, 11), (4, 1, 10)]
+
+
 def test_one_workbook_in_and_one_out(run):
     edition = run("workbooks --input @/books/a.xlsx --output @/out")
     assert list(read_sheets(f"{edition}/workbooks/report.xlsx")) == ["Radicadas", "Sin CC y Sin FR"]
 
 
-def test_text_files_in_and_out(run, caplog):
+def test_text_files_in_and_out(spark, run, caplog):
     edition = run("report --kind csv --input @/texts --format csv --output @/out")
     assert "Left out as malformed: 1" in caplog.text
+    assert values(spark.read.parquet(f"{edition}/refused"), "line") == [("cut;short",)]
     assert {path.parent.name for path in Path(edition).rglob("*.csv")} == {"category=T3"}
 
 
@@ -72,6 +97,12 @@ def test_several_sources(spark, run):
     counts = spark.read.parquet(f"{edition}/counts")
     assert values(counts, "origin", "n_kept") == [("main", 3), ("site", 3)]
 
+    edition = run(f"consolidate {sources} --output @/out --statuses AI --key series --sheet Otra")
+    assert values(spark.read.parquet(f"{edition}/report"), "category", "origin") == [
+        ("T5", None),
+        *[("T5", "main")] * 2,
+    ]
+
 
 def test_scheduled_jobs(spark, run, tmp_path):
     assert "Landed" in run("land --input @/books --output @/landing")
@@ -113,6 +144,11 @@ def test_every_default_can_be_given_as_text():
         ("report --input @/objections.parquet --key folio", "folio"),
         ("report --input @/objections.parquet --column amount valor", "valor"),
         ("report --input @/objections.parquet --kind legacy --column amount monto", "monto"),
+        ("report --input @/objections.parquet --order line", "line"),
+        ("report --input @/objections.parquet --header total Total", "total"),
+        ("report --input @/objections.parquet --first-columns total", "total"),
+        ("report --input @/objections.parquet --sheet-name T1 a/b", "a/b"),
+        ("report --input @/objections.parquet --row-tags Row row", "must differ"),
         ("report --input @/nowhere", "nowhere"),
         ("workbooks --input @/nowhere", "nowhere"),
         ("stream categories --input @/log", "--export"),

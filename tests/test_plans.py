@@ -6,8 +6,9 @@ import pytest
 
 from filingdesk import clean_items, filing_report, invoice_summary
 from filingdesk.catalog import QUERIES
+from filingdesk.operators import joins
 from filingdesk.sources.tables import read_table
-from tests.support import physical_plan
+from tests.support import USUAL_LIMITS, physical_plan
 
 NEVER = "Python|MapInArrow|CartesianProduct|BroadcastNestedLoopJoin"
 
@@ -34,7 +35,12 @@ def test_summary_is_aggregated_before_its_one_shuffle(items):
     assert "partial_" in plan.partition("Exchange")[2]
 
 
-def test_report_shuffles_its_items_once_and_never_into_one_task(items):
+def test_report_does_not_broadcast_an_outline_that_is_too_large(items):
+    assert "Broadcast" not in physical_plan(filing_report(items))
+
+
+def test_report_shuffles_its_items_once_and_never_into_one_task(items, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", USUAL_LIMITS[joins, "MAX_BROADCAST_BYTES"])
     plan = physical_plan(filing_report(items))
     assert len(re.findall(r"FileScan parquet \[[^\]]*estatus1", plan)) == 1
     assert shuffles(plan).count("shufflepartitionidpassthrough") == 1

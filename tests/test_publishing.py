@@ -1,5 +1,5 @@
 import csv
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 from pathlib import Path
 
@@ -8,6 +8,7 @@ import pytest
 from filingdesk import clean_items, filing_report
 from filingdesk.layout import DETAIL_ROW, HEADERS, SHEET_NAMES, SUMMARY_ROW
 from filingdesk.plans import reports, workbook_reports, yearly
+from filingdesk.plans.verification import verify_published
 from filingdesk.sinks import workbooks
 from filingdesk.sinks.folders import report_totals
 from filingdesk.storage.editions import Editions
@@ -47,7 +48,49 @@ def test_no_accepted_item_gives_a_message_and_no_report(spark, tmp_path, caplog)
     report = reports.publish_report(cleaned(spark, item(1, estatus1="XX")), tmp_path)
     assert report.collect() == [] and len(report.columns) == 19
     assert "no report" in caplog.text
-    assert subfolders(current(spark, tmp_path)) == []
+    assert list(tmp_path.iterdir()) == []
+
+
+@pytest.mark.parametrize(
+    "publish",
+    [
+        reports.publish_report,
+        reports.publish_category_folders,
+        reports.publish_csv,
+        reports.publish_workbooks,
+        yearly.publish_yearly_reports,
+    ],
+)
+def test_every_report_is_audited_and_outlives_an_empty_run(spark, tmp_path, publish):
+    columns = publish(cleaned(spark, item(1, 1), item(2, 2, 3)), tmp_path).dtypes
+    nothing = publish(cleaned(spark, item(1, estatus1="XX")), tmp_path)
+    assert nothing.collect() == [] and nothing.dtypes == columns
+    assert (tmp_path / "CURRENT").read_text() == "edition-000001\n"
+    assert Editions(spark, tmp_path).superseded() == []
+    audit = spark.read.parquet(f"{tmp_path}/edition-000001/audit")
+    assert values(audit, "category", "n_invoices", "total")[::2] == [
+        ("T1", 1, 2),
+        ("T3", 1, 2),
+        ("T5", 0, 2),
+    ]
+
+
+@pytest.mark.parametrize(
+    "publish",
+    [workbook_reports.publish_workbook_report, workbook_reports.publish_report_per_workbook],
+)
+def test_workbooks_without_items_are_listed_but_publish_nothing(spark, tmp_path, publish):
+    assert publish(files_frame(spark, {"a.xlsx": b""}), tmp_path).collect() == []
+    assert Editions(spark, tmp_path).current() is None
+    assert spark.read.parquet(f"{tmp_path}/edition-000001/refused").count() == 1
+
+
+def test_verification_notices_a_file_that_has_lost_rows(spark, tmp_path):
+    reports.publish_csv(cleaned(spark, item(1, 1), item(2, 2, 3)), tmp_path)
+    for path in current(spark, tmp_path).glob("csv/category=T3/*.csv"):
+        path.write_text("")
+    checked = verify_published(spark, tmp_path, "csv").where("n_invoices > 0")
+    assert values(checked, "category", "n_invoices", "n_published") == [("T1", 1, 1), ("T3", 1, 0)]
 
 
 def test_failed_write_fails_the_run_and_keeps_the_earlier_report(spark, tmp_path, monkeypatch):
@@ -58,7 +101,7 @@ def test_failed_write_fails_the_run_and_keeps_the_earlier_report(spark, tmp_path
     def fail(*_):
         raise OSError("disk full")
 
-    monkeypatch.setattr(workbook_reports, "write_workbooks", fail)
+    monkeypatch.setattr(workbooks, "write_workbooks", fail)
     with pytest.raises(OSError, match="disk full"):
         workbook_reports.publish_workbook_report(files, tmp_path)
     assert current(spark, tmp_path) == earlier
@@ -70,6 +113,8 @@ def test_redoing_a_year_replaces_only_that_year(spark, tmp_path):
 
     def stored():
         totals = report_totals(yearly.read_yearly_reports(spark, tmp_path), [yearly.YEAR])
+        audits = yearly.read_yearly_audits(spark, tmp_path).where("n_invoices > 0")
+        assert values(audits, yearly.YEAR, "category") == values(totals, yearly.YEAR, "category")
         return values(totals, yearly.YEAR, "category")
 
     first = cleaned(spark, dated(1, 2022, 1), dated(2, 2023, 2), dated(3, None, 3))
@@ -154,6 +199,20 @@ def test_invoice_is_split_only_if_it_overflows_a_sheet(spark, tmp_path, rows_per
     assert list((tmp_path / "_staging").iterdir()) == []
 
 
+def test_many_workbooks_are_spread_over_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbooks, "SHEETS_PER_FOLDER", 3)
+    monkeypatch.setattr(workbooks, "SHEETS_PER_TASK", 1)
+    items = cleaned(spark, *[item(n, n) for n in range(40)])
+    found = reports.publish_workbooks(items, tmp_path, rows_per_sheet=4, read_back=True)
+    assert values(found, "n_sheets", "n_summary_rows", "n_detail_rows") == [(20, 40, 40)]
+
+    folder = current(spark, tmp_path)
+    written = [path.relative_to(folder / "workbooks") for path in folder.rglob("*.xlsx")]
+    assert max(Counter(path.parent for path in written).values()) == 3
+    listed = values(spark.read.parquet(f"{folder}/manifest"), "workbook")
+    assert listed == sorted((str(path),) for path in written)
+
+
 def test_workbooks_are_reported_together(spark, tmp_path, caplog):
     rows = {"a.xlsx": [item(2, 1, 1), item(3, 2, 2)], "b.xlsx": [item(2, 1, 3)]}
     contents = {name: export_workbook(items) for name, items in rows.items()} | {"bad.xlsx": b""}
@@ -165,7 +224,7 @@ def test_workbooks_are_reported_together(spark, tmp_path, caplog):
     sheets = read_sheets(folder / "workbooks/report.xlsx")
     assert list(sheets) == ["Con CC y Sin FR", "Inconsistencias"]
     assert values(spark.read.parquet(f"{folder}/refused"), "source_file") == [("bad.xlsx",)]
-    assert "Refused workbooks: 1" in caplog.text
+    assert "Left out as unreadable: 1" in caplog.text
     assert all(row["balanced"] for row in records(spark.read.parquet(f"{folder}/audit")))
 
 

@@ -1,15 +1,16 @@
 """Every query that SQL can state gives the same table as its statement does in DuckDB."""
 
+import inspect
 from pathlib import Path
 
 import pytest
 
-import filingdesk
 from filingdesk.catalog import QUERIES
 from filingdesk.sqltext import statement
 from tests.support import USUAL_LIMITS, assert_matches_sql, run_selected
 
-FILES = {path.stem: path for path in Path(filingdesk.__file__).parent.glob("*/sql/*.sql")}
+PACKAGES = {Path(inspect.getfile(query)).parent for query in QUERIES.values()}
+FILES = {path.stem: path for package in PACKAGES for path in package.glob("sql/*.sql")}
 STATEMENTS = {name: name for name in QUERIES if name in FILES} | {
     "write_by_category": "category_manifest",
     "export_report_csv": "report_texts",

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from filingdesk.storage import upserts
-from filingdesk.storage.editions import PART, WHOLE, Editions
+from filingdesk.storage.editions import PART, WHOLE, Editions, current_folder
 from filingdesk.storage.files import Location
 from filingdesk.storage.scratch import materialize, shared_folder
 from filingdesk.storage.upserts import REMOVED, UpsertTable
@@ -54,6 +54,25 @@ def test_superseded_editions_are_those_that_no_table_reads(spark, tmp_path):
     assert publish(b=WHOLE) == [1, 2, 3, 5]
 
 
+def test_the_edition_that_the_pointer_names_is_never_superseded(spark, tmp_path, monkeypatch):
+    editions = Editions(spark, tmp_path)
+    editions.publish(editions.begin())
+    with monkeypatch.context() as patch:
+        patch.setattr(Location, "replace_text", lambda *_: None)
+        editions.publish(editions.begin())
+    assert current_folder(tmp_path).endswith("000001") and editions.superseded() == []
+    editions.publish(editions.begin())
+    assert current_folder(tmp_path).endswith("000003") and len(editions.superseded()) == 2
+
+
+def test_the_pointer_is_replaced_on_other_file_systems_too(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./out", f"file://{tmp_path}")
+    pointer = Location(spark, "viewfs://test/out/CURRENT")
+    for text in ("first", "second"):
+        pointer.replace_text(text)
+        assert pointer.read_text() == text
+
+
 def test_publishing_leaves_other_files_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     for _ in range(2):

@@ -3,11 +3,23 @@ import zipfile
 import pytest
 
 from filingdesk import ReportSpec
+from filingdesk.plans.workbook_reports import publish_workbook_report
 from filingdesk.quality.repeats import resent_workbooks
+from filingdesk.sources.csv_exports import read_lines
 from filingdesk.sources.folders import read_files
 from filingdesk.sources.landing import WorkbookLanding
 from filingdesk.sources.workbooks import decode_workbooks, land_workbooks
-from tests.spreadsheets import Markup, export_workbook, files_frame, put_files, sheet_xml, workbook
+from filingdesk.sources.xlsx import Workbook
+from filingdesk.storage.editions import current_folder
+from tests.spreadsheets import (
+    AWKWARD_NAMES,
+    Markup,
+    export_workbook,
+    files_frame,
+    put_files,
+    sheet_xml,
+    workbook,
+)
 from tests.support import TEN, assert_same_rows, item, records, values
 
 GOOD = export_workbook([item(0, 1), item(0, 2, estatus1="XX")])
@@ -26,7 +38,7 @@ def test_verdicts(spark):
     titles = [name for name in TEN if name not in ("fc_docn", "gl_fecha")]
     titles += ["FC_DOCN", "gl_fecha "]
     rows = sheet_xml([TEN, ["AI"] * 10])
-    # The first six files are corrupted on purpose.
+    # The first five files are corrupted on purpose.
     files = {
         "no bytes": b"",
         "cut short": GOOD[:-30],
@@ -44,7 +56,8 @@ def test_verdicts(spark):
     }
     decoded = decode_workbooks(files_frame(spark, files))
     assert {name: tuple(rest) for name, *rest in values(decoded.files)} == {
-        **dict.fromkeys(list(files)[:6], ("unreadable", None, None, None)),
+        **dict.fromkeys(list(files)[:5], ("unreadable", None, None, None)),
+        "unknown string": ("no_items", None, 0, 0),
         "other sheet": ("no_sheet", None, None, None),
         "renamed columns": ("missing_columns", "gl_fecha,fc_docn", None, None),
         "header in row 2": ("missing_columns", ",".join(TEN), None, None),
@@ -57,6 +70,21 @@ def test_verdicts(spark):
     assert with_rows == {"all rejected", "second sheet", "good"}
 
 
+def test_no_value_of_a_cell_refuses_its_workbook(spark):
+    odd = [Markup(f't="{kind}"><v>10:30:00</v>') for kind in "dns"]
+    rows = [[cell, *[{"estatus1": "AI", "fecha_rep": cell}.get(t) for t in TEN]] for cell in odd]
+    content = workbook({"Hoja1": sheet_xml([[odd[0], *TEN], *rows])})
+    decoded = decode_workbooks(files_frame(spark, {"a.xlsx": content}))
+    assert values(decoded.files, "verdict", "n_accepted") == [("ok", 3)]
+    assert values(decoded.rows, "fecha_rep") == [("10:30:00",)] * 3
+
+
+def test_a_fault_of_the_decoder_is_not_taken_for_a_damaged_file(monkeypatch):
+    monkeypatch.setattr(Workbook, "_text", lambda *_: {}["a bug"])
+    with pytest.raises(KeyError, match="a bug"):
+        Workbook(workbook({"Hoja1": ""}, shared=["<t>a</t>", "<t>b</t>"]))
+
+
 def test_text_cells(spark):
     shared = ["<t>uno</t>", "<r><t>do</t></r><r><t>s </t></r><rPh><t>x</t></rPh>", "<t/>"]
     cells = {
@@ -114,15 +142,37 @@ def test_large_sheet_is_read_whole(spark):
 
 def test_folder_is_read_with_exact_names_and_empty_files(spark, tmp_path):
     files = {f"sede {n}/año/envío #{n} 100%+[x].xlsx": GOOD for n in range(20)}
-    files |= {"_primero.xlsx": GOOD, "vacío.xlsx": b""}
-    folder = put_files(tmp_path / "in put", files | {"~$abierto.xlsx": b"x", ".oculto": b"x"})
+    unreadable = {".oculto": b"x", "vacío.xlsx": b"", "~$abierto.xlsx": b"x"}
+    files |= {"_primero.xlsx": GOOD, **unreadable}
+    folder = put_files(tmp_path / "in put", files)
     assert dict(values(read_files(spark, folder))) == files
     assert values(read_files(spark, f"{folder}/_primero.xlsx")) == [("_primero.xlsx", GOOD)]
 
     landed = land_workbooks(read_files(spark, folder), str(tmp_path / "out"))
     assert landed.rows.count() == 42
     refused = spark.read.parquet(str(tmp_path / "out/refused"))
-    assert values(refused, "source_file", "verdict") == [("vacío.xlsx", "unreadable")]
+    assert values(refused, "source_file", "verdict") == [(name, "unreadable") for name in unreadable]
+
+
+def test_no_job_passes_over_a_file_for_its_name(spark, tmp_path):
+    folder = put_files(tmp_path / "in", dict.fromkeys(AWKWARD_NAMES, GOOD) | {"~$ok.xlsx": b"x"})
+    landed = land_workbooks(read_files(spark, folder), str(tmp_path / "landed"))
+    landing = WorkbookLanding(spark, tmp_path / "landing")
+    landing.run(folder)
+    for rows in (landed.rows, landing.rows()):
+        assert {name for (name,) in values(rows, "source_file")} == set(AWKWARD_NAMES)
+    report = publish_workbook_report(read_files(spark, folder), tmp_path / "report")
+    assert values(report.where("n_items > 0"), "n_items") == [(7,)]
+    refused = spark.read.parquet(f"{current_folder(tmp_path / 'report')}/refused")
+    assert values(refused, "source_file", "verdict") == [("~$ok.xlsx", "unreadable")]
+
+
+def test_text_files_are_read_alike_whatever_their_name(spark, tmp_path):
+    names = [name.replace("xlsx", "csv") for name in AWKWARD_NAMES]
+    folder = put_files(tmp_path, dict.fromkeys(names, "\ufeffa\r\n\nñ\rb".encode()) | {"0.csv": b""})
+    lines = list(enumerate(["a", "", "ñ", "b"], 1))
+    assert values(read_lines(spark, folder)) == [(n, *line) for n in sorted(names) for line in lines]
+    assert values(read_lines(spark, f"{folder}/_enero.csv"), "source_row", "line") == lines
 
 
 def test_missing_folder_fails_at_once(spark, tmp_path):
