@@ -1,4 +1,4 @@
 """Prepare a corpus for training language models: from crawled pages to shards of token ids.
 
-Every operator takes and returns DataFrames. The rest of the library does not depend on this package.
+Every operator takes and returns DataFrames. The rest of the library does not depend on them.
 """

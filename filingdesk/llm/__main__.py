@@ -18,7 +18,7 @@ QUERIES = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Write ``result``, and any ``files`` of the query, as the next edition of the output folder."""
+    """Write ``result``, and any ``files`` of the query, as the output's next edition."""
     parser = ArgumentParser(prog="python -m filingdesk.llm", description=__doc__)
     parser.add_argument("--master", help="Spark master, if spark-submit does not name one")
     commands = parser.add_subparsers(dest="name", required=True)

@@ -102,7 +102,7 @@ _NOTICES = (
         for suffix, number in (("-4.0", " 4"), ("-3.0", " 3"), ("", ""))
     ),
     ("CC0-1.0", "public_domain", "cc0|creative commons zero"),
-    ("Public-Domain", "public_domain", "(?:released into|dedicated to|placed in) the public domain"),
+    ("Public-Domain", "public_domain", r"(?:released|dedicated|placed) \w+ the public domain"),
 )
 
 # Identifier and pattern of each known sentence. The long ones are the licences' own words.

@@ -78,7 +78,7 @@ def scan_licenses(
 
     def conclude(identifiers: Column) -> Column:
         def classify(names: Column) -> Column:
-            strictest = F.array_max(F.transform(names, lambda name: look_up(name, terms.strictness)))
+            strictest = F.array_max(F.transform(names, lambda one: look_up(one, terms.strictness)))
             return F.struct(
                 identifiers.alias("sentence_ids"),
                 names.alias("licenses"),
@@ -113,8 +113,10 @@ def _identifiers(sentence: Column, terms: LicenseTerms) -> Column:
     ]
 
     def first_at_each_word(ordered: Column) -> Column:
-        firsts = F.filter(ordered, lambda hit, n: ~hit["at"].eqNullSafe(F.get(ordered, n - 1)["at"]))
-        return firsts["name"]
+        def is_first(hit: Column, place: Column) -> Column:
+            return ~hit["at"].eqNullSafe(F.get(ordered, place - 1)["at"])
+
+        return F.filter(ordered, is_first)["name"]
 
     found = F.sort_array(F.filter(F.array(*hits), lambda hit: hit["at"] > 0))
     return F.when(sentence.rlike(DENIAL), F.array()).otherwise(let(found, first_at_each_word))

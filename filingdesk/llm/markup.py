@@ -190,4 +190,5 @@ def _read_attributes(element: Element, attributes: str, in_content: bool) -> Non
     for name in (name for key in keys for name in values.get(key, "").split()):
         if not name.startswith(_DESCRIPTIVE):
             words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
-            element.hinted |= bool(words & _FURNITURE_WORDS) or ("header" in words and not in_content)
+            is_site_header = "header" in words and not in_content
+            element.hinted |= is_site_header or bool(words & _FURNITURE_WORDS)

@@ -207,7 +207,7 @@ def _find_cuts(sizes: DataFrame, budgets: DataFrame, recipe: Recipe) -> DataFram
 
 
 def _first_to_reach(ranked: DataFrame, path: Sequence[str], step: str) -> DataFrame:
-    """Per leaf, the ``step`` in which the sizes reach ``missing``, and what is missing before it."""
+    """Per leaf, the ``step`` in which the sizes reach ``missing``, and what it has to add."""
     steps = ranked.groupBy(*path, "missing", step).agg(F.sum("size").alias("size"))
     before = F.sum("size").over(Window.partitionBy(*path).orderBy(step)) - F.col("size")
     return (

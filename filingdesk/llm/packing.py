@@ -116,6 +116,7 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """``sequence_id``, ``doc_ids``, the pieces' ``lengths`` for the attention mask, and ``ids``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return (
         pieces.groupBy("sequence_id")
         .agg(parts.alias("parts"))
@@ -123,7 +124,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
         )
     )
 
@@ -184,7 +185,9 @@ def _cut_and_deal(batches: Batches, vocabulary: Vocabulary, capacity: int, n_poo
         )
 
 
-def _pack_pool(pool: pa.Table, spec: PackingSpec, n_pools: int, dtypes: tuple[str, str]) -> pa.Table:
+def _pack_pool(
+    pool: pa.Table, spec: PackingSpec, n_pools: int, dtypes: tuple[str, str]
+) -> pa.Table:
     ties = [(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")]
     pool = pool.sort_by([("length", "descending"), *ties])
     ids = [np.frombuffer(content, dtypes[0]) for content in pool["ids"].to_pylist()]

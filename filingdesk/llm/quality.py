@@ -22,7 +22,9 @@ WINDOW_WORDS = 5
 # The most frequent function words of each language.
 STOP_WORDS = {
     "en": "a and are as at be by for from have in is it of on that the this to was with".split(),
-    "de": "als auf das dem den der des die ein eine für im in ist mit nicht sich und von zu".split(),
+    "de": (
+        "als auf das dem den der des die ein eine für im in ist mit nicht sich und von zu"
+    ).split(),
     "es": "al con de del el en es la las lo los no para por que se su un una y".split(),
     "fr": "au avec dans de des du en est et la le les par pas pour que qui sur un une".split(),
 }

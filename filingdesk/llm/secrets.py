@@ -27,7 +27,8 @@ PLACEHOLDER = "<SECRET>"
 PATTERNS = (
     (
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         8,
     ),
     ("access", r"(AKIA[A-Z0-9]+)", 16),
@@ -62,7 +63,10 @@ def scan_secrets(docs: DataFrame, min_score: float = MIN_SCORE, text: str = "tex
 
 
 def redact_secrets(
-    docs: DataFrame, min_score: float = MIN_SCORE, placeholder: str = PLACEHOLDER, text: str = "text"
+    docs: DataFrame,
+    min_score: float = MIN_SCORE,
+    placeholder: str = PLACEHOLDER,
+    text: str = "text",
 ) -> DataFrame:
     """Put ``placeholder`` in place of what ``scan_secrets`` finds, once for spans that overlap.
 
@@ -100,9 +104,10 @@ def _scan(texts: pa.Array, min_score: float) -> pa.Array:
 
 
 def _redact(texts: pa.Array, min_score: float, placeholder: str) -> pa.Array:
-    values = (text.as_py() for text in texts)
-    redacted = (text and _cover(text, find_secrets(text, min_score), placeholder) for text in values)
-    return pa.array(redacted, texts.type, size=len(texts))
+    def redact(text: str | None) -> str | None:
+        return text and _cover(text, find_secrets(text, min_score), placeholder)
+
+    return pa.array((redact(text.as_py()) for text in texts), texts.type, size=len(texts))
 
 
 def _cover(text: str, spans: Iterable[Span], placeholder: str) -> str:

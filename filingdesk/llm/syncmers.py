@@ -47,8 +47,8 @@ def fingerprint_documents(
 
     def describe(anchors: Column) -> Column:
         texts = F.transform(anchors, lambda a: F.concat_ws(":", a["position"], F.hex(a["hash"])))
-        fingerprint = F.array_join(texts, ",")
-        return F.struct(anchors.alias(f"{prefix}anchors"), fingerprint.alias(f"{prefix}fingerprint"))
+        fingerprint = F.array_join(texts, ",").alias(f"{prefix}fingerprint")
+        return F.struct(anchors.alias(f"{prefix}anchors"), fingerprint)
 
     return with_fields(docs, let(closed_syncmers(text, spec), describe))
 
@@ -74,7 +74,9 @@ def closed_syncmers(text: Column | str, spec: SyncmerSpec = SyncmerSpec()) -> Co
 
         def choose(inner: Column) -> Column:
             first = F.transform(inner, lambda h, at: F.when(_least(h, inner, at, reach), at))
-            last = F.transform(inner, lambda h, at: F.when(_least(h, inner, at, -reach), at - reach))
+            last = F.transform(
+                inner, lambda h, at: F.when(_least(h, inner, at, -reach), at - reach)
+            )
             return F.sort_array(F.array_union(F.array_compact(first), F.array_compact(last)))
 
         def describe(starts: Column) -> Column:

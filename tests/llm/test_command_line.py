@@ -4,7 +4,7 @@ from filingdesk.llm import __main__ as command_line
 from filingdesk.llm.shards import training_order
 
 
-def test_a_query_publishes_its_result_and_its_files(spark, sample_dir, tmp_path, capsys, monkeypatch):
+def test_a_query_publishes_result_and_files(spark, sample_dir, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(command_line, "build_session", lambda master: spark)
     command_line.main(["training_shards", "--data", sample_dir, "--output", str(tmp_path)])
     edition = capsys.readouterr().out.strip()

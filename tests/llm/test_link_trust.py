@@ -23,7 +23,7 @@ def page(number, host, *targets):
 
 def test_the_longest_fitting_rule_decides(spark):
     cases = {
-        "https://WWW.Example.NET/en/1?a=/b#c": ("www.example.net", "/en/1", "example.net/en/", "allow"),
+        "https://A.Example.NET/en/1?a=/b#c": ("a.example.net", "/en/1", "example.net/en/", "allow"),
         "http://example.net/EN/1": ("example.net", "/EN/1", "net/", "block"),
         "http://notexample.net/en/": ("notexample.net", "/en/", "net/", "block"),
         "http://a.example.com/de/": ("a.example.com", "/de/", "example.com/de/", "block"),

@@ -46,9 +46,9 @@ def test_paths_win_over_names_and_no_weight_means_no_supply(spark):
 
 
 def test_selection_equals_a_plain_walk_through_the_epochs(spark):
-    chance = random.Random(0)
+    chance, languages = random.Random(0), ["en"] * 6 + ["de", None]
     rows = [
-        (n, chance.choice("aaaabc"), chance.choice(["en"] * 6 + ["de", None]), chance.randint(1, 90))
+        (n, chance.choice("aaaabc"), chance.choice(languages), chance.randint(1, 90))
         for n in range(900)
     ]
     domain_weights, lang_weights = {"a": 1, "b": 2, "c": 4}, {"en": 2, "de": 1, None: 0.5}

@@ -6,7 +6,14 @@ import numpy as np
 
 import corpus_pipeline
 from filingdesk.storage.scratch import materialize
-from tests.llm.corpus import FULL_DOCUMENTS, prose, reworded, table, token_ids, with_clashing_columns
+from tests.llm.corpus import (
+    FULL_DOCUMENTS,
+    prose,
+    reworded,
+    table,
+    token_ids,
+    with_clashing_columns,
+)
 from tests.support import records, values
 
 SECRET = ' token = "0123456789abcdef0123"'

@@ -24,8 +24,8 @@ def plain_counts(text):
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     times = Counter(windows)
     repeated = {at + n for at, window in enumerate(windows) if times[window] > 1 for n in range(5)}
-    symbols = re.findall(r"[#*$%&|<>]", text or "")
-    return len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
+    n_symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
+    return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def failures(spark, texts, **settings):

@@ -22,7 +22,8 @@ PARTS += ["=", ":", " ", '"', "'", "\n", "+", "${a}", "😀", "<", ">", "(", "\\
 
 def plain_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) > 7]
+    assigned = re.finditer(assign, text, re.IGNORECASE | re.ASCII)
+    spans = [("assign", *m.span(2)) for m in assigned if len(m[2]) > 7]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) > 15]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) > 31]
     return sorted(spans, key=lambda span: span[1])
@@ -64,7 +65,8 @@ def test_assignments_in_common_syntaxes(text):
 
 
 def test_parts_are_scored_as_the_value_that_they_make():
-    assert literals('a = "q7!Z"\nb = "p#4w"\npwd = a + b\npwd += "$Lx9"') == ["q7!Z", "p#4w", "$Lx9"]
+    in_parts = 'a = "q7!Z"\nb = "p#4w"\npwd = a + b\npwd += "$Lx9"'
+    assert literals(in_parts) == ["q7!Z", "p#4w", "$Lx9"]
     assert literals('pwd = "q7!Z"') == []
     assert literals(f'a = "{VALUE}"\nauth = f"Basic {{a}}"') == [VALUE, "Basic {a}"]
 
@@ -124,7 +126,7 @@ def test_rows_are_scanned_and_redacted_whole(spark):
     texts = [text for _, text in values(redacted, "doc_id", "text")]
     assert texts == [None, "", covered, covered, f"{long} <SECRET>", prose(2)]
     assert redacted.columns == docs.columns and find_secrets(covered) == []
-    assert records(scan_secrets(table(spark, []))) == records(redact_secrets(table(spark, []))) == []
+    assert records(scan_secrets(docs.limit(0))) == records(redact_secrets(docs.limit(0))) == []
 
 
 def test_sample_digests(spark, data_root):
