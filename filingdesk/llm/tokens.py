@@ -6,8 +6,9 @@ import json
 import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import chain, pairwise
+from itertools import filterfalse, pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ _BYTES_PER_ENTRY = 120
 _WORDS_PER_CALL = 1000
 # The first bytes of UTF-8 characters that cannot be white space.
 _WORD_STARTS = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_SPACE, _NEWLINE, _STOP, _COMMA = _SEPARATORS = b" \n.,"
 
 
 @dataclass(frozen=True)
@@ -89,9 +92,9 @@ def _count(batches: Batches, vocabulary: Vocabulary) -> Batches:
 class _Encoder:
     """Gives exactly the tokenizer's ids, but encodes each distinct word only once.
 
-    No token of a byte-level vocabulary reaches across the space before a word. Texts are cut
-    there, and their ids are put together from those of their words, which is several times
-    faster. Any other kind of vocabulary gets whole texts.
+    A token of a byte-level vocabulary never reaches back across the space or line break before a
+    word, nor from a letter into punctuation. Texts are cut there, and their ids are put together
+    from those of their words, which is several times faster. Other vocabularies get whole texts.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -125,38 +128,42 @@ class _Encoder:
         bounds = np.frombuffer(offsets, np.int32, len(texts) + 1)
         if not bounds[-1]:
             return [b""] * len(texts)
-        data = np.frombuffer(content, np.uint8, bounds[-1])
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = self._starts_word[data[spaces + 1]]
-        is_cut[bounds - 1] = False  # What follows a text's last byte belongs to another text.
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-
+        cuts = self._cuts(np.frombuffer(content, np.uint8, bounds[-1]), bounds)
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
         distinct = words.dictionary_encode()
         ids = self._ids_of(distinct.dictionary).take(distinct.indices)
         by_text = pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), ids)
         return pc.binary_join(by_text, b"").to_pylist()
 
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The offsets at which the bytes of several texts, which meet at ``bounds``, can be cut."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[bounds] = True
+        gaps = np.flatnonzero(((data == _SPACE) | (data == _NEWLINE)) & ~is_cut[1:])
+        gaps = gaps[self._starts_word[data[gaps + 1]]]
+        is_cut[gaps] = is_cut[gaps[data[gaps] == _NEWLINE] + 1] = True
+        marks = np.flatnonzero((data == _STOP) | (data == _COMMA))
+        is_cut[marks[_IS_LETTER[data[marks - 1]]]] = True
+        return np.flatnonzero(is_cut).astype(np.int32)
+
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         if self._known_bytes > MAX_REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
         words = distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self._known]
+        new = list(filterfalse(self._known.__contains__, words))
         for first in range(0, len(new), _WORDS_PER_CALL):
             self._learn(new[first : first + _WORDS_PER_CALL])
-        return pa.array([self._known[word] for word in words], pa.binary())
+        return pa.array(list(map(self._known.get, words)), pa.binary())
 
     def _learn(self, words: list[str]) -> None:
         (encoded,) = self._tokenizer.encode_batch_fast(
             [words], is_pretokenized=True, add_special_tokens=False
         )
         ids = np.array(encoded.ids, self._end.dtype)
-        word_ends = np.cumsum([len(word.encode()) for word in words])
+        word_ends = np.cumsum(pc.binary_length(pa.array(words, pa.string())).to_numpy())
         n_ids = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
-        content, spans = ids.tobytes(), pairwise(chain([0], (n_ids * ids.itemsize).tolist()))
-        self._known.update(zip(words, (content[start:end] for start, end in spans), strict=True))
+        content, spans = ids.tobytes(), pairwise([0, *(n_ids * ids.itemsize).tolist()])
+        self._known.update(zip(words, [content[start:end] for start, end in spans], strict=True))
         self._known_bytes += word_ends[-1] + len(content) + _BYTES_PER_ENTRY * len(words)
 
 
@@ -173,7 +180,7 @@ def _splits_before_words(settings: dict) -> bool:
         and not any(model.get(name) for name in extras)
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
+            token["lstrip"] or token["rstrip"] or set(token["content"].encode()) & set(_SEPARATORS)
             for token in settings["added_tokens"]
         )
     )
