@@ -142,7 +142,8 @@ def read_training_shards(spark: SparkSession, folder: str) -> DataFrame:
     n_shards = math.ceil(manifest["n_sequences"] / layout.sequences_per_shard)
     shards = spark.range(0, n_shards, 1, max(1, min(n_shards, shuffle_partitions(spark))))
     address = Location(spark, folder).qualified()
-    return map_batches(shards, _read_shards, "slot long, ids binary", address=address, layout=layout)
+    schema = "slot long, ids binary"
+    return map_batches(shards, _read_shards, schema, address=address, layout=layout)
 
 
 def training_order(address: str, first_slot: int = 0) -> Iterator[np.ndarray]:
@@ -205,7 +206,7 @@ def _number_sequences(sequences: DataFrame, layout: ShardLayout) -> tuple[DataFr
         F.monotonically_increasing_id().alias("place"),
     )
     path = f"{scratch_folder(spark)}/sequences"
-    placed.write.parquet(path, compression="zstd")
+    placed.write.option("parquet.compression.codec.zstd.level", 6).parquet(path, compression="zstd")
     stored = read_parquet(spark, [path], placed.schema)
     stored = stored.withColumn("task", F.shiftright("place", _PLACE_BITS))
 
@@ -225,7 +226,7 @@ def _number_sequences(sequences: DataFrame, layout: ShardLayout) -> tuple[DataFr
 
 def _assign_slots(batches: Batches, order: Permutation, layout: ShardLayout) -> Batches:
     """Ids travel compressed: the shuffle's own codec gains little on such short numbers."""
-    codec = pa.Codec("zstd", 1)
+    codec = pa.Codec("zstd", 3)
     for batch in batches:
         for offset in range(0, len(batch), _SEQUENCES_PER_READ):
             rows = batch.slice(offset, _SEQUENCES_PER_READ)
