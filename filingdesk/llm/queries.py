@@ -55,7 +55,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of texts that are at least 85% alike, and whether it is the one kept."""
+    """Each document's group of texts that are at least 85% alike, and whether it is kept."""
     return group_near_duplicates(read_table(spark, data_dir, DOCUMENTS), MinHashSpec(percent=85))
 
 
@@ -113,5 +113,6 @@ def training_shards(spark: SparkSession, data_dir: str, output: str | None = Non
     docs = read_table(spark, data_dir, DOCUMENTS)
     sequences = concatenate_documents(docs, vocabulary, layout.sequence_length)
     index = write_training_shards(sequences, folder, "epoch 0", layout)
-    written = read_training_shards(spark, folder)
-    return index.join(written.select("slot", F.crc32("ids").alias("ids_crc32")), "slot")
+    written = read_training_shards(spark, folder).select("slot", F.crc32("ids").alias("ids_crc32"))
+    # Spark judges the size of what is read by the number of shards, and would broadcast it.
+    return index.join(written.hint("merge"), "slot")
