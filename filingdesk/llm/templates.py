@@ -13,7 +13,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,6 +31,7 @@ from filingdesk.tasks import Batches, map_batches
 _ANY_PAGE = -1
 _PAGES_PER_STEP = 256
 _MIN_LINK_SHARE = 0.8
+_MIN_ARTICLE_SHARE = 0.4
 
 
 @dataclass(frozen=True)
@@ -66,8 +67,8 @@ def extract_main_text(
     """Per page: ``page_id``, ``url``, ``text`` and the ``template_chars`` that were deleted.
 
     The text is the remaining blocks in page order, one per line, with character references decoded
-    and white space reduced to single spaces. ``templates`` is a stored result of ``find_templates``,
-    for example on an earlier crawl; by default they are found in these pages.
+    and white space reduced to single spaces. ``templates`` is a stored result of
+    ``find_templates``, for example on an earlier crawl; by default they are found in these pages.
 
     Null or empty HTML gives an empty text. Long, deeply nested or broken HTML is read whole. A
     page without a host has no template. Every row gives one row, also a repeated one or one with a
@@ -96,9 +97,8 @@ def find_templates(
     average article, however many pages the host has.
     """
     hosted = pages.select(host_of(url).alias("host"), text_or_empty(html).alias("html"))
-    hashed = map_batches(
-        hosted.where("host != ''"), _hash_subtrees, "host string, article long, subtrees array<long>"
-    )
+    schema = "host string, article long, subtrees array<long>"
+    hashed = map_batches(hosted.where("host != ''"), _hash_subtrees, schema)
     counts = materialize(
         hashed.select("host", "article", F.explode("subtrees").alias("subtree"))
         .groupBy("host", "subtree")
@@ -132,7 +132,10 @@ def main_blocks(page: Page, template: Mapping[int, bool]) -> tuple[list[str], in
             and bisect_left(marks, element.start) == bisect_left(marks, element.end)
         )
     )
-    deleted, inside = _cover(page, [*furniture, *recurring]), _cover(page, marked)
+    deleted = _cover(page, [*furniture, *recurring])
+    if not marked or marked[0].tag == "main":
+        marked = _around_headline(page, deleted, marked) or marked
+    inside = _cover(page, marked)
     runs = [
         run
         for at, run in enumerate(page.runs)
@@ -168,6 +171,30 @@ def _marked_content(page: Page, hidden: bytearray) -> list[Element]:
     return []
 
 
+def _around_headline(page: Page, deleted: bytearray, within: list[Element]) -> list[Element]:
+    """The innermost box that has a headline, and beside its headings much of the remaining text.
+
+    Where no article is marked, this sets it apart from comments that have no telling name.
+    """
+    inside = _cover(page, within)
+    is_heading = _cover(page, _outermost(e for e in page.elements if e.tag in HEADINGS))
+    lengths = (
+        len(run.strip()) if run and (inside[at] or not within) and not deleted[at] else 0
+        for at, run in enumerate(page.runs)
+    )
+    before = [0, *accumulate(0 if skip else n for n, skip in zip(lengths, is_heading))]
+    headlines = [e.start for e in page.elements if e.tag == "h1" and not deleted[e.start]]
+    if len(headlines) != 1 or not before[-1]:
+        return []
+    return [
+        element
+        for element in page.elements
+        if element.start <= headlines[0] < element.end
+        and before[element.end] - before[element.start] >= _MIN_ARTICLE_SHARE * before[-1]
+        and (inside[element.start] or not within)
+    ][-1:]
+
+
 def _outermost(elements: Iterable[Element]) -> Iterator[Element]:
     end = 0
     for element in elements:

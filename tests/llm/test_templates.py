@@ -82,6 +82,14 @@ def test_markup_names_the_furniture_that_counting_cannot_see():
     assert blocks(markup) == expected
 
 
+def test_an_unmarked_article_is_the_box_of_its_headline():
+    body, remark = prose(1), prose(2, 30)
+    with_comments = f"<div><h1>Title</h1><p>{body}</div><div><div><p>{remark}</div></div>"
+    assert blocks(with_comments) == blocks(f"<main>{with_comments}") == ["Title", body]
+    with_lead = f"<div><div><h1>Title</h1><p>{remark}</div><div><p>{body}</div></div><p>Stray"
+    assert blocks(with_lead) == ["Title", remark, body]
+
+
 def test_plain_and_broken_input():
     assert blocks("1 < 2 &amp;amp; 3") == ["1 < 2 &amp; 3"]
     assert blocks("</div>a</P>b<p class='x") == ["a", "b"]
@@ -94,7 +102,9 @@ def test_any_input_gives_tidy_blocks(parts):
     assert all(block and block == " ".join(block.split()) for block in blocks("".join(parts)))
 
 
-@pytest.mark.parametrize("unit", ["<div>a", "<p><b>a", "</p>", "<a ", '<a b="', "<!", "<", "<nav>a"])
+@pytest.mark.parametrize(
+    "unit", ["<div>a", "<p><b>a", "</p>", "<a ", '<a b="', "<!", "<", "<nav>a", "<h1>a"]
+)
 def test_hostile_pages_take_linear_time(unit):
     start = time.process_time()
     blocks(unit * 30_000)
