@@ -167,6 +167,12 @@ def _query(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
     print(edition.folder)
 
 
+def _compact(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
+    """Gather the tables that runs have appended to, while their job is not running."""
+    with _printing_new_edition(spark, args):
+        Editions(spark, args.output).compact()
+
+
 def _superseded(spark: SparkSession, args: Namespace, spec: ReportSpec) -> None:
     """Print the folders of an output that nothing reads any more."""
     for folder in Editions(spark, args.output).superseded():
@@ -259,8 +265,8 @@ def _parser() -> ArgumentParser:
     rules.add_argument("--key", nargs="+", default=DEFAULT_SPEC.key, help="invoice key columns")
     rules.add_argument("--order", nargs="+", default=DEFAULT_SPEC.order, help="item order columns")
     rules.add_argument("--sheet", default=DEFAULT_SPEC.sheet, help="sheet to read in workbooks")
-    rules.add_argument("--blank-date", default=DEFAULT_SPEC.blank_date, help="mark of an empty date")
-    rules.add_argument("--first-columns", nargs="+", default=(), help="report columns to show first")
+    rules.add_argument("--blank-date", default=DEFAULT_SPEC.blank_date, help="mark of no date")
+    rules.add_argument("--first-columns", nargs="+", default=(), help="columns to show first")
     tags = (DEFAULT_LAYOUT.summary_row, DEFAULT_LAYOUT.detail_row)
     rules.add_argument("--row-tags", nargs=2, default=tags, metavar=("SUMMARY", "DETAIL"))
     for option, pair in {
@@ -311,6 +317,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--output", help="folder that receives the editions")
     command.add_argument("--set", nargs="+", action="append", default=[], metavar=("NAME", "VALUE"))
     commands.add_parser("current", parents=[output], help="Print an output's current edition.")
+    add(_compact, output)
     add(_superseded, output)
     commands.add_parser("list", help="List the named queries.")
     return parser

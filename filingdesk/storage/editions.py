@@ -26,8 +26,8 @@ from filingdesk.storage.files import Location, read_parquet, store
 from filingdesk.storage.scratch import scratch_folder
 from filingdesk.storage.task_files import open_folder
 
-# What an edition holds of a table that spans editions: the whole of it, or an addition to it.
-WHOLE, PART = "whole", "part"
+# What an edition holds of a table that spans editions: all of it, changes to it, or further rows.
+WHOLE, PART, APPENDED = "whole", "part", "appended"
 
 POINTER = "CURRENT"
 
@@ -52,7 +52,7 @@ class Edition:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Write this edition's share of a table that ``Editions.appended`` reads."""
-        self.tables[name] = PART
+        self.tables[name] = APPENDED
         return store(rows, self.path(name))
 
 
@@ -73,7 +73,7 @@ class Editions:
 
     def published(self) -> Iterator[Edition]:
         """The complete editions, newest first. They never change, so each is read only once."""
-        for number in sorted(self._numbers(), reverse=True):
+        for number in range(self._last_number(), 0, -1):
             if number not in self._seen:
                 marker = Location(self.spark, f"{self._folder(number)}/{_MARKER}")
                 if not marker.exists():
@@ -87,8 +87,18 @@ class Editions:
 
     def appended(self, name: str, schema: StructType | str) -> DataFrame:
         """The rows that all published editions have appended to a table."""
-        paths = [edition.path(name) for edition in self.published() if name in edition.tables]
-        return read_parquet(self.spark, paths, schema)
+        return read_parquet(self.spark, self._parts(name), schema)
+
+    def compact(self) -> None:
+        """Gather the many parts of each appended table in one edition, which supersedes them."""
+        newest: dict[str, str] = {}
+        for edition in self.published():
+            newest = edition.tables | newest
+        if names := [name for name, held in newest.items() if held == APPENDED]:
+            note = self.current().note | {"tables": dict.fromkeys(names, WHOLE)}
+            with Editions(self.spark, self.root, note["rules"]).writing(**note) as edition:
+                for name in names:
+                    self.spark.read.parquet(*self._parts(name)).write.parquet(edition.path(name))
 
     def superseded(self) -> list[str]:
         """The folders of stopped runs and of replaced editions, which no reader needs any more."""
@@ -107,7 +117,7 @@ class Editions:
     def begin(self, **note: Any) -> Edition:
         """Create the folder of a new edition, which readers do not see yet."""
         self._require_same_rules()
-        folder = self._folder(max(self._numbers(), default=0) + 1)
+        folder = self._folder(self._last_number() + 1)
         Location(self.spark, folder).make_folder()
         return Edition(folder, {**note, "rules": self._rules})
 
@@ -124,11 +134,30 @@ class Editions:
         yield edition
         self.publish(edition)
 
+    def _parts(self, name: str) -> list[str]:
+        paths = []
+        for edition in self.published():
+            if name in edition.tables:
+                paths.append(edition.path(name))
+                if edition.tables[name] == WHOLE:
+                    break
+        return paths
+
     def _require_same_rules(self) -> None:
         current = self.current()
         if current and current.note["rules"] != self._rules:
             raise ValueError(f"{self.root} was written under other rules: {current.note['rules']}")
 
+    def _last_number(self) -> int:
+        """The last edition that was begun. It is at or just after the pointer, if there is one."""
+        pointer = Location(self.spark, f"{self.root}/{POINTER}")
+        if not pointer.exists():
+            return max(self._numbers(), default=0)
+        number = int(_FOLDER.match(pointer.read_text())[1])
+        while Location(self.spark, self._folder(number + 1)).exists():
+            number += 1
+        return number
+
     def _numbers(self) -> list[int]:
         matches = map(_FOLDER.fullmatch, Location(self.spark, self.root).names())
         return [int(match[1]) for match in matches if match]

@@ -36,6 +36,29 @@ def test_only_finished_editions_are_seen(spark, tmp_path):
     assert values(editions.appended("rows", "id bigint")) == [(0,), (1,), (20,)]
 
 
+def test_compaction_keeps_rows_rules_and_progress_and_frees_the_parts(spark, tmp_path):
+    editions = Editions(spark, tmp_path, {"job": "test"})
+    for number in range(3):
+        with editions.writing(batch_id=number) as edition:
+            edition.append("rows", spark.range(number, number + 1))
+    for _ in range(2):
+        Editions(spark, tmp_path).compact()
+    assert editions.current().note["batch_id"] == 2 and len(editions.superseded()) == 3
+    with editions.writing(batch_id=3) as edition:
+        edition.append("rows", spark.range(3, 4))
+    assert values(editions.appended("rows", "id bigint")) == [(0,), (1,), (2,), (3,)]
+
+
+def test_a_batch_does_not_list_the_earlier_editions(spark, tmp_path, monkeypatch):
+    with Editions(spark, tmp_path).writing():
+        pass
+    monkeypatch.delattr(Location, "names")
+    Editions(spark, tmp_path).begin()
+    with Editions(spark, tmp_path).writing():
+        pass
+    assert Editions(spark, tmp_path).current().folder.endswith("000003")
+
+
 def test_superseded_editions_are_those_that_no_table_reads(spark, tmp_path):
     editions = Editions(spark, tmp_path)
 
@@ -66,7 +89,8 @@ def test_the_edition_that_the_pointer_names_is_never_superseded(spark, tmp_path,
 
 
 def test_the_pointer_is_replaced_on_other_file_systems_too(spark, tmp_path):
-    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./out", f"file://{tmp_path}")
+    settings = spark._jsc.hadoopConfiguration()
+    settings.set("fs.viewfs.mounttable.test.link./out", f"file://{tmp_path}")
     pointer = Location(spark, "viewfs://test/out/CURRENT")
     for text in ("first", "second"):
         pointer.replace_text(text)
