@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from filingdesk.analytics import accounts, backlog, mixed, timing, totals
-from filingdesk.sources.tables import read_items
+from filingdesk.sources.tables import HOLIDAYS, read_items, read_table
 from filingdesk.spec import REPORT_DATE
 
 
@@ -102,6 +102,17 @@ def late_responses(
     return timing.late_responses(read_items(spark, data_dir), working_days, holidays, report_date)
 
 
+def late_responses_by_site(
+    spark: SparkSession,
+    data_dir: str,
+    working_days: int = timing.WORKING_DAYS_TO_RESPOND,
+    report_date: date = REPORT_DATE,
+) -> DataFrame:
+    """Each site's objections by whether they were answered in time, given its public holidays."""
+    items, holidays = read_items(spark, data_dir), read_table(spark, data_dir, HOLIDAYS)
+    return timing.late_responses_by_site(items, holidays, working_days, report_date)
+
+
 def filing_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cohorts of invoices by how soon they were wholly filed."""
     return timing.filing_cohorts(read_items(spark, data_dir))

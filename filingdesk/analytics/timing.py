@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from filingdesk.functions.common import money_sum, value_at_percent
 from filingdesk.functions.states import has_filing_date
+from filingdesk.operators.joins import join_lookup
 from filingdesk.spec import INVOICE_KEY, REPORT_DATE
+from filingdesk.storage.scratch import materialize
 
 COHORT_LIMITS = (30, 60, 90, 180)
 WORKING_DAYS_TO_RESPOND = 15
@@ -57,16 +59,44 @@ def late_responses(
     An item is ``on_time`` or ``late`` if it was answered by the report date, and else ``open`` or
     ``overdue``. Items objected after the report date, or on no date, are left out.
     """
+    days_off = F.lit(sorted({day for day in holidays if day.weekday() < 5})).cast("array<date>")
+    dated = items.withColumn("days_off", days_off)
+    return _responses_by("entity", dated, working_days, report_date)
+
+
+def late_responses_by_site(
+    items: DataFrame,
+    holidays: DataFrame,
+    working_days: int = WORKING_DAYS_TO_RESPOND,
+    report_date: date = REPORT_DATE,
+) -> DataFrame:
+    """The figures of ``late_responses`` per site, whose own holidays lengthen its terms.
+
+    An item's site is the text before the first ``/`` of its file. ``holidays`` has ``site`` and
+    ``holiday_date``; repeated days, weekends and rows with a null make no difference.
+    """
+    calendars = materialize(
+        holidays.where(F.isnotnull("site") & (F.weekday("holiday_date") < 5))
+        .groupBy("site")
+        .agg(F.collect_set("holiday_date").alias("days_off"))
+    )
+    sited = items.withColumn("site", F.substring_index("source_file", "/", 1))
+    joined = join_lookup(sited, calendars, ["site"], "left")
+    dated = joined.withColumn("days_off", F.coalesce("days_off", F.array()))
+    return _responses_by("site", dated, working_days, report_date)
+
+
+def _responses_by(group: str, items: DataFrame, working_days: int, report_date: date) -> DataFrame:
     today = F.lit(report_date)
     answered = F.coalesce(F.col("response_date") <= today, F.lit(False))
     # A term has run out by a day if all its working days lie before that day.
     eve = F.date_sub(F.least("response_date", today), 1)
-    spent = _working_day_no(eve, holidays) - _working_day_no(F.col("objection_date"), holidays)
+    spent = _working_day_no(eve) - _working_day_no(F.col("objection_date"))
     missed = F.col("missed")
     return (
         items.where(F.col("objection_date") <= today)
         .withColumn("missed", spent >= working_days)
-        .groupBy("entity")
+        .groupBy(group)
         .agg(
             F.count_if(answered & ~missed).alias("n_on_time"),
             F.count_if(answered & missed).alias("n_late"),
@@ -125,11 +155,8 @@ def filing_survival(items: DataFrame, report_date: date = REPORT_DATE) -> DataFr
     )
 
 
-def _working_day_no(day: Column, holidays: Collection[date]) -> Column:
+def _working_day_no(day: Column) -> Column:
     """A number that rises by one on every working day. Weeks count from Monday, 1970-01-05."""
     weeks = F.floor((F.unix_date(day) - 4) / 7)
     weekdays = weeks * 5 + F.least(F.weekday(day), F.lit(4))
-    days_off = sorted({holiday for holiday in holidays if holiday.weekday() < 5})
-    if not days_off:
-        return weekdays
-    return weekdays - F.size(F.filter(F.lit(days_off), lambda holiday: holiday <= day))
+    return weekdays - F.size(F.filter("days_off", lambda holiday: holiday <= day))

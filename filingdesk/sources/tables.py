@@ -15,6 +15,7 @@ LEGACY_EXPORT = "objections_legacy"
 CSV_LINES = "objection_csv_lines"
 WORKBOOKS = "objection_workbooks"
 CHANGES = "objection_changes"
+HOLIDAYS = "public_holidays"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = TEXT_EXPORT) -> DataFrame:

@@ -30,6 +30,7 @@ SCHEMAS = {
         | dict.fromkeys(["nro_factura", "nro_paciente", "nro_cuenta"], pa.float64())
         | {"f_objecion": pa.date32(), "f_respuesta": pa.int32(), "f_radicado": TIME}
     ),
+    "public_holidays": pa.schema({"site": pa.string(), "holiday_date": pa.date32()}),
 }
 
 NUMBERS = [None, "", "S/N", " 12 ", "+7", "-7", "0012", "1.2", "1,2", "12\t", "12\xa0", "9" * 20]
@@ -56,7 +57,7 @@ DIRT = {
 
 
 def build(seed=7):
-    """The rows of all six tables."""
+    """The rows of all tables."""
     chance = random.Random(seed)
     items = [_item(chance, row) for row in range(2, 902)]
     items += [{**row, "source_row": row["source_row"] + 1000} for row in items[:40]]
@@ -68,6 +69,7 @@ def build(seed=7):
         "objections_legacy": [_legacy(chance, row) for row in range(120)],
         "objection_csv_lines": _csv_lines(),
         "objection_workbooks": _workbooks(),
+        "public_holidays": [_holiday(chance) for _ in range(600)],
     }
 
 
@@ -156,6 +158,14 @@ def _legacy(chance, row):
     }
 
 
+def _holiday(chance):
+    day = date(2023, 9, 1) + timedelta(days=chance.randrange(500))
+    return {
+        "site": chance.choice(["b", "b", "B", "elsewhere", None]),
+        "holiday_date": chance.choice([day] * 9 + [None]),
+    }
+
+
 def _csv_lines():
     header = ";".join(TEN)
     good = "2024-01-10 09:00:00;FE;101;11;{};10,5;AI;;5001;2024-03-05 10:00:00"
