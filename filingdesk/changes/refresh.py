@@ -49,7 +49,8 @@ class StoredSummaries:
                 moves = self._bookings.apply(changes, edition)
                 self._members.upsert(edition, self._memberships(moves))
                 summaries = self._with_first_items(materialize(self._moved(moves)), edition)
-                self._summaries.upsert(edition, summaries.withColumn(REMOVED, F.expr("n_items = 0")))
+                is_empty = F.col("n_items") == 0
+                self._summaries.upsert(edition, summaries.withColumn(REMOVED, is_empty))
 
     def apply_by_month(self, changes: DataFrame) -> None:
         """Apply a log in one batch per month of ``logged_at``, oldest first.

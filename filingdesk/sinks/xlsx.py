@@ -53,7 +53,8 @@ def encode_workbook(
     file, n_rows = io.BytesIO(), {}
     with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for number, (name, batches) in enumerate(sheets, 1):
-            n_rows[name] = _write_sheet(archive, f"xl/worksheets/sheet{number}.xml", batches, layout)
+            part = f"xl/worksheets/sheet{number}.xml"
+            n_rows[name] = _write_sheet(archive, part, batches, layout)
         for part, xml in _package_parts(list(n_rows)).items():
             with archive.open(part, "w") as stream:
                 stream.write((_DECLARATION + xml).encode())

@@ -24,7 +24,7 @@ class EditSessionStream(StreamJob):
     output_mode = "update"
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return with_delivery_counts(feed.select("change_id", "source_file", "changed_at", "deleted"))
+        return with_delivery_counts(feed["change_id", "source_file", "changed_at", "deleted"])
 
     def create_tables(self, stream: DataFrame, edition: Edition) -> None:
         self._sessions().create(edition, _bursts(stream).schema)

@@ -52,8 +52,9 @@ def deliver(job, folder, changes):
 def test_refreshing_one_item_of_the_largest_invoice(spark, tmp_path):
     summaries = StoredSummaries(spark, tmp_path)
     summaries.start_from(frame(spark, EXPORTED))
+    edit = frame(spark, [change(1, "2025-01-01", 9, invoice=0, state=2)], CHANGES)
     with opening_at_most(N_ITEMS / 6):
-        summaries.apply(frame(spark, [change(1, "2025-01-01", 9, invoice=0, state=2)], CHANGES), "a")
+        summaries.apply(edit, "a")
     summaries.apply(frame(spark, [change(2, "2025-01-01", 0, deleted=True)], CHANGES), "b")
     largest = summaries.read().where("invoice_no = 0")
     assert values(largest, "category", "entity", "n_items", "n_t2") == [("T5", "Alfa", 399, 1)]

@@ -47,7 +47,8 @@ def test_every_format_is_audited_and_a_rerun_supersedes_it(run, caplog):
 
     assert run("report --input @/objections.parquet --output @/out --statuses CO") == ""
     assert run("superseded --output @/out") == "" and run("current --output @/out") == first
-    assert run("report --input @/objections.parquet --output @/out") == run("current --output @/out")
+    second = run("report --input @/objections.parquet --output @/out")
+    assert run("current --output @/out") == second
     assert run("superseded --output @/out") == first
 
 
@@ -55,7 +56,8 @@ def test_another_teams_order_marker_and_words(spark, run):
     words = "--first-columns row_type status --header row_type A.`b` --header status Serie"
     words += " --header series S --sheet-name T2 Open --label T2 Waiting --row-tags <All> One&"
     reading = "--order estatus1 source_row --key series --blank-date 10:00 --statuses C1"
-    edition = run(f"report --input @/objections.parquet --output @/o --format csv xlsx {reading} {words}")
+    paths = "--input @/objections.parquet --output @/o"
+    edition = run(f"report {paths} --format csv xlsx {reading} {words}")
     ((name, rows),) = read_sheets(f"{edition}/workbooks/report.xlsx").items()
     texts = [[cell and cell[0] for cell in row[:3]] for row in rows]
     assert name == "Open"
@@ -67,7 +69,7 @@ def test_another_teams_order_marker_and_words(spark, run):
 
 
 def test_order_columns_decide_the_order_of_details(spark, run, tmp_path):
-    table = pq.read_table(tmp_path / "objections.parquet").drop_columns(["source_file", "source_row"])
+    table = pq.read_table(tmp_path / "objections.parquet").select(TEN)
     pq.write_table(table.append_column("line", [[3, 2, 1]]), tmp_path / "other.parquet")
     edition = run("report --input @/other.parquet --output @/out --order line --key series")
     rows = values(spark.read.parquet(f"{edition}/report"), "position", "invoice_no", "patient_no")

@@ -178,7 +178,7 @@ def test_workbooks_are_ingested_once_whatever_their_age(spark, root, tmp_path):
     assert_same_rows(job.refused(), expected.refused)
 
 
-def test_workbooks_land_once_whatever_their_name_and_across_stops(spark, root, tmp_path, monkeypatch):
+def test_workbooks_of_any_name_land_once_across_stops(spark, root, tmp_path, monkeypatch):
     folder, publish = tmp_path / "in", Editions.publish
 
     def landed(*names):

@@ -151,7 +151,7 @@ def test_folder_is_read_with_exact_names_and_empty_files(spark, tmp_path):
     landed = land_workbooks(read_files(spark, folder), str(tmp_path / "out"))
     assert landed.rows.count() == 42
     refused = spark.read.parquet(str(tmp_path / "out/refused"))
-    assert values(refused, "source_file", "verdict") == [(name, "unreadable") for name in unreadable]
+    assert values(refused, "source_file", "verdict") == [(n, "unreadable") for n in unreadable]
 
 
 def test_no_job_passes_over_a_file_for_its_name(spark, tmp_path):
@@ -169,9 +169,10 @@ def test_no_job_passes_over_a_file_for_its_name(spark, tmp_path):
 
 def test_text_files_are_read_alike_whatever_their_name(spark, tmp_path):
     names = [name.replace("xlsx", "csv") for name in AWKWARD_NAMES]
-    folder = put_files(tmp_path, dict.fromkeys(names, "\ufeffa\r\n\nñ\rb".encode()) | {"0.csv": b""})
+    content = "\ufeffa\r\n\nñ\rb".encode()
+    folder = put_files(tmp_path, dict.fromkeys(names, content) | {"0.csv": b""})
     lines = list(enumerate(["a", "", "ñ", "b"], 1))
-    assert values(read_lines(spark, folder)) == [(n, *line) for n in sorted(names) for line in lines]
+    assert values(read_lines(spark, folder)) == [(n, *row) for n in sorted(names) for row in lines]
     assert values(read_lines(spark, f"{folder}/_enero.csv"), "source_row", "line") == lines
 
 

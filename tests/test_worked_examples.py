@@ -63,6 +63,10 @@ EVENTFUL = [
     change(2, "2025-01-06", 1, deleted=True),
     *[change(1, "2025-01-07", 1, estatus1=None, vr_glosa="4")] * 2,
 ]
+BACK_AND_FORTH = [
+    change(number, "2025-02-01", 2, estatus1=status)
+    for number, status in enumerate(["C1", "C1", "AI", "C1"], 10)
+]
 AGES = [-1, 0, 30, 31, 60, 61, 90, 91, 180, 181, 360, 361]
 
 CASES = {
@@ -80,9 +84,13 @@ CASES = {
     "status_transitions": Case(
         [item(1), item(2)],
         "from_status to_status n_transitions n_items amount",
-        [("AI", "C1", 3, 2, 30), ("C1", "AI", 1, 1, 10), ("C1", "C2", 1, 1, 10), ("C2", None, 1, 1, 4)],
-        EVENTFUL
-        + [change(10 + n, "2025-02-01", 2, estatus1=s) for n, s in enumerate(["C1", "C1", "AI", "C1"])],
+        [
+            ("AI", "C1", 3, 2, 30),
+            ("C1", "AI", 1, 1, 10),
+            ("C1", "C2", 1, 1, 10),
+            ("C2", None, 1, 1, 4),
+        ],
+        EVENTFUL + BACK_AND_FORTH,
     ),
     "filing_reversals": Case(
         [item(1), item(2), item(3), item(4), item(5), item(6, state=2)],
@@ -155,13 +163,19 @@ CASES = {
         )
         + [item(20, 1, 2)],
         "source_row recovered_date category new_category",
-        [(1, date(2024, 2, 29), "T2", "T5")] + [(n, date(2024, 3, 5), "T2", "T1") for n in (2, 3, 4)],
+        [(1, date(2024, 2, 29), "T2", "T5")]
+        + [(n, date(2024, 3, 5), "T2", "T1") for n in (2, 3, 4)],
     ),
     "rejected_status_profile": Case(
         each("estatus1", ["AI", " c1\t", " c1\t", "", None, "C4"])
         + [item(1, estatus1="C4", source_file="b.xlsx")],
         "status n_rows n_files amount likely_status",
-        [(None, 1, 1, 10, None), ("", 1, 1, 10, None), (" c1\t", 2, 1, 20, "C1"), ("C4", 2, 2, 20, None)],
+        [
+            (None, 1, 1, 10, None),
+            ("", 1, 1, 10, None),
+            (" c1\t", 2, 1, 20, "C1"),
+            ("C4", 2, 2, 20, None),
+        ],
     ),
     "status_filter_effect": Case(
         invoices("1", "1", "1")
@@ -265,7 +279,8 @@ CASES = {
         ],
     ),
     "objection_rounds": Case(
-        [item(n, 1, 1 + n // 40, gl_fecha=later(n)) for n in (0, 14, 28, 43)] + [item(1, gl_fecha=None)],
+        [item(n, 1, 1 + n // 40, gl_fecha=later(n)) for n in (0, 14, 28, 43)]
+        + [item(1, gl_fecha=None)],
         "round_no last_date n_items round_category gap_days",
         [(1, later(28).date(), 3, "T1", None), (2, later(43).date(), 1, "T2", 15)],
     ),
