@@ -48,7 +48,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
         clean[3],
         document(None, prose(60)),
         document(40, prose(61) + SECRET, None, None),
-        document(41, prose(62, 9000), "de", "src8"),
+        document(41, prose(62, 2000), "de", "src8"),
         document(50, prose(0, 150)),
         document(51, reworded(prose(1, 150), 70)),
         *[document(52, None), document(53, ""), document(54, "buy now " * 40)],
