@@ -19,7 +19,7 @@ from filingdesk.llm.near_duplicates import drop_near_duplicates
 from filingdesk.llm.packing import pack_documents
 from filingdesk.llm.quality import keep_good_documents
 from filingdesk.llm.queries import DOCUMENTS
-from filingdesk.llm.secrets import redact_secrets
+from filingdesk.llm.secret_scan import redact_secrets
 from filingdesk.llm.tokens import Vocabulary, count_tokens
 from filingdesk.sources.tables import read_table
 from filingdesk.storage.scratch import materialize

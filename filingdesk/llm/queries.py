@@ -13,7 +13,7 @@ from filingdesk.llm.mixing import mix_sources
 from filingdesk.llm.near_duplicates import group_near_duplicates
 from filingdesk.llm.packing import pack_documents
 from filingdesk.llm.quality import BASE_THRESHOLDS, judge_quality
-from filingdesk.llm.secrets import PATTERN_KINDS, scan_secrets
+from filingdesk.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from filingdesk.llm.shards import (
     ShardLayout,
     concatenate_documents,

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from filingdesk.llm.assignments import sensitivity
 from filingdesk.llm.queries import secret_spans
-from filingdesk.llm.secrets import find_secrets, redact_secrets, scan_secrets
+from filingdesk.llm.secret_scan import find_secrets, redact_secrets, scan_secrets
 from tests.llm.corpus import n_shuffles, prose, table, with_clashing_columns
 from tests.support import records, values
 
