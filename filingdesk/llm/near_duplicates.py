@@ -26,14 +26,14 @@ from filingdesk.functions.common import as_column, count_sum
 from filingdesk.llm.columns import ids_and_texts, text_or_empty, type_of
 from filingdesk.llm.minmax import MinHashSpec, MinMaxHasher, shingle_set
 from filingdesk.operators.components import connected_components
-from filingdesk.operators.joins import join_lookup
+from filingdesk.operators.joins import join_hint, join_lookup
 from filingdesk.storage.scratch import materialize
 from filingdesk.tasks import Batches, map_batches, map_groups
 
 # A tile holds two blocks of about this many shingles. A small set counts as a larger one, which
 # bounds the number of sets too.
-SHINGLES_PER_BLOCK = 100_000
-_MIN_WEIGHT = 100
+SHINGLES_PER_BLOCK = 250_000
+_MIN_WEIGHT = 250
 
 _ROWS_PER_STEP = 256
 
@@ -156,7 +156,7 @@ def _find_groups(texts: DataFrame, nodes: DataFrame, spec: MinHashSpec) -> DataF
 
 
 def _candidates(nodes: DataFrame) -> DataFrame:
-    """The nodes that share ``buckets``. The fuller those are, the higher is their ``centrality``."""
+    """The nodes that share ``buckets``. The fuller those are, the higher their ``centrality``."""
     members = nodes.withColumn("bucket", F.explode("buckets")).drop("buckets")
     shared = materialize(members.groupBy("bucket").count().where("count > 1"))
     return materialize(
@@ -168,9 +168,10 @@ def _candidates(nodes: DataFrame) -> DataFrame:
 
 def _confirm(pairs: DataFrame, sets: DataFrame, spec: MinHashSpec) -> DataFrame:
     """The pairs of ``node`` and ``hub`` that are linked. A node has at most one hub per band."""
-    hubs = pairs.select("hub").distinct()
-    hub_sets = materialize(sets.toDF("hub", "hub_shingles").join(hubs, "hub"))
-    both = join_lookup(pairs.join(sets, "node"), hub_sets, ["hub"], spread_by=["node"])
+    hubs = pairs.select(F.col("hub").alias("node")).distinct()
+    hub_sets = materialize(_sets_of(hubs, sets).toDF("hub", "hub_shingles"))
+    own_sets = _sets_of(pairs, sets)
+    both = join_lookup(own_sets, hub_sets, ["hub"], spread_by=["node"])
     shared = F.array_intersect("shingles", "hub_shingles")
     sizes = [F.size(shingles).cast("bigint") for shingles in (shared, "shingles", "hub_shingles")]
     return both.where(spec.links(*sizes)).select("node", "hub")
@@ -195,11 +196,8 @@ def _able_to_link(members: DataFrame, sets: DataFrame, spec: MinHashSpec) -> Dat
 
     At best a partner holds all of those, and is as small as its bucket's members can be.
     """
-    held = (
-        sets.join(members.select("node", "root").distinct(), "node")
-        .transform(materialize)
-        .select("node", "root", F.explode("shingles").alias("shingle"))
-    )
+    nodes = materialize(members.select("node", "root").distinct())
+    held = _sets_of(nodes, sets).select("node", "root", F.explode("shingles").alias("shingle"))
     common = materialize(
         held.groupBy("shingle")
         .agg((F.min("root") < F.max("root")).alias("is_common"))
@@ -242,8 +240,7 @@ def _compare_in_tiles(members: DataFrame, sets: DataFrame, spec: MinHashSpec) ->
     block = F.when(is_inner, n_outer + F.pmod(dealt, n_inner)).otherwise(F.pmod(dealt, n_outer))
     n_partners = F.when(is_inner, n_outer).otherwise(n_outer + n_inner)
     tiles = (
-        join_lookup(nodes, layouts, ["area"], spread_by=["node"])
-        .join(sets, "node")
+        join_lookup(_sets_of(nodes, sets), layouts, ["area"], spread_by=["node"])
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("bigint"), n_partners - 1)))
         .select(
@@ -259,6 +256,11 @@ def _compare_in_tiles(members: DataFrame, sets: DataFrame, spec: MinHashSpec) ->
     return map_groups(tiles, _bridge, "node long, root long", spec=spec)
 
 
+def _sets_of(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Give rows of nodes their ``shingles``, which stay where they are if those rows are few."""
+    return sets.join(nodes.hint(join_hint(nodes)), "node")
+
+
 def _with_totals(rows: DataFrame, key: str, spread_by: str, **totals: Column) -> DataFrame:
     """Add aggregates over each key's rows, which unlike a window never gathers them in a task."""
     per_key = rows.groupBy(key).agg(*[total.alias(name) for name, total in totals.items()])
