@@ -6,8 +6,8 @@ bucket is capped, and none is expanded into its pairs:
 1. Documents with equal sets become one node, however many they are.
 2. Every member of a bucket is compared with the bucket's most central member. That joins a family
    of near copies with a few comparisons per member.
-3. Where a bucket still holds several groups, counting the shingles that a node shares with any
-   other group rules out most nodes, such as all that only quote the same passage.
+3. Where a bucket still holds several groups, its nodes are regrouped by their rarest shingles,
+   one of which any linked pair must share. That parts all texts that only quote the same passage.
 4. The nodes that remain are compared exactly, in tiles of bounded size, which return just the
    links that join groups.
 """
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -148,7 +148,7 @@ def _find_groups(texts: DataFrame, nodes: DataFrame, spec: MinHashSpec) -> DataF
     placed = spokes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     doubtful = _in_mixed_buckets(materialize(placed.drop("hub")))
     if not doubtful.isEmpty():
-        doubtful = _in_mixed_buckets(_able_to_link(doubtful, sets, spec))
+        doubtful = _in_mixed_buckets(_by_rare_shingles(doubtful, sets, spec))
     if doubtful.isEmpty():
         return roots
     bridges = materialize(_compare_in_tiles(doubtful, sets, spec))
@@ -191,23 +191,29 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     return join_lookup(members, mixed, ["bucket"], spread_by=["node"])
 
 
-def _able_to_link(members: DataFrame, sets: DataFrame, spec: MinHashSpec) -> DataFrame:
-    """The members that have enough shingles in common with other groups, all taken together.
+def _by_rare_shingles(members: DataFrame, sets: DataFrame, spec: MinHashSpec) -> DataFrame:
+    """Put the members in new buckets, one for each of their rarest shingles.
 
-    At best a partner holds all of those, and is as small as its bucket's members can be.
+    Only shingles that occur in several groups can link two of them. In order of rarity, a node and
+    its partner share at most their first common one and all after it, which has to be enough even
+    for the smallest partner in the node's buckets. Most nodes have no such shingle, and drop out.
     """
-    nodes = materialize(members.select("node", "root").distinct())
-    held = _sets_of(nodes, sets).select("node", "root", F.explode("shingles").alias("shingle"))
+    smallest = F.min("least_size").alias("least_size")
+    nodes = materialize(members.groupBy("node", "root", "size").agg(smallest))
+    held = _sets_of(nodes, sets).withColumn("bucket", F.explode("shingles")).drop("shingles")
     common = materialize(
-        held.groupBy("shingle")
-        .agg((F.min("root") < F.max("root")).alias("is_common"))
-        .where("is_common")
-        .select("shingle")
+        held.groupBy("bucket")
+        .agg(F.when(F.min("root") < F.max("root"), F.count("*")).alias("n_holders"))
+        .dropna()
+    )
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("n_holders"), "bucket")
+    at_most = F.col("at_most")
+    return materialize(
+        join_lookup(held, common, ["bucket"], spread_by=["node"])
+        .withColumn("at_most", F.row_number().over(commonest_first).cast("bigint"))
+        .where(spec.links(at_most, F.col("size"), F.greatest(at_most, "least_size")))
+        .select("node", "size", "bucket", "root")
     )
-    counts = join_lookup(held, common, ["shingle"], "left_semi", ["node"]).groupBy("node").count()
-    at_best = spec.links(F.col("count"), F.col("size"), F.greatest("count", "least_size"))
-    able = members.join(counts, "node").where(at_best)
-    return materialize(able.select("node", "size", "bucket", "root"))
 
 
 def _compare_in_tiles(members: DataFrame, sets: DataFrame, spec: MinHashSpec) -> DataFrame:
