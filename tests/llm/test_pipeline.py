@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from filingdesk.storage.scratch import materialize
@@ -65,6 +66,25 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     assert unpack(packed) == {n: token_ids(text) for n, text in values(mixed, "doc_id", "text")}
 
 
+@pytest.mark.parametrize(
+    "stage, expected",
+    [
+        (corpus_pipeline.filter_quality, [None, 3, 3, 4]),
+        (corpus_pipeline.deduplicate, [None, 1, 2, 3, 4]),
+        (corpus_pipeline.redact, [None, 1, 2, 3, 3, 4]),
+        (corpus_pipeline.mix, [None, 1, 2, 3, 3, 4]),
+        (corpus_pipeline.pack, [None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, stage, expected):
+    # Each text has a source of its own, so the mixture needs some of every one.
+    rows = [document(None, prose(1), None, None), document(1, None, source="a")]
+    rows += [document(2, "", source="b"), *[document(3, prose(3), source="c")] * 2]
+    rows += [document(4, prose(4, 30_000), source="d")]
+    result = stage(spark, with_clashing_columns(table(spark, rows, FULL_DOCUMENTS)), "")
+    assert ids(result.where("start = 0") if stage is corpus_pipeline.pack else result) == expected
+
+
 def test_an_empty_table_passes_through_every_stage(spark):
     results = stage_results(spark, table(spark, [], FULL_DOCUMENTS))
     assert all(result.isEmpty() for result in results.values())

@@ -5,7 +5,9 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
+from filingdesk.llm import shards
 from filingdesk.llm.feistel import Permutation
 from filingdesk.llm.queries import training_shards
 from filingdesk.llm.shards import (
@@ -77,6 +79,22 @@ def test_files_hold_every_row_at_its_slot(spark, tmp_path):
         assert [ids.tobytes() for ids in resumed] == padded[first:]
 
 
+def test_retried_tasks_leave_the_same_files(spark, tmp_path, monkeypatch):
+    rows = table(spark, [(n, packed(n)) for n in range(20)], SEQUENCES)
+    write_whole, lost = shards.write_whole, tmp_path / "lost"
+
+    def lost_after_writing(*arguments):
+        write_whole(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            lost.touch()
+            raise InterruptedError
+
+    expected = values(write_training_shards(rows, f"{tmp_path}/calm", "a", LAYOUT))
+    monkeypatch.setattr(shards, "write_whole", lost_after_writing)
+    assert values(write_training_shards(rows, f"{tmp_path}/shaky", "a", LAYOUT)) == expected
+    assert lost.exists() and shard_files(tmp_path / "shaky") == shard_files(tmp_path / "calm")
+
+
 def test_a_shard_that_was_cut_short_is_noticed(spark, tmp_path):
     rows = table(spark, [(n, packed(n)) for n in range(10)], SEQUENCES).select("ids")
     write_training_shards(rows, f"{tmp_path}/run", "a", LAYOUT)
