@@ -42,15 +42,17 @@ def publish_report(
     """Publish ``report``, by category, and its ``audit``. Returns the report as read back.
 
     ``formats`` may ask for a copy as ``csv`` files or ``xlsx`` workbooks in the same edition. The
-    input's ``refused`` files or lines are listed there too.
+    input's ``refused`` files or lines are listed there too, even if it is never published.
     """
     if unknown := sorted(set(formats) - set(FORMATS)):
         raise ValueError(f"unknown formats: {', '.join(unknown)}")
-    items = materialize(items)
+    items, editions = materialize(items), Editions(items.sparkSession, output)
     if not (n_items := count_items(items)):
+        if refused is not None:
+            write_refused(refused, editions.begin().folder)
         return filing_report(items, spec)
     extra = workbooks.INVOICE_LINES if "xlsx" in formats else ()
-    with Editions(items.sparkSession, output).writing() as edition:
+    with editions.writing() as edition:
         write_refused(refused, edition.folder)
         report = write_audited_report(items, edition.folder, spec, extra)
         if "csv" in formats:

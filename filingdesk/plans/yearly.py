@@ -38,9 +38,12 @@ def publish_yearly_reports(
     spark = items.sparkSession
     chosen = None if years is None else list(years)
     dated = materialize(items.withColumn(YEAR, F.year("objection_date")).where(_among(chosen)))
+    editions = Editions(spark, output, _RULES)
     if dated.isEmpty() and not count_items(items):
+        if refused is not None:
+            write_refused(refused, editions.begin().folder)
         return filing_report(dated, spec, [YEAR])
-    with Editions(spark, output, _RULES).writing(years=chosen) as edition:
+    with editions.writing(years=chosen) as edition:
         write_refused(refused, edition.folder)
         report = audited_report(dated, edition.folder, spec, [YEAR])
         write_by_category(report, edition.path("report"), [YEAR])

@@ -88,6 +88,14 @@ def test_text_files_in_and_out(spark, run, caplog):
     assert {path.parent.name for path in Path(edition).rglob("*.csv")} == {"category=T3"}
 
 
+@pytest.mark.parametrize("command", ["report", "yearly"])
+def test_refused_input_is_listed_even_if_nothing_is_published(spark, run, tmp_path, command):
+    assert run(f"{command} --kind workbooks --input @/books --sheet Otra --output @/out") == ""
+    refused = spark.read.parquet(f"{tmp_path}/out/edition-000001/refused")
+    assert values(refused, "verdict") == [("no_sheet",)]
+    assert "nothing is published" in run("current --output @/out", status=2)
+
+
 def test_chosen_years(run):
     edition = run("yearly --input @/objections.parquet --output @/out --years 2024 undated")
     assert Path(edition, "report/report_year=2024/category=T1").is_dir()
