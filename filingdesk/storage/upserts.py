@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import chain
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +14,19 @@ from pyspark.sql.types import StructType
 
 from filingdesk.operators.joins import join_on_key, numbers_first
 from filingdesk.storage.editions import PART, WHOLE, Edition, Editions
-from filingdesk.storage.files import Location, read_parquet, store
+from filingdesk.storage.files import Location, read_parquet
 
 REMOVED = "_removed"
 MAX_DELTAS = 16
 
 ROWS_PER_PARTITION = 100_000
-MAX_PARTITIONS = 16_384
+
+_N_BUCKETS = 16_384
+_ROWS_PER_PAGE = 1000
+_MAX_BUCKETS_IN_FILTER = 100
 
 _STEP = "_step"
+_BUCKET = "_bucket"
 _PARTITION = "partition"
 
 
@@ -30,8 +36,9 @@ class UpsertTable:
     A write becomes visible when its edition is published, together with the edition's other tables.
     After ``MAX_DELTAS`` such editions the next one also writes a full copy, to keep reads short.
 
-    A large full copy is partitioned by a hash of the columns ``found_by``, if there are any, so
-    that a batch can read just the partitions of its own rows.
+    If rows are looked up by the columns ``found_by``, all files are sorted by their hash bucket,
+    and the full copy is partitioned by it. A batch then opens only the partitions of its own rows,
+    and a small batch reads only their Parquet pages.
     """
 
     def __init__(
@@ -49,12 +56,8 @@ class UpsertTable:
     def replace(self, edition: Edition, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         wanted = math.ceil(rows.count() / ROWS_PER_PARTITION) if self._found_by else 1
-        n_partitions = max(1, min(wanted, MAX_PARTITIONS))
-        writer = rows.write
-        if n_partitions > 1:
-            dealt = rows.withColumn(_PARTITION, self._partition(n_partitions))
-            writer = dealt.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
-        writer.parquet(edition.path(self._name))
+        n_partitions = max(1, min(wanted, _N_BUCKETS))
+        self._write(rows, edition.path(self._name), n_partitions)
         self._note_full_copy(edition, rows.schema, n_partitions)
         return self._full_copy(edition)
 
@@ -66,66 +69,94 @@ class UpsertTable:
         step = len(self._history(None))
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
         delta = rows.withColumns({REMOVED: removed, _STEP: F.lit(step)})
-        stored = store(delta, edition.path(f"{self._name}_delta"))
+        path = edition.path(f"{self._name}_delta")
+        self._write(delta, path)
         edition.tables[self._name] = PART
         if step > MAX_DELTAS:
             self.replace(edition, self.read(edition))
-        return stored.drop(_STEP)
+        return self._scan([path], delta.schema).drop(_STEP)
 
     def read(self, pending: Edition | None = None) -> DataFrame:
         """The published rows, or the rows as they will be once ``pending`` is published."""
         return self.only_current(self.versions(pending), pending)
 
     def find(self, wanted: DataFrame) -> DataFrame:
-        """The published rows that agree with a ``wanted`` row in ``found_by``, if few rows do."""
-        keys = wanted.select(*self._found_by).distinct()
-        theirs = join_on_key(self.versions(near=wanted), keys, self._found_by, "left_semi")
-        return self.only_current(theirs)
+        """The published rows that agree with a ``wanted`` row in ``found_by``, part of the key."""
+        keys, buckets = wanted.select(*self._found_by).distinct(), self._buckets(wanted)
+        theirs = join_on_key(self._versions(None, buckets), keys, self._found_by, "left_semi")
+        return self._unless_rewritten(theirs, self._deltas(None, buckets))
 
     def versions(self, pending: Edition | None = None, near: DataFrame | None = None) -> DataFrame:
         """Stored rows, superseded ones included. This is a plain scan.
 
-        With ``near``, it skips the partitions in which none of those rows would lie. Filter the
+        With ``near``, it skips most rows that agree with none of those in ``found_by``. Filter the
         result, and pass what is left to ``only_current``.
         """
-        rows = self._full_copy(self._history(pending)[-1], near).withColumn(_STEP, F.lit(0))
-        return rows.unionByName(self._deltas(pending).where(~F.col(REMOVED)).drop(REMOVED))
+        return self._versions(pending, None if near is None else self._buckets(near))
 
     def only_current(self, versions: DataFrame, pending: Edition | None = None) -> DataFrame:
         """Drop the ``versions`` that a later delta replaced or removed."""
+        return self._unless_rewritten(versions, self._deltas(pending))
+
+    def _unless_rewritten(self, versions: DataFrame, deltas: DataFrame) -> DataFrame:
         key = numbers_first(versions, self._key)
-        written = self._deltas(pending).select(*key, F.col(_STEP).alias("_written"))
+        written = deltas.select(*key, F.col(_STEP).alias("_written"))
         is_later = F.col("_written") > F.col(_STEP)
         return join_on_key(versions, written, key, "left_anti", also=[is_later]).drop(_STEP)
 
-    def _partition(self, n_partitions: int) -> Column:
+    def _bucket(self) -> Column:
         """Values are hashed as text, so that the width of a batch's integers does not matter."""
         texts = [F.col(name).cast("string") for name in self._found_by]
-        return F.pmod(F.xxhash64(*texts), n_partitions)
+        return F.pmod(F.xxhash64(*texts), _N_BUCKETS).cast("int")
+
+    def _buckets(self, rows: DataFrame) -> list[int]:
+        return sorted(bucket for (bucket,) in rows.select(self._bucket()).distinct().collect())
+
+    def _write(self, rows: DataFrame, path: str, n_partitions: int = 1) -> None:
+        if not self._found_by:
+            rows.write.parquet(path)
+            return
+        rows, folders = rows.withColumn(_BUCKET, self._bucket()), []
+        if n_partitions > 1:
+            folders = [_PARTITION]
+            rows = rows.withColumn(_PARTITION, F.col(_BUCKET) % n_partitions)
+            rows = rows.hint("rebalance", _PARTITION)
+        writer = rows.sortWithinPartitions(*folders, _BUCKET).write.partitionBy(*folders)
+        writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(path)
+
+    def _scan(
+        self, paths: Sequence[str], schema: StructType, buckets: list[int] | None = None
+    ) -> DataFrame:
+        stored = StructType([*schema]).add(_BUCKET, "integer")
+        rows = read_parquet(self._editions.spark, paths, stored)
+        if buckets is not None and len(buckets) <= _MAX_BUCKETS_IN_FILTER:
+            # Parquet skips pages for a chain of equalities, but hardly any for a long IN list.
+            rows = rows.where(reduce(or_, [F.col(_BUCKET) == n for n in buckets], F.lit(False)))
+        return rows.select(*schema.names)
 
     def _note_full_copy(self, edition: Edition, schema: StructType, n_partitions: int) -> None:
         edition.tables[self._name] = WHOLE
         edition.note[self._name] = {"schema": schema.jsonValue(), "n_partitions": n_partitions}
 
-    def _full_copy(self, base: Edition, near: DataFrame | None = None) -> DataFrame:
-        spark, note, path = self._editions.spark, base.note[self._name], base.path(self._name)
+    def _versions(self, pending: Edition | None, buckets: list[int] | None) -> DataFrame:
+        rows = self._full_copy(self._history(pending)[-1], buckets).withColumn(_STEP, F.lit(0))
+        return rows.unionByName(self._deltas(pending, buckets).where(~F.col(REMOVED)).drop(REMOVED))
+
+    def _full_copy(self, base: Edition, buckets: list[int] | None = None) -> DataFrame:
+        note, path = base.note[self._name], base.path(self._name)
         paths = [path] if note["n_partitions"] else []
-        if near is not None and note["n_partitions"] > 1:
-            numbers = near.select(self._partition(note["n_partitions"])).distinct().collect()
-            names = {f"{_PARTITION}={number}" for (number,) in numbers}
-            paths = [f"{path}/{name}" for name in sorted(names)]
-            paths = [folder for folder in paths if Location(spark, folder).exists()]
-        schema = StructType.fromJson(note["schema"])
-        return read_parquet(spark, paths, schema).select(*schema.names)
-
-    def _deltas(self, pending: Edition | None) -> DataFrame:
+        if buckets is not None and note["n_partitions"] > 1:
+            numbers = sorted({bucket % note["n_partitions"] for bucket in buckets})
+            folders = [f"{path}/{_PARTITION}={number}" for number in numbers]
+            paths = [one for one in folders if Location(self._editions.spark, one).exists()]
+        return self._scan(paths, StructType.fromJson(note["schema"]), buckets)
+
+    def _deltas(self, pending: Edition | None, buckets: list[int] | None = None) -> DataFrame:
         """The rows that were written since the last full copy."""
         *later, base = self._history(pending)
         schema = StructType.fromJson(base.note[self._name]["schema"])
         paths = [edition.path(f"{self._name}_delta") for edition in later]
-        return read_parquet(
-            self._editions.spark, paths, schema.add(REMOVED, "boolean").add(_STEP, "integer")
-        )
+        return self._scan(paths, schema.add(REMOVED, "boolean").add(_STEP, "integer"), buckets)
 
     def _history(self, pending: Edition | None) -> list[Edition]:
         """The editions that make up the table, from the newest back to the last full copy."""

@@ -11,6 +11,7 @@ from filingdesk.changes.refresh import StoredSummaries
 from filingdesk.plans import reports
 from filingdesk.sources.tables import read_table
 from filingdesk.storage import upserts
+from filingdesk.storage.editions import Editions
 from filingdesk.streaming import feeds
 from filingdesk.streaming.categories import CategoryCountStream
 from filingdesk.streaming.overdue import OverdueFilingStream
@@ -49,6 +50,23 @@ def deliver(job, folder, changes):
     job.start(feeds.change_feed(job.spark, str(folder))).awaitTermination()
 
 
+def test_a_lookup_skips_the_other_pages_of_the_files_that_it_opens(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "ROWS_PER_PARTITION", 1_000_000)
+    editions = Editions(spark, tmp_path)
+    table = upserts.UpsertTable(editions, "t", ["id"], found_by=["id"])
+    for write in (table.replace, table.upsert):
+        with editions.writing() as edition:
+            write(edition, spark.range(50_000, numPartitions=1))
+    wanted = spark.range(7, 10)
+    assert values(table.find(wanted)) == values(wanted)
+
+    near = table.versions(near=wanted)
+    near.collect()
+    scans = near._jdf.queryExecution().executedPlan().collectLeaves()
+    n_read = [scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())]
+    assert len(n_read) == 2 and all(3 <= n <= 5000 for n in n_read)
+
+
 def test_refreshing_one_item_of_the_largest_invoice(spark, tmp_path):
     summaries = StoredSummaries(spark, tmp_path)
     summaries.start_from(frame(spark, EXPORTED))
