@@ -32,15 +32,15 @@ class Bookings:
         self._spec = spec
         self._booking = F.struct(*spec.key, *shown, item_state().alias("state"), "amount")
 
-    def start_from(self, exported: DataFrame, edition: Edition) -> DataFrame:
-        """Book the accepted items of an export."""
+    def start_from(self, exported: DataFrame, n_rows: int, edition: Edition) -> DataFrame:
+        """Book the accepted items of an export that has ``n_rows``."""
         items = as_first_events(clean_items(exported, self._spec)).select(
             *ITEM_ID,
             *CHANGE_ORDER,
             self._booking.alias("booked"),
             null_like(self._booking).alias("withdrawn"),
         )
-        return _moves(self._items.replace(edition, items), "booked", 1)
+        return _moves(self._items.replace(edition, items, n_rows), "booked", 1)
 
     def apply(self, changes: DataFrame, edition: Edition) -> DataFrame:
         """Book the changes that are newer than what is stored."""

@@ -11,7 +11,8 @@ from filingdesk.operators.invoices import FIRST_VALUES, TALLIES
 from filingdesk.operators.joins import join_lookup, join_on_key
 from filingdesk.spec import DEFAULT_SPEC, ITEM_ID, ReportSpec
 from filingdesk.storage.editions import Edition, Editions
-from filingdesk.storage.scratch import materialize
+from filingdesk.storage.files import store
+from filingdesk.storage.scratch import materialize, scratch_folder
 from filingdesk.storage.upserts import REMOVED, UpsertTable
 
 
@@ -36,11 +37,13 @@ class StoredSummaries:
         """Summarize the export, unless the tables exist already."""
         if self._editions.current() is None:
             with self._editions.writing() as edition:
-                moves = self._bookings.start_from(exported, edition)
-                self._members.replace(edition, moves.select(*ITEM_ID, *self._key, *self._shown))
+                n_rows = exported.count()
+                moves = self._bookings.start_from(exported, n_rows, edition)
+                members = moves.select(*ITEM_ID, *self._key, *self._shown)
+                self._members.replace(edition, members, n_rows)
                 first = F.min(self._item()).alias("first")
                 summaries = moves.groupBy(*self._key).agg(*summed_tallies(), first)
-                self._summaries.replace(edition, summaries)
+                self._summaries.replace(edition, summaries, n_rows)
 
     def apply(self, changes: DataFrame, batch: str) -> None:
         """Apply a named batch of changes, unless it is finished."""
@@ -58,13 +61,19 @@ class StoredSummaries:
         A batch is named after its month and a digest of its distinct changes. So a month is applied
         again whenever it holds other changes, but not for another order or for redeliveries.
         """
-        month = F.trunc(F.col("logged_at").cast("date"), "month")
+        first_day = F.trunc(F.col("logged_at").cast("date"), "month")
+        dated = changes.withColumn("logged_month", first_day)
         digest = F.sum_distinct(F.xxhash64("change_id").cast("decimal(28,0)"))
-        for first_day, content in sorted(changes.groupBy(month).agg(digest).collect()):
-            start = F.lit(first_day).cast("timestamp_ntz")
-            end = F.add_months(F.lit(first_day), 1).cast("timestamp_ntz")
-            logged = changes.where((F.col("logged_at") >= start) & (F.col("logged_at") < end))
-            self.apply(logged, f"{first_day:%Y-%m} {int(content) % 2**64:016x}")
+        months = {
+            f"{month:%Y-%m} {int(content) % 2**64:016x}": month
+            for month, content in dated.groupBy("logged_month").agg(digest).collect()
+        }
+        if unfinished := sorted(months.keys() - self.finished_batches(), key=months.get):
+            # Dealt into months once, the log is not scanned again for each of them.
+            needed = dated.where(F.col("logged_month").isin([months[name] for name in unfinished]))
+            log = store(needed, f"{scratch_folder(changes.sparkSession)}/log", "logged_month")
+            for name in unfinished:
+                self.apply(log.where(F.col("logged_month") == months[name]), name)
 
     def finished_batches(self) -> set[str]:
         notes = [edition.note for edition in self._editions.published()]

@@ -53,9 +53,12 @@ class UpsertTable:
         """Start the table without rows."""
         self._note_full_copy(edition, schema, n_partitions=0)
 
-    def replace(self, edition: Edition, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        wanted = math.ceil(rows.count() / ROWS_PER_PARTITION) if self._found_by else 1
+    def replace(self, edition: Edition, rows: DataFrame, at_most: int = 0) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored.
+
+        Giving how many they are ``at_most`` saves counting them to choose the partitions.
+        """
+        wanted = math.ceil((at_most or rows.count()) / ROWS_PER_PARTITION) if self._found_by else 1
         n_partitions = max(1, min(wanted, _N_BUCKETS))
         self._write(rows, edition.path(self._name), n_partitions)
         self._note_full_copy(edition, rows.schema, n_partitions)

@@ -37,10 +37,11 @@ class CategoryCountStream(StreamJob):
         self._invoices = UpsertTable(self.editions, "invoices", spec.key, found_by=spec.key)
 
     def create_tables(self, stream: DataFrame, edition: Edition) -> None:
-        moves = self._bookings.start_from(self._exported, edition)
+        n_rows = self._exported.count()
+        moves = self._bookings.start_from(self._exported, n_rows, edition)
         tallies = moves.groupBy(*self.spec.key).agg(*summed_tallies())
         all_new = tallies.withColumn("was", null_like(_standing()))
-        invoices = self._invoices.replace(edition, all_new)
+        invoices = self._invoices.replace(edition, all_new, n_rows)
         _write_totals(_signed(invoices, _standing(), 1), 0, edition)
 
     def write_batch(self, batch: DataFrame, edition: Edition) -> None:
