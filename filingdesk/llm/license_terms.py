@@ -40,17 +40,20 @@ _OFFERED = "(?:licensed|released|distributed|published|available|provided|offere
 DENIAL = rf"\b(?:not|never|no longer|isn t) (?:be |been )?{_OFFERED} under\b"
 
 # What comes before the name of a licence where it is granted rather than talked about.
-_GRANTED = "(?<=(?:under|under the|under an?|terms of the|license|identifier|or|or the|and) )"
+_GRANTED = r"(?<=\b(?:under|under the|under an?|terms of the|license|identifier|or|or the|and) )"
+
+# A name that has other meanings, as "mit" has in German, counts only near the word "license".
+_NEAR_LICENSE = "(?:(?<=licens.{0,60})|(?=.{0,40}licens))"
 
 # Licences with one usual name: SPDX name, class, pattern.
 _NAMED = (
-    ("MIT", "permissive", "mit"),
-    ("ISC", "permissive", "isc"),
+    ("MIT", "permissive", f"mit{_NEAR_LICENSE}"),
+    ("ISC", "permissive", f"isc{_NEAR_LICENSE}"),
     ("Apache-2.0", "permissive", "apache (?:software )?(?:license )?2"),
     ("BSD-2-Clause", "permissive", "bsd 2 clause|2 clause bsd|simplified bsd"),
     ("BSD-3-Clause", "permissive", "bsd 3 clause|3 clause bsd|(?:new|modified) bsd"),
     ("BSL-1.0", "permissive", "boost software license|bsl 1"),
-    ("Zlib", "permissive", "zlib"),
+    ("Zlib", "permissive", f"zlib{_NEAR_LICENSE}"),
     ("MPL-2.0", "weak_copyleft", "(?:mozilla public license|mpl) 2"),
     ("EPL-2.0", "weak_copyleft", "(?:eclipse public license|epl) 2"),
     ("Unlicense", "public_domain", "unlicense"),
