@@ -78,8 +78,8 @@ def redact_secrets(
 
 
 def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[Span]:
-    """The secrets of one text. A literal that a pattern has found whole is not listed again."""
-    may_assign = "=" in text or ":" in text or ">" in text
+    """The secrets of one text. A literal is listed once, unless a pattern has found it whole."""
+    may_assign = "=" in text or ":" in text
     spans = [
         Span(kind, *found.span(found.lastindex))
         for kind, pattern, least in PATTERNS
@@ -87,13 +87,13 @@ def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[Span]:
         for found in re.finditer(pattern, text, re.ASCII)
         if len(found[found.lastindex]) >= least
     ]
-    if may_assign:
-        matched = {(span.start, span.end) for span in spans}
-        spans += [
-            Span(LITERAL, start, end, score)
-            for start, end, score in score_literals(text)
-            if score >= min_score and (start, end) not in matched
-        ]
+    matched = {(span.start, span.end) for span in spans}
+    literals = {
+        (start, end): score
+        for start, end, score in sorted(score_literals(text))
+        if score >= min_score and (start, end) not in matched
+    }
+    spans += [Span(LITERAL, *place, score) for place, score in literals.items()]
     return sorted(spans, key=lambda span: (span.start, _KINDS.index(span.kind), span.end))
 
 

@@ -18,6 +18,7 @@ HEX = "0123456789abcdef" * 2
 VALUE = "q7!Zp#4w$Lx9"
 PARTS = ["token", "PassWD", "api_key", "ſecret", "AKIA", "A1B2C3D4E5F6", HEX[:16], "a", "x", "é"]
 PARTS += ["=", ":", " ", '"', "'", "\n", "+", "${a}", "😀", "<", ">", "(", "\\", "`", '"""']
+PARTS += [")", ", ", " = ", "|", "--", "://", "@", "&a ", "*a", "name", "value", " or "]
 
 
 def plain_spans(text):
@@ -58,6 +59,34 @@ def test_patterns_equal_a_plain_version_on_any_text(text):
         f'private_key = (\n    """{VALUE}"""\n)',
         f'first = "{VALUE}"\nsecond = first\nunused = "m3#Rr8!kQ2z"\npwd = second',
         f"BASE={VALUE}\nDB_PASS=${{BASE}}",
+        f'#define DB_PASSWORD "{VALUE}"',
+        f"ENV API_TOKEN {VALUE}",
+        f"login --quiet --password {VALUE} --user kim",
+        f'<add key="DbPassword" value="{VALUE}"/>',
+        f"<name>store.secret</name>\n<value>{VALUE}</value>",
+        f'- name: DB_PASSWORD\n  value: "{VALUE}"\n- name: REGION\n  value: "m3#Rr8!kQ2z"',
+        f'settings.setProperty("password", "{VALUE}");',
+        f'found = getenv("DB_PASSWORD", default="{VALUE}")',
+        f'link = connect("main", pwd="{VALUE}") or connect("spare")',
+        f'pwd = environ.get("DB") or "{VALUE}"',
+        f'const auth = process.env.AUTH || "{VALUE}"',
+        f'user, pwd, port = "m3#Rr8!kQ2z", "{VALUE}", 5432',
+        f'user, pwd = "{VALUE}"',
+        f'pwd = spare = "{VALUE}"',
+        f'spare = pwd = "{VALUE}"',
+        f'Note: pwd = "{VALUE}"',
+        f"pwd: |\n  {VALUE}\nuser: kim",
+        f"script: |\n  cd app\n  export DB_PASS={VALUE}\n",
+        f'shared: &main "{VALUE}"\npwd: *main',
+        f'var pwd string = "{VALUE}"',
+        f'char pwd[32] = "{VALUE}";',
+        f"DB_PASS=${{GIVEN:-{VALUE}}}",
+        f"Authorization: Bearer {VALUE}",
+        f'pwd <- "{VALUE}"',
+        f'"pwd":\n    "{VALUE}"',
+        f"DATABASE_URL=postgres://kim:{VALUE}@db.example.org/main",
+        f'pwd = base64.b64decode("{VALUE}")',
+        f'signingKey := []byte("{VALUE}")',
     ],
 )
 def test_assignments_in_common_syntaxes(text):
@@ -71,6 +100,10 @@ def test_parts_are_scored_as_the_value_that_they_make():
     assert literals(f'a = "{VALUE}"\nauth = f"Basic {{a}}"') == [VALUE, "Basic {a}"]
 
 
+def test_a_block_is_one_literal_up_to_its_last_indented_line():
+    assert literals(f"private_key: |\n  {VALUE}\n  m3#Rr8\nuser: kim") == [f"{VALUE}\n  m3#Rr8"]
+
+
 def test_a_name_has_its_latest_earlier_value():
     assert literals(f'a = "m3#Rr8!kQ2z"\na = "{VALUE}"\npwd = a\na = "t5^Yy1@hN7c"') == [VALUE]
     assert literals(f'a = "{VALUE}"\na = read()\npwd = a') == []
@@ -89,6 +122,13 @@ def test_a_name_has_its_latest_earlier_value():
         'auth = "<your key here>"',
         "The secret: patience, and the key: practice.",
         'key = "customer_name"',
+        'table.select("password", "username")',
+        "Give the --password option to log in.",
+        "login --password --verbose2024",
+        'class Token:\n    """One of 50,000 entries."""',
+        f'title: str = "{VALUE}"\npwd: str',
+        "DB_PASS=${GIVEN:?must_be_set_1st}",
+        "postgres://kim:${DB_PASS}@db.example.org:5432/main",
     ],
 )
 def test_harmless_text_is_left_alone(text):
@@ -101,7 +141,12 @@ def test_names_are_read_by_their_words():
 
 
 @pytest.mark.parametrize(
-    "unit", ["a", "a=", "a:", 'a="', "a='\\'", "<a>", "a=a+a\n", 'a="""', "a: ", "a=b + ", " ", "-"]
+    "unit",
+    [
+        *("a", "a=", "a:", 'a="', "a='\\'", "<a>", "a=a+a\n", 'a="""', "a: ", "a=b + ", " ", "-"),
+        *(" a: |\n", "a = ", "a, ", 'a=f()+"', "a=f(b=1) or ", 'f("a", ', "a=${a:", "://a:"),
+        *("--a ", "a:[", "a::", "a.", "\n", "a, b = c, ", "a=a.decode("),
+    ],
 )
 @pytest.mark.parametrize("ending", ["", "("])
 def test_hostile_texts_take_linear_time(unit, ending):
