@@ -32,6 +32,7 @@ CUES = (
     "cc by",
     "cc-by",
     "cc0",
+    "end of terms",
 )
 
 _OFFERED = "(?:licensed|released|distributed|published|available|provided|offered)"
@@ -40,7 +41,13 @@ _OFFERED = "(?:licensed|released|distributed|published|available|provided|offere
 DENIAL = rf"\b(?:not|never|no longer|isn t) (?:be |been )?{_OFFERED} under\b"
 
 # What comes before the name of a licence where it is granted rather than talked about.
-_GRANTED = r"(?<=\b(?:under|under the|under an?|terms of the|license|identifier|or|or the|and) )"
+_GRANTED = (
+    r"(?<=\b(?:under|(?:under|governed by) (?:the|an?)|(?:terms of|subject to|or) the"
+    "|license|identifier|or|and) )"
+)
+
+# What follows "under" where a sentence only points back to a licence that is named elsewhere.
+_POINTS_BACK = " (?:the terms of )?(?:the|this|that|these|those|such|the same) licens"
 
 # A name that has other meanings, as "mit" has in German, counts only near the word "license".
 _NEAR_LICENSE = "(?:(?<=licens.{0,60})|(?=.{0,40}licens))"
@@ -52,18 +59,30 @@ _NAMED = (
     ("Apache-2.0", "permissive", "apache (?:software )?(?:license )?2"),
     ("BSD-2-Clause", "permissive", "bsd 2 clause|2 clause bsd|simplified bsd"),
     ("BSD-3-Clause", "permissive", "bsd 3 clause|3 clause bsd|(?:new|modified) bsd"),
+    ("BSD", "permissive", "bsd (?:style )?license"),
     ("BSL-1.0", "permissive", "boost software license|bsl 1"),
     ("Zlib", "permissive", f"zlib{_NEAR_LICENSE}"),
+    ("Artistic-2.0", "permissive", "artistic (?:license )?2"),
+    ("MPL-1.1", "weak_copyleft", r"(?:mozilla public license|mpl) 1\.1"),
     ("MPL-2.0", "weak_copyleft", "(?:mozilla public license|mpl) 2"),
+    ("EPL-1.0", "weak_copyleft", "(?:eclipse public license|epl) 1"),
     ("EPL-2.0", "weak_copyleft", "(?:eclipse public license|epl) 2"),
+    ("EUPL-1.2", "copyleft", r"(?:european union public license|eupl) 1\.2"),
+    ("ODbL-1.0", "copyleft", "open database license|odbl"),
     ("Unlicense", "public_domain", "unlicense"),
 )
 
 # The GNU licences: family, class, pattern, versions.
 _GNU = (
     ("AGPL", "copyleft", "affero general public license|agpl", ("3.0",)),
-    ("LGPL", "weak_copyleft", "(?:lesser|library) general public license|lgpl", ("2.1", "3.0")),
-    ("GPL", "copyleft", "general public license|gpl", ("2.0", "3.0")),
+    (
+        "LGPL",
+        "weak_copyleft",
+        "(?:lesser|library) general public license|lgpl",
+        ("2.0", "2.1", "3.0"),
+    ),
+    ("GPL", "copyleft", "general public license|gpl", ("1.0", "2.0", "3.0")),
+    ("GFDL", "copyleft", "free documentation license|gfdl", ("1.2", "1.3")),
 )
 _PUBLISHER = "(?: [al]?gpl)?(?: as published by the free software foundation)?(?: either)?"
 _LATER = "(?: of the license)? or (?:at your option )?(?:any )?later"
@@ -108,11 +127,33 @@ _NOTICES = (
     ("Public-Domain", "public_domain", r"(?:released|dedicated|placed) \w+ the public domain"),
 )
 
+# Long licences that are quoted whole: name, class, pattern of the title, last identifiers. A GNU
+# licence ends with a sample notice, which grants nothing.
+_WHOLE_TEXTS = (
+    ("Apache-2.0", "permissive", "apache license 2 january 2004", "APACHE_END"),
+    ("MPL-1.1", "weak_copyleft", r"^mozilla public license 1\.1$", "MPL_END"),
+    ("MPL-2.0", "weak_copyleft", "^mozilla public license 2$", "MPL_END"),
+    *(
+        (
+            f"{family}-{version}-only",
+            kind,
+            f"gnu (?:{pattern}) {_number(version)} (?:[0-9]+ )?[a-z]+ (?:19|20)[0-9][0-9]$",
+            ("GFDL_END" if family == "GFDL" else "TERMS_END") + f" {family}-{version}-or-later?",
+        )
+        for family, kind, pattern, versions in _GNU
+        for version in versions
+    ),
+)
+
 # Identifier and pattern of each known sentence. The long ones are the licences' own words.
 SENTENCES = (
     ("COPYRIGHT", "copyright (?:c )?[0-9]{4}"),
     ("RESERVED", "all rights reserved"),
-    ("GRANT", f"licensed under|{_OFFERED} under(?= .{{0,80}}license)|spdx license identifier"),
+    (
+        "GRANT",
+        f"(?:licensed under|{_OFFERED} under(?= .{{0,80}}license))(?!{_POINTS_BACK})"
+        "|spdx license identifier",
+    ),
     ("MIT_GRANT", "permission is hereby granted free of charge to any person obtaining a copy"),
     ("MIT_NOTICE", "this permission notice (?:including the next paragraph )?shall be included"),
     ("ISC_GRANT", "permission to use copy modify and (?:or )?distribute this software for any"),
@@ -124,21 +165,33 @@ SENTENCES = (
     ("BSD_ENDORSEMENT", "be used to endorse or promote products derived from this software"),
     ("UNLICENSE_GRANT", "free and unencumbered software"),
     ("AS_IS", "software is provided .{0,80}as is"),
+    ("APACHE_END", "your accepting any such warranty or additional liability"),
+    ("MPL_END", "^exhibit a (?:source code form|mozilla public) license"),
+    ("GFDL_END", "how to use this license for your documents"),
+    ("TERMS_END", "end of terms and conditions"),
     *((name, pattern) for name, _, pattern in _NOTICES),
+    *((f"{name}_TITLE", title) for name, _, title, _ in _WHOLE_TEXTS),
 )
 
 # "All rights reserved" just before a grant is part of its heading, and withholds nothing.
-_BSD = "RESERVED? BSD_GRANT BSD_SOURCE BSD_BINARY"
+_HEADING = "RESERVED? COPYRIGHT?"
+_BSD = f"{_HEADING} BSD_GRANT BSD_SOURCE BSD_BINARY"
 
-# Licence, class and sequence of identifiers, in order of precedence. "?" marks an optional one.
+# Licence, class and sequence of identifiers, in order of precedence. "?" marks an optional one, and
+# "..." stands for any others between its two neighbours, such as all that a long licence mentions.
 RULES = (
+    *((name, kind, f"{name}_TITLE ... {ending}") for name, kind, _, ending in _WHOLE_TEXTS),
+    # This one has no closing sentence, and names the licence that it adds to.
+    ("LGPL-3.0-only", "weak_copyleft", "LGPL-3.0-only_TITLE ... GPL"),
+    *((name, kind, f"{name}_TITLE") for name, kind, _, _ in _WHOLE_TEXTS),
+    ("MPL-1.1", "weak_copyleft", "GRANT? MPL-1.1 COPYRIGHT? RESERVED"),
     ("BSD-4-Clause", "permissive", f"{_BSD} BSD_ADVERTISING BSD_ENDORSEMENT"),
     ("BSD-3-Clause", "permissive", f"{_BSD} BSD_ENDORSEMENT"),
     ("BSD-2-Clause", "permissive", _BSD),
-    ("MIT", "permissive", "RESERVED? MIT_GRANT MIT_NOTICE"),
-    ("MIT-0", "permissive", "RESERVED? MIT_GRANT AS_IS"),
-    ("ISC", "permissive", "RESERVED? ISC_GRANT ISC_NOTICE"),
-    ("0BSD", "permissive", "RESERVED? ISC_GRANT AS_IS"),
+    ("MIT", "permissive", f"{_HEADING} MIT_GRANT MIT_NOTICE"),
+    ("MIT-0", "permissive", f"{_HEADING} MIT_GRANT AS_IS"),
+    ("ISC", "permissive", f"{_HEADING} ISC_GRANT ISC_NOTICE"),
+    ("0BSD", "permissive", f"{_HEADING} ISC_GRANT AS_IS"),
     ("Unlicense", "public_domain", "UNLICENSE_GRANT Public-Domain"),
     *((name, kind, f"RESERVED? GRANT? {name}") for name, kind, _ in _NOTICES),
     *(("Unknown", "unknown", left) for left in ("GRANT", "MIT_GRANT", "ISC_GRANT", "BSD_GRANT")),

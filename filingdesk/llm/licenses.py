@@ -24,6 +24,8 @@ from filingdesk.llm.license_terms import CLASSES, CUES, DENIAL, RULES, SENTENCES
 # A sentence ends at its mark or at a line without words. A plain line break is only wrapping.
 _SENTENCE_END = r"(?<=[.!?])(?<!\bv\.)\s|\n[^\p{L}\p{N}\n]*+\n"
 
+_GAP = "..."
+
 # Replacements, in order, that bring the spellings of a sentence to one form.
 _NORMAL_FORMS = (
     (r"©", " copyright "),
@@ -48,8 +50,12 @@ class LicenseTerms:
     def __post_init__(self) -> None:
         known = {name for name, _ in self.sentences}
         for name, kind, sequence in self.rules:
-            if kind not in CLASSES or not {step.rstrip("?") for step in sequence.split()} <= known:
+            steps = sequence.split()
+            if kind not in CLASSES or not {step.rstrip("?") for step in steps} <= {*known, _GAP}:
                 raise ValueError(f"the rule for {name} has an unknown class or sentence")
+            around = zip([None, *steps], steps, [*steps[1:], None])
+            if any(step == _GAP and not {before, after} <= known for before, step, after in around):
+                raise ValueError(f"a gap in the rule for {name} needs a sentence on either side")
 
     @property
     def strictness(self) -> Mapping[str, int]:
@@ -126,6 +132,16 @@ def _apply_rules(identifiers: Column, terms: LicenseTerms) -> Column:
     """Rewrite the sequence, spelled ``<A><B>``, putting ``[licence]`` in place of each match."""
     spelled = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
     for name, _, sequence in terms.rules:
-        steps = [f"(?:<{s[:-1]}>)?" if s.endswith("?") else f"<{s}>" for s in sequence.split()]
-        spelled = F.regexp_replace(spelled, "".join(steps), f"[{name}]")
+        spelled = F.regexp_replace(spelled, _sequence_pattern(sequence.split()), f"[{name}]")
     return F.array_distinct(F.regexp_extract_all(spelled, F.lit(r"\[([^\]]+)\]"), 1))
+
+
+def _sequence_pattern(steps: Sequence[str]) -> str:
+    """A gap holds neither of its neighbours, so texts that never close take linear time too."""
+
+    def of_step(at: int, step: str) -> str:
+        if step == _GAP:
+            return f"(?:<(?!{steps[at - 1]}>|{steps[at + 1]}>)[^>]*+>)*+"
+        return f"(?:<{step[:-1]}>)?" if step.endswith("?") else f"<{step}>"
+
+    return "".join(of_step(at, step) for at, step in enumerate(steps))
