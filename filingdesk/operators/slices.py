@@ -2,7 +2,7 @@
 
 Numbering rows or summing them in order normally needs one task for each group, or one for the
 whole table. With slices each task does its own run of the order, and only a few totals per slice
-pass between them. The cuts are quantiles of a sample and are fixed in the plan, so a row's slice
+pass between them. The cuts are quantiles of a sample and are fixed once, so a row's slice
 depends on its values alone: it is the same in every pass and in every retry of a lost task.
 """
 
@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from filingdesk.functions.common import fingerprint
+from filingdesk.storage.scratch import materialize
 
 SLICE = "_slice"
 
@@ -28,6 +31,9 @@ MAX_SLICES = 100_000
 SAMPLED_ROWS_PER_SLICE = 200
 MAX_SAMPLED_ROWS = 1_000_000
 
+# Large literals slow down every step of planning. Cuts beyond this size are read from a table.
+MAX_CUT_CHARS_IN_PLAN = 256 << 10
+
 
 class Slices:
     """Slices of ``rows`` in ascending order of ``levels``, nulls first.
@@ -40,6 +46,7 @@ class Slices:
     def __init__(
         self, rows: DataFrame, *levels: Sequence[str], rows_per_slice: int = TARGET_ROWS_PER_SLICE
     ):
+        self._spark = rows.sparkSession
         self._prefixes = list(accumulate(tuple(level) for level in levels if level))
         self._split_groups: dict[tuple[str, ...], set[int]] = {p: set() for p in self._prefixes}
         # A cut is the leading columns of the row that starts a slice, as JSON. The columns that it
@@ -72,9 +79,8 @@ class Slices:
         # Given the cuts' exact type here, the place is not cast again at every comparison.
         cut_type = rows.select(place).schema[0].dataType.toNullable()
         rows = rows.withColumns({"_place": place.cast(cut_type), SLICE: F.lit(0)})
-        for digit in reversed(range(len(self._cuts).bit_length())):
-            midpoints = ",".join(self._cuts[2**digit - 1 :: 2 ** (digit + 1)])
-            cut = F.get(F.from_json(F.lit(f"[{midpoints}]"), ArrayType(cut_type)), SLICE)
+        for midpoints in self._search_steps(ArrayType(cut_type)):
+            cut = F.get(midpoints, SLICE)
             beyond = F.when(cut <= F.col("_place"), 1).otherwise(0)
             rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + beyond)
         return rows.drop("_place")
@@ -83,6 +89,24 @@ class Slices:
         """Give each slice a partition. Windows that include ``SLICE`` need no further shuffle."""
         return self.number(rows).repartitionById(len(self), SLICE)
 
+    def _search_steps(self, cuts_type: ArrayType) -> list[Column]:
+        """For each step of the search, the array of the cuts that it can compare a row with."""
+        if sum(map(len, self._cuts)) <= MAX_CUT_CHARS_IN_PLAN:
+            return [F.from_json(F.lit(cuts), cuts_type) for cuts in self._midpoints]
+        parsed = self._stored_midpoints.withColumn("cuts", F.from_json("cuts", cuts_type))
+        steps = range(len(self._midpoints))
+        return [parsed.where(F.col("step") == step).select("cuts").scalar() for step in steps]
+
+    @cached_property
+    def _midpoints(self) -> list[str]:
+        digits = reversed(range(len(self._cuts).bit_length()))
+        return [f"[{','.join(self._cuts[2**digit - 1 :: 2 ** (digit + 1)])}]" for digit in digits]
+
+    @cached_property
+    def _stored_midpoints(self) -> DataFrame:
+        steps = pa.table({"step": range(len(self._midpoints)), "cuts": self._midpoints})
+        return materialize(self._spark.createDataFrame(steps))
+
     def _sorted_sample(self, rows: DataFrame, n_rows: int, n_slices: int) -> list[Row]:
         """Some rows in order, each with the JSON and the hash of every prefix of its columns."""
         size = min(n_slices * SAMPLED_ROWS_PER_SLICE, MAX_SAMPLED_ROWS)

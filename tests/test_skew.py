@@ -10,6 +10,7 @@ from filingdesk.operators import joins, slices, windows
 from filingdesk.operators.components import connected_components
 from filingdesk.operators.joins import join_lookup, join_on_key, join_salted
 from filingdesk.operators.slices import SLICE, Slices
+from filingdesk.plans.queries import filing_report
 from tests.support import assert_same_rows, components, physical_plan, values
 
 N_ROWS = 3000
@@ -116,3 +117,18 @@ def test_components_of_a_long_chain_a_star_and_loose_links(spark, links_per_merg
     table = spark.createDataFrame([*links, (None, 5)], "a bigint, b bigint")
     expected = [(node, min(nodes)) for nodes in components(links) for node in sorted(nodes)[1:]]
     assert values(connected_components(table, links_per_merge)) == sorted(expected)
+
+
+def test_many_cuts_stay_out_of_the_plan_and_give_the_same_slices(rows, monkeypatch):
+    cut = Slices(rows, ["key"], ["id"], rows_per_slice=10)
+    from_literals = cut.number(rows)
+    monkeypatch.setattr(slices, "MAX_CUT_CHARS_IN_PLAN", 0)
+    from_table = cut.number(rows)
+    assert "[null," in physical_plan(from_literals) and "[null," not in physical_plan(from_table)
+    assert values(from_table, "id", SLICE) == values(from_literals, "id", SLICE)
+
+
+def test_the_report_is_the_same_with_stored_cuts(spark, odd_dir, monkeypatch):
+    expected = filing_report(spark, odd_dir)
+    monkeypatch.setattr(slices, "MAX_CUT_CHARS_IN_PLAN", 0)
+    assert_same_rows(filing_report(spark, odd_dir), expected)
