@@ -39,6 +39,12 @@ _INDEX_COLUMNS = ("slot", "shard", "byte_offset", "n_tokens")
 # monotonically_increasing_id() keeps a row's place within its task in this many low bits.
 _PLACE_BITS = 33
 _SEQUENCES_PER_READ = 1024
+# Stored ids are a copy of the whole corpus. Long pages let the codec find words that are far apart.
+_STORED_IDS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 9,
+    "parquet.page.size": 8 << 20,
+}
 
 
 @dataclass(frozen=True)
@@ -206,7 +212,7 @@ def _number_sequences(sequences: DataFrame, layout: ShardLayout) -> tuple[DataFr
         F.monotonically_increasing_id().alias("place"),
     )
     path = f"{scratch_folder(spark)}/sequences"
-    placed.write.option("parquet.compression.codec.zstd.level", 6).parquet(path, compression="zstd")
+    placed.write.options(**_STORED_IDS).parquet(path)
     stored = read_parquet(spark, [path], placed.schema)
     stored = stored.withColumn("task", F.shiftright("place", _PLACE_BITS))
 
