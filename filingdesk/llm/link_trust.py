@@ -40,7 +40,8 @@ class TrustSpec:
 
     Attributes:
         damping: The part of its score that a host passes on, in equal shares.
-        tolerance: The iteration ends when no host has this much left to pass on.
+        tolerance: The most by which all scores together may fall short of their exact values. The
+            number of passes grows with the logarithm of the seeds divided by it.
         min_distrust: A host is blocked from this distrust on, unless it has as much trust. Every
             seed starts with 1, so the threshold does not depend on the size of the graph.
     """
@@ -120,20 +121,21 @@ def score_hosts(links: DataFrame, seeds: DataFrame, spec: TrustSpec = TrustSpec(
     """``host``, ``trust``, ``distrust`` and ``verdict`` of the seeds and all hosts that they reach.
 
     ``links`` is a stored result of ``host_links``. ``seeds`` has ``host`` and the flag ``trusted``,
-    which is false for a blocked seed; rows with a null are left out, and a host that is listed
-    both ways is blocked. A seed keeps its own verdict, and a tie of the scores allows.
+    which is false for a blocked seed. Its hosts may be in either case, rows with a null are left
+    out, and a host that is listed both ways is blocked. A seed keeps its own verdict, and a tie of
+    the scores allows.
 
     The scores are personalised PageRank times a constant: returning the score of a host without
     links to the seeds would only raise all scores in proportion.
     """
     seeds = materialize(
         seeds.where("host != '' AND trusted IS NOT NULL")
-        .groupBy("host")
+        .groupBy(ascii_lower(F.col("host")).alias("host"))
         .agg(F.bool_and("trusted").alias("trusted"))
     )
     routes = materialize(_routes(links, spec.damping))
     waves = [seeds.withColumn("score", F.lit(1.0))]
-    while not waves[-1].where(F.col("score") >= spec.tolerance).isEmpty():
+    while _still_to_come(waves[-1], spec.damping) > spec.tolerance:
         moved = join_lookup(routes, waves[-1], ["host", "trusted"], spread_by=["receiver"])
         received = moved.groupBy(F.col("receiver").alias("host"), "trusted")
         waves.append(materialize(received.agg(F.expr("sum(score * share) AS score"))))
@@ -157,6 +159,14 @@ def score_hosts(links: DataFrame, seeds: DataFrame, spec: TrustSpec = TrustSpec(
     return materialize(totals.select("host", "trust", "distrust", verdict.alias("verdict")))
 
 
+def _still_to_come(wave: DataFrame, damping: float) -> float:
+    """The most that all later waves can add.
+
+    Only the sum bounds it: a score that is spread thinly over a farm of hosts can gather again.
+    """
+    return (wave.agg(F.sum("score")).first()[0] or 0.0) * damping / (1 - damping)
+
+
 def _routes(links: DataFrame, damping: float) -> DataFrame:
     """The ``share`` of its trust or distrust that each ``host`` passes to each ``receiver``."""
     along = links.selectExpr("source AS host", "true AS trusted", "target AS receiver")

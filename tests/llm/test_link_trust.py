@@ -97,6 +97,14 @@ def test_distrust_reaches_those_who_link_and_trust_protects(spark):
     assert [number for number, verdict in found if verdict == "block"] == [0, 1, 2]
 
 
+def test_a_score_spread_over_a_farm_gathers_again(spark):
+    doorways = [f"door{n}.example" for n in range(2000)]
+    links = [(door, "casino.example") for door in doorways] + [("hub", door) for door in doorways]
+    seeds = table(spark, [("Casino.Example", False)], SEEDS)
+    blocked = score_hosts(table(spark, links, LINKS), seeds).where("verdict = 'block'")
+    assert values(blocked, "host", "distrust") == [("casino.example", 1), ("hub", 0.7225)]
+
+
 def test_a_tie_of_scores_allows_and_a_tie_of_rules_blocks(spark):
     rows = [page(0, "good", "between"), page(1, "between", "bad"), page(2, "both")]
     rules = [UrlRule("allow", "both"), UrlRule("block", "both")]
