@@ -22,6 +22,9 @@ from filingdesk.functions.common import as_column, count_sum, look_up
 from filingdesk.operators.joins import join_lookup, join_on_key
 from filingdesk.storage.scratch import materialize
 
+# A column with one value, which makes the whole corpus the parent of the first level.
+_ROOT = "root"
+
 
 @dataclass(frozen=True)
 class Level:
@@ -86,7 +89,9 @@ def plan_mixture(
     size = F.greatest(as_column(n_tokens).cast("bigint"), F.lit(0))
     sizes = docs.select(*_leaf_of(recipe), as_column(doc_id).alias("id"), size.alias("size"))
     leaves = materialize(
-        sizes.groupBy(*path).agg(F.count("*").alias("n_documents"), F.sum("size").alias("n_tokens"))
+        sizes.groupBy(*path)
+        .agg(F.count("*").alias("n_documents"), F.sum("size").alias("n_tokens"))
+        .withColumn(_ROOT, F.lit(True))
     )
     whole_epochs = F.expr("if(n_tokens > 0, budget div n_tokens, 0)")
     budgets = materialize(_share_out(leaves, recipe).withColumn("epochs", whole_epochs))
@@ -147,43 +152,46 @@ def _share_out(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     path = recipe.path
     lightest = F.array_min(F.array(*[_weight(recipe, depth) for depth in range(len(path))]))
     supply = F.when(lightest > 0, F.floor(F.col("n_tokens") * recipe.max_epochs)).otherwise(0)
-    total = recipe.tokens
-    if total is None:
-        total = recipe.share * leaves.agg(count_sum("n_tokens")).first()[0]
+    total = recipe.share * F.sum("n_tokens") if recipe.tokens is None else F.lit(recipe.tokens)
 
-    shares = None
-    for depth in range(len(path)):
+    shares = leaves.groupBy(_ROOT).agg(total.cast("double").alias("share"))
+    for depth, name in enumerate(path):
+        parent = [_ROOT, *path[:depth]]
         nodes = (
             leaves.where(supply > 0)
-            .groupBy(*path[: depth + 1])
+            .groupBy(*parent, name)
             .agg(F.sum(supply).alias("supply"))
             .withColumn("weight", _weight(recipe, depth))
         )
-        if shares is None:
-            nodes = nodes.withColumn("share", F.lit(float(total)))
-        else:
-            nodes = join_on_key(nodes, shares, path[:depth])
-        shares = _fill_siblings(nodes, path[:depth], path[depth])
+        rates = materialize(_sibling_rates(nodes, shares, parent))
+        rated = join_lookup(nodes, rates, parent, spread_by=[name])
+        shares = rated.select(*parent, name, F.expr("least(supply, weight * rate) AS share"))
     budget = F.coalesce(F.round("share").cast("bigint"), F.lit(0))
-    return join_on_key(leaves, shares, path, "left").withColumn("budget", budget).drop("share")
+    shared_out = join_on_key(leaves, shares, [_ROOT, *path], "left")
+    return shared_out.withColumn("budget", budget).drop(_ROOT, "share")
 
 
-def _fill_siblings(nodes: DataFrame, parent: Sequence[str], name: str) -> DataFrame:
-    """Turn the parent's ``share`` into each child's, at one rate of tokens per unit of weight.
+def _sibling_rates(nodes: DataFrame, shares: DataFrame, parent: Sequence[str]) -> DataFrame:
+    """Per parent, the ``rate`` of tokens per unit of weight at which its children fill its share.
 
     Children run out in order of supply per weight. Setting aside those before a child gives a rate
     for the rest, which rises as long as the ones set aside really run out: the highest is right.
+
+    Children that run out together are summed first. A supply of n tokens has fewer than sqrt(2n)
+    parts of different sizes, which bounds what a task sorts even if every host is a source.
     """
-    siblings = Window.partitionBy(*parent).orderBy(F.col("supply") / F.col("weight"), name)
-    start, end = Window.unboundedPreceding, Window.unboundedFollowing
-    set_aside = F.sum("supply").over(siblings.rowsBetween(start, 0)) - F.col("supply")
-    backwards = Window.partitionBy(*parent).orderBy(
-        (F.col("supply") / F.col("weight")).desc(), F.desc(name)
+    steps = nodes.groupBy(*parent, F.expr("supply / weight AS runs_out")).agg(
+        F.sum("supply").alias("supply"), F.sum("weight").alias("weight")
+    )
+    siblings = Window.partitionBy(*parent)
+    set_aside = F.sum("supply").over(siblings.orderBy("runs_out")) - F.col("supply")
+    weight_left = F.sum("weight").over(siblings.orderBy(F.desc("runs_out")))
+    return (
+        join_on_key(steps, shares, parent)
+        .withColumn("rate", (F.col("share") - set_aside) / weight_left)
+        .groupBy(*parent)
+        .agg(F.max("rate").alias("rate"))
     )
-    weight_left = F.sum("weight").over(backwards.rowsBetween(start, 0))
-    rated = nodes.withColumn("rate", (F.col("share") - set_aside) / weight_left)
-    rate = F.max("rate").over(siblings.rowsBetween(start, end))
-    return rated.select(*parent, name, F.least("supply", F.col("weight") * rate).alias("share"))
 
 
 def _find_cuts(sizes: DataFrame, budgets: DataFrame, recipe: Recipe) -> DataFrame:

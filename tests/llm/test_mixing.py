@@ -45,6 +45,16 @@ def test_paths_win_over_names_and_no_weight_means_no_supply(spark):
     assert budgets(spark, leaves, Recipe(levels, tokens=430, max_epochs=1)) == [300, 100, 0, 30, 0]
 
 
+def test_many_siblings_that_run_out_together(spark):
+    supplies = {f"host{n:04d}": (10, 20, 40, 5000)[n % 4] for n in range(2000)}
+    named = {"host0001": 2, "host0002": 4, "host0003": 7}
+    recipe = Recipe((Level("domain"), Level("lang", named)), tokens=85_600, max_epochs=1)
+    expected = share_out(recipe.tokens, supplies, dict.fromkeys(supplies, 1) | named)
+    found = budgets(spark, [("web", *leaf) for leaf in supplies.items()], recipe)
+    assert found == [round(expected[name]) for name in supplies]
+    assert found[:8] == [10, 20, 40, 700, 10, 20, 40, 100]
+
+
 def test_selection_equals_a_plain_walk_through_the_epochs(spark):
     chance, languages = random.Random(0), ["en"] * 6 + ["de", None]
     rows = [
