@@ -25,6 +25,7 @@ from xxhash import xxh3_64_intdigest
 
 from filingdesk.functions.common import count_sum
 from filingdesk.llm.columns import ids_and_texts, type_of
+from filingdesk.llm.sizing import count_tasks
 from filingdesk.llm.tokens import Vocabulary, encode_batches
 from filingdesk.tasks import Batches, map_batches, map_groups
 
@@ -98,13 +99,14 @@ def pack_documents(
     pieces = map_batches(
         texts,
         _cut_and_deal,
-        f"{piece}, pool long, ids binary",
+        f"{piece}, pool int, ids binary",
         vocabulary=vocabulary,
         capacity=spec.capacity,
         n_pools=n_pools,
     )
+    n_tasks = count_tasks(docs.sparkSession, n_pools, spec.pool_bytes)
     return map_groups(
-        pieces.groupBy("pool"),
+        pieces.repartitionById(n_tasks, "pool").groupBy("pool"),
         _pack_pool,
         f"{piece}, sequence_id long, offset long, cost double, ids binary",
         spec=spec,
@@ -178,9 +180,9 @@ def _cut_and_deal(batches: Batches, vocabulary: Vocabulary, capacity: int, n_poo
                 part, pool = ids[start : start + capacity], (key + dealt[key]) % n_pools
                 pieces.append((row, start, len(part), len(ids), pool, part.tobytes()))
                 dealt[key] += 1
-        owners, *columns = map(pa.array, zip(*pieces, strict=True))
+        owners, *columns, pools, contents = map(pa.array, zip(*pieces, strict=True))
         yield pa.record_batch(
-            [rows["doc_id"].take(owners), *columns],
+            [rows["doc_id"].take(owners), *columns, pools.cast(pa.int32()), contents],
             names=["doc_id", "start", "length", "doc_tokens", "pool", "ids"],
         )
 

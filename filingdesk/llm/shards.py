@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from filingdesk.functions.common import as_column, count_sum
 from filingdesk.llm.columns import ids_and_texts, type_of
 from filingdesk.llm.feistel import Permutation
+from filingdesk.llm.sizing import count_tasks
 from filingdesk.llm.tokens import Vocabulary, encode_batches
 from filingdesk.operators.joins import join_lookup
 from filingdesk.operators.windows import over_groups, running_sum
-from filingdesk.session import shuffle_partitions
 from filingdesk.storage.files import Location, read_parquet, store
 from filingdesk.storage.scratch import materialize, scratch_folder
 from filingdesk.storage.task_files import open_folder, write_whole
@@ -75,6 +75,10 @@ class ShardLayout:
         """The bytes from one slot to the next."""
         return self.sequence_length * self.id_bytes
 
+    @property
+    def shard_bytes(self) -> int:
+        return self.sequences_per_shard * self.stride
+
 
 def concatenate_documents(
     docs: DataFrame,
@@ -126,7 +130,7 @@ def write_training_shards(
         layout=layout,
     )
     n_shards = math.ceil(n_sequences / layout.sequences_per_shard)
-    ranges = slotted.repartitionById(max(1, min(n_shards, shuffle_partitions(spark))), "shard")
+    ranges = slotted.repartitionById(count_tasks(spark, n_shards, layout.shard_bytes), "shard")
     written = map_groups(
         ranges.groupBy("shard"),
         _write_shard,
@@ -146,7 +150,7 @@ def read_training_shards(spark: SparkSession, folder: str) -> DataFrame:
     manifest = Location(spark, f"{folder}/{MANIFEST}").read_json()
     layout = ShardLayout(**manifest["layout"])
     n_shards = math.ceil(manifest["n_sequences"] / layout.sequences_per_shard)
-    shards = spark.range(0, n_shards, 1, max(1, min(n_shards, shuffle_partitions(spark))))
+    shards = spark.range(0, n_shards, 1, count_tasks(spark, n_shards, layout.shard_bytes))
     address = Location(spark, folder).qualified()
     schema = "slot long, ids binary"
     return map_batches(shards, _read_shards, schema, address=address, layout=layout)
