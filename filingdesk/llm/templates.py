@@ -1,8 +1,8 @@
 """Extract the main text of web pages by removing what the pages of a site have in common.
 
 A first pass hashes every element's subtree and counts, per host, the different pages on which each
-occurs. A second pass deletes the subtrees that recur. Only hashes are shuffled and counted; pages
-stay where they are unless the templates are too large to broadcast.
+occurs. Those that recur are joined to the pages' hashes, and a second pass deletes them. Only hashes
+are shuffled and counted; pages stay where they are unless their matches are too large to broadcast.
 
 Counting cannot see furniture that changes from page to page, such as reader comments, nor learn
 from a host with few pages. The page's own markup covers those cases.
@@ -44,16 +44,23 @@ class TemplateSpec:
     Attributes:
         min_pages, min_share: On how many of the host's pages a subtree must occur.
         min_prose_pages, min_prose_share: The same for a single paragraph, heading or cell.
+        enough_pages: From so many pages on the share does not matter, since a large host has many
+            layouts and rotates its adverts.
+        enough_prose_pages: The same for a paragraph, heading or cell outside the article.
     """
 
     min_pages: int = 3
     min_share: float = 0.2
     min_prose_pages: int = 8
     min_prose_share: float = 0.9
+    enough_pages: int = 5
+    enough_prose_pages: int = 100
 
     def __post_init__(self) -> None:
         if self.min_pages < 2 or not 0 < self.min_share <= 1:
             raise ValueError("min_pages must be at least 2, and min_share above 0 and at most 1")
+        if min(self.enough_pages, self.enough_prose_pages) < 2:
+            raise ValueError("enough_pages and enough_prose_pages must be at least 2")
 
 
 def extract_main_text(
@@ -74,15 +81,22 @@ def extract_main_text(
     page without a host has no template. Every row gives one row, also a repeated one or one with a
     null id. Other columns are ignored, and an empty table stays empty.
     """
+    subtrees = _subtrees(pages, url, html)
     if templates is None:
-        templates = find_templates(pages, spec, url, html)
+        templates = _templates(subtrees, spec)
+    entries = F.collect_set(F.struct("subtree", "widespread"))
+    matches = materialize(
+        join_lookup(subtrees, templates, ["host", "subtree"], spread_by=["page"])
+        .groupBy("host", "page")
+        .agg(F.map_from_entries(entries).alias("template"))
+    )
     hosted = pages.select(
         as_column(page_id).alias("page_id"),
         as_column(url).cast("string").alias("url"),
         host_of(url).alias("host"),
         text_or_empty(html).alias("html"),
-    )
-    joined = join_lookup(hosted, templates, ["host"], "left", spread_by=["page_id", "url"])
+    ).withColumn("page", F.xxhash64("html"))
+    joined = join_lookup(hosted, matches, ["host", "page"], "left", spread_by=["page_id", "url"])
     schema = f"page_id {type_of(hosted, 'page_id')}, url string, text string, template_chars long"
     return map_batches(joined, _extract, schema)
 
@@ -90,48 +104,51 @@ def extract_main_text(
 def find_templates(
     pages: DataFrame, spec: TemplateSpec = TemplateSpec(), url: str = "url", html: str = "html"
 ) -> DataFrame:
-    """``host`` and its ``template``: a map from subtree hash to whether it is removed as prose too.
+    """A row for each ``host`` and hash of a ``subtree`` of its template.
 
-    Pages with the same title, headings and longest block count once, so the copies of an article
-    do not make it a template. A map has at most 1 / ``min_share`` times the subtrees of the host's
-    average article, however many pages the host has.
+    ``widespread`` says that the subtree reaches its share of the host's pages, and not just the
+    count that is enough without it. Pages with the same title, headings and longest block count
+    once, so the copies of an article do not make it a template.
     """
+    return _templates(_subtrees(pages, url, html), spec)
+
+
+def _subtrees(pages: DataFrame, url: str, html: str) -> DataFrame:
+    """A row for each subtree of each page. Ids may repeat, so ``page`` is a hash of the HTML."""
     hosted = pages.select(host_of(url).alias("host"), text_or_empty(html).alias("html"))
-    schema = "host string, article long, subtrees array<long>"
-    hashed = map_batches(hosted.where("host != ''"), _hash_subtrees, schema)
+    keyed = hosted.where("host != ''").withColumn("page", F.xxhash64("html"))
+    schema = "host string, page long, article long, subtree array<long>, is_prose array<boolean>"
+    hashed = materialize(map_batches(keyed, _hash_subtrees, schema))
+    return hashed.select("host", "page", "article", F.inline(F.arrays_zip("subtree", "is_prose")))
+
+
+def _templates(subtrees: DataFrame, spec: TemplateSpec) -> DataFrame:
+    is_total, n_pages = F.col("subtree") == _ANY_PAGE, F.col("n_pages")
     counts = materialize(
-        hashed.select("host", "article", F.explode("subtrees").alias("subtree"))
-        .groupBy("host", "subtree")
+        subtrees.groupBy("host", "subtree", "is_prose")
         .agg(F.count_distinct("article").alias("n_pages"))
-        .where(F.col("n_pages") >= spec.min_pages)
+        .where(n_pages >= spec.min_pages)
     )
-    is_total, n_pages = F.col("subtree") == _ANY_PAGE, F.col("n_pages")
     totals = counts.where(is_total).select("host", n_pages.alias("host_pages"))
-    share = n_pages / F.col("host_pages")
+    share, is_box = n_pages / F.col("host_pages"), ~F.col("is_prose")
     as_prose = (n_pages >= spec.min_prose_pages) & (share >= spec.min_prose_share)
+    widespread = (share >= spec.min_share) & (is_box | as_prose)
+    enough = F.when(is_box, spec.enough_pages).otherwise(spec.enough_prose_pages)
     return materialize(
         join_lookup(counts.where(~is_total), totals, ["host"], spread_by=["subtree"])
-        .where(share >= spec.min_share)
-        .groupBy("host")
-        .agg(F.map_from_entries(F.collect_list(F.struct("subtree", as_prose))).alias("template"))
+        .where(widespread | (n_pages >= enough))
+        .select("host", "subtree", widespread.alias("widespread"))
     )
 
 
 def main_blocks(page: Page, template: Mapping[int, bool]) -> tuple[list[str], int]:
-    """The blocks of a page's main text, and how many characters its template took."""
+    """The blocks of a page's main text, and how many characters its template took.
+
+    ``template`` maps the hashes of recurring subtrees to whether they are widespread.
+    """
     furniture = list(_outermost(_furniture(page)))
     marked = _marked_content(page, hidden=_cover(page, furniture))
-    # The marked content and what surrounds it are never a template, however often they recur.
-    marks = [element.start for element in marked]
-    recurring = list(
-        _outermost(
-            element
-            for element in page.elements
-            if element.digest in template
-            and (element.tag not in PROSE or template[element.digest])
-            and bisect_left(marks, element.start) == bisect_left(marks, element.end)
-        )
-    )
+    recurring = _recurring(page, template, furniture, marked)
     deleted = _cover(page, [*furniture, *recurring])
     if not marked or marked[0].tag == "main":
         marked = _around_headline(page, deleted, marked) or marked
@@ -171,6 +188,57 @@ def _marked_content(page: Page, hidden: bytearray) -> list[Element]:
     return []
 
 
+def _recurring(
+    page: Page, template: Mapping[int, bool], furniture: list[Element], marked: list[Element]
+) -> list[Element]:
+    """The page's share of the template.
+
+    Edited and retitled copies make an article's own text recur too. So unless they are widespread,
+    the prose and the body of a marked article stay. Where none is marked, the prose in the box of
+    the headline stays, and the largest box of a page that would be left with only headings.
+    """
+    # The marked content and what surrounds it are never a template, however often they recur.
+    marks = [element.start for element in marked]
+    found = [e for e in page.elements if e.digest in template and not _holds_any(e, marks)]
+    outermost = list(_outermost(found))
+    inside, hidden = _cover(page, marked), _cover(page, furniture)
+    doubtful = [
+        e
+        for e in outermost
+        if not (template[e.digest] or hidden[e.start]) and (inside[e.start] or not marked)
+    ]
+    if not doubtful:
+        return outermost
+    is_article = bool(marked) and marked[0].tag == "article"
+    n_own = sum(_text_lengths(page, [*furniture, *outermost], marked))
+    largest = max(doubtful, key=lambda element: element.n_chars)
+    is_body = largest.n_chars > n_own if is_article else not n_own
+    in_body = _cover(page, [largest] if is_body else [])
+    in_article = inside if is_article else _cover(page, _headline_box(page, furniture, marked))
+
+    def stays(e: Element) -> bool:
+        is_quoted = in_article[e.start] and e.tag in PROSE
+        return not template[e.digest] and bool(in_body[e.start] or is_quoted)
+
+    return list(_outermost(element for element in found if not stays(element)))
+
+
+def _headline_box(page: Page, furniture: list[Element], within: list[Element]) -> list[Element]:
+    """The innermost box that has a headline and any text beside its headings."""
+    before = [0, *accumulate(_text_lengths(page, furniture, within))]
+    return [e for e in page.elements if e.has_headline and before[e.end] > before[e.start]][-1:]
+
+
+def _text_lengths(page: Page, deleted: list[Element], within: list[Element]) -> list[int]:
+    """The characters that each run adds to the main text, apart from headings."""
+    headings = _outermost(element for element in page.elements if element.tag in HEADINGS)
+    skipped, inside = _cover(page, [*deleted, *headings]), _cover(page, within)
+    return [
+        len(run.strip()) if run and (inside[at] or not within) and not skipped[at] else 0
+        for at, run in enumerate(page.runs)
+    ]
+
+
 def _around_headline(page: Page, deleted: bytearray, within: list[Element]) -> list[Element]:
     """The innermost box that has a headline, and beside its headings much of the remaining text.
 
@@ -195,6 +263,10 @@ def _around_headline(page: Page, deleted: bytearray, within: list[Element]) -> l
     ][-1:]
 
 
+def _holds_any(element: Element, sorted_starts: list[int]) -> bool:
+    return bisect_left(sorted_starts, element.start) < bisect_left(sorted_starts, element.end)
+
+
 def _outermost(elements: Iterable[Element]) -> Iterator[Element]:
     end = 0
     for element in elements:
@@ -219,13 +291,16 @@ def _in_steps(batches: Batches) -> Batches:
 
 def _hash_subtrees(batches: Batches) -> Batches:
     for rows in _in_steps(batches):
-        articles, subtrees = [], []
+        articles, subtrees, is_prose = [], [], []
         for page in map(Page, rows["html"].to_pylist()):
             headings = [str(element.digest) for element in page.elements if element.tag in HEADINGS]
             longest = max(main_blocks(page, {})[0], key=len, default="")
             articles.append(digest_of(page.title, longest, *headings))
-            subtrees.append([_ANY_PAGE, *{element.digest for element in page.elements}])
-        yield pa.record_batch({"host": rows["host"], "article": articles, "subtrees": subtrees})
+            kinds = {_ANY_PAGE: False} | {e.digest: e.tag in PROSE for e in page.elements}
+            subtrees.append(list(kinds))
+            is_prose.append(list(kinds.values()))
+        found = {"article": articles, "subtree": subtrees, "is_prose": is_prose}
+        yield pa.record_batch({"host": rows["host"], "page": rows["page"], **found})
 
 
 def _extract(batches: Batches) -> Batches:

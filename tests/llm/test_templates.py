@@ -66,6 +66,35 @@ def test_a_subtree_exactly_at_the_limits_is_a_template(spark):
     assert texts(extracted)[0] == ["two", prose(0, 9)]
 
 
+def test_a_large_host_loses_its_many_rotating_blocks(spark):
+    def rotating(n):
+        markup = (
+            f"<div>Menu {n % 60}</div><div><h2>Story {n}</h2><p>{prose(n, 30)}</p>"
+            f"<div>Offer {n % 120}</div></div><p>Imprint {n % 6}</p>"
+        )
+        return n, f"https://large.example/{n}", markup
+
+    extracted = extract_main_text(table(spark, map(rotating, range(600)), PAGES))
+    assert texts(extracted) == [[f"Story {n}", prose(n, 30)] for n in range(600)]
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_count_alone_does_not_take_the_body_of_retitled_copies(spark, tag):
+    bodies = [prose(max(n, 5), 30) for n in range(60)]
+    markup = "<{0}><h1>Title {1}</h1><div><p>{2}</div><div>Offer {3}</div></{0}>".format
+    rows = [(n, "http://a.example/", markup(tag, n, body, n % 10)) for n, body in enumerate(bodies)]
+    expected = [[f"Title {n}", body] for n, body in enumerate(bodies)]
+    assert texts(extract_main_text(table(spark, rows, PAGES))) == expected
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_count_alone_does_not_take_a_quotation_from_an_article(tag):
+    page = Page(f"<{tag}><h1>Title</h1><p>{prose(1, 30)}<p>{QUOTE}</{tag}>")
+    quote = page.elements[-1].digest
+    assert main_blocks(page, {quote: False})[0] == ["Title", prose(1, 30), QUOTE]
+    assert main_blocks(page, {quote: True})[0] == ["Title", prose(1, 30)]
+
+
 def test_markup_names_the_furniture_that_counting_cannot_see():
     markup = """<!DOCTYPE html><html><head><title>Tab</title><style>p{}</style>
         <script>var end = "</p><p>code";</script></head><body class="has-ads sidebar">
