@@ -10,6 +10,7 @@ from a host with few pages. The page's own markup covers those cases.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
@@ -31,7 +32,13 @@ from filingdesk.tasks import Batches, map_batches
 _ANY_PAGE = -1
 _PAGES_PER_STEP = 256
 _MIN_LINK_SHARE = 0.8
-_MIN_ARTICLE_SHARE = 0.4
+
+# Headings that announce reader comments. The bare word may also be the topic of a section.
+_COMMENTS = "(?:comments?|repl(?:y|ies)|kommentare?|commentaires?|comentarios?)"
+_COMMENT_HEADING = re.compile(
+    rf"(?:(?P<bare>{_COMMENTS})|(?:\d+|leave a|readers?'?) {_COMMENTS}|{_COMMENTS} ?\(\d+\)):?",
+    re.IGNORECASE,
+)
 
 
 @dataclass(frozen=True)
@@ -149,9 +156,8 @@ def main_blocks(page: Page, template: Mapping[int, bool]) -> tuple[list[str], in
     furniture = list(_outermost(_furniture(page)))
     marked = _marked_content(page, hidden=_cover(page, furniture))
     recurring = _recurring(page, template, furniture, marked)
-    deleted = _cover(page, [*furniture, *recurring])
-    if not marked or marked[0].tag == "main":
-        marked = _around_headline(page, deleted, marked) or marked
+    comments = _comments(page, [*furniture, *recurring], marked)
+    deleted = _cover(page, [*furniture, *recurring, *comments])
     inside = _cover(page, marked)
     runs = [
         run
@@ -239,28 +245,51 @@ def _text_lengths(page: Page, deleted: list[Element], within: list[Element]) ->
     ]
 
 
-def _around_headline(page: Page, deleted: bytearray, within: list[Element]) -> list[Element]:
-    """The innermost box that has a headline, and beside its headings much of the remaining text.
+def _comments(page: Page, deleted: list[Element], marked: list[Element]) -> list[Element]:
+    """Where no article is marked, the boxes after its start whose own heading announces comments.
 
-    Where no article is marked, this sets it apart from comments that have no telling name.
+    Such a box has no other heading of that rank, and under the bare word all its text lies in
+    entries of their own. The size or place of a box is no evidence.
     """
-    inside = _cover(page, within)
-    is_heading = _cover(page, _outermost(e for e in page.elements if e.tag in HEADINGS))
-    lengths = (
-        len(run.strip()) if run and (inside[at] or not within) and not deleted[at] else 0
-        for at, run in enumerate(page.runs)
-    )
-    before = [0, *accumulate(0 if skip else n for n, skip in zip(lengths, is_heading))]
-    headlines = [e.start for e in page.elements if e.tag == "h1" and not deleted[e.start]]
-    if len(headlines) != 1 or not before[-1]:
+    headline = next((element for element in page.elements if element.tag == "h1"), None)
+    if headline is None or (marked and marked[0].tag == "article"):
         return []
-    return [
-        element
-        for element in page.elements
-        if element.start <= headlines[0] < element.end
-        and before[element.end] - before[element.start] >= _MIN_ARTICLE_SHARE * before[-1]
-        and (inside[element.start] or not within)
-    ][-1:]
+    labels = {
+        e: _COMMENT_HEADING.fullmatch(" ".join(_words(page.runs[e.start : e.end])))
+        for e in _outermost(element for element in page.elements if element.tag in HEADINGS)
+    }
+    if not any(labels.values()):
+        return []
+    lengths = _text_lengths(page, deleted, marked)
+    first_text = next((at for at in range(headline.end, len(lengths)) if lengths[at]), len(lengths))
+    topics = [heading for heading, label in labels.items() if not label]
+    sections = {tag: [e.start for e in topics if e.tag <= tag] for tag in HEADINGS}
+
+    def holds_comments(box: Element, heading: Element, *others: Element) -> bool:
+        if not (label := labels.get(heading)) or box.start <= first_text:
+            return False
+        if _words(page.runs[box.start : heading.start]) or _holds_any(box, sections[heading.tag]):
+            return False
+        in_entries = sum(element.n_chars for element in others if element.tag not in PROSE)
+        return not label["bare"] or heading.n_chars + in_entries == box.n_chars
+
+    boxes = _children(page).items()
+    return list(_outermost(box for box, held in boxes if held and holds_comments(box, *held)))
+
+
+def _children(page: Page) -> dict[Element, list[Element]]:
+    children, path = {element: [] for element in page.elements}, []
+    for element in page.elements:
+        while path and path[-1].end <= element.start:
+            path.pop()
+        if path:
+            children[path[-1]].append(element)
+        path.append(element)
+    return children
+
+
+def _words(runs: Iterable[str | None]) -> list[str]:
+    return "".join(" " if run is None else run for run in runs).split()
 
 
 def _holds_any(element: Element, sorted_starts: list[int]) -> bool:

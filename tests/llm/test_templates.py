@@ -111,12 +111,38 @@ def test_markup_names_the_furniture_that_counting_cannot_see():
     assert blocks(markup) == expected
 
 
-def test_an_unmarked_article_is_the_box_of_its_headline():
+@pytest.mark.parametrize("n_first", [300, 400, 450, 600, 950])
+def test_an_unmarked_article_keeps_all_its_sections(n_first):
+    first, second = "a" * n_first, "b" * (1000 - n_first)
+    markup = f"<section><h1>T</h1><p>{first}</section><section><h2>U</h2><p>{second}</section>"
+    assert blocks(markup) == blocks(f"<main>{markup}</main><p>Stray") == ["T", first, "U", second]
+
+
+def test_the_size_and_place_of_a_box_do_not_make_it_a_comment():
     body, remark = prose(1), prose(2, 30)
-    with_comments = f"<div><h1>Title</h1><p>{body}</div><div><div><p>{remark}</div></div>"
-    assert blocks(with_comments) == blocks(f"<main>{with_comments}") == ["Title", body]
-    with_lead = f"<div><div><h1>Title</h1><p>{remark}</div><div><p>{body}</div></div><p>Stray"
-    assert blocks(with_lead) == ["Title", remark, body]
+    nested = f"<div><h1>Title</h1><p>{body}</div><div><div><p>{remark}</div></div>"
+    assert blocks(nested) == blocks(f"<main>{nested}") == ["Title", body, remark]
+    with_lead = f"<div><div><h1>Title</h1><p>{remark}</div><div><p>{body}</div></div><p>Last"
+    assert blocks(with_lead) == ["Title", remark, body, "Last"]
+
+
+@pytest.mark.parametrize("label", ["Comments", "2 replies", "Kommentare (2)", "Leave a reply:"])
+def test_a_box_that_announces_comments_goes(label):
+    comments = f"<div><h2>{label}</h2><div><p>First!</div><div><p>Second.</div></div>"
+    markup = f"<div><h1>Title</h1><p>Body.</div>{comments}<p>Last"
+    assert blocks(markup) == blocks(f"<main>{markup}") == ["Title", "Body.", "Last"]
+
+
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<h1>Syntax</h1><p>Lead.<section><h2>Comments</h2><p>They start with a hash.</section>",
+        "<h1>Syntax</h1><p>Lead.<div><h2>Comments</h2><div>Hash.<h2>Strings</h2>Quote.</div></div>",
+        "<h1>Title</h1><div><h4>3 comments</h4><p>Body.</div>",
+    ],
+)
+def test_an_article_may_speak_of_comments(markup):
+    assert blocks(markup) == [text for text in re.split("<[^>]*>", markup) if text]
 
 
 def test_plain_and_broken_input():
