@@ -5,6 +5,10 @@ personalised PageRank (Gyöngyi et al., "Combating Web Spam with TrustRank", 200
 flows from blocked hosts against the links, to those who point at them (Krishnan and Raj, "Web Spam
 Detection with Anti-Trust Rank", 2006). Pages are reduced to distinct host links first, so the
 iteration works on a graph far smaller than the crawl.
+
+A host's distrust is divided among all who link to it, so it says little about each member of a
+large farm. The verdict rests on exposure instead: the damped chance that following a host's own
+links at random ends at a blocked seed. That does not depend on who else links there.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ from filingdesk.storage.scratch import materialize
 # Words in a host's name that mark it as a blocked seed.
 BLOCKED_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "xxx")
 
+_SCORES = ("trust", "distrust", "exposure")
+
 # A link to another host, unless its author disowns it. Comments and scripts match without a host.
 _LINK = (
     r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)"
@@ -40,10 +46,12 @@ class TrustSpec:
 
     Attributes:
         damping: The part of its score that a host passes on, in equal shares.
-        tolerance: The most by which all scores together may fall short of their exact values. The
-            number of passes grows with the logarithm of the seeds divided by it.
-        min_distrust: A host is blocked from this distrust on, unless it has as much trust. Every
-            seed starts with 1, so the threshold does not depend on the size of the graph.
+        tolerance: The most by which all trust and distrust together, or one host's exposure, may
+            fall short of the exact value. The number of passes grows with the logarithm of the
+            seeds divided by it.
+        min_distrust: A host is blocked from this exposure on, unless it has as much trust. Exposure
+            is 1 for a blocked seed and 0 for a trusted one. For any other host it is ``damping``
+            times the mean exposure of the hosts that it links to.
     """
 
     damping: float = 0.85
@@ -118,15 +126,15 @@ def seeds_from_names(
 
 
 def score_hosts(links: DataFrame, seeds: DataFrame, spec: TrustSpec = TrustSpec()) -> DataFrame:
-    """``host``, ``trust``, ``distrust`` and ``verdict`` of the seeds and all hosts that they reach.
+    """``host``, ``trust``, ``distrust``, ``exposure`` and ``verdict`` of seeds and all they reach.
 
     ``links`` is a stored result of ``host_links``. ``seeds`` has ``host`` and the flag ``trusted``,
     which is false for a blocked seed. Its hosts may be in either case, rows with a null are left
     out, and a host that is listed both ways is blocked. A seed keeps its own verdict, and a tie of
-    the scores allows.
+    trust and exposure allows.
 
-    The scores are personalised PageRank times a constant: returning the score of a host without
-    links to the seeds would only raise all scores in proportion.
+    Trust and distrust are personalised PageRank times a constant: returning the score of a host
+    without links to the seeds would only raise all scores in proportion.
     """
     seeds = materialize(
         seeds.where("host != '' AND trusted IS NOT NULL")
@@ -134,42 +142,54 @@ def score_hosts(links: DataFrame, seeds: DataFrame, spec: TrustSpec = TrustSpec(
         .agg(F.bool_and("trusted").alias("trusted"))
     )
     routes = materialize(_routes(links, spec.damping))
-    waves = [seeds.withColumn("score", F.lit(1.0))]
+    routes = routes.unionByName(materialize(_exposure_routes(routes, seeds)))
+    kinds = F.when(F.col("trusted"), F.lit(["trust"])).otherwise(F.lit(["distrust", "exposure"]))
+    waves = [seeds.withColumn("kind", F.explode(kinds)).withColumn("score", F.lit(1.0))]
     while _still_to_come(waves[-1], spec.damping) > spec.tolerance:
-        moved = join_lookup(routes, waves[-1], ["host", "trusted"], spread_by=["receiver"])
-        received = moved.groupBy(F.col("receiver").alias("host"), "trusted")
+        moved = join_lookup(routes, waves[-1], ["host", "kind"], spread_by=["receiver"])
+        received = moved.groupBy(F.col("receiver").alias("host"), "kind")
         waves.append(materialize(received.agg(F.expr("sum(score * share) AS score"))))
 
-    def total(kind: Column) -> Column:
+    def total(kind: str) -> Column:
         # Sums of doubles differ in their last digits from run to run, which must not break a tie.
-        return F.round(F.sum(F.when(kind, F.col("score")).otherwise(0.0)), 9)
+        score = F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)
+        return F.round(F.sum(score), 9).alias(kind)
 
-    waves[0] = waves[0].withColumn("seed", F.col("trusted"))
     totals = (
         reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), waves)
         .groupBy("host")
-        .agg(
-            total(F.col("trusted")).alias("trust"),
-            total(~F.col("trusted")).alias("distrust"),
-            F.max("seed").alias("seed"),
-        )
+        .agg(*map(total, _SCORES), F.max("trusted").alias("seed"))
     )
-    suspect = (F.col("distrust") >= spec.min_distrust) & (F.col("distrust") > F.col("trust"))
+    suspect = (F.col("exposure") >= spec.min_distrust) & (F.col("exposure") > F.col("trust"))
     verdict = F.when(F.coalesce(~F.col("seed"), suspect), BLOCK).otherwise(ALLOW)
-    return materialize(totals.select("host", "trust", "distrust", verdict.alias("verdict")))
+    return materialize(totals.select("host", *_SCORES, verdict.alias("verdict")))
 
 
 def _still_to_come(wave: DataFrame, damping: float) -> float:
     """The most that all later waves can add.
 
-    Only the sum bounds it: a score that is spread thinly over a farm of hosts can gather again.
+    Only the sum bounds trust and distrust: a score that is spread thinly over a farm of hosts can
+    gather again. Exposure is a mean, so its largest value bounds it.
     """
-    return (wave.agg(F.sum("score")).first()[0] or 0.0) * damping / (1 - damping)
+    is_mean, score = F.col("kind") == "exposure", F.col("score")
+    bound = F.greatest(F.sum(F.when(~is_mean, score)), F.max(F.when(is_mean, score)))
+    return (wave.agg(bound).first()[0] or 0.0) * damping / (1 - damping)
 
 
 def _routes(links: DataFrame, damping: float) -> DataFrame:
     """The ``share`` of its trust or distrust that each ``host`` passes to each ``receiver``."""
-    along = links.selectExpr("source AS host", "true AS trusted", "target AS receiver")
-    routes = along.union(links.selectExpr("target", "false", "source"))
-    shares = routes.groupBy("host", "trusted").agg((damping / F.count("*")).alias("share"))
-    return join_lookup(routes, materialize(shares), ["host", "trusted"], spread_by=["receiver"])
+    along = links.selectExpr("source AS host", "'trust' AS kind", "target AS receiver")
+    routes = along.union(links.selectExpr("target", "'distrust'", "source"))
+    shares = routes.groupBy("host", "kind").agg((damping / F.count("*")).alias("share"))
+    return join_lookup(routes, materialize(shares), ["host", "kind"], spread_by=["receiver"])
+
+
+def _exposure_routes(routes: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The routes of trust backwards, so a share is one of the receiver's own links.
+
+    None leads to a seed, whose exposure is given.
+    """
+    along = routes.where("kind = 'trust'")
+    unseeded = join_lookup(along, seeds, ["host"], "left_anti", spread_by=["receiver"])
+    backwards = ("receiver AS host", "host AS receiver")
+    return unseeded.selectExpr(*backwards, "'exposure' AS kind", "share")

@@ -102,7 +102,22 @@ def test_a_score_spread_over_a_farm_gathers_again(spark):
     links = [(door, "casino.example") for door in doorways] + [("hub", door) for door in doorways]
     seeds = table(spark, [("Casino.Example", False)], SEEDS)
     blocked = score_hosts(table(spark, links, LINKS), seeds).where("verdict = 'block'")
-    assert values(blocked, "host", "distrust") == [("casino.example", 1), ("hub", 0.7225)]
+    expected = {"casino.example": 1, "hub": 0.7225} | dict.fromkeys(doorways, 0.000425)
+    assert dict(values(blocked, "host", "distrust")) == expected
+
+
+@pytest.mark.parametrize("n_doorways", [8, 2000])
+def test_verdicts_do_not_depend_on_the_size_of_a_farm(spark, n_doorways):
+    links = [(f"door-{n}", "bad") for n in range(n_doorways)]
+    links += [(f"feeder-{n}", f"door-{n}") for n in range(n_doorways)]
+    links += [("index", target) for target in ["bad", "door-0", *(f"shop-{n}" for n in range(18))]]
+    links += [("good", "index"), ("reader", "good")]
+    seeds = table(spark, [("bad", False), ("good", True)], SEEDS)
+    scored = values(score_hosts(table(spark, links, LINKS), seeds), "host", "verdict")
+    assert {(host.partition("-")[0], verdict) for host, verdict in scored} == {
+        *((name, "block") for name in ("bad", "door", "feeder")),
+        *((name, "allow") for name in ("good", "index", "shop", "reader")),
+    }
 
 
 def test_a_tie_of_scores_allows_and_a_tie_of_rules_blocks(spark):
