@@ -17,24 +17,6 @@ CLASSES = (
     "proprietary",
 )
 
-# Every known sentence contains one of these. Other sentences are not looked at further.
-CUES = (
-    "licen",
-    "right",
-    "©",
-    "permi",
-    "redistribution",
-    "warrant",
-    "advertising",
-    "domain",
-    "commons",
-    "under",
-    "cc by",
-    "cc-by",
-    "cc0",
-    "end of terms",
-)
-
 _OFFERED = "(?:licensed|released|distributed|published|available|provided|offered)"
 
 # A sentence that says which licence does not apply.
@@ -173,6 +155,28 @@ SENTENCES = (
     *((f"{name}_TITLE", title) for name, _, title, _ in _WHOLE_TEXTS),
 )
 
+# Every known sentence contains one of these before it is normalised, and other sentences are not
+# looked at further. A space stands for any separator. Short names come from the tables of licences.
+CUES = (
+    "licen",
+    "right",
+    "©",
+    "permi",
+    "redistribution",
+    "warrant",
+    "software",
+    "domain",
+    "commons",
+    "cc by",
+    "cc0",
+    "end of terms",
+    *dict.fromkeys(
+        name.partition("-")[0].lower()
+        for name, _, pattern, *_ in (*_NAMED, *_GNU)
+        if _NEAR_LICENSE not in pattern
+    ),
+)
+
 # "All rights reserved" just before a grant is part of its heading, and withholds nothing.
 _HEADING = "RESERVED? COPYRIGHT?"
 _BSD = f"{_HEADING} BSD_GRANT BSD_SOURCE BSD_BINARY"

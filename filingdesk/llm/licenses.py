@@ -9,6 +9,7 @@ Code Files" (2010). It is one scan without a shuffle, and it is not legal advice
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -41,13 +42,19 @@ _NORMAL_FORMS = (
 
 @dataclass(frozen=True)
 class LicenseTerms:
-    """What the scan knows. ``license_terms`` holds and explains the defaults."""
+    """What the scan knows. ``license_terms`` holds and explains the defaults.
+
+    ``cues`` only save work, and without any, every sentence is matched. The default cues serve only
+    the default sentences.
+    """
 
     sentences: Sequence[tuple[str, str]] = SENTENCES
     rules: Sequence[tuple[str, str, str]] = RULES
-    cues: Sequence[str] = CUES
+    cues: Sequence[str] | None = None
 
     def __post_init__(self) -> None:
+        if self.cues is None:
+            object.__setattr__(self, "cues", CUES if self.sentences == SENTENCES else ())
         known = {name for name, _ in self.sentences}
         for name, kind, sequence in self.rules:
             steps = sequence.split()
@@ -75,7 +82,7 @@ def scan_licenses(
     """
 
     def has_cue(lowered: Column) -> Column:
-        return reduce(or_, [lowered.contains(cue) for cue in terms.cues])
+        return reduce(or_, [_contains(lowered, cue) for cue in terms.cues] or [F.lit(True)])
 
     def identify(lowered: Column) -> Column:
         sentences = F.transform(F.filter(F.split(lowered, _SENTENCE_END), has_cue), normalise)
@@ -104,6 +111,15 @@ def normalise(sentence: Column) -> Column:
     return F.trim(sentence)
 
 
+def _contains(lowered: Column, cue: str) -> Column:
+    """Whether a text has the words of a cue, parted by anything that is normalised to a space."""
+    if " " not in cue:
+        return lowered.contains(cue)
+    words = cue.split(" ")
+    pattern = "[^a-z0-9]+".join(map(re.escape, words))
+    return lowered.contains(max(words, key=len)) & lowered.rlike(pattern)
+
+
 def _identifiers(sentence: Column, terms: LicenseTerms) -> Column:
     """The known sentences in one sentence: several if it offers a choice or lacks its full stop.
 
