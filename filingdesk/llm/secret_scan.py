@@ -38,20 +38,24 @@ PATTERN_KINDS = tuple(kind for kind, _, _ in PATTERNS)
 LITERAL = "literal"
 
 _KINDS = (*PATTERN_KINDS, LITERAL)
-_SPANS = "array<struct<kind: string, start: bigint, end: bigint, score: double>>"
+_SPANS = "array<struct<kind string, start bigint, end bigint, score double, value_start bigint>>"
 
 
 class Span(NamedTuple):
-    """A secret from ``start`` to below ``end``, in code points. A pattern's score is 1."""
+    """A match from ``start`` to below ``end``, in code points. A pattern's score is 1.
+
+    The secret itself begins at ``value_start``, which for an assignment lies after the name.
+    """
 
     kind: str
     start: int
     end: int
-    score: float = 1.0
+    score: float
+    value_start: int
 
 
 def scan_secrets(docs: DataFrame, min_score: float = MIN_SCORE, text: str = "text") -> DataFrame:
-    """Add ``secrets``: an array of ``kind``, ``start``, ``end`` and ``score``.
+    """Add ``secrets``: an array of ``kind``, ``start``, ``end``, ``score`` and ``value_start``.
 
     Spans are ordered by start, and at the same start by kind: assign, access, hex, literal. Spans
     of different kinds may overlap. Texts are read whole, and a null or empty one has none. The new
@@ -68,9 +72,9 @@ def redact_secrets(
     placeholder: str = PLACEHOLDER,
     text: str = "text",
 ) -> DataFrame:
-    """Put ``placeholder`` in place of what ``scan_secrets`` finds, once for spans that overlap.
+    """Put ``placeholder`` in place of what ``scan_secrets`` finds, once for values that overlap.
 
-    A null text stays null, and no row or other column changes.
+    An assignment keeps its name. A null text stays null, and no row or other column changes.
     """
     valid = F.make_valid_utf8(as_column(text).cast("string"))
     redacted = map_values(valid, _redact, "string", min_score=min_score, placeholder=placeholder)
@@ -81,26 +85,26 @@ def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[Span]:
     """The secrets of one text. A literal is listed once, unless a pattern has found it whole."""
     may_assign = "=" in text or ":" in text
     spans = [
-        Span(kind, *found.span(found.lastindex))
+        Span(kind, *found.span(), 1.0, found.start(found.lastindex))
         for kind, pattern, least in PATTERNS
         if may_assign or kind != "assign"
         for found in re.finditer(pattern, text, re.ASCII)
         if len(found[found.lastindex]) >= least
     ]
-    matched = {(span.start, span.end) for span in spans}
+    matched = {(span.value_start, span.end) for span in spans}
     literals = {
         (start, end): score
         for start, end, score in sorted(score_literals(text))
         if score >= min_score and (start, end) not in matched
     }
-    spans += [Span(LITERAL, *place, score) for place, score in literals.items()]
+    spans += [Span(LITERAL, *place, score, place[0]) for place, score in literals.items()]
     return sorted(spans, key=lambda span: (span.start, _KINDS.index(span.kind), span.end))
 
 
 def _scan(texts: pa.Array, min_score: float) -> pa.Array:
     span = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}
     found = [find_secrets(text.as_py(), min_score) for text in texts]
-    return pa.array(found, pa.list_(pa.struct(span)))
+    return pa.array(found, pa.list_(pa.struct(span | {"value_start": pa.int64()})))
 
 
 def _redact(texts: pa.Array, min_score: float, placeholder: str) -> pa.Array:
@@ -112,8 +116,8 @@ def _redact(texts: pa.Array, min_score: float, placeholder: str) -> pa.Array:
 
 def _cover(text: str, spans: Iterable[Span], placeholder: str) -> str:
     parts, at = [], 0
-    for span in spans:
-        if span.start >= at:
-            parts += [text[at : span.start], placeholder]
-        at = max(at, span.end)
+    for start, end in sorted((span.value_start, span.end) for span in spans):
+        if start >= at:
+            parts += [text[at:start], placeholder]
+        at = max(at, end)
     return "".join([*parts, text[at:]])

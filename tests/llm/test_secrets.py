@@ -24,7 +24,7 @@ PARTS += [")", ", ", " = ", "|", "--", "://", "@", "&a ", "*a", "name", "value",
 def plain_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     assigned = re.finditer(assign, text, re.IGNORECASE | re.ASCII)
-    spans = [("assign", *m.span(2)) for m in assigned if len(m[2]) > 7]
+    spans = [("assign", *m.span()) for m in assigned if len(m[2]) > 7]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) > 15]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) > 31]
     return sorted(spans, key=lambda span: span[1])
@@ -93,6 +93,12 @@ def test_assignments_in_common_syntaxes(text):
     assert literals(text) == [VALUE]
 
 
+def test_an_assignment_spans_its_whole_match_and_says_where_the_value_begins():
+    spans = find_secrets(f"😀 My_Token: '{HEX}' secret=short")
+    found = [(span.kind, span.start, span.end, span.value_start) for span in spans]
+    assert found == [("assign", 5, 45, 13), ("hex", 13, 45, 13)]
+
+
 def test_parts_are_scored_as_the_value_that_they_make():
     in_parts = 'a = "q7!Z"\nb = "p#4w"\npwd = a + b\npwd += "$Lx9"'
     assert literals(in_parts) == ["q7!Z", "p#4w", "$Lx9"]
@@ -161,7 +167,7 @@ def test_rows_are_scanned_and_redacted_whole(spark):
     rows += [(3, f"{long} AKIA0123456789AB"), (4, prose(2))]
     docs = with_clashing_columns(table(spark, rows))
     scanned = records(scan_secrets(docs).orderBy("doc_id"))
-    both = [("assign", 11, 43), ("hex", 11, 43), ("literal", 52, 64)]
+    both = [("assign", 2, 43), ("hex", 11, 43), ("literal", 52, 64)]
     last = [("access", len(long) + 1, len(long) + 17)]
     found = [[tuple(span.values())[:3] for span in row["secrets"]] for row in scanned]
     assert found == [[], [], both, both, last, []]
