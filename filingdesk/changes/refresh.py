@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from filingdesk.changes.bookings import Bookings, summed_tallies
 from filingdesk.functions.states import category_of_counts
 from filingdesk.operators.invoices import FIRST_VALUES, TALLIES
-from filingdesk.operators.joins import join_lookup, join_on_key
+from filingdesk.operators.joins import join_lookup, join_on_key, numbers_first
+from filingdesk.session import small_tasks
 from filingdesk.spec import DEFAULT_SPEC, ITEM_ID, ReportSpec
 from filingdesk.storage.editions import Edition, Editions
 from filingdesk.storage.files import store
@@ -36,19 +37,22 @@ class StoredSummaries:
     def start_from(self, exported: DataFrame) -> None:
         """Summarize the export, unless the tables exist already."""
         if self._editions.current() is None:
-            with self._editions.writing() as edition:
-                n_rows = exported.count()
+            n_rows = exported.count()
+            with small_tasks(self._editions.spark, n_rows), self._editions.writing() as edition:
                 moves = self._bookings.start_from(exported, n_rows, edition)
                 members = moves.select(*ITEM_ID, *self._key, *self._shown)
                 self._members.replace(edition, members, n_rows)
                 first = F.min(self._item()).alias("first")
-                summaries = moves.groupBy(*self._key).agg(*summed_tallies(), first)
-                self._summaries.replace(edition, summaries, n_rows)
+                invoices = moves.groupBy(*numbers_first(moves, self._key))
+                self._summaries.replace(edition, invoices.agg(*summed_tallies(), first), n_rows)
 
     def apply(self, changes: DataFrame, batch: str) -> None:
         """Apply a named batch of changes, unless it is finished."""
         if batch not in self.finished_batches():
-            with self._editions.writing(batch=batch) as edition:
+            with (
+                small_tasks(self._editions.spark, changes.count()),
+                self._editions.writing(batch=batch) as edition,
+            ):
                 moves = self._bookings.apply(changes, edition)
                 self._members.upsert(edition, self._memberships(moves))
                 summaries = self._with_first_items(materialize(self._moved(moves)), edition)
@@ -92,7 +96,8 @@ class StoredSummaries:
     def _memberships(self, moves: DataFrame) -> DataFrame:
         """The invoice that each moved item is in now. One that was only withdrawn is removed."""
         latest = F.max_by(F.struct(*self._key, *self._shown), "n_items").alias("latest")
-        items = moves.groupBy(*ITEM_ID).agg(latest, (F.max("n_items") < 0).alias(REMOVED))
+        removed = (F.max("n_items") < 0).alias(REMOVED)
+        items = moves.groupBy(*numbers_first(moves, ITEM_ID)).agg(latest, removed)
         return items.select(*ITEM_ID, "latest.*", REMOVED)
 
     def _moved(self, moves: DataFrame) -> DataFrame:
@@ -101,7 +106,7 @@ class StoredSummaries:
         invoices = (
             self._summaries.find(moves)
             .unionByName(moves, allowMissingColumns=True)
-            .groupBy(*self._key)
+            .groupBy(*numbers_first(moves, self._key))
             .agg(
                 *summed_tallies(),
                 F.max("first").alias("earlier"),
@@ -119,8 +124,9 @@ class StoredSummaries:
         headless = invoices.where("n_items > 0 AND first IS NULL").select(*self._key)
         if headless.isEmpty():
             return invoices
+        key = numbers_first(invoices, self._key)
         versions = self._members.versions(edition, near=headless)
-        theirs = self._members.only_current(join_lookup(versions, headless, self._key), edition)
-        found = theirs.groupBy(*self._key).agg(F.min(self._item()).alias("found"))
-        joined = join_on_key(invoices, found, self._key, "left")
+        theirs = self._members.only_current(join_lookup(versions, headless, key), edition)
+        found = theirs.groupBy(*key).agg(F.min(self._item()).alias("found"))
+        joined = join_on_key(invoices, found, key, "left")
         return joined.withColumn("first", F.coalesce("first", "found")).drop("found")

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+import re
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +27,17 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# What one task of a large job gets. Rows take about ten times their stored size in memory.
+ROWS_PER_TASK = 250_000
+BYTES_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": 16 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 32 << 20,
+}
+
+# For each overridden setting of a session: its own value, then those of the jobs that are running.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -54,3 +69,48 @@ def is_local(spark: SparkSession) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks to deal rows to: the session's number, or more to keep them small."""
+    return max(shuffle_partitions(spark), math.ceil(n_rows / ROWS_PER_TASK))
+
+
+def small_tasks(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
+    """Run the block's jobs over ``n_rows`` in tasks that can sort and aggregate in memory.
+
+    A larger input then makes more tasks instead of larger ones. Smaller limits of the session
+    stay, and so do all its settings if the rows fit in a single task.
+    """
+    if n_rows <= ROWS_PER_TASK:
+        return nullcontext()
+    sizes = {name: min(most, _bytes(spark.conf.get(name))) for name, most in BYTES_PER_TASK.items()}
+    return overriding(spark, sizes | {"spark.sql.shuffle.partitions": tasks_for(spark, n_rows)})
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings during a block. Other threads see them too, and their blocks may overlap."""
+    with _overrides_lock:
+        for name, value in settings.items():
+            _overrides.setdefault((spark, name), [spark.conf.get(name, None)]).append(str(value))
+            spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            for name, value in settings.items():
+                own, *running = _overrides.pop((spark, name))
+                running.remove(str(value))
+                if running:
+                    _overrides[spark, name] = [own, *running]
+                    spark.conf.set(name, running[-1])
+                elif own is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, own)
+
+
+def _bytes(size: str) -> int:
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit or "b")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filingdesk.operators.joins import join_on_key, numbers_first
+from filingdesk.operators.sieves import sieve
 from filingdesk.storage.editions import PART, WHOLE, Edition, Editions
 from filingdesk.storage.files import Location, read_parquet
 
@@ -29,6 +30,9 @@ _STEP = "_step"
 _BUCKET = "_bucket"
 _PARTITION = "partition"
 
+# How many of the wanted rows fall in each bucket that has any.
+_Buckets = dict[int, int]
+
 
 class UpsertTable:
     """A full copy in one edition, followed by editions that hold only the rows they changed.
@@ -38,7 +42,8 @@ class UpsertTable:
 
     If rows are looked up by the columns ``found_by``, all files are sorted by their hash bucket,
     and the full copy is partitioned by it. A batch then opens only the partitions of its own rows,
-    and a small batch reads only their Parquet pages.
+    and a small batch reads only their Parquet pages. A large one sieves the rows as they are read,
+    so it shuffles its own rows and not the table.
     """
 
     def __init__(
@@ -48,6 +53,7 @@ class UpsertTable:
         self._name = name
         self._key = key
         self._found_by = found_by
+        self._listed: dict[str, DataFrame] = {}
 
     def create(self, edition: Edition, schema: StructType) -> None:
         """Start the table without rows."""
@@ -85,17 +91,22 @@ class UpsertTable:
 
     def find(self, wanted: DataFrame) -> DataFrame:
         """The published rows that agree with a ``wanted`` row in ``found_by``, part of the key."""
-        keys, buckets = wanted.select(*self._found_by).distinct(), self._buckets(wanted)
-        theirs = join_on_key(self._versions(None, buckets), keys, self._found_by, "left_semi")
-        return self._unless_rewritten(theirs, self._deltas(None, buckets))
+        found_by, buckets = numbers_first(wanted, self._found_by), self._buckets(wanted)
+        versions = self._sieved(self._versions(None, buckets), wanted, buckets)
+        deltas = self._sieved(self._deltas(None, buckets), wanted, buckets)
+        theirs = join_on_key(versions, wanted.select(*found_by).distinct(), found_by, "left_semi")
+        return self._unless_rewritten(theirs, deltas)
 
     def versions(self, pending: Edition | None = None, near: DataFrame | None = None) -> DataFrame:
-        """Stored rows, superseded ones included. This is a plain scan.
+        """Stored rows, superseded ones included. They are not shuffled.
 
         With ``near``, it skips most rows that agree with none of those in ``found_by``. Filter the
         result, and pass what is left to ``only_current``.
         """
-        return self._versions(pending, None if near is None else self._buckets(near))
+        if near is None:
+            return self._versions(pending, None)
+        buckets = self._buckets(near)
+        return self._sieved(self._versions(pending, buckets), near, buckets)
 
     def only_current(self, versions: DataFrame, pending: Edition | None = None) -> DataFrame:
         """Drop the ``versions`` that a later delta replaced or removed."""
@@ -112,8 +123,13 @@ class UpsertTable:
         texts = [F.col(name).cast("string") for name in self._found_by]
         return F.pmod(F.xxhash64(*texts), _N_BUCKETS).cast("int")
 
-    def _buckets(self, rows: DataFrame) -> list[int]:
-        return sorted(bucket for (bucket,) in rows.select(self._bucket()).distinct().collect())
+    def _buckets(self, rows: DataFrame) -> _Buckets:
+        return dict(sorted(rows.groupBy(self._bucket()).count().collect()))
+
+    def _sieved(self, stored: DataFrame, wanted: DataFrame, buckets: _Buckets) -> DataFrame:
+        if len(buckets) <= _MAX_BUCKETS_IN_FILTER:
+            return stored
+        return sieve(stored, wanted, self._found_by, sum(buckets.values()))
 
     def _write(self, rows: DataFrame, path: str, n_partitions: int = 1) -> None:
         if not self._found_by:
@@ -128,7 +144,7 @@ class UpsertTable:
         writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(path)
 
     def _scan(
-        self, paths: Sequence[str], schema: StructType, buckets: list[int] | None = None
+        self, paths: Sequence[str], schema: StructType, buckets: _Buckets | None = None
     ) -> DataFrame:
         stored = StructType([*schema]).add(_BUCKET, "integer")
         rows = read_parquet(self._editions.spark, paths, stored)
@@ -141,20 +157,28 @@ class UpsertTable:
         edition.tables[self._name] = WHOLE
         edition.note[self._name] = {"schema": schema.jsonValue(), "n_partitions": n_partitions}
 
-    def _versions(self, pending: Edition | None, buckets: list[int] | None) -> DataFrame:
+    def _versions(self, pending: Edition | None, buckets: _Buckets | None) -> DataFrame:
         rows = self._full_copy(self._history(pending)[-1], buckets).withColumn(_STEP, F.lit(0))
         return rows.unionByName(self._deltas(pending, buckets).where(~F.col(REMOVED)).drop(REMOVED))
 
-    def _full_copy(self, base: Edition, buckets: list[int] | None = None) -> DataFrame:
+    def _full_copy(self, base: Edition, buckets: _Buckets | None = None) -> DataFrame:
         note, path = base.note[self._name], base.path(self._name)
-        paths = [path] if note["n_partitions"] else []
-        if buckets is not None and note["n_partitions"] > 1:
-            numbers = sorted({bucket % note["n_partitions"] for bucket in buckets})
+        schema, n_partitions = StructType.fromJson(note["schema"]), note["n_partitions"]
+        if not n_partitions:
+            return self._scan([], schema)
+        paths, numbers = [path], sorted({bucket % n_partitions for bucket in buckets or ()})
+        opens_most = len(numbers) > n_partitions / 2
+        if buckets is None or (opens_most and len(buckets) > _MAX_BUCKETS_IN_FILTER):
+            # A full copy never changes, so its folders are listed once and not for every batch.
+            if path not in self._listed:
+                self._listed = {path: self._scan(paths, schema)}
+            return self._listed[path]
+        if n_partitions > 1:
             folders = [f"{path}/{_PARTITION}={number}" for number in numbers]
             paths = [one for one in folders if Location(self._editions.spark, one).exists()]
-        return self._scan(paths, StructType.fromJson(note["schema"]), buckets)
+        return self._scan(paths, schema, buckets)
 
-    def _deltas(self, pending: Edition | None, buckets: list[int] | None = None) -> DataFrame:
+    def _deltas(self, pending: Edition | None, buckets: _Buckets | None = None) -> DataFrame:
         """The rows that were written since the last full copy."""
         *later, base = self._history(pending)
         schema = StructType.fromJson(base.note[self._name]["schema"])

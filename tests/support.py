@@ -3,8 +3,10 @@
 import math
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -147,6 +149,32 @@ def physical_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_stages(spark):
+    """A session that broadcasts nothing unasked, and afterwards the stages that its jobs ran."""
+    session, context, tag, stages = spark.newSession(), spark.sparkContext, uuid4().hex, []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    context.addJobTag(tag)
+    try:
+        yield session, stages
+    finally:
+        context.removeJobTag(tag)
+    scala = context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
+    numbers = {number for job in jobs for number in job.stageIds}
+    ran = filter(context.statusTracker().getStageInfo, numbers)
+    stages.extend(map(scala.statusStore().lastStageAttempt, ran))
+
+
+def largest_shuffle(stages):
+    return max(stage.shuffleWriteRecords() for stage in stages)
+
+
+def most_tasks_after_a_shuffle(stages):
+    return max(stage.numCompleteTasks() for stage in stages if stage.shuffleReadRecords())
+
+
 def components(links):
     """The sets of nodes that chains of links join, by merging sets one link at a time."""
     sets = {}
