@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingdesk.changes.log import as_first_events, newer_changes, raw_events
+from filingdesk.session import small_tasks
 from filingdesk.spec import DEFAULT_SPEC, ITEM_ID, ReportSpec
 from filingdesk.storage.editions import Editions
 from filingdesk.storage.upserts import UpsertTable
@@ -35,7 +36,8 @@ class MergedItems:
         # Every change is newer than an exported row, so only earlier changes are compared.
         merged_before = self._table.versions().where(F.isnotnull("change_id"))
         newer = newer_changes(raw_events(changes, self._spec), merged_before)
-        with self._editions.writing() as edition:
+        n_rows = changes.count()
+        with small_tasks(self._editions.spark, n_rows), self._editions.writing() as edition:
             self._table.upsert(edition, newer)
 
     def read(self) -> DataFrame:

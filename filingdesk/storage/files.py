@@ -10,6 +10,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# For tables as large as the input: about a third smaller than by default, and nearly as fast.
+COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 class Location:
     """A file or folder on one of the session's Hadoop file systems."""
@@ -83,9 +86,9 @@ class Location:
         return unfinished
 
 
-def store(table: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def store(table: DataFrame, path: str, *partition_by: str, **options: str) -> DataFrame:
     """Write a table to a new Parquet folder and return it as read from there."""
-    table.write.partitionBy(*partition_by).parquet(path)
+    table.write.options(**options).partitionBy(*partition_by).parquet(path)
     stored = read_parquet(table.sparkSession, [path], table.schema)
     return stored.select(*table.columns) if partition_by else stored
 

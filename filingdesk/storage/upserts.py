@@ -8,14 +8,15 @@ from functools import reduce
 from itertools import chain
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filingdesk.operators.joins import join_on_key, numbers_first
 from filingdesk.operators.sieves import sieve
+from filingdesk.session import tasks_for
 from filingdesk.storage.editions import PART, WHOLE, Edition, Editions
-from filingdesk.storage.files import Location, read_parquet
+from filingdesk.storage.files import COMPACT, Location, read_parquet
 
 REMOVED = "_removed"
 MAX_DELTAS = 16
@@ -86,8 +87,24 @@ class UpsertTable:
         return self._scan([path], delta.schema).drop(_STEP)
 
     def read(self, pending: Edition | None = None) -> DataFrame:
-        """The published rows, or the rows as they will be once ``pending`` is published."""
-        return self.only_current(self.versions(pending), pending)
+        """The published rows, or the rows as they will be once ``pending`` is published.
+
+        Only the deltas are shuffled, with the rows of the full copy that they may replace.
+        """
+        *later, base = self._history(pending)
+        copy, deltas = self._full_copy(base), self._deltas(pending)
+        if not later:
+            return copy
+        key, n_rows = numbers_first(copy, self._key), deltas.count()
+        current = (
+            sieve(copy, deltas, key, n_rows)
+            .withColumns({REMOVED: F.lit(False), _STEP: F.lit(0)})
+            .unionByName(deltas)
+            .repartition(tasks_for(self._editions.spark, n_rows), *key)
+            .withColumn("_written", F.max(_STEP).over(Window.partitionBy(*key)))
+            .where((F.col(_STEP) == F.col("_written")) & ~F.col(REMOVED))
+        )
+        return sieve(copy, deltas, key, n_rows, "left_anti").union(current.select(*copy.columns))
 
     def find(self, wanted: DataFrame) -> DataFrame:
         """The published rows that agree with a ``wanted`` row in ``found_by``, part of the key."""
@@ -133,7 +150,7 @@ class UpsertTable:
 
     def _write(self, rows: DataFrame, path: str, n_partitions: int = 1) -> None:
         if not self._found_by:
-            rows.write.parquet(path)
+            rows.write.options(**COMPACT).parquet(path)
             return
         rows, folders = rows.withColumn(_BUCKET, self._bucket()), []
         if n_partitions > 1:

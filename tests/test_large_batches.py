@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from filingdesk.changes.merge import MergedItems
 from filingdesk.changes.refresh import StoredSummaries
 from filingdesk.operators import sieves
 from tests.support import CHANGES, change, frame, item, largest_shuffle, recorded_stages, values
@@ -33,3 +34,13 @@ def test_refreshing_summaries(spark, tmp_path):
     assert largest_shuffle(stages) < N_ITEMS / 6
     expected = [(n, str(2 * n + (n < 200)), 2 - (n < 200)) for n in range(N_ITEMS // 2)]
     assert values(summaries.read(), "invoice_no", "entity", "n_items") == expected
+
+
+def test_merging_and_reading_items(spark, tmp_path):
+    with recorded_stages(spark) as (session, stages):
+        merged = MergedItems(session, tmp_path)
+        merged.start_from(frame(session, [*EXPORTED, *EXPORTED[:2]]))
+        merged.merge(frame(session, DELETIONS, CHANGES))
+        rows = [row for (row,) in values(merged.read(), "source_row")]
+    assert largest_shuffle(stages) < N_ITEMS / 6
+    assert rows == [1, *range(1, 400, 2), *range(400, N_ITEMS)]
