@@ -26,6 +26,7 @@ from filingdesk.operators.invoices import (
 from filingdesk.operators.joins import join_hint, join_on_key, numbers_first
 from filingdesk.operators.slices import SLICE, Slices
 from filingdesk.operators.windows import over_groups, row_number
+from filingdesk.session import ROWS_PER_TASK
 from filingdesk.spec import DEFAULT_SPEC, ITEM_VALUES, TOTAL_TYPE, ReportSpec
 from filingdesk.storage.scratch import materialize
 
@@ -50,7 +51,8 @@ def filing_report(
             ``invoice_lines`` is the number of rows that the invoice has.
     """
     items = with_state(items.select(*scope, *spec.order, *ITEM_VALUES))
-    slices = Slices(items, scope, spec.key, spec.order)
+    # A task sorts its wide rows twice, and both copies should fit in memory.
+    slices = Slices(items, scope, spec.key, spec.order, rows_per_slice=ROWS_PER_TASK)
     outline = materialize(_outline(items, slices, scope, spec.key))
     hint = join_hint(outline)
 

@@ -23,7 +23,7 @@ from filingdesk.sinks import csv_files, folders, workbooks
 from filingdesk.sources import consolidation
 from filingdesk.spec import DEFAULT_SPEC, ReportSpec
 from filingdesk.storage.editions import POINTER, Editions
-from filingdesk.storage.files import Location, empty_table, store
+from filingdesk.storage.files import COMPACT, Location, empty_table, store
 from filingdesk.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -46,7 +46,7 @@ def publish_report(
     """
     if unknown := sorted(set(formats) - set(FORMATS)):
         raise ValueError(f"unknown formats: {', '.join(unknown)}")
-    items, editions = materialize(items), Editions(items.sparkSession, output)
+    items, editions = materialize(items, **COMPACT), Editions(items.sparkSession, output)
     if not (n_items := count_items(items)):
         if refused is not None:
             write_refused(refused, editions.begin().folder)
@@ -92,7 +92,7 @@ def publish_category_folders(
     items: DataFrame, output: str, spec: ReportSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Publish ``report`` by category. Returns a manifest of what the folders hold."""
-    items = materialize(items)
+    items = materialize(items, **COMPACT)
     if not count_items(items):
         return folders.category_manifest(filing_report(items, spec))
     with Editions(items.sparkSession, output).writing() as edition:
@@ -103,7 +103,7 @@ def publish_category_folders(
 
 def publish_csv(items: DataFrame, output: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Publish the report as text files under ``csv``. Returns the written texts."""
-    items = materialize(items)
+    items = materialize(items, **COMPACT)
     if not count_items(items):
         return export_texts(filing_report(items, spec))
     with Editions(items.sparkSession, output).writing() as edition:
@@ -122,7 +122,7 @@ def publish_workbooks(
 
     Returns the manifest, or with ``read_back`` what the written cells hold per category.
     """
-    items = materialize(items)
+    items = materialize(items, **COMPACT)
     manifest, folder = empty_table(items.sparkSession, workbooks.MANIFEST), output
     if n_items := count_items(items):
         with Editions(items.sparkSession, output).writing() as edition:

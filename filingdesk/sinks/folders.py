@@ -11,12 +11,12 @@ from filingdesk.functions.common import look_up, money_sum
 from filingdesk.layout import DEFAULT_LAYOUT, Layout
 from filingdesk.operators.export import export_values
 from filingdesk.operators.report import is_detail, is_summary
-from filingdesk.storage.files import store
+from filingdesk.storage.files import COMPACT, store
 
 
 def write_by_category(report: DataFrame, folder: str, scope: Sequence[str] = ()) -> DataFrame:
     """Write the report with account 0 as null, and return what is stored."""
-    return store(export_values(report), folder, *scope, "category")
+    return store(export_values(report), folder, *scope, "category", **COMPACT)
 
 
 def restore_accounts(stored: DataFrame) -> DataFrame:

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filingdesk.session import is_local
 from filingdesk.storage.files import Location, store
 
+_materialized: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -30,6 +33,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
-def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table once and cut its lineage, for plans that read it several times."""
-    return store(table, f"{scratch_folder(table.sparkSession)}/rows")
+def materialize(table: DataFrame, **options: str) -> DataFrame:
+    """Compute a table once and cut its lineage, for plans that read it several times.
+
+    A table that came from here is not copied again. ``options`` go to the Parquet writer.
+    """
+    if table not in _materialized:
+        table = store(table, f"{scratch_folder(table.sparkSession)}/rows", **options)
+        _materialized.add(table)
+    return table
