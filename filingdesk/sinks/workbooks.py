@@ -1,7 +1,7 @@
 """The report as workbooks, written and read back on the executors.
 
-Spark deals the rows to workbooks and sorts them. A task then encodes one workbook at a time, whose
-size is bounded by the row limit of a sheet.
+Spark deals the rows to workbooks and sorts them. A task then encodes or reads one workbook at a
+time, a few thousand rows per step, so its memory does not grow with the size of a sheet.
 """
 
 from __future__ import annotations
@@ -19,11 +19,10 @@ from filingdesk.layout import DEFAULT_LAYOUT, REPORT_COLUMNS, Layout
 from filingdesk.operators.export import export_values
 from filingdesk.session import shuffle_partitions
 from filingdesk.sinks.xlsx import encode_workbook, escaped, written_numbers, written_texts
-from filingdesk.sources.folders import load_files
 from filingdesk.sources.xlsx import MAX_SHEET_ROWS, Workbook
 from filingdesk.spec import TOTAL_TYPE
 from filingdesk.storage.files import Location, store
-from filingdesk.storage.task_files import open_folder, write_whole
+from filingdesk.storage.task_files import Spool, open_folder, write_whole
 from filingdesk.tasks import Batches, map_batches
 
 # The columns that ``assign_workbooks`` needs ``filing_report`` to return as well.
@@ -100,12 +99,15 @@ def write_workbooks(
 
 def check_workbooks(manifest: DataFrame, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Open the written workbooks again and count, per category, what their cells hold."""
-    names = manifest.where(F.col("sheet_no") == 1).select(F.col("workbook").alias("source_file"))
+    spark = manifest.sparkSession
+    names = manifest.where(F.col("sheet_no") == 1).select("workbook")
+    dealt = names.repartition(shuffle_partitions(spark), "workbook")
+    address = Location(spark, f"{folder}/workbooks").qualified()
     schema = ", ".join(
         [f"{name} string" for name in ("sheet_name", *_CHECKED_TEXTS)]
         + [f"{name} {TOTAL_TYPE}" for name in _CHECKED_NUMBERS]
     )
-    cells = map_batches(load_files(names, f"{folder}/workbooks"), _read_back, schema, layout=layout)
+    cells = map_batches(dealt, _read_back, schema, address=address, layout=layout)
     category = look_up("sheet_name", _categories_by_sheet(layout)).alias("category")
     tags = (layout.headers["row_type"], layout.summary_row, layout.detail_row)
     header, summary, detail = (F.col("row_type") == escaped(tag) for tag in tags)
@@ -130,10 +132,11 @@ def _write(batches: Batches, address: str, layout: Layout) -> Batches:
         if ".." in workbook.split("/"):
             raise ValueError(f"the workbook name {workbook!r} leaves the output folder")
         sheets = groupby(runs, key=lambda run: layout.sheet_names[run["category"][0].as_py()])
-        content, n_rows = encode_workbook(sheets, layout)
         staging = posixpath.dirname(f"{root}/_staging/{workbook}")
         system.create_dir(staging)
-        write_whole(system, staging, f"{root}/workbooks/{workbook}", content)
+        with Spool() as content:
+            n_rows = encode_workbook(content, sheets, layout)
+            write_whole(system, staging, f"{root}/workbooks/{workbook}", content)
         yield pa.record_batch(
             {
                 "workbook": [workbook] * len(n_rows),
@@ -156,10 +159,11 @@ def _runs(batches: Batches) -> Batches:
             start = end
 
 
-def _read_back(batches: Batches, layout: Layout) -> Batches:
-    for batch in batches:
-        for content in batch["content"]:
-            book = Workbook(content.as_py())
+def _read_back(batches: Batches, address: str, layout: Layout) -> Batches:
+    system, root = open_folder(address)
+    for name in (name for batch in batches for name in batch["workbook"].to_pylist()):
+        with system.open_input_file(f"{root}/{name}") as file:
+            book = Workbook(file)
             for sheet_name in book.sheets:
                 for markup in book.row_markup(sheet_name):
                     yield _checked_cells(sheet_name, pa.array(markup, pa.string()), layout)

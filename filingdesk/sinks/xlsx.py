@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import io
 import re
 import zipfile
 from collections.abc import Iterable
 from string import ascii_uppercase
+from typing import BinaryIO
 from xml.sax.saxutils import escape, quoteattr
 
 import numpy as np
@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from filingdesk.layout import CURRENCY_FORMAT, DATE_FORMAT, IDENTIFIER_FORMAT, Layout
+from filingdesk.storage.task_files import Spool
 
 MAX_CELL_CHARACTERS = 32_767
 
@@ -47,18 +48,19 @@ _NUMBER_STYLES = {
 
 
 def encode_workbook(
-    sheets: Iterable[tuple[str, Iterable[pa.RecordBatch]]], layout: Layout
-) -> tuple[bytes, dict[str, int]]:
-    """The file for named sheets of report rows, and how many rows each sheet got."""
-    file, n_rows = io.BytesIO(), {}
+    file: BinaryIO, sheets: Iterable[tuple[str, Iterable[pa.RecordBatch]]], layout: Layout
+) -> dict[str, int]:
+    """Write named sheets of report rows to a file, and return how many rows each sheet got."""
+    n_rows = {}
     with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for number, (name, batches) in enumerate(sheets, 1):
             part = f"xl/worksheets/sheet{number}.xml"
-            n_rows[name] = _write_sheet(archive, part, batches, layout)
+            with Spool() as waiting:
+                n_rows[name] = _write_sheet(archive, part, batches, layout, waiting)
         for part, xml in _package_parts(list(n_rows)).items():
             with archive.open(part, "w") as stream:
                 stream.write((_DECLARATION + xml).encode())
-    return file.getvalue(), n_rows
+    return n_rows
 
 
 def written_texts(rows: pa.Array, name: str, layout: Layout) -> pa.Array:
@@ -87,14 +89,18 @@ def _written_values(rows: pa.Array, letter: str, opening: str) -> pa.Array:
 
 
 def _write_sheet(
-    archive: zipfile.ZipFile, part: str, batches: Iterable[pa.RecordBatch], layout: Layout
+    archive: zipfile.ZipFile,
+    part: str,
+    batches: Iterable[pa.RecordBatch],
+    layout: Layout,
+    waiting: BinaryIO,
 ) -> int:
     # The archive must know beforehand whether the sheet needs 64-bit sizes, which not every
     # spreadsheet program accepts. So the rows wait, compressed, until their size is known.
-    waiting, n_rows = [], 0
+    sizes, n_rows = [], 0
     for batch in batches:
         xml = _rows_xml(batch, layout, first_row=n_rows + 2)
-        waiting.append((pa.compress(xml, asbytes=True), len(xml)))
+        sizes.append((waiting.write(pa.compress(xml)), len(xml)))
         n_rows += len(batch)
     titles = "".join(
         f'<c r="{letter}1" s="{_HEADER}"{_text_xml(layout.headers[name])}'
@@ -105,11 +111,12 @@ def _write_sheet(
         f'<col min="1" max="{len(layout.columns)}" width="{_COLUMN_WIDTH}" customWidth="1"/>'
         f'</cols><sheetData><row r="1">{titles}</row>'
     )
-    is_huge = sum(size for _, size in waiting) > 0.9 * zipfile.ZIP64_LIMIT
+    is_huge = sum(size for _, size in sizes) > 0.9 * zipfile.ZIP64_LIMIT
     with archive.open(part, "w", force_zip64=is_huge) as stream:
         stream.write(opening.encode())
-        for compressed, size in waiting:
-            stream.write(pa.decompress(compressed, size, asbytes=True))
+        waiting.seek(0)
+        for compressed_size, size in sizes:
+            stream.write(pa.decompress(waiting.read(compressed_size), size))
         stream.write(b"</sheetData></worksheet>")
     return n_rows
 

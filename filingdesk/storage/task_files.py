@@ -7,6 +7,7 @@ and ``abfs``, with the credentials of the executor's environment.
 from __future__ import annotations
 
 import posixpath
+from tempfile import SpooledTemporaryFile
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -15,6 +16,19 @@ from pyarrow import fs
 # Hadoop's scheme names that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+MAX_BYTES_IN_MEMORY = 8 << 20
+
+
+class Spool(SpooledTemporaryFile):
+    """Bytes that move to the task's own disk once they are many, and can be read in slices."""
+
+    def __init__(self) -> None:
+        super().__init__(MAX_BYTES_IN_MEMORY)
+
+    def __getitem__(self, part: slice) -> bytes:
+        start = self.seek(part.start or 0)
+        return self.read(part.stop - start)
+
 
 def open_folder(address: str) -> tuple[fs.FileSystem, str]:
     """The file system of an address, and the folder's path on it."""
@@ -24,10 +38,12 @@ def open_folder(address: str) -> tuple[fs.FileSystem, str]:
     return system, path.rstrip("/")
 
 
-def write_whole(system: fs.FileSystem, staging: str, path: str, content: bytes) -> None:
+def write_whole(system: fs.FileSystem, staging: str, path: str, content: bytes | Spool) -> None:
     """Write in the ``staging`` folder, then move: a lost task leaves nothing under ``path``."""
     unfinished = f"{staging}/{uuid4().hex}"
     with system.open_output_stream(unfinished, compression=None) as stream:
-        stream.write(content)
+        start = 0
+        while len(part := content[start : start + MAX_BYTES_IN_MEMORY]):
+            start += stream.write(part)
     system.create_dir(posixpath.dirname(path))
     system.move(unfinished, path)

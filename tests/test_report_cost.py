@@ -1,10 +1,16 @@
 """What publishing a report stores, reads and holds in memory."""
 
+import random
+import tracemalloc
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from filingdesk import clean_items
+from filingdesk.layout import DEFAULT_LAYOUT, REPORT_COLUMNS
 from filingdesk.plans import reports
-from filingdesk.storage import scratch
+from filingdesk.sinks import workbooks
+from filingdesk.storage import scratch, task_files
 from tests.support import frame, item
 
 
@@ -21,3 +27,26 @@ def test_stored_items_are_not_copied_and_the_report_is_compact(spark, tmp_path,
     assert report.count() == 3 and items.columns not in copied
     files = [pq.read_metadata(path) for path in report.inputFiles()]
     assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_a_large_workbook_is_never_whole_in_memory(tmp_path, monkeypatch):
+    monkeypatch.setattr(task_files, "MAX_BYTES_IN_MEMORY", 1 << 20)
+    chance = random.Random(1)
+
+    def batch():
+        # The payers' names are made up of random digits, so that they hardly compress.
+        cells = dict.fromkeys(REPORT_COLUMNS, pa.nulls(50, pa.string()))
+        cells["entity"] = [chance.randbytes(5000).hex() for _ in range(50)]
+        return pa.record_batch({"workbook": ["a.xlsx"] * 50, "category": ["T1"] * 50, **cells})
+
+    address = f"file:{tmp_path}"
+    list(workbooks._write([batch()], address, DEFAULT_LAYOUT))
+    tracemalloc.start()
+    try:
+        manifest = workbooks._write((batch() for _ in range(100)), address, DEFAULT_LAYOUT)
+        cells = workbooks._read_back(manifest, f"{address}/workbooks", DEFAULT_LAYOUT)
+        n_rows = sum(map(len, cells))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_rows == 5001 and peak < (tmp_path / "workbooks" / "a.xlsx").stat().st_size * 0.7
