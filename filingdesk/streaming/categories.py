@@ -10,6 +10,8 @@ from filingdesk.functions.common import count_sum, money_sum, null_like
 from filingdesk.functions.states import category_of_counts
 from filingdesk.layout import CATEGORIES
 from filingdesk.operators.audit import warn_if_unbalanced
+from filingdesk.operators.joins import numbers_first
+from filingdesk.session import small_tasks
 from filingdesk.spec import DEFAULT_SPEC, TOTAL_TYPE, ReportSpec
 from filingdesk.storage.editions import Edition
 from filingdesk.storage.files import read_parquet, store
@@ -38,23 +40,27 @@ class CategoryCountStream(StreamJob):
 
     def create_tables(self, stream: DataFrame, edition: Edition) -> None:
         n_rows = self._exported.count()
-        moves = self._bookings.start_from(self._exported, n_rows, edition)
-        tallies = moves.groupBy(*self.spec.key).agg(*summed_tallies())
-        all_new = tallies.withColumn("was", null_like(_standing()))
-        invoices = self._invoices.replace(edition, all_new, n_rows)
+        with small_tasks(self.spark, n_rows):
+            moves = self._bookings.start_from(self._exported, n_rows, edition)
+            tallies = moves.groupBy(*self.spec.key).agg(*summed_tallies())
+            all_new = tallies.withColumn("was", null_like(_standing()))
+            invoices = self._invoices.replace(edition, all_new, n_rows)
         _write_totals(_signed(invoices, _standing(), 1), 0, edition)
 
     def write_batch(self, batch: DataFrame, edition: Edition) -> None:
-        moves = self._bookings.apply(batch, edition)
-        after = (
-            self._invoices.find(moves)
-            .withColumn("was", _standing())
-            .unionByName(moves, allowMissingColumns=True)
-            .groupBy(*self.spec.key)
-            .agg(*summed_tallies(), F.max("was").alias("was"))
-            .withColumn(REMOVED, F.col("n_items") == 0)
-        )
-        invoices = self._invoices.upsert(edition, after)
+        n_rows = batch.count()
+        # A batch belongs to the stream's own copy of the session.
+        with small_tasks(self.spark, n_rows), small_tasks(batch.sparkSession, n_rows):
+            moves = self._bookings.apply(batch, edition)
+            after = (
+                self._invoices.find(moves)
+                .withColumn("was", _standing())
+                .unionByName(moves, allowMissingColumns=True)
+                .groupBy(*numbers_first(moves, self.spec.key))
+                .agg(*summed_tallies(), F.max("was").alias("was"))
+                .withColumn(REMOVED, F.col("n_items") == 0)
+            )
+            invoices = self._invoices.upsert(edition, after)
         differences = _signed(invoices, _standing(), 1).union(_signed(invoices, F.col("was"), -1))
         summands = self.result().unionByName(differences, allowMissingColumns=True)
         _write_totals(summands, self.editions.current().note["total"], edition)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from filingdesk.changes.merge import MergedItems
 from filingdesk.changes.refresh import StoredSummaries
 from filingdesk.operators import sieves
+from filingdesk.streaming.categories import CategoryCountStream
 from tests.support import CHANGES, change, frame, item, largest_shuffle, recorded_stages, values
 
 N_ITEMS = 6000
@@ -44,3 +45,14 @@ def test_merging_and_reading_items(spark, tmp_path):
         rows = [row for (row,) in values(merged.read(), "source_row")]
     assert largest_shuffle(stages) < N_ITEMS / 6
     assert rows == [1, *range(1, 400, 2), *range(400, N_ITEMS)]
+
+
+def test_moving_category_totals(spark, tmp_path):
+    job = CategoryCountStream(spark, tmp_path, frame(spark, EXPORTED))
+    with job.editions.writing(batch_id=-1) as edition:
+        job.create_tables(frame(spark, [], CHANGES), edition)
+    with recorded_stages(spark) as (session, stages):
+        job = CategoryCountStream(session, tmp_path, frame(session, EXPORTED))
+        job.publish_batch(frame(session, DELETIONS, CHANGES), 0)
+    assert largest_shuffle(stages) < N_ITEMS / 6
+    assert values(job.result(), "n_invoices", "n_items", "total")[-1] == (3000, 5800, 3000)
