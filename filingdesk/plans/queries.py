@@ -20,7 +20,7 @@ from filingdesk.sources import consolidation, csv_exports, tables, workbooks
 from filingdesk.sources.tables import read_items, read_table, read_workbook_files
 from filingdesk.spec import DATE_ROLES, LEGACY_SPEC, ReportSpec
 from filingdesk.storage.editions import new_edition
-from filingdesk.storage.files import store
+from filingdesk.storage.files import COMPACT, store
 from filingdesk.storage.scratch import materialize, scratch_folder
 
 # Three of the five statuses, with all the patients of a printed invoice taken together.
@@ -148,7 +148,8 @@ def audit_published_reports(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Publish the report in all four forms, and check each stored audit against its files."""
-    items, output = read_items(spark, data_dir), output or scratch_folder(spark)
+    items = materialize(read_items(spark, data_dir), **COMPACT)
+    output = output or scratch_folder(spark)
     jobs = {
         "folders": reports.publish_category_folders,
         "csv": reports.publish_csv,

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 from filingdesk import clean_items
 from filingdesk.layout import DEFAULT_LAYOUT, REPORT_COLUMNS
-from filingdesk.plans import reports
+from filingdesk.plans import queries, reports
 from filingdesk.sinks import workbooks
 from filingdesk.storage import scratch, task_files
 from tests.support import frame, item
@@ -50,3 +50,17 @@ def test_a_large_workbook_is_never_whole_in_memory(tmp_path, monkeypatch):
     finally:
         tracemalloc.stop()
     assert n_rows == 5001 and peak < (tmp_path / "workbooks" / "a.xlsx").stat().st_size * 0.7
+
+
+def test_publishing_in_every_form_parses_the_items_once(spark, tmp_path, monkeypatch):
+    raw, n_read = frame(spark, [item(1), item(2)]), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    items = clean_items(raw.mapInArrow(counting, raw.schema))
+    monkeypatch.setattr(queries, "read_items", lambda *_: items)
+    audits = queries.audit_published_reports(spark, "", str(tmp_path)).collect()
+    assert sum(row.n_published for row in audits) == 4 and n_read.value == 2
