@@ -13,6 +13,7 @@ from filingdesk.functions.states import category_of, states_seen
 from filingdesk.layout import CATEGORIES, MIXED
 from filingdesk.operators.invoices import invoice_summary, with_state
 from filingdesk.operators.joins import join_lookup, join_on_key, numbers_first
+from filingdesk.session import small_tasks
 from filingdesk.spec import DATE_ROLES, INVOICE_KEY, ITEM_ID
 from filingdesk.storage.scratch import materialize
 
@@ -21,8 +22,14 @@ def invoice_header_conflicts(items: DataFrame) -> DataFrame:
     """Invoices whose items disagree on a field that the summary takes from the first item.
 
     A first pass finds the fields of each invoice whose values do not all have the same hash. Only
-    the values of those are then counted.
+    the values of those are then counted. Finding the first item sorts them, so the result is
+    computed at once, in tasks of bounded size.
     """
+    with small_tasks(items.sparkSession, items.count()):
+        return materialize(_header_conflicts(items))
+
+
+def _header_conflicts(items: DataFrame) -> DataFrame:
     key, fields = numbers_first(items, INVOICE_KEY), ["entity", *DATE_ROLES]
     disputed = [F.when(F.min(name) != F.max(name), name) for name in fields]
     conflicts = materialize(
