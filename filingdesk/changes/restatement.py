@@ -14,7 +14,10 @@ from filingdesk.functions.states import category_of, states_seen
 from filingdesk.layout import CATEGORIES
 from filingdesk.operators.cleaning import clean_items
 from filingdesk.operators.invoices import with_state
+from filingdesk.operators.sieves import sieve
+from filingdesk.session import small_tasks
 from filingdesk.spec import DEFAULT_SPEC, ITEM_ID, TOTAL_TYPE, ReportSpec
+from filingdesk.storage.scratch import materialize
 
 _COMPARED = ("category", "n_items", "amount")
 
@@ -68,7 +71,8 @@ def month_end_categories(
 
     ``n_invoices_known`` is the count that could be seen then, from only the changes that had also
     reached the log. Items are not repeated per month: each version carries the range of months in
-    which it holds, and one aggregation per invoice gives all months.
+    which it holds, and one aggregation per invoice gives all months. Its state is wide, so the
+    totals are computed at once, in tasks of bounded size.
     """
     days = sorted(set(month_ends))
     if not days:
@@ -87,8 +91,9 @@ def month_end_categories(
             F.sum(F.when(made, F.col("amount"))).alias("amount"),
         )
         snapshots.append(snapshot)
+    n_changes = changes.count()
     found = (
-        _versions_by_month(exported, changes, days, spec)
+        _versions_by_month(exported, changes, n_changes, days, spec)
         .groupBy(*spec.key)
         .agg(F.array(*snapshots).alias("snapshots"))
         .select(F.inline("snapshots"))
@@ -101,7 +106,7 @@ def month_end_categories(
     )
     every_month = exported.sparkSession.range(len(days), numPartitions=1).toDF("month")
     made, known = (category_of(view) == F.col("category") for view in ("made", "known"))
-    return (
+    totals = (
         found.unionByName(every_month, allowMissingColumns=True)
         .withColumn("category", F.explode(F.lit(list(CATEGORIES))))
         .groupBy(F.lit(days)[F.col("month")].alias("month_end"), "category")
@@ -112,10 +117,12 @@ def month_end_categories(
             count_sum("n", known).alias("n_invoices_known"),
         )
     )
+    with small_tasks(exported.sparkSession, exported.count() + n_changes):
+        return materialize(totals)
 
 
 def _versions_by_month(
-    exported: DataFrame, changes: DataFrame, days: list[date], spec: ReportSpec
+    exported: DataFrame, changes: DataFrame, n_changes: int, days: list[date], spec: ReportSpec
 ) -> DataFrame:
     """Reported versions, with the month numbers from and until which each is made and known."""
     item, views = list(ITEM_ID), ("made", "known")
@@ -135,9 +142,12 @@ def _versions_by_month(
         {name: end.over(newer) for name, end in ends.items()}
     )
     first_edits = timed.groupBy(*item).agg(*[end.alias(name) for name, end in ends.items()])
+    # Items without a change skip the join, and so stay beside the others of their invoice.
+    items = with_state(clean_items(exported, spec))
     originals = (
-        with_state(clean_items(exported, spec))
+        sieve(items, changes, item, n_changes)
         .join(first_edits, item, "left")
+        .unionByName(sieve(items, changes, item, n_changes, "left_anti"), allowMissingColumns=True)
         .withColumns({f"{view}_from": F.lit(0) for view in views})
     )
     columns = [*spec.key, "state", "amount", "made_from", "known_from", *ends]
