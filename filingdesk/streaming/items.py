@@ -4,20 +4,26 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from filingdesk.functions.common import money_sum
 from filingdesk.functions.states import has_filing_date
 from filingdesk.operators.cleaning import clean_items
 from filingdesk.operators.invoices import invoice_summary
+from filingdesk.session import DEFAULTS, overriding, small_tasks
+from filingdesk.spec import DEFAULT_SPEC, ReportSpec
 from filingdesk.storage.editions import Edition
 from filingdesk.storage.upserts import UpsertTable
 from filingdesk.streaming.job import StreamJob
 
 WINDOW_WEEKS = 4
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 class RunningAggregate(StreamJob):
     """A streaming aggregation whose groups are the rows of a stored table."""
@@ -43,7 +49,32 @@ class RunningAggregate(StreamJob):
 
 
 class InvoiceSummaryStream(RunningAggregate):
-    """Every invoice's category and summary, equal to the batch summary of the rows seen so far."""
+    """Every invoice's category and summary, equal to the batch summary of the rows seen so far.
+
+    Spark fixes the number of state partitions at the first start, so a large feed should give its
+    expected ``rows_per_batch``. The state has a row for every invoice, and is kept on disk unless
+    the session has chosen a state store.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        spec: ReportSpec = DEFAULT_SPEC,
+        rows_per_batch: int = 0,
+    ):
+        super().__init__(spark, root, spec)
+        self._rows_per_batch = rows_per_batch
+
+    def start(self, feed: DataFrame, **trigger: Any) -> StreamingQuery:
+        store = {_STATE_STORE: self.spark.conf.get(_STATE_STORE, DEFAULTS[_STATE_STORE])}
+        with small_tasks(self.spark, self._rows_per_batch), overriding(self.spark, store):
+            return super().start(feed, **trigger)
+
+    def catch_up(self, feed: DataFrame) -> DataFrame:
+        # The feed's files are cut into tasks by this session's settings, not by the stream's copy.
+        with small_tasks(self.spark, self._rows_per_batch):
+            return super().catch_up(feed)
 
     @property
     def key(self) -> Sequence[str]:
