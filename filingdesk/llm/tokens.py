@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import filterfalse, pairwise
+from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters
 
@@ -29,6 +29,9 @@ MAX_REMEMBERED_BYTES = 96 << 20
 
 _BYTES_PER_ENTRY = 120
 _WORDS_PER_CALL = 1000
+_WORDS_PER_RUN = 50
+# Digits, or Latin, Cyrillic, kana and Chinese letters: words that the tokenizer does not split.
+_PLAIN_WORD = r"^ ?(?:[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁぁ-んァ-ン一-龥]+|[0-9]+)$"
 # The first bytes of UTF-8 characters that cannot be white space.
 _WORD_STARTS = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
 _IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
@@ -103,8 +106,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end = np.array([vocabulary.end_id], vocabulary.dtype)
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._forget()
 
         settings = json.loads(vocabulary.definition)
         self._by_word = _splits_before_words(settings)
@@ -115,6 +117,7 @@ class _Encoder:
             # An added token ends the text before it, which changes how white space is split.
             starts = set(_WORD_STARTS) - {token[0] for token in added.values()}
             self._starts_word = np.isin(np.arange(256), list(starts))
+            self._divider = _unmerged_character(settings)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         if self._by_word:
@@ -146,25 +149,67 @@ class _Encoder:
         is_cut[marks[_IS_LETTER[data[marks - 1]]]] = True
         return np.flatnonzero(is_cut).astype(np.int32)
 
+    def _forget(self) -> None:
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if self._known_bytes > MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        new = list(filterfalse(self._known.__contains__, words))
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[first : first + _WORDS_PER_CALL])
-        return pa.array(list(map(self._known.get, words)), pa.binary())
-
-    def _learn(self, words: list[str]) -> None:
-        (encoded,) = self._tokenizer.encode_batch_fast(
-            [words], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoded.ids, self._end.dtype)
-        word_ends = np.cumsum(pc.binary_length(pa.array(words, pa.string())).to_numpy())
+        if self._known.nbytes + _BYTES_PER_ENTRY * len(self._known) > MAX_REMEMBERED_BYTES:
+            self._forget()
+        found = pc.index_in(self._known["word"], value_set=distinct)
+        places, ids = [found.drop_null().to_numpy()], self._known["ids"].filter(found.is_valid())
+        is_new = np.ones(len(distinct), bool)
+        is_new[places[0]] = False
+        new, parts = np.flatnonzero(is_new), ids.chunks
+        matches = pc.match_substring_regex(distinct.take(new), _PLAIN_WORD)
+        is_plain = matches.to_numpy(zero_copy_only=False) & bool(self._divider)
+        for chosen, encode in [(new[is_plain], self._in_runs), (new[~is_plain], self._one_by_one)]:
+            if len(chosen):
+                words = distinct.take(chosen)
+                places.append(chosen)
+                parts.append(self._remember(words, encode(words)))
+        order = np.empty(len(distinct), np.int64)
+        order[np.concatenate(places)] = np.arange(len(distinct))
+        return pa.concat_arrays(parts).take(order)
+
+    def _one_by_one(self, words: pa.Array) -> np.ndarray:
+        starts = range(0, len(words), _WORDS_PER_CALL)
+        return self._ids((words.slice(at, _WORDS_PER_CALL).to_pylist() for at in starts), True)
+
+    def _in_runs(self, words: pa.Array) -> np.ndarray:
+        """Plain words need no splitting, so many go as one, divided by a byte that never merges."""
+        bounds = pa.array([*range(0, len(words), _WORDS_PER_RUN), len(words)], pa.int32())
+        runs = pc.binary_join(pa.ListArray.from_arrays(bounds, words), self._divider)
+        self._tokenizer.pre_tokenizer.use_regex = False
+        ids, (divider,) = self._ids(runs.to_pylist(), False), self._ids([self._divider], False)
+        self._tokenizer.pre_tokenizer.use_regex = True
+        return ids[ids != divider]
+
+    def _ids(self, inputs: Iterable[str | list[str]], are_lists: bool) -> np.ndarray:
+        ids, encode = [], self._tokenizer.encode_batch_fast
+        for given in inputs:
+            ids += encode([given], is_pretokenized=are_lists, add_special_tokens=False)[0].ids
+        return np.array(ids, self._end.dtype)
+
+    def _remember(self, words: pa.Array, ids: np.ndarray) -> pa.Array:
+        """Deal the ids of all the words to each of them, by the bytes that the tokens stand for."""
+        word_ends = np.cumsum(pc.binary_length(words).to_numpy())
         n_ids = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
-        content, spans = ids.tobytes(), pairwise([0, *(n_ids * ids.itemsize).tolist()])
-        self._known.update(zip(words, [content[start:end] for start, end in spans], strict=True))
-        self._known_bytes += word_ends[-1] + len(content) + _BYTES_PER_ENTRY * len(words)
+        offsets = np.append(0, n_ids * ids.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+        by_word = pa.Array.from_buffers(pa.binary(), len(words), buffers)
+        self._known = pa.concat_tables([self._known, pa.table({"word": words, "ids": by_word})])
+        return by_word
+
+
+def _unmerged_character(settings: dict) -> str:
+    """A control character that is always a token of its own, or none."""
+    if settings["model"].get("ignore_merges"):
+        return ""
+    merged = set("".join(token for token in settings["model"]["vocab"] if len(token) > 1))
+    added = "".join(token["content"] for token in settings["added_tokens"])
+    # A byte-level vocabulary writes the control character n as the code point 256 + n.
+    free = (chr(n) for n in range(1, 9) if chr(256 + n) not in merged and chr(n) not in added)
+    return next(free, "")
 
 
 def _splits_before_words(settings: dict) -> bool:

@@ -36,6 +36,24 @@ def test_small_steps_and_a_full_memory_change_nothing(monkeypatch):
     assert encode([]) == []
 
 
+def test_only_words_that_need_splitting_are_encoded_one_by_one(monkeypatch):
+    singly, one_by_one = [], tokens._Encoder._one_by_one
+
+    def recording(encoder, words):
+        singly.extend(words.to_pylist())
+        return one_by_one(encoder, words)
+
+    monkeypatch.setattr(tokens._Encoder, "_one_by_one", recording)
+    texts = ["the señor 2024 мир 中文 it's a1 a×b", " ".join(map(str, range(300)))]
+    assert encode(texts) == [token_ids(text) for text in texts]
+    assert singly == [" it's", " a1", " a×b"]
+
+
+def test_any_character_inside_a_word_gives_the_tokenizers_own_ids():
+    text = " ".join(f"th{chr(n)}e {chr(n) * 2}" for n in range(0xA000))
+    assert encode([text]) == [token_ids(text)]
+
+
 def test_another_kind_of_vocabulary_gets_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     expected = Tokenizer.from_file(path).encode(prose(3), add_special_tokens=False).ids
