refresh_invoice_summary: read stored tables once per backlog

Symptom: Every month of the log scanned the stored items, summaries and members again, and read its own changes many times.
Evidence: On sf0.01, through six batches: 494,699 rows read, 175 scans, 202 stages.
Fix: Three or more large months share one excerpt of each table, holding only rows the log can need. A batch takes bookings and withdrawals from one scan, and no longer recounts or regroups them.
Effect: at 1 GB of input CPU 3143 -> 2384 s, shuffle 11.02 -> 10.46 GB, spill 0.00 -> 0.00 GB, read 22.95 -> 10.93 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 270 -> 235 MB; at 6 GB of input CPU 12253 -> 9958 s, shuffle 69.13 -> 66.03 GB, spill 0.00 -> 0.00 GB, read 145.15 -> 74.82 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 842 -> 436 MB; with hot keys, at 1 GB of input CPU 3362 -> 2816 s, shuffle 11.78 -> 11.42 GB, spill 0.00 -> 0.00 GB, read 26.21 -> 12.31 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 273 -> 238 MB.

@@ -6,15 +6,17 @@ or another. No invoice is summed again, so editing a huge one costs no more than
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingdesk.changes.log import CHANGE_ORDER, as_first_events, newer_changes, parse_changes
 from filingdesk.functions.common import count_sum, money_sum, null_like
 from filingdesk.functions.states import STATE_COUNTS, STATES, item_state
 from filingdesk.operators.cleaning import clean_items
+from filingdesk.operators.joins import numbers_first
 from filingdesk.spec import ITEM_ID, ReportSpec
 from filingdesk.storage.editions import Edition, Editions
 from filingdesk.storage.upserts import UpsertTable
@@ -23,8 +25,9 @@ from filingdesk.storage.upserts import UpsertTable
 class Bookings:
     """A stored table of every item's deciding change and booking.
 
-    Both methods return moves: an item, an invoice key, the item's ``shown`` values, and what it
-    adds to ``amount``, ``n_items`` and the state counts, with a negative sign if it is withdrawn.
+    Booking returns moves: an item, an invoice key, the item's ``shown`` values, and what it adds to
+    ``amount``, ``n_items`` and the state counts, with a negative sign if it is withdrawn. A move is
+    the item's ``last`` unless it withdraws an item that is booked anew.
     """
 
     def __init__(self, editions: Editions, spec: ReportSpec, shown: Sequence[str] = ()):
@@ -40,7 +43,7 @@ class Bookings:
             self._booking.alias("booked"),
             null_like(self._booking).alias("withdrawn"),
         )
-        return _moves(self._items.replace(edition, items, n_rows), "booked", 1)
+        return _moves(self._items.replace(edition, items, n_rows), "booked")
 
     def apply(self, changes: DataFrame, edition: Edition) -> DataFrame:
         """Book the changes that are newer than what is stored."""
@@ -48,7 +51,29 @@ class Bookings:
         parsed = parse_changes(changes, self._spec).select(*ITEM_ID, *CHANGE_ORDER, booked)
         newer = newer_changes(parsed, self._items.versions(near=changes), withdrawn=F.col("booked"))
         items = self._items.upsert(edition, newer)
-        return _moves(items, "booked", 1).union(_moves(items, "withdrawn", -1))
+        return _moves(items, "booked", "withdrawn")
+
+    @contextmanager
+    def narrowed_to(self, log: DataFrame, per_batch: int) -> Iterator[DataFrame]:
+        """Read the table once for a block that applies ``log`` in batches of up to ``per_batch``.
+
+        Gives the keys of all invoices that the batches can touch. ``may_leave`` is an invoice's
+        earliest item that is not on it in every version, or null if it can lose none.
+        """
+        key = self._spec.key
+        logged = parse_changes(log, self._spec).select(*ITEM_ID, *key, "counts")
+        item = Window.partitionBy(*numbers_first(log, ITEM_ID))
+        may_leave = F.when(F.count("*").over(item) > 1, F.struct(*ITEM_ID))
+        with self._items.narrowed_to(log, per_batch) as versions:
+            stored = versions.select(*ITEM_ID, "booked.*", F.isnotnull("booked").alias("counts"))
+            yield (
+                logged.union(stored.select(*logged.columns))
+                .distinct()
+                .withColumn("may_leave", may_leave)
+                .where("counts")
+                .groupBy(*numbers_first(logged, key))
+                .agg(F.min("may_leave").alias("may_leave"))
+            )
 
 
 def summed_tallies() -> list[Column]:
@@ -57,12 +82,16 @@ def summed_tallies() -> list[Column]:
     return [money_sum().alias("amount"), *counts]
 
 
-def _moves(items: DataFrame, booking: str, sign: int) -> DataFrame:
+def _moves(items: DataFrame, *bookings: str) -> DataFrame:
+    """The moves of the columns ``booked`` or ``withdrawn`` or both, from one scan of the items."""
+    sign = F.when(F.col("kind") == "booked", 1).otherwise(-1)
     counts = [F.when(F.col("state") == state, sign).otherwise(0) for state in STATES]
     return (
-        items.where(F.isnotnull(booking))
-        .select(*ITEM_ID, f"{booking}.*")
+        items.withColumn("gone", F.isnull("booked"))
+        .unpivot([*ITEM_ID, "gone"], list(bookings), "kind", "booking")
+        .where(F.isnotnull("booking"))
+        .select(*ITEM_ID, "booking.*", "kind", ((sign > 0) | F.col("gone")).alias("last"))
         .withColumns(dict(zip(STATE_COUNTS, counts)))
         .withColumns({"n_items": F.lit(sign), "amount": F.col("amount") * sign})
-        .drop("state")
+        .drop("state", "kind")
     )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager, nullcontext
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,10 @@ from filingdesk.spec import DEFAULT_SPEC, ITEM_ID, ReportSpec
 from filingdesk.storage.editions import Edition, Editions
 from filingdesk.storage.files import store
 from filingdesk.storage.scratch import materialize, scratch_folder
-from filingdesk.storage.upserts import REMOVED, UpsertTable
+from filingdesk.storage.upserts import REMOVED, UpsertTable, is_large_lookup
+
+# An excerpt of a stored table costs a scan and a write, which fewer large batches do not earn back.
+MIN_BATCHES_TO_NARROW = 3
 
 
 class StoredSummaries:
@@ -46,11 +52,11 @@ class StoredSummaries:
                 invoices = moves.groupBy(*numbers_first(moves, self._key))
                 self._summaries.replace(edition, invoices.agg(*summed_tallies(), first), n_rows)
 
-    def apply(self, changes: DataFrame, batch: str) -> None:
-        """Apply a named batch of changes, unless it is finished."""
+    def apply(self, changes: DataFrame, batch: str, n_changes: int = 0) -> None:
+        """Apply a named batch, unless it is finished. Giving ``n_changes`` saves counting it."""
         if batch not in self.finished_batches():
             with (
-                small_tasks(self._editions.spark, changes.count()),
+                small_tasks(self._editions.spark, n_changes or changes.count()),
                 self._editions.writing(batch=batch) as edition,
             ):
                 moves = self._bookings.apply(changes, edition)
@@ -64,20 +70,25 @@ class StoredSummaries:
 
         A batch is named after its month and a digest of its distinct changes. So a month is applied
         again whenever it holds other changes, but not for another order or for redeliveries.
+        A backlog of several months reads the stored tables once, and not once for each month.
         """
         first_day = F.trunc(F.col("logged_at").cast("date"), "month")
         dated = changes.withColumn("logged_month", first_day)
         digest = F.sum_distinct(F.xxhash64("change_id").cast("decimal(28,0)"))
+        logged = dated.groupBy("logged_month").agg(digest, F.count("*")).collect()
+        n_changes = {month: count for month, _, count in logged}
         months = {
-            f"{month:%Y-%m} {int(content) % 2**64:016x}": month
-            for month, content in dated.groupBy("logged_month").agg(digest).collect()
+            f"{month:%Y-%m} {int(content) % 2**64:016x}": month for month, content, _ in logged
         }
         if unfinished := sorted(months.keys() - self.finished_batches(), key=months.get):
             # Dealt into months once, the log is not scanned again for each of them.
             needed = dated.where(F.col("logged_month").isin([months[name] for name in unfinished]))
             log = store(needed, f"{scratch_folder(changes.sparkSession)}/log", "logged_month")
-            for name in unfinished:
-                self.apply(log.where(F.col("logged_month") == months[name]), name)
+            sizes = [n_changes[months[name]] for name in unfinished]
+            is_backlog = sum(map(is_large_lookup, sizes)) >= MIN_BATCHES_TO_NARROW
+            with self._narrowed_to(log, sizes) if is_backlog else nullcontext():
+                for name, size in zip(unfinished, sizes):
+                    self.apply(log.where(F.col("logged_month") == months[name]), name, size)
 
     def finished_batches(self) -> set[str]:
         notes = [edition.note for edition in self._editions.published()]
@@ -89,16 +100,33 @@ class StoredSummaries:
         category = category_of_counts().alias("category")
         return self._summaries.read().select(*self._key, category, *shown, *TALLIES)
 
+    @contextmanager
+    def _narrowed_to(self, log: DataFrame, batch_sizes: list[int]) -> Iterator[None]:
+        """Let the block's batches read only the stored rows that some change in ``log`` can need.
+
+        An invoice's items are needed only if it can lose its first one. That is its stored first
+        item, or an earlier one that the log brings and takes away again.
+        """
+        largest = max(batch_sizes)
+        with ExitStack() as stack:
+            with small_tasks(self._editions.spark, sum(batch_sizes)):
+                touched = materialize(stack.enter_context(self._bookings.narrowed_to(log, largest)))
+                summaries = stack.enter_context(self._summaries.narrowed_to(touched, largest))
+                key = numbers_first(touched, self._key)
+                loses_first = F.col("may_leave") <= F.col("first.place")
+                at_risk = join_on_key(summaries, touched, key, "left_semi", also=[loses_first])
+                at_risk = materialize(at_risk.select(*key))
+                stack.enter_context(self._members.narrowed_to(at_risk, largest))
+            yield
+
     def _item(self) -> Column:
         """An item's place in the sheet order, and what its invoice shows if it is the first."""
         return F.struct(F.struct(*ITEM_ID).alias("place"), *self._shown)
 
     def _memberships(self, moves: DataFrame) -> DataFrame:
         """The invoice that each moved item is in now. One that was only withdrawn is removed."""
-        latest = F.max_by(F.struct(*self._key, *self._shown), "n_items").alias("latest")
-        removed = (F.max("n_items") < 0).alias(REMOVED)
-        items = moves.groupBy(*numbers_first(moves, ITEM_ID)).agg(latest, removed)
-        return items.select(*ITEM_ID, "latest.*", REMOVED)
+        removed = (F.col("n_items") < 0).alias(REMOVED)
+        return moves.where(F.col("last")).select(*ITEM_ID, *self._key, *self._shown, removed)
 
     def _moved(self, moves: DataFrame) -> DataFrame:
         """The touched invoices' new tallies, and ``first`` unless only other items can tell it."""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import reduce
 from itertools import chain
 from operator import or_
@@ -17,6 +19,7 @@ from filingdesk.operators.sieves import sieve
 from filingdesk.session import tasks_for
 from filingdesk.storage.editions import PART, WHOLE, Edition, Editions
 from filingdesk.storage.files import COMPACT, Location, read_parquet
+from filingdesk.storage.scratch import materialize
 
 REMOVED = "_removed"
 MAX_DELTAS = 16
@@ -35,6 +38,20 @@ _PARTITION = "partition"
 _Buckets = dict[int, int]
 
 
+@dataclass(frozen=True)
+class _Excerpt:
+    """The rows of ``base``'s full copy that some lookups need, and how many one of them wants."""
+
+    base: Edition
+    rows: DataFrame
+    n_wanted: int
+
+
+def is_large_lookup(n_wanted: int) -> bool:
+    """Whether finding so many rows may read whole partitions, and not just some of their pages."""
+    return n_wanted > _MAX_BUCKETS_IN_FILTER
+
+
 class UpsertTable:
     """A full copy in one edition, followed by editions that hold only the rows they changed.
 
@@ -55,6 +72,7 @@ class UpsertTable:
         self._key = key
         self._found_by = found_by
         self._listed: dict[str, DataFrame] = {}
+        self._excerpt: _Excerpt | None = None
 
     def create(self, edition: Edition, schema: StructType) -> None:
         """Start the table without rows."""
@@ -108,9 +126,8 @@ class UpsertTable:
 
     def find(self, wanted: DataFrame) -> DataFrame:
         """The published rows that agree with a ``wanted`` row in ``found_by``, part of the key."""
-        found_by, buckets = numbers_first(wanted, self._found_by), self._buckets(wanted)
-        versions = self._sieved(self._versions(None, buckets), wanted, buckets)
-        deltas = self._sieved(self._deltas(None, buckets), wanted, buckets)
+        found_by = numbers_first(wanted, self._found_by)
+        versions, deltas = self._near(wanted, None)
         theirs = join_on_key(versions, wanted.select(*found_by).distinct(), found_by, "left_semi")
         return self._unless_rewritten(theirs, deltas)
 
@@ -122,18 +139,47 @@ class UpsertTable:
         """
         if near is None:
             return self._versions(pending, None)
-        buckets = self._buckets(near)
-        return self._sieved(self._versions(pending, buckets), near, buckets)
+        versions, _ = self._near(near, pending)
+        return versions
 
     def only_current(self, versions: DataFrame, pending: Edition | None = None) -> DataFrame:
         """Drop the ``versions`` that a later delta replaced or removed."""
         return self._unless_rewritten(versions, self._deltas(pending))
 
+    @contextmanager
+    def narrowed_to(self, wanted: DataFrame, per_lookup: int) -> Iterator[DataFrame]:
+        """Read the full copy once for all of a block's lookups, and give ``versions(near=wanted)``.
+
+        In the block, ``find`` and ``versions(near=...)`` read an excerpt in place of the full copy,
+        so ``wanted`` must cover the rows that they need from it. Everything else sees all rows.
+        ``per_lookup`` estimates how many rows one lookup wants, which saves measuring each.
+        """
+        base, buckets = self._history(None)[-1], self._buckets(wanted)
+        rows = materialize(self._sieved(self._full_copy(base, buckets), wanted, buckets))
+        deltas = self._sieved(self._deltas(None, buckets), wanted, buckets)
+        self._excerpt = _Excerpt(base, rows, min(per_lookup, sum(buckets.values())))
+        try:
+            yield _as_versions(rows, deltas)
+        finally:
+            self._excerpt = None
+
+    def _near(self, wanted: DataFrame, pending: Edition | None) -> list[DataFrame]:
+        """The versions and the deltas, without most rows that agree with no ``wanted`` one."""
+        if (excerpt := self._excerpt) and excerpt.base == self._history(pending)[-1]:
+            deltas = self._deltas(pending)
+            stored = [_as_versions(excerpt.rows, deltas), deltas]
+            return [sieve(rows, wanted, self._found_by, excerpt.n_wanted) for rows in stored]
+        buckets = self._buckets(wanted)
+        stored = [self._versions(pending, buckets), self._deltas(pending, buckets)]
+        return [self._sieved(rows, wanted, buckets) for rows in stored]
+
     def _unless_rewritten(self, versions: DataFrame, deltas: DataFrame) -> DataFrame:
         key = numbers_first(versions, self._key)
         written = deltas.select(*key, F.col(_STEP).alias("_written"))
         is_later = F.col("_written") > F.col(_STEP)
-        return join_on_key(versions, written, key, "left_anti", also=[is_later]).drop(_STEP)
+        # An anti join is pushed into both parts of the versions, and scans the deltas for each.
+        joined = join_on_key(versions, written, key, "left", also=[is_later])
+        return joined.where(F.isnull("_written")).drop(_STEP, "_written")
 
     def _bucket(self) -> Column:
         """Values are hashed as text, so that the width of a batch's integers does not matter."""
@@ -175,8 +221,8 @@ class UpsertTable:
         edition.note[self._name] = {"schema": schema.jsonValue(), "n_partitions": n_partitions}
 
     def _versions(self, pending: Edition | None, buckets: _Buckets | None) -> DataFrame:
-        rows = self._full_copy(self._history(pending)[-1], buckets).withColumn(_STEP, F.lit(0))
-        return rows.unionByName(self._deltas(pending, buckets).where(~F.col(REMOVED)).drop(REMOVED))
+        copy = self._full_copy(self._history(pending)[-1], buckets)
+        return _as_versions(copy, self._deltas(pending, buckets))
 
     def _full_copy(self, base: Edition, buckets: _Buckets | None = None) -> DataFrame:
         note, path = base.note[self._name], base.path(self._name)
@@ -211,3 +257,7 @@ class UpsertTable:
                 if edition.tables[self._name] == WHOLE:
                     return history
         raise FileNotFoundError(f"no table {self._name} is published in {self._editions.root}")
+
+
+def _as_versions(copy: DataFrame, deltas: DataFrame) -> DataFrame:
+    return copy.withColumn(_STEP, F.lit(0)).unionByName(deltas.where(~F.col(REMOVED)).drop(REMOVED))
