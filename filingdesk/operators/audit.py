@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingdesk.functions.common import add_up, any_null, look_up, money_sum
+from filingdesk.functions.common import add_up, any_null, count_sum, look_up, money_sum
 from filingdesk.functions.states import category_of, states_seen
 from filingdesk.layout import CATEGORIES, MIXED
 from filingdesk.operators.invoices import invoice_summary
@@ -19,7 +19,8 @@ log = logging.getLogger(__name__)
 
 def category_counts(invoices: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Five rows that count the invoices of each category, zeros included."""
-    return _one_row_per_category(_count_categories(invoices), spec)
+    counts = _count_categories(invoices.withColumn("n_invoices", F.lit(1)))
+    return _one_row_per_category(counts, spec)
 
 
 def reconcile_categories(
@@ -27,18 +28,22 @@ def reconcile_categories(
     spec: ReportSpec = DEFAULT_SPEC,
     invoices: DataFrame | None = None,
     scope: Sequence[str] = (),
+    counted: bool = False,
 ) -> DataFrame:
     """The five category counts, their sum, and an independent count of all invoices.
 
     ``invoices`` has one row per invoice and category, such as the summary rows of a written
-    report. By default the items are classified here. ``scope`` names columns that divide the
-    items into separate reports, each of which gets its five rows.
+    report, or if they are ``counted`` already, rows that each stand for ``n_invoices``. By default
+    the items are classified here. ``scope`` names columns that divide the items into separate
+    reports, each of which gets its five rows.
     """
     key = [*scope, *spec.key]
     if invoices is None:
         invoices = items.groupBy(*key).agg(category_of(states_seen()).alias("category"))
-    keys = items.select(*key).distinct().select(*scope, F.lit(None).cast("string"))
-    counts = _count_categories(invoices.select(*scope, "category").union(keys), scope)
+    if not counted:
+        invoices = invoices.withColumn("n_invoices", F.lit(1))
+    keys = items.select(*key).distinct().select(*scope, F.lit(None).cast("string"), F.lit(1))
+    counts = _count_categories(invoices.select(*scope, "category", "n_invoices").union(keys), scope)
     checked = counts.withColumn("classified", add_up(CATEGORIES)).withColumn(
         "balanced", F.col("total") == F.col("classified")
     )
@@ -73,11 +78,11 @@ def warn_if_unbalanced(total: int, classified: int) -> None:
 
 
 def _count_categories(invoices: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """One row with a count per category, and the rows without a category as ``total``."""
+    """One row with the ``n_invoices`` of each category, and those without one as ``total``."""
     category = F.col("category")
     return invoices.groupBy(*scope).agg(
-        *[F.count_if(category == name).alias(name) for name in CATEGORIES],
-        F.count_if(category.isNull()).alias("total"),
+        *[count_sum("n_invoices", category == name).alias(name) for name in CATEGORIES],
+        count_sum("n_invoices", category.isNull()).alias("total"),
     )
 
 

@@ -9,6 +9,7 @@ before it. Both come from the outline, an aggregate with a few rows per slice.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,11 +35,41 @@ _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 
+@dataclass(frozen=True)
+class Outline:
+    """What is worked out before a report's rows, and which its audit can share.
+
+    Attributes:
+        slices: The slices of the report's order.
+        parts: A stored table of what each slice holds.
+        invoices: Rows whose ``n_invoices`` add up to the invoices of each ``category``. None if a
+            report may lie within one slice, since ``parts`` leaves such reports out.
+    """
+
+    slices: Slices
+    parts: DataFrame
+    invoices: DataFrame | None
+
+
+def outline_report(
+    items: DataFrame, spec: ReportSpec = DEFAULT_SPEC, scope: Sequence[str] = (), n_items: int = 0
+) -> Outline:
+    """Cut the report into slices and tally each of them. Giving ``n_items`` saves counting."""
+    items = _with_report_values(items, spec, scope)
+    # A task sorts its wide rows twice, and both copies should fit in memory.
+    levels = (scope, spec.key, spec.order)
+    slices = Slices(items, *levels, rows_per_slice=ROWS_PER_TASK, n_rows=n_items)
+    parts = materialize(_outline(items, slices, scope, spec.key))
+    is_complete = len(slices) > 1 and not scope
+    return Outline(slices, parts, parts.select("category", "n_invoices") if is_complete else None)
+
+
 def filing_report(
     items: DataFrame,
     spec: ReportSpec = DEFAULT_SPEC,
     scope: Sequence[str] = (),
     extra: Sequence[str] = (),
+    outline: Outline | None = None,
 ) -> DataFrame:
     """The report of cleaned items, with ``position`` numbering each category's rows from 1.
 
@@ -49,22 +80,20 @@ def filing_report(
         extra: Further columns to return. The columns of the sheet order name a detail row's item.
             ``invoice_line`` is a row's place in its invoice, 0 for the summary, and
             ``invoice_lines`` is the number of rows that the invoice has.
+        outline: The ``outline_report`` of the same items and settings, if it is made already.
     """
-    items = with_state(items.select(*scope, *spec.order, *ITEM_VALUES))
-    # A task sorts its wide rows twice, and both copies should fit in memory.
-    slices = Slices(items, scope, spec.key, spec.order, rows_per_slice=ROWS_PER_TASK)
-    outline = materialize(_outline(items, slices, scope, spec.key))
-    hint = join_hint(outline)
+    outline = outline or outline_report(items, spec, scope)
+    items, hint = _with_report_values(items, spec, scope), join_hint(outline.parts)
 
     piece = [*numbers_first(items, spec.key), *scope, SLICE]
-    shared = outline.where(F.col("_split").isNotNull()).select(
+    shared = outline.parts.where(F.col("_split").isNotNull()).select(
         "_split.*", *scope, SLICE, "_whole", "_items_before"
     )
-    lines = _invoice_lines(slices.spread(items), shared.hint(hint), piece, spec)
+    lines = _invoice_lines(outline.slices.spread(items), shared.hint(hint), piece, spec)
 
     run = [*scope, "category", SLICE]
     place = F.row_number().over(Window.partitionBy(*run).orderBy(*spec.key, "invoice_line"))
-    offsets = _rows_before(outline, scope)
+    offsets = _rows_before(outline.parts, scope)
     return (
         join_on_key(lines.withColumn("position", place), offsets.hint(hint), run, "left")
         .withColumn("position", F.col("position") + F.coalesce("_rows_before", F.lit(0)))
@@ -114,6 +143,10 @@ def is_detail() -> Column:
     return F.isnull("n_items")
 
 
+def _with_report_values(items: DataFrame, spec: ReportSpec, scope: Sequence[str]) -> DataFrame:
+    return with_state(items.select(*scope, *spec.order, *ITEM_VALUES))
+
+
 def _outline(
     items: DataFrame, slices: Slices, scope: Sequence[str], key: Sequence[str]
 ) -> DataFrame:
@@ -143,6 +176,7 @@ def _outline(
         *scope,
         "_split",
         "category",
+        n_summaries.alias("n_invoices"),
         before.alias("_items_before"),
         (F.col("n_items") + n_summaries).alias("_rows"),
         *[F.sum(name).over(invoice.rowsBetween(*_ALL_ROWS)).alias(name) for name in TALLIES],

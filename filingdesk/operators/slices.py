@@ -40,11 +40,16 @@ class Slices:
 
     Each level is a list of columns that divides the groups of the level before, such as the
     invoice key and then the sheet order. A cut falls between groups where it can, and inside a
-    group only if that is large. Wide rows call for fewer ``rows_per_slice``.
+    group only if that is large. Wide rows call for fewer ``rows_per_slice``. Giving ``n_rows``
+    saves counting them.
     """
 
     def __init__(
-        self, rows: DataFrame, *levels: Sequence[str], rows_per_slice: int = TARGET_ROWS_PER_SLICE
+        self,
+        rows: DataFrame,
+        *levels: Sequence[str],
+        rows_per_slice: int = TARGET_ROWS_PER_SLICE,
+        n_rows: int = 0,
     ):
         self._spark = rows.sparkSession
         self._prefixes = list(accumulate(tuple(level) for level in levels if level))
@@ -53,7 +58,7 @@ class Slices:
         # leaves out are null, which sorts before every value.
         self._cuts: list[str] = []
 
-        n_rows = rows.count()
+        n_rows = n_rows or rows.count()
         cores = rows.sparkSession.sparkContext.defaultParallelism
         wanted = _slice_count(n_rows, rows_per_slice, cores)
         sample = self._sorted_sample(rows, n_rows, wanted) if wanted > 1 else []

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from filingdesk.operators.audit import reconcile_categories, warn_if_unbalanced
 from filingdesk.operators.export import export_texts
-from filingdesk.operators.report import filing_report
+from filingdesk.operators.report import filing_report, outline_report
 from filingdesk.sinks import csv_files, folders, workbooks
 from filingdesk.sources import consolidation
 from filingdesk.spec import DEFAULT_SPEC, ReportSpec
@@ -54,7 +54,7 @@ def publish_report(
     extra = workbooks.INVOICE_LINES if "xlsx" in formats else ()
     with editions.writing() as edition:
         write_refused(refused, edition.folder)
-        report = write_audited_report(items, edition.folder, spec, extra)
+        report = write_audited_report(items, edition.folder, spec, extra, n_items)
         if "csv" in formats:
             csv_files.write_csv(report, edition.path("csv"), spec.layout)
         if "xlsx" in formats:
@@ -154,29 +154,46 @@ def audited_report(
     spec: ReportSpec = DEFAULT_SPEC,
     scope: Sequence[str] = (),
     extra: Sequence[str] = (),
+    n_items: int = 0,
 ) -> DataFrame:
-    """Write the ``audit`` of stored items in a folder, and meanwhile prepare their report."""
-    in_this_session = inheritable_thread_target(items.sparkSession)
+    """Write the ``audit`` of stored items in a folder, and meanwhile prepare their report.
+
+    Both use the invoices that the report's outline classifies. Giving ``n_items`` saves counting.
+    """
+    outline = outline_report(items, spec, scope, n_items)
+    audit_in_this_session = inheritable_thread_target(items.sparkSession)(write_audit)
     with ThreadPoolExecutor(1) as pool:
-        audit = pool.submit(in_this_session(write_audit), items, folder, spec, scope)
-        report = filing_report(items, spec, scope, extra)
+        audit = pool.submit(audit_in_this_session, items, folder, spec, scope, outline.invoices)
+        report = filing_report(items, spec, scope, extra, outline)
         audit.result()
     return report
 
 
 def write_audited_report(
-    items: DataFrame, folder: str, spec: ReportSpec = DEFAULT_SPEC, extra: Sequence[str] = ()
+    items: DataFrame,
+    folder: str,
+    spec: ReportSpec = DEFAULT_SPEC,
+    extra: Sequence[str] = (),
+    n_items: int = 0,
 ) -> DataFrame:
     """Write ``audit`` and then ``report`` in a folder, and return the report as read back."""
-    report = audited_report(items, folder, spec, extra=extra)
+    report = audited_report(items, folder, spec, extra=extra, n_items=n_items)
     return folders.restore_accounts(folders.write_by_category(report, f"{folder}/report"))
 
 
 def write_audit(
-    items: DataFrame, folder: str, spec: ReportSpec = DEFAULT_SPEC, scope: Sequence[str] = ()
+    items: DataFrame,
+    folder: str,
+    spec: ReportSpec = DEFAULT_SPEC,
+    scope: Sequence[str] = (),
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Write ``audit``, with five rows for each report in ``scope``. A mismatch only warns."""
-    stored = store(reconcile_categories(items, spec, scope=scope), f"{folder}/audit")
+    """Write ``audit``, with five rows for each report in ``scope``. A mismatch only warns.
+
+    Known ``counts``, as ``category`` and ``n_invoices``, are checked instead of being made again.
+    """
+    audit = reconcile_categories(items, spec, counts, scope, counted=counts is not None)
+    stored = store(audit, f"{folder}/audit")
     shown = stored.where(~F.col("balanced")).take(1) if scope else sorted(stored.collect())
     for row in shown:
         log.info("%s: %d of %d invoices", row.label, row.n_invoices, row.total)

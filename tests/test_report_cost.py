@@ -5,13 +5,15 @@ import tracemalloc
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from filingdesk import clean_items
+from filingdesk import clean_items, reconcile_categories
 from filingdesk.layout import DEFAULT_LAYOUT, REPORT_COLUMNS
+from filingdesk.operators import slices
 from filingdesk.plans import queries, reports
 from filingdesk.sinks import workbooks
 from filingdesk.storage import scratch, task_files
-from tests.support import frame, item
+from tests.support import assert_same_rows, frame, item, recorded_stages, values
 
 
 def test_stored_items_are_not_copied_and_the_report_is_compact(spark, tmp_path, monkeypatch):
@@ -29,6 +31,37 @@ def test_stored_items_are_not_copied_and_the_report_is_compact(spark, tmp_path,
     assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
 
 
+def test_a_report_and_its_audit_share_their_passes_over_the_items(spark, tmp_path):
+    n_items = 3000
+    clean_items(frame(spark, [item(n, n // 3) for n in range(n_items)])).write.parquet(
+        str(tmp_path / "items")
+    )
+    with recorded_stages(spark) as (session, stages):
+        reports.publish_report(session.read.parquet(str(tmp_path / "items")), tmp_path / "out")
+    # To store, count, sample and outline them, to count their invoices, and to list them.
+    assert sum(stage.inputRecords() for stage in stages) < 6.5 * n_items
+
+
+@pytest.mark.parametrize("rows_per_slice", [2, 1000])
+def test_a_reports_audit_equals_that_of_its_items(spark, tmp_path, monkeypatch, rows_per_slice):
+    monkeypatch.setattr(slices, "MIN_ROWS_PER_SLICE", rows_per_slice)
+    # Two invoices span several slices, and only its last item makes the first of them mixed.
+    large = [item(n, 1, 1 + (n == 19)) for n in range(20)] + [item(20, None, 3)] * 20
+    small = [item(21, 2, 4, fc_serie=None), item(22, 3, 2, gl_docn=None), item(None, 4)]
+    items = clean_items(frame(spark, large + small))
+    reports.audited_report(items, str(tmp_path))
+    audit = spark.read.parquet(str(tmp_path / "audit"))
+    assert_same_rows(audit, reconcile_categories(items))
+    assert values(audit, "n_invoices", "total", "balanced") == [(1, 5, True)] * 5
+
+
+def test_known_counts_are_checked_against_the_items(spark, tmp_path):
+    items = clean_items(frame(spark, [item(n, n) for n in range(3)]))
+    counts = spark.sql("SELECT 'T1' AS category, 2L AS n_invoices")
+    audit = reports.write_audit(items, str(tmp_path), counts=counts)
+    assert values(audit, "classified", "total", "balanced") == [(2, 3, False)] * 5
+
+
 def test_a_large_workbook_is_never_whole_in_memory(tmp_path, monkeypatch):
     monkeypatch.setattr(task_files, "MAX_BYTES_IN_MEMORY", 1 << 20)
     chance = random.Random(1)
