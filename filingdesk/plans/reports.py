@@ -75,9 +75,9 @@ def publish_consolidated_report(
     editions = Editions(sources[0].table.sparkSession, output)
     edition = editions.begin()
     items = consolidation.consolidate_items(sources, edition.folder)
-    if not count_items(items):
+    if not (n_items := count_items(items)):
         return filing_report(items, spec, extra=spec.order)
-    report = write_audited_report(items, edition.folder, spec, extra=spec.order)
+    report = write_audited_report(items, edition.folder, spec, extra=spec.order, n_items=n_items)
     editions.publish(edition)
     return report
 

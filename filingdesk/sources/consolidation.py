@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from filingdesk.operators.cleaning import clean_items, is_accepted
@@ -90,15 +90,20 @@ def consolidate_items(sources: Sequence[TableSource], folder: str) -> DataFrame:
 
     The folder also gets ``quarantine/<origin>`` with the refused files and lines, and ``counts``:
     per origin, the rows read, rejected for their status and kept, and the files or lines refused.
+    The rows are counted in the same pass that cleans them.
     """
     check_sources(sources)
-    landed, counts = [], {}
+    landed, outcomes = [], {}
     for source in sources:
         raw, refused = source.read(f"{folder}/quarantine/{source.origin}")
-        landed.append(TableSource(source.origin, raw, source.spec))
-        counts[source.origin] = _counts(raw, refused, source.spec)
+        seen = Observation()
+        observed = raw.observe(seen, *_status_counts(source.spec))
+        landed.append(TableSource(source.origin, observed, source.spec))
+        outcomes[source.origin] = (raw, seen, refused)
+    items = store(consolidated_items(landed), f"{folder}/items")
+    counts = {s.origin: _counts(*outcomes[s.origin], s.spec) for s in sources}
     _stack(counts).write.parquet(f"{folder}/counts")
-    return store(consolidated_items(landed), f"{folder}/items")
+    return items
 
 
 def _stack(by_origin: dict[str, DataFrame]) -> DataFrame:
@@ -106,12 +111,18 @@ def _stack(by_origin: dict[str, DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
-def _counts(raw: DataFrame, refused: DataFrame, spec: ReportSpec) -> DataFrame:
-    kept = F.col("kept")
-    outcomes = raw.select(is_accepted(spec.columns["status"], spec).alias("kept"))
-    return outcomes.union(refused.select(F.lit(None).cast("boolean"))).agg(
-        F.count(kept).alias("n_read"),
-        F.count_if(~kept).alias("n_rejected"),
-        F.count_if(kept).alias("n_kept"),
-        F.count_if(kept.isNull()).alias("n_refused"),
+def _status_counts(spec: ReportSpec) -> list[Column]:
+    kept = is_accepted(spec.columns["status"], spec)
+    return [F.count("*").alias("n_read"), F.count_if(kept).alias("n_kept")]
+
+
+def _counts(raw: DataFrame, seen: Observation, refused: DataFrame, spec: ReportSpec) -> DataFrame:
+    # If no status can be accepted, Spark skips the source while cleaning and observes nothing.
+    rows = seen.get if spec.statuses else raw.agg(*_status_counts(spec)).first()
+    n_read, n_kept = (F.lit(rows[name]).cast("bigint") for name in ("n_read", "n_kept"))
+    return refused.agg(
+        n_read.alias("n_read"),
+        (n_read - n_kept).alias("n_rejected"),
+        n_kept.alias("n_kept"),
+        F.count("*").alias("n_refused"),
     )

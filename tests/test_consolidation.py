@@ -7,13 +7,22 @@ from pyspark.sql import functions as F
 from filingdesk import MissingColumnsError
 from filingdesk.catalog import QUERIES
 from filingdesk.operators.report import is_detail
-from filingdesk.sources.consolidation import consolidate_items
+from filingdesk.sources.consolidation import TableSource, consolidate_items
 from filingdesk.sources.csv_exports import land_csv_lines, read_lines
 from filingdesk.sources.tables import all_sources
-from filingdesk.spec import INVOICE_KEY
+from filingdesk.spec import INVOICE_KEY, ReportSpec
 from filingdesk.sqltext import expand
 from tests.spreadsheets import put_files
-from tests.support import TEN, assert_matches_sql, assert_same_rows, records, values
+from tests.support import (
+    TEN,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    item,
+    recorded_stages,
+    records,
+    values,
+)
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +68,35 @@ def test_counts_and_quarantine_account_for_every_row(spark, odd_dir, items, fold
     assert values(refused, "source_file") == [("0.xlsx",), ("cut.xlsx",)]
 
 
+def test_a_source_is_counted_in_the_pass_that_cleans_it(spark, tmp_path):
+    frame(spark, map(item, range(100))).write.parquet(str(tmp_path / "raw"))
+    with recorded_stages(spark) as (session, stages):
+        source = TableSource("main", session.read.parquet(str(tmp_path / "raw")))
+        consolidate_items([source], str(tmp_path))
+    assert sum(stage.inputRecords() for stage in stages) == 100
+
+
+def test_counts_of_odd_empty_and_wholly_rejected_sources(spark, tmp_path):
+    raw = frame(spark, [item(1), item(1), item(2, None), item(3, estatus1=None)])
+    sources = [
+        TableSource("a", raw),
+        TableSource("again", raw),
+        TableSource("empty", raw.limit(0)),
+        TableSource("no statuses", raw, ReportSpec(statuses=())),
+        TableSource("null status", raw.withColumn("estatus1", F.lit(None))),
+        TableSource("other status", raw, ReportSpec(statuses=("C1",))),
+    ]
+    assert consolidate_items(sources, str(tmp_path)).count() == 6
+    assert values(spark.read.parquet(str(tmp_path / "counts"))) == [
+        ("a", 4, 1, 3, 0),
+        ("again", 4, 1, 3, 0),
+        ("empty", 0, 0, 0, 0),
+        ("no statuses", 4, 4, 0, 0),
+        ("null status", 4, 4, 0, 0),
+        ("other status", 4, 4, 0, 0),
+    ]
+
+
 def test_any_source_with_a_missing_column_stops_the_job_before_it_writes(spark, odd_dir, tmp_path):
     *others, last = all_sources(spark, odd_dir)
     with pytest.raises(MissingColumnsError, match="content"):
